@@ -10,7 +10,7 @@ Figures are rounded to two decimals, halves away from zero. Opposite infinities
 into null before tallying.
 """
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from skyledger.schemas import BIGINT, DOUBLE, struct
@@ -18,20 +18,16 @@ from skyledger.schemas import BIGINT, DOUBLE, struct
 TALLY = struct(whole=DOUBLE, millionths=BIGINT, terms=BIGINT, days=BIGINT)
 
 
-def tally(*columns: str, over: WindowSpec | None = None) -> Column:
+def tally(*columns: str) -> Column:
     """Aggregate all values of ``columns``, from the rows in which none of them is null.
 
     The mean of a tally of both temperatures is thus the mean of the daily midpoints.
     """
-    whole = F.expr(" + ".join(f"rint({name})" for name in columns))
-    millionths = F.expr(" + ".join(_millionths(name) for name in columns))
-    parts = [F.sum(whole), F.sum(millionths), F.count(whole)]
-    wholes, fractions, days = parts if over is None else [part.over(over) for part in parts]
-    return F.struct(
-        wholes.alias("whole"),
-        fractions.alias("millionths"),
-        (days * len(columns)).alias("terms"),
-        days.alias("days"),
+    whole = " + ".join(f"rint({name})" for name in columns)
+    fraction = " + ".join(f"rint(nanvl({name} - rint({name}), 0d) * 1e6)" for name in columns)
+    return F.expr(
+        f"struct(sum({whole}) AS whole, sum(floor({fraction})) AS millionths,"
+        f" count({whole}) * {len(columns)} AS terms, count({whole}) AS days)"
     )
 
 
@@ -42,34 +38,33 @@ def merge(tallies: str) -> Column:
 
 def total(tallied: str) -> Column:
     """The rounded sum of a tally column; null if it holds no values."""
-    return _rounded_quotient(f"{tallied}.whole", f"{tallied}.millionths", "1")
+    whole, millionths = f"{tallied}.whole", f"{tallied}.millionths"
+    return _from_hundredths(f"{whole} * 100 + {_hundredths(millionths, '1', f'{whole} * 1e6 + {millionths}')}")
 
 
 def mean(tallied: str) -> Column:
     """The rounded mean of a tally column; null if it holds no values."""
-    return _rounded_quotient(f"{tallied}.whole", f"{tallied}.millionths", f"{tallied}.terms")
+    whole, millionths, terms = f"{tallied}.whole", f"{tallied}.millionths", f"{tallied}.terms"
+    # Long division: the whole part first, then what is left of it together with the millionths.
+    units = f"rint(try_divide({whole}, {terms}))"
+    left = f"nanvl({whole} - {units} * {terms}, 0d) * 1e6 + {millionths}"
+    return _from_hundredths(f"{units} * 100 + {_hundredths(left, terms, f'{whole} * 1e6 + {millionths}')}")
 
 
-def unrounded_mean(tallied: str) -> Column:
-    return F.expr(f"try_divide({tallied}.whole + {tallied}.millionths / 1e6, {tallied}.terms)")
+def in_millionths(value: Column | str) -> Column:
+    """A reading as whole millionths: a lighter form for extremes and short sums, exact to totals of 10^9."""
+    return F.rint((F.col(value) if isinstance(value, str) else value) * 1e6)
 
 
-def rounded(column: str) -> Column:
-    """A single value, such as a minimum or maximum, rounded by the same rule."""
-    return _rounded_quotient(f"rint({column})", _millionths(column), "1")
+def from_millionths(column: str, divisor: str = "1") -> Column:
+    """A column of :func:`in_millionths` values or their sums, divided by the SQL ``divisor`` and rounded."""
+    return _from_hundredths(_hundredths(column, divisor, column))
 
 
-def _millionths(column: str) -> str:
-    return f"bigint(rint(nanvl({column} - rint({column}), 0d) * 1e6))"
+def _hundredths(millionths: str, divisor: str, signed_like: str) -> str:
+    # A quarter of a millionth moves a tie away from zero and changes no other outcome.
+    return f"rint(try_divide({millionths} + signum({signed_like}) * 0.25d, {divisor} * 1e4))"
 
 
-def _rounded_quotient(whole: str, millionths: str, divisor: str) -> Column:
-    """Long division of the magnitude: the whole part first, then its remainder with the millionths."""
-    sign = f"signum({whole} + {millionths} / 1e6)"
-    units = f"floor({sign} * {whole} / {divisor})"
-    remainder = f"({sign} * {whole} - {units} * {divisor}) * 1e6 + {sign} * {millionths}"
-    hundredths = f"{units} * 100 + floor(({remainder}) / ({divisor} * 1e4) + 0.5d)"
-    return F.expr(
-        f"CASE WHEN abs({whole}) < 1e15 THEN bigint({sign}) * ({hundredths}) / 100d"
-        f" ELSE nanvl(try_divide({whole}, {divisor}), NULL) END"
-    )
+def _from_hundredths(hundredths: str) -> Column:
+    return F.expr(f"nanvl(({hundredths}) / 100 + 0d, NULL)")

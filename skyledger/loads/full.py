@@ -15,7 +15,7 @@ from skyledger.operators.views import preview_boards, publish_views
 from skyledger.runtime.scratch import Stage, staging
 from skyledger.runtime.threads import run_all
 from skyledger.schemas import BIGINT, STRING, struct
-from skyledger.sources.inputs import read_tables
+from skyledger.sources.inputs import read_payloads, read_table
 from skyledger.sources.store import COUNTRIES, DAILY_WEATHER, MAIN_TABLES, Changes, Store
 from skyledger.sources.table import TableSpec
 
@@ -37,7 +37,11 @@ class LoadInputs:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "LoadInputs":
-        return cls(*read_tables(spark, data_dir, "load_runs", "country_responses", "weather_responses"))
+        return cls(
+            read_table(spark, data_dir, "load_runs"),
+            read_payloads(spark, data_dir, "country_responses"),
+            read_payloads(spark, data_dir, "weather_responses"),
+        )
 
     def of_known_runs(self) -> tuple[DataFrame, DataFrame]:
         return (
@@ -78,9 +82,8 @@ def run_load(
         store.upsert(raw_changes(inputs))
         return None
     with staging(spark) as stage:
-        changes = raw_changes(inputs) | clean_changes(inputs, stage, default_lookback)
-        store.upsert(changes)
-        return _report(store, changes)
+        store.upsert(raw_changes(inputs) | clean_changes(inputs, stage, default_lookback))
+    return _report(store, inputs.runs)
 
 
 def raw_changes(inputs: LoadInputs) -> Changes:
@@ -130,12 +133,13 @@ def publish(store: Store) -> list[str]:
     return [*tables, *publish_views(*clean)]
 
 
-def _report(store: Store, changes: Changes) -> LoadReport:
+def _report(store: Store, runs: DataFrame) -> LoadReport:
     reasons = (
-        changes[FAILED_FETCHES]
-        .select(F.lit("failed_fetch").alias("reason"))
-        .union(changes[responses.REJECTED_COUNTRIES].select("reason"))
-        .union(changes[responses.REJECTED_WEATHER].select("reason"))
+        store.read(FAILED_FETCHES)
+        .select("run_id", F.lit("failed_fetch").alias("reason"))
+        .union(store.read(responses.REJECTED_COUNTRIES).select("run_id", "reason"))
+        .union(store.read(responses.REJECTED_WEATHER).select("run_id", "reason"))
+        .join(runs, "run_id", "left_semi")
     )
     _, skipped, checks, preview = run_all(
         store.spark,

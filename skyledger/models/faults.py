@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import geo
 from skyledger.functions.numbers import clamp, not_nan
 from skyledger.models.features import PHYSICAL_LIMITS
-from skyledger.models.linear import WEIGHT_DECIMALS, sums_of_products
+from skyledger.models.linear import sums_of_products, weighted_sum
 from skyledger.operators.keyed import join_back
 from skyledger.operators.quality import range_rules
 from skyledger.runtime.scratch import materialize
@@ -15,67 +15,52 @@ from skyledger.schemas import DAY_KEY, READINGS
 
 REVIEW_SCORE = 5.5
 
+_SEASON = ["country_name", "month_of_year"]
 _AREA_KM = 200.0
 _BORROWED_DAYS = 30
 _LEAST_SPREAD = 0.5
-_FARTHEST = 1000
+_FARTHEST_DEVIATION = 100
 
 
-def faulty_reading_scores(countries: DataFrame, weather: DataFrame, review_score: float = REVIEW_SCORE) -> DataFrame:
-    """Per stored day: ``score``, the ``suspect_reading`` that fits the others least, and ``needs_review``.
+def faulty_reading_scores(
+    countries: DataFrame, weather: DataFrame, review_score: float = REVIEW_SCORE
+) -> DataFrame:
+    """Per stored day: ``score``, the ``suspect_reading`` farthest from its normal, and ``needs_review``.
 
     Readings are standardised by the normals of their country and month of the year. The score is their
-    Mahalanobis distance under the correlations learnt from all days, over the readings that are present.
-    So it is high not only for an extreme value but also for, say, a downpour in full sun. Ordinary days
-    score about 2. A day needs review if it scores above ``review_score`` or is physically impossible.
+    Mahalanobis distance under the correlations learnt from all days, so it is high not only for an
+    extreme value but also for, say, a downpour in full sun. Ordinary days score about 2. A day needs
+    review if it scores above ``review_score`` or is physically impossible.
     """
-    season = ["country_name", "month_of_year"]
     days = _comparable(weather)
     normals = materialize(_normals(countries, days.where("possible")))
-    standardised = days.join(normals, season, "left").select(
-        *DAY_KEY,
-        "possible",
-        *(F.expr(f"({name} - {name}_mean) / {name}_spread").alias(name) for name in READINGS),
+    deviations = {name: F.expr(f"({name} - {name}_mean) / {name}_spread") for name in READINGS}
+    standardised = (
+        days.join(normals, _SEASON, "left")
+        .withColumns(deviations)
+        .withColumns({name: clamp(F.col(name), -_FARTHEST_DEVIATION, _FARTHEST_DEVIATION) for name in READINGS})
     )
-    precisions = _precision_matrices(standardised.where("possible").dropna())
-
-    width = len(READINGS)
-    pattern = " + ".join(f"nvl2({name}, {2**i}, 0)" for i, name in enumerate(READINGS))
-    pulls = {
-        f"{name}_pull": F.expr(
-            " + ".join(f"precision[{i * width + j}] * nvl({other}, 0d)" for j, other in enumerate(READINGS))
-        )
-        for i, name in enumerate(READINGS)
-    }
-    misfits = [
-        F.expr(f"nvl2({name}, named_struct('size', {name}_pull * {name}_pull / precision[{i * width + i}], 'name', '{name}'), NULL)")
-        for i, name in enumerate(READINGS)
-    ]
-    score = F.sqrt(F.expr(" + ".join(f"{name}_pull * nvl({name}, 0d)" for name in READINGS)))
+    score = F.sqrt(F.expr(" + ".join(f"{name}_surprise * {name}_surprise" for name in READINGS)))
+    suspect = F.coalesce(*(F.when(F.abs(name) == F.col("farthest"), name) for name in READINGS))
     return (
-        standardised.withColumn("precision", F.get(precisions, F.expr(pattern)))
-        .withColumns(pulls)
+        _with_surprises(standardised)
+        .withColumns({"score": F.rint(score * 1000) / 1000, "farthest": F.greatest(*map(F.abs, READINGS))})
         .select(
             *DAY_KEY,
-            (F.rint(score * 1000) / 1000).alias("score"),
-            F.greatest(*misfits)["name"].alias("suspect_reading"),
-            (~F.col("possible") | (score > review_score)).alias("needs_review"),
+            "score",
+            suspect.alias("suspect_reading"),
+            (~F.col("possible") | (F.col("score") > review_score)).alias("needs_review"),
         )
     )
 
 
 def _comparable(weather: DataFrame) -> DataFrame:
-    """Readings on roughly bell-shaped scales, and whether the day is ``possible`` and so may be learnt from."""
+    """Readings on roughly bell-shaped scales, and whether a day is ``possible`` and may be learnt from."""
     beyond_limits = [~not_nan(name).between(*limits) for name, limits in PHYSICAL_LIMITS.items()]
-    impossible = F.greatest(F.lit(False), *range_rules().values(), *beyond_limits)
+    impossible = F.greatest(F.lit(False), range_rules()["max_below_min"], *beyond_limits)
     values = {name: not_nan(name) for name in READINGS}
     values["precipitation_mm"] = F.cbrt(values["precipitation_mm"])
-    return weather.select(
-        *DAY_KEY,
-        F.month("date").alias("month_of_year"),
-        (~impossible).alias("possible"),
-        *(clamp(value, -_FARTHEST, _FARTHEST).alias(name) for name, value in values.items()),
-    )
+    return weather.withColumns({"month_of_year": F.month("date"), "possible": ~impossible, **values})
 
 
 def _normals(countries: DataFrame, days: DataFrame) -> DataFrame:
@@ -86,8 +71,8 @@ def _normals(countries: DataFrame, days: DataFrame) -> DataFrame:
         for moment, formula in enumerate([f"count({name})", f"sum({name})", f"sum({name} * {name})"])
     }
     areas = countries.where(geo.on_globe()).withColumns(geo.position()).withColumns(geo.cell(_AREA_KM))
-    own = (
-        days.groupBy("country_name", "month_of_year")
+    own = materialize(
+        days.groupBy(*_SEASON)
         .agg(*(total.alias(name) for name, total in sums.items()))
         .join(areas.select("country_name", *geo.CELL), "country_name", "left")
     )
@@ -103,18 +88,21 @@ def _normals(countries: DataFrame, days: DataFrame) -> DataFrame:
         mean, mean_square = (F.try_divide(pooled(name, moment), pooled(name, 0)) for moment in (1, 2))
         spread = F.sqrt(F.greatest(mean_square - mean * mean, F.lit(_LEAST_SPREAD**2)))
         figures += [mean.alias(f"{name}_mean"), spread.alias(f"{name}_spread")]
-    return join_back(own, around, area, "left").select("country_name", "month_of_year", *figures)
-
-
-def _precision_matrices(complete_days: DataFrame) -> Column:
-    """For each subset of the readings, by its bit pattern, the inverse of their covariance, flattened."""
-    width = len(READINGS)
-    sums = sums_of_products(complete_days, [*READINGS, "1d"])
-    covariance = (sums[:width, :width] + _BORROWED_DAYS * np.eye(width)) / (sums[width, width] + _BORROWED_DAYS)
-    matrices = []
-    for pattern in range(2**width):
-        present = [i for i in range(width) if pattern >> i & 1]
-        inverse = np.zeros((width, width))
-        inverse[np.ix_(present, present)] = np.linalg.inv(covariance[np.ix_(present, present)])
-        matrices.append(f"array({', '.join(f'{value:.{WEIGHT_DECIMALS}f}d' for value in inverse.flat)})")
-    return F.expr(f"array({', '.join(matrices)})")
+    return join_back(own, around, area, "left").select(*_SEASON, *figures)
+
+
+def _with_surprises(standardised: DataFrame) -> DataFrame:
+    """Add each reading's surprise: how far it is from what the readings before it lead one to expect.
+
+    The expectations come from the Cholesky factor of the learnt covariance. A missing reading is no
+    surprise, and leaves those after it less certain.
+    """
+    sums = sums_of_products(standardised.where("possible").dropna(subset=list(READINGS)), [*READINGS, "1d"])
+    covariance = (sums[:-1, :-1] + _BORROWED_DAYS * np.eye(len(READINGS))) / (sums[-1, -1] + _BORROWED_DAYS)
+    for index, (name, loadings) in enumerate(zip(READINGS, np.linalg.cholesky(covariance))):
+        before = READINGS[:index]
+        expected = weighted_sum([f"{other}_surprise" for other in before], loadings)
+        variance = weighted_sum([*(f"int(isnull({other}))" for other in before), "1d"], loadings**2)
+        surprise = (F.col(name) - expected) / F.sqrt(variance)
+        standardised = standardised.withColumn(f"{name}_surprise", F.zeroifnull(surprise))
+    return standardised

@@ -1,6 +1,6 @@
 """Least squares from one aggregate. Only the small matrix of sums leaves the executors."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -8,8 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _RIDGE = 1.0
-# Sums of doubles differ in their last bits from run to run. Rounded weights do not.
-WEIGHT_DECIMALS = 6
 
 
 def sums_of_products(rows: DataFrame, terms: Sequence[str]) -> np.ndarray:
@@ -30,4 +28,12 @@ def fit_linear(rows: DataFrame, target: str, features: Sequence[str]) -> Column:
     terms = ["1d", *features]
     sums = sums_of_products(rows, [*terms, target])
     weights = np.linalg.solve(sums[:-1, :-1] + _RIDGE * np.eye(len(terms)), sums[:-1, -1])
-    return F.expr(" + ".join(f"{term} * {weight:.{WEIGHT_DECIMALS}f}d" for term, weight in zip(terms, weights)))
+    return weighted_sum(terms, weights)
+
+
+def weighted_sum(terms: Sequence[str], weights: Iterable[float]) -> Column:
+    """The sum of the SQL ``terms`` times their weights.
+
+    Sums of doubles differ in their last bits from run to run. Weights taken to six decimals do not.
+    """
+    return F.expr(" + ".join(f"{term} * {weight:.6f}d" for term, weight in zip(terms, weights)) or "0d")

@@ -20,28 +20,31 @@ def country_records(responses: DataFrame) -> DataFrame:
     """
     kept = [name for name in responses.columns if name != "payload"]
     elements = F.posexplode(json_array_elements(F.col("payload"))).alias("pos", "text")
-    # Exploding an array of one keeps later filters from being pushed down as second copies of the parse.
-    record = F.explode(F.array(parse_json(F.col("text"), COUNTRY_RECORD))).alias("record")
-    records = responses.where(answered()).select(*kept, elements).select(*kept, "pos", record)
-
-    coordinates = F.col("record.capitalInfo.latlng")
-    flat = records.withColumns(
-        {
-            "country_name": F.coalesce("record.name.common", F.lit(UNKNOWN_NAME)),
-            "capital_city": F.get("record.capital", 0),
-            "latitude": finite_from_text(F.get(coordinates, 0)),
-            "longitude": finite_from_text(F.get(coordinates, 1)),
-            "population": whole_from_text(F.coalesce("record.population", F.lit("0"))),
-            "area_km2": finite_from_text(F.coalesce("record.area", F.lit("0"))),
-        }
+    coordinates = "record.capitalInfo.latlng"
+    flat = F.struct(
+        F.coalesce("record.name.common", F.lit(UNKNOWN_NAME)).alias("country_name"),
+        F.get("record.capital", 0).alias("capital_city"),
+        finite_from_text(F.get(coordinates, 0)).alias("latitude"),
+        finite_from_text(F.get(coordinates, 1)).alias("longitude"),
+        whole_from_text(F.coalesce("record.population", F.lit("0"))).alias("population"),
+        finite_from_text(F.coalesce("record.area", F.lit("0"))).alias("area_km2"),
+        F.zeroifnull(F.array_size(coordinates)).alias("coordinates"),
     )
     unreadable = F.isnull("latitude") | F.isnull("longitude") | F.isnull("population") | F.isnull("area_km2")
     reason = (
         F.when(F.isnull("capital_city"), "no_capital")
-        .when(coordinates.isNull() | (F.array_size(coordinates) < 2), "no_coordinates")
+        .when(F.col("coordinates") < 2, "no_coordinates")
         .when(unreadable, "bad_number")
     )
-    return flat.withColumn("reason", reason).drop("record")
+    return (
+        responses.where(answered())
+        .select(*kept, elements)
+        .withColumn("record", parse_json(F.col("text"), COUNTRY_RECORD))
+        # Inlining an array of one keeps later filters from being pushed down as copies of the parse.
+        .select(*kept, "pos", F.inline(F.array(flat)))
+        .withColumn("reason", reason)
+        .drop("coordinates")
+    )
 
 
 def accepted_countries(responses: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ are first reduced to one per instant, or folded slice by slice.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import bitsets
@@ -95,24 +95,31 @@ def _fold_stretches(stretches: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Join the stretches of deliveries in each ``scope`` into one, counting revisions at the seams."""
     in_order = Window.partitionBy(*scope).orderBy("staged_at", "row_id")
     closing = F.coalesce("closing", "opening")
-    order = F.struct("staged_at", "row_id")
+    id_before = F.lag("row_id").over(in_order)
+
+    def readings_of(end: str, row: str) -> Column:
+        # Field by field, because an aggregate over whole structs cannot use a hash table.
+        return F.struct(*(F.expr(f"max(if({row}, {end}.{name}, NULL)) AS {name}") for name in READINGS))
+
     return (
         stretches.withColumns(
             {
-                "is_copy": F.lag("row_id").over(in_order).eqNullSafe(F.col("row_id")),
-                "revises": F.lag(closing).over(in_order) != F.col("opening"),
+                "closing": closing,
+                "is_first": id_before.isNull(),
+                "is_last": F.lead("row_id").over(in_order).isNull(),
+                "deliveries": F.when(id_before == F.col("row_id"), 0).otherwise(F.col("deliveries")),
+                "revised_at": F.when(F.lag(closing).over(in_order) != F.col("opening"), F.col("staged_at")),
             }
         )
-        .where(~F.col("is_copy"))
         .groupBy(*scope)
         .agg(
             F.min("staged_at").alias("staged_at"),
             F.min("row_id").alias("row_id"),
-            F.min_by("opening", order).alias("opening"),
-            F.max_by(closing, order).alias("closing"),
+            readings_of("opening", "is_first").alias("opening"),
+            readings_of("closing", "is_last").alias("closing"),
             F.sum("deliveries").alias("deliveries"),
-            (F.sum("revisions") + F.count_if("revises")).alias("revisions"),
-            F.max(F.coalesce("settled_at", F.when(F.col("revises"), F.col("staged_at")))).alias("settled_at"),
+            (F.sum("revisions") + F.count("revised_at")).alias("revisions"),
+            F.max(F.coalesce("settled_at", "revised_at")).alias("settled_at"),
         )
     )
 

@@ -12,7 +12,7 @@ from skyledger.functions.dates import DEFAULT_LOOKBACK_DAYS
 from skyledger.functions.numbers import all_finite, midpoint_temperature
 from skyledger.operators.climate import WET_DAY_MM
 from skyledger.operators.weather import only_finite
-from skyledger.schemas import DAY_KEY, TEMPERATURES
+from skyledger.schemas import DAY_KEY, READINGS, TEMPERATURES
 
 _FLAT_DEVIATION_C = 0.01
 
@@ -41,25 +41,27 @@ def _consecutive_runs(days: DataFrame, *aggregates) -> DataFrame:
 def rolling_summary(weather: DataFrame, days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """For every stored day, the summary of the ``days`` calendar days that end with it."""
     window = Window.partitionBy("country_name").orderBy("day").rangeBetween(1 - days, 0)
-    tallies = (
+    sums = (
         only_finite(weather)
-        .withColumn("day", F.unix_date("date"))
+        .withColumns({name: exact.in_millionths(name) for name in READINGS})
+        .withColumns({"day": F.unix_date("date"), "both": F.expr(" + ".join(TEMPERATURES))})
         .select(
             *DAY_KEY,
             F.count("*").over(window).alias("days_observed"),
-            exact.tally(*TEMPERATURES, over=window).alias("temperature"),
-            exact.tally("precipitation_mm", over=window).alias("rain"),
-            exact.tally("sunshine_hours", over=window).alias("sunshine"),
+            F.count("both").over(window).alias("temperature_days"),
+            F.sum("both").over(window).alias("temperature"),
+            F.sum("precipitation_mm").over(window).alias("rain"),
+            F.sum("sunshine_hours").over(window).alias("sunshine"),
             F.max("wind_speed_max_kmh").over(window).alias("peak_wind"),
         )
     )
-    return tallies.select(
+    return sums.select(
         *DAY_KEY,
         "days_observed",
-        exact.mean("temperature").alias("avg_temperature_c"),
-        exact.total("rain").alias("total_precipitation_mm"),
-        exact.total("sunshine").alias("total_sunshine_hours"),
-        exact.rounded("peak_wind").alias("peak_wind_speed_kmh"),
+        exact.from_millionths("temperature", "2 * temperature_days").alias("avg_temperature_c"),
+        exact.from_millionths("rain").alias("total_precipitation_mm"),
+        exact.from_millionths("sunshine").alias("total_sunshine_hours"),
+        exact.from_millionths("peak_wind").alias("peak_wind_speed_kmh"),
     )
 
 

@@ -74,9 +74,9 @@ def period_summary(countries: DataFrame, weather: DataFrame) -> DataFrame:
             F.count("*").alias("days_observed"),
             F.min("date").alias("period_start"),
             F.max("date").alias("period_end"),
-            F.min("temperature_min_c").alias("lowest"),
-            F.max("temperature_max_c").alias("highest"),
-            F.max("wind_speed_max_kmh").alias("peak_wind"),
+            exact.in_millionths(F.min("temperature_min_c")).alias("lowest"),
+            exact.in_millionths(F.max("temperature_max_c")).alias("highest"),
+            exact.in_millionths(F.max("wind_speed_max_kmh")).alias("peak_wind"),
             exact.tally(*TEMPERATURES).alias("temperature"),
             exact.tally("precipitation_mm").alias("rain"),
             exact.tally("wind_speed_max_kmh").alias("wind"),
@@ -92,11 +92,11 @@ def period_summary(countries: DataFrame, weather: DataFrame) -> DataFrame:
         "period_start",
         "period_end",
         exact.mean("temperature").alias("avg_temperature_c"),
-        exact.rounded("lowest").alias("min_temperature_c"),
-        exact.rounded("highest").alias("max_temperature_c"),
+        exact.from_millionths("lowest").alias("min_temperature_c"),
+        exact.from_millionths("highest").alias("max_temperature_c"),
         exact.total("rain").alias("total_precipitation_mm"),
         exact.mean("rain").alias("avg_daily_precipitation_mm"),
-        exact.rounded("peak_wind").alias("peak_wind_speed_kmh"),
+        exact.from_millionths("peak_wind").alias("peak_wind_speed_kmh"),
         exact.mean("wind").alias("avg_wind_speed_kmh"),
         exact.total("sunshine").alias("total_sunshine_hours"),
         exact.mean("sunshine").alias("avg_daily_sunshine_hours"),

@@ -3,22 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import estimates, fetch_health, payload_audit
-from skyledger.sources.inputs import read_table, read_tables
+from skyledger.sources.inputs import read_payloads, read_table, read_tables
 
 
 def response_window_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful responses whose days are not the days that were asked for."""
-    return payload_audit.response_window_check(read_table(spark, data_dir, "weather_responses"))
+    return payload_audit.response_window_check(read_payloads(spark, data_dir, "weather_responses"))
 
 
 def payload_series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much padding, cutting and cleaning each series needs in each run."""
-    return payload_audit.payload_series_profile(read_table(spark, data_dir, "weather_responses"))
+    return payload_audit.payload_series_profile(read_payloads(spark, data_dir, "weather_responses"))
 
 
 def payload_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key that the service has sent, to show changes of format that a load would ignore."""
-    return payload_audit.payload_key_drift(read_table(spark, data_dir, "weather_responses"))
+    return payload_audit.payload_key_drift(read_payloads(spark, data_dir, "weather_responses"))
 
 
 def payload_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:

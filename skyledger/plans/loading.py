@@ -15,7 +15,7 @@ from skyledger.loads.responses import (
 from skyledger.loads.schedule import RUN_LOG, load_pending_runs
 from skyledger.operators.views import period_summary
 from skyledger.schemas import WEATHER_DAY
-from skyledger.sources.inputs import read_table
+from skyledger.sources.inputs import read_payloads
 from skyledger.sources.store import COUNTRIES, DAILY_WEATHER, Store
 
 
@@ -54,14 +54,14 @@ def scheduled_loads(spark: SparkSession, data_dir: str, location: str | None = N
 def country_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load the country lists; return the dimension, each row with the response that wrote it, if any did."""
     store = Store(spark, location).create(copy_of=data_dir)
-    load_country_responses(store, read_table(spark, data_dir, "country_responses"))
+    load_country_responses(store, read_payloads(spark, data_dir, "country_responses"))
     return countries_by_response(store)
 
 
 def weather_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load the weather of stored countries; return the facts, each with the response that wrote it, if any did."""
     store = Store(spark, location).create(copy_of=data_dir)
-    load_weather_responses(store, read_table(spark, data_dir, "weather_responses"))
+    load_weather_responses(store, read_payloads(spark, data_dir, "weather_responses"))
     return weather_by_response(store)
 
 

@@ -16,3 +16,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def read_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan a table whose payloads are about to be parsed."""
+    return spread(read_table(spark, data_dir, name))
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that would leave half the cores idle. A large one is left as it is.
+
+    JSON compresses so well that a file too small to be split can still take long to parse.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan

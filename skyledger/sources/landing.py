@@ -13,6 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.dates import month_of
 from skyledger.functions.json_text import parse_json
 from skyledger.operators.responses import answered, as_answered, once
 from skyledger.runtime import files
@@ -99,8 +100,11 @@ def write_weather_archive(documents: DataFrame, folder: str) -> None:
 
 def read_weather_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The archived documents as ``country_name``, ``month``, ``days`` and ``payload``."""
-    lines = spark.read.schema("value string, month date").text(folder)
+    lines = spark.read.text(folder, recursiveFileLookup=True)
     head = parse_json(F.col("value"), "country_name string, daily struct<time: array<string>>")
     return lines.withColumn("head", head).select(
-        "head.country_name", "month", F.array_size("head.daily.time").alias("days"), F.col("value").alias("payload")
+        "head.country_name",
+        month_of(F.get("head.daily.time", 0)).alias("month"),
+        F.array_size("head.daily.time").alias("days"),
+        F.col("value").alias("payload"),
     )

@@ -139,8 +139,11 @@ def country_list_url(base_url: str = COUNTRY_SERVICE_URL) -> Column:
 
 def weather_url(base_url: str = WEATHER_SERVICE_URL) -> Column:
     """The address for a row of ``weather_requests``."""
-    pairs = [F.concat(F.lit(f"{name}="), F.url_encode(F.col(name).cast("string"))) for name in WEATHER_PARAMETERS]
-    return F.concat(F.lit(f"{base_url}?"), F.concat_ws("&", *pairs))
+    # A plain cast would write a coordinate near zero with an exponent.
+    coordinates = {name: F.expr(f"format_number({name}, '0.##########')") for name in ("latitude", "longitude")}
+    query = "&".join(f"{name}=%s" for name in WEATHER_PARAMETERS)
+    values = [F.url_encode(coordinates.get(name, name)) for name in WEATHER_PARAMETERS]
+    return F.concat(F.lit(f"{base_url}?"), F.format_string(query, *values))
 
 
 def fetch(requests: DataFrame, service: Service, expects: type, policy: FetchPolicy = FetchPolicy()) -> DataFrame:

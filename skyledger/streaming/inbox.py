@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from skyledger import schemas
 from skyledger.runtime import files
 from skyledger.runtime.threads import run_all
-from skyledger.sources.inputs import read_table
+from skyledger.sources.inputs import read_table, spread
 from skyledger.sources.store import Store
 
 DELIVERIES = 3
@@ -60,4 +60,5 @@ def replay(
 def _cut(scan: DataFrame, folder: str, deliveries: int) -> None:
     index = F.col("_metadata.row_index")
     (rows_per_file,) = scan.agg(F.zeroifnull(F.max(index)) + 1).first()
-    scan.withColumn("delivery", F.floor(index * deliveries / rows_per_file)).write.partitionBy("delivery").parquet(folder)
+    numbered = scan.withColumn("delivery", F.floor(index * deliveries / rows_per_file))
+    spread(numbered).write.partitionBy("delivery").parquet(folder)
