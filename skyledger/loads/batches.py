@@ -11,14 +11,14 @@ from skyledger.operators.quality import first_broken
 from skyledger.operators.weather import without_nan
 from skyledger.runtime.scratch import staging
 from skyledger.schemas import BIGINT, BOOLEAN, INT, STRING, TIMESTAMP, struct
-from skyledger.sources.store import COUNTRIES, DAILY_WEATHER, Store
+from skyledger.sources.store import BY_RUN, COUNTRIES, DAILY_WEATHER, Store
 from skyledger.sources.table import TableSpec
 
 INVALID_COUNTRY_ROWS = TableSpec(
-    "invalid_country_rows", struct(schemas.COUNTRY_BATCHES, reason=STRING), ("row_id",), partition_by="run_id"
+    "invalid_country_rows", struct(schemas.COUNTRY_BATCHES, reason=STRING), ("row_id",), partitioning=BY_RUN
 )
 INVALID_WEATHER_ROWS = TableSpec(
-    "invalid_weather_rows", struct(schemas.WEATHER_BATCHES, reason=STRING), ("row_id",), partition_by="run_id"
+    "invalid_weather_rows", struct(schemas.WEATHER_BATCHES, reason=STRING), ("row_id",), partitioning=BY_RUN
 )
 BATCH_VERDICTS = TableSpec(
     "batch_verdicts",

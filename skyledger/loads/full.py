@@ -16,14 +16,14 @@ from skyledger.runtime.scratch import Stage, staging
 from skyledger.runtime.threads import run_all
 from skyledger.schemas import BIGINT, STRING, struct
 from skyledger.sources.inputs import read_payloads, read_table
-from skyledger.sources.store import COUNTRIES, DAILY_WEATHER, MAIN_TABLES, Changes, Store
+from skyledger.sources.store import BY_RUN, COUNTRIES, DAILY_WEATHER, MAIN_TABLES, Changes, Store
 from skyledger.sources.table import TableSpec
 
 log = logging.getLogger(__name__)
 
 FETCH_KEY = ("run_id", "country_name")
 FAILED_FETCHES = TableSpec(
-    "failed_fetches", struct(run_id=BIGINT, country_name=STRING), FETCH_KEY, partition_by="run_id"
+    "failed_fetches", struct(run_id=BIGINT, country_name=STRING), FETCH_KEY, partitioning=BY_RUN
 )
 
 

@@ -4,27 +4,28 @@ import logging
 
 from pyspark.sql import functions as F
 
+from skyledger.functions.dates import timestamp_literal, utc_now
 from skyledger.functions.json_text import json_array_elements
 from skyledger.loads.responses import ENTRY_KEY
 from skyledger.operators.countries import accepted_countries
-from skyledger.operators.responses import is_usable_weather
+from skyledger.operators.responses import as_answered, is_usable_weather
 from skyledger.operators.weather import weather_days
 from skyledger.runtime.scratch import staging
 from skyledger.schemas import BIGINT, BOOLEAN, COUNTRY, DATE, INT, WEATHER_DAY, struct
 from skyledger.sources import landing
-from skyledger.sources.store import Store
+from skyledger.sources.store import BY_RUN, DAILY_WEATHER, Store
 from skyledger.sources.table import TableSpec
 
 log = logging.getLogger(__name__)
 
 _ENTRY = struct(response_id=BIGINT, run_id=BIGINT, pos=INT)
-LANDED_COUNTRIES = TableSpec("landed_countries", struct(_ENTRY, COUNTRY), ENTRY_KEY, partition_by="run_id")
-LANDED_WEATHER = TableSpec("landed_weather", struct(_ENTRY, WEATHER_DAY), ENTRY_KEY, partition_by="run_id")
+LANDED_COUNTRIES = TableSpec("landed_countries", struct(_ENTRY, COUNTRY), ENTRY_KEY, partitioning=BY_RUN)
+LANDED_WEATHER = TableSpec("landed_weather", struct(_ENTRY, WEATHER_DAY), ENTRY_KEY, partitioning=BY_RUN)
 COUNTRY_MANIFEST = TableSpec(
     "country_manifest",
     struct(response_id=BIGINT, run_id=BIGINT, size_bytes=BIGINT, readable=BOOLEAN, records=BIGINT, accepted=BIGINT),
     ("response_id",),
-    partition_by="run_id",
+    partitioning=BY_RUN,
 )
 WEATHER_MANIFEST = TableSpec(
     "weather_manifest",
@@ -88,3 +89,11 @@ def ingest_weather_folders(store: Store, folder: str) -> list[int]:
         )
         store.table(WEATHER_MANIFEST).upsert(read.join(written, "run_id", "left").fillna({"day_rows": 0}))
     return pending
+
+
+def restore_weather_archive(store: Store, folder: str) -> None:
+    """Upsert the days of an archive. Having no source, they yield to whatever a load has written."""
+    with staging(store.spark) as stage:
+        documents = landing.read_weather_archive(store.spark, folder)
+        days = stage(weather_days(as_answered(documents)).select(*WEATHER_DAY.names))
+        store.upsert({DAILY_WEATHER: days.withColumn("loaded_at", timestamp_literal(utc_now()))})

@@ -14,17 +14,17 @@ from skyledger.operators.requests import weather_requests
 from skyledger.schemas import BIGINT, BOOLEAN, struct
 from skyledger.sources import services
 from skyledger.sources.services import FetchPolicy, HttpService, Service
-from skyledger.sources.store import Store
+from skyledger.sources.store import BY_RUN, Store
 from skyledger.sources.table import Table, TableSpec
 
 FETCHED_COUNTRIES = TableSpec(
     "fetched_countries",
     struct(schemas.COUNTRY_RESPONSES, request_id=BIGINT, succeeded=BOOLEAN),
     ("response_id",),
-    partition_by="run_id",
+    partitioning=BY_RUN,
 )
 FETCHED_WEATHER = TableSpec(
-    "fetched_weather", struct(schemas.WEATHER_RESPONSES, succeeded=BOOLEAN), ("response_id",), partition_by="run_id"
+    "fetched_weather", struct(schemas.WEATHER_RESPONSES, succeeded=BOOLEAN), ("response_id",), partitioning=BY_RUN
 )
 
 

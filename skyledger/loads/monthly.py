@@ -9,7 +9,7 @@ from skyledger.operators.climate import monthly_summary
 from skyledger.runtime.scratch import staging
 from skyledger.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, STRING, struct
 from skyledger.sources.store import DAILY_WEATHER, Store
-from skyledger.sources.table import Table, TableSpec
+from skyledger.sources.table import Partitioning, Table, TableSpec
 
 MONTH_KEY = ("country_name", "month")
 MONTHLY_SUMMARY = TableSpec(
@@ -23,7 +23,7 @@ MONTHLY_SUMMARY = TableSpec(
         refreshed=BOOLEAN,
     ),
     MONTH_KEY,
-    partition_by="month",
+    partitioning=Partitioning("month"),
 )
 
 

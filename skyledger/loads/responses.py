@@ -9,14 +9,14 @@ from skyledger.operators.responses import is_usable_country_list, is_usable_weat
 from skyledger.operators.weather import weather_entries
 from skyledger.runtime.scratch import staging
 from skyledger.schemas import BIGINT, COUNTRY_COLUMNS, INT, STRING, WEATHER_DAY, struct
-from skyledger.sources.store import COUNTRIES, DAILY_WEATHER, RAW_COUNTRIES, RAW_WEATHER, Changes, Store
+from skyledger.sources.store import BY_RUN, COUNTRIES, DAILY_WEATHER, RAW_COUNTRIES, RAW_WEATHER, Changes, Store
 from skyledger.sources.table import TableSpec
 
 ENTRY_KEY = ("response_id", "pos")
 _REJECTED = struct(response_id=BIGINT, pos=INT, run_id=BIGINT, country_name=STRING, reason=STRING)
-REJECTED_COUNTRIES = TableSpec("rejected_countries", _REJECTED, ENTRY_KEY, partition_by="run_id")
+REJECTED_COUNTRIES = TableSpec("rejected_countries", _REJECTED, ENTRY_KEY, partitioning=BY_RUN)
 REJECTED_WEATHER = TableSpec(
-    "rejected_weather", struct(_REJECTED, date_text=STRING), ENTRY_KEY, partition_by="run_id"
+    "rejected_weather", struct(_REJECTED, date_text=STRING), ENTRY_KEY, partitioning=BY_RUN
 )
 
 

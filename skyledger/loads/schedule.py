@@ -8,7 +8,7 @@ from skyledger.loads.full import LoadInputs, clean_changes, raw_changes
 from skyledger.operators.quality import clean_layer_counts
 from skyledger.runtime.scratch import staging
 from skyledger.schemas import BIGINT, struct
-from skyledger.sources.store import COUNTRIES, DAILY_WEATHER, Store
+from skyledger.sources.store import COUNTRIES, DAILY_WEATHER, MAIN_TABLES, Store
 from skyledger.sources.table import TableSpec
 
 RUN_LOG = TableSpec(
@@ -40,12 +40,13 @@ def load_pending_runs(store: Store, inputs: LoadInputs, default_lookback: int =
     store.create()
     with staging(store.spark) as stage:
         changes = raw_changes(pending) | clean_changes(pending, stage, default_lookback)
-        entry = {}
+        # The quarantines keep runs apart anyway, so they take all of them with the first turn.
+        due = {spec: rows for spec, rows in changes.items() if spec not in MAIN_TABLES}
         for run_ids in turns:
-            # The last run is counted, on the versions that it left, while this one is being written.
-            store.upsert(entry | {spec: rows.where(F.col("run_id") == run_ids[0]) for spec, rows in changes.items()})
-            entry = {RUN_LOG: _log_rows(store, run_ids)}
-        store.upsert(entry)
+            store.upsert(due | {spec: changes[spec].where(F.col("run_id") == run_ids[0]) for spec in MAIN_TABLES})
+            # A run is counted, on the versions that it left, while the next one is being written.
+            due = {RUN_LOG: _log_rows(store, run_ids)}
+        store.upsert(due)
     return [run_id for run_ids in turns for run_id in run_ids]
 
 

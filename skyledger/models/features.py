@@ -30,6 +30,12 @@ def valid_rain() -> Column:
     return F.when(F.col("precipitation_mm") >= 0, bounded("precipitation_mm"))
 
 
+def valid_sunshine() -> Column:
+    """Sunshine if it is between 0 and 24 hours; null otherwise."""
+    sunshine = F.col("sunshine_hours")
+    return F.when(sunshine.between(*PHYSICAL_LIMITS["sunshine_hours"]), sunshine)
+
+
 def first_test_day(weather: DataFrame, test_days: int = TEST_DAYS) -> Column:
     """The first of the latest ``test_days`` days, as a literal so that filters on it reach the scan."""
     (day,) = weather.agg(F.date_sub(F.max("date"), test_days - 1)).first()

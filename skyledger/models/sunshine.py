@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import clamp
-from skyledger.models.features import TEST_DAYS, bounded, daylight_hours, first_test_day, valid_rain, with_latitude
+from skyledger.models.features import (
+    TEST_DAYS,
+    bounded,
+    daylight_hours,
+    first_test_day,
+    valid_rain,
+    valid_sunshine,
+    with_latitude,
+)
 from skyledger.models.linear import fit_linear
 from skyledger.operators.quality import HOURS_PER_DAY
 from skyledger.schemas import DAY_KEY
@@ -19,11 +27,10 @@ def sunshine_imputation(countries: DataFrame, weather: DataFrame, test_days: int
     and a small range between the day's temperatures. It is learnt from the days before the test period.
     """
     cutoff = first_test_day(weather, test_days)
-    sunshine = F.col("sunshine_hours")
     daily_range = bounded("temperature_max_c") - bounded("temperature_min_c")
     signs = with_latitude(weather, countries).select(
         *DAY_KEY,
-        F.when(sunshine.between(0, HOURS_PER_DAY), sunshine).alias("actual_hours"),
+        valid_sunshine().alias("actual_hours"),
         daylight_hours().alias("daylight"),
         valid_rain().alias("rain"),
         F.when(daily_range.between(0, _WIDEST_DAILY_RANGE_C), daily_range).alias("daily_range"),

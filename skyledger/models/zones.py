@@ -1,18 +1,25 @@
 """Climate zones by k-means.
 
 MLlib's k-means draws its seeds per partition, so its zones change with the layout of the files. Here
-the seeds come from hashes of the names. Each pass is one aggregate that returns a row per zone.
+the first centres come from a fixed-size histogram of the profiles, which does not. They are so close to
+the final ones that a few passes of Lloyd's method settle them, each pass one aggregate.
 """
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.numbers import midpoint_temperature
+from skyledger.functions.numbers import clamp, midpoint_temperature
 from skyledger.operators.weather import only_finite
 from skyledger.runtime.scratch import materialize
 
 PROFILE = ("temperature", "rain", "sunshine")
 
+# The histogram has three cells per standard deviation, out to four on either side: 25^3 cells at most.
+_CELLS_PER_DEVIATION = 3
+_OUTERMOST_DEVIATION = 4
+_TRIES = 8
+_STEPS_PER_TRY = 40
 # Spreads and squared distances this small are rounding noise.
 _NO_SPREAD = 1e-9
 _SAME_POINT = 1e-20
@@ -26,24 +33,20 @@ def climate_zones(weather: DataFrame, zones: int = 5, unsettled_share: float = 0
     Passes go on until at most ``unsettled_share`` of the countries are nearer to another zone's mean.
     """
     profiles = _standardised_profiles(weather)
-    centres = _add_seeds(profiles, [], zones)
+    centres = _first_centres(profiles, zones)
     if not centres:
         return profiles.select("country_name", F.lit(0).alias("zone"), F.lit(0.0).alias("distance"))
     assigned_by = None
     while True:
+        if not assigned_by:
+            centres = _topped_up(profiles, centres, zones)
         moved = _nearest(assigned_by) != _nearest(centres) if assigned_by else F.lit(True)
-        groups = sorted(
-            profiles.groupBy(_nearest(centres).alias("zone"))
-            .agg(F.count("*").alias("size"), F.count_if(moved).alias("moved"), F.array(*map(F.avg, PROFILE)).alias("mean"))
-            .collect()
-        )
+        groups = _groups(profiles, _nearest(centres), F.count_if(moved).alias("moved"))
         if assigned_by and sum(g.moved for g in groups) <= unsettled_share * sum(g.size for g in groups):
             return _describe(profiles, assigned_by, centres)
-        # If a zone lost all its members it gets a new seed, and the next pass is no test of settling.
+        # A zone that lost all its members is started anew, so the next pass is no test of settling.
         assigned_by = centres if len(groups) == len(centres) else None
         centres = [tuple(group.mean) for group in groups]
-        if not assigned_by:
-            centres = _add_seeds(profiles, centres, zones)
 
 
 def _standardised_profiles(weather: DataFrame) -> DataFrame:
@@ -63,23 +66,53 @@ def _standardised_profiles(weather: DataFrame) -> DataFrame:
     )
 
 
-def _add_seeds(profiles: DataFrame, centres: list[Centre], zones: int) -> list[Centre]:
-    """Draw further centres as k-means++ does, with chances that grow with the squared distance."""
-    centres = list(centres)
+def _groups(profiles: DataFrame, key: Column, *aggregates: Column) -> list:
+    """The ``size`` and ``mean`` of the profiles per zone or histogram cell, in the order of ``key``."""
+    mean = F.array(*map(F.avg, PROFILE)).alias("mean")
+    return sorted(profiles.groupBy(key.alias("key")).agg(F.count("*").alias("size"), mean, *aggregates).collect())
+
+
+def _first_centres(profiles: DataFrame, zones: int) -> list[Centre]:
+    """The best of several weighted k-means++ runs on the histogram."""
+    steps = [clamp(F.col(name), -_OUTERMOST_DEVIATION, _OUTERMOST_DEVIATION) for name in PROFILE]
+    cells = _groups(profiles, F.array(*(F.floor(step * _CELLS_PER_DEVIATION) for step in steps)))
+    if len(cells) <= zones:
+        return [tuple(cell.mean) for cell in cells]
+    points, weights = np.array([cell.mean for cell in cells]), np.array([cell.size for cell in cells])
+    random = np.random.default_rng(0)
+
+    def squared_distances(centres: np.ndarray) -> np.ndarray:
+        return np.square(points[:, None] - centres).sum(axis=2)
+
+    def one_try() -> np.ndarray:
+        centres, chances = points[:0], weights
+        for _ in range(zones):
+            centres = np.vstack([centres, random.choice(points, p=chances / chances.sum())])
+            chances = weights * squared_distances(centres).min(axis=1)
+        for _ in range(_STEPS_PER_TRY):
+            nearest = squared_distances(centres).argmin(axis=1)
+            for zone in np.unique(nearest):
+                centres[zone] = np.average(points, axis=0, weights=weights * (nearest == zone))
+        return centres
+
+    tries = [one_try() for _ in range(_TRIES)]
+    return list(map(tuple, min(tries, key=lambda centres: weights @ squared_distances(centres).min(axis=1)).tolist()))
+
+
+def _topped_up(profiles: DataFrame, centres: list[Centre], zones: int) -> list[Centre]:
+    """Add the profile farthest from all centres until there are ``zones``, or no other profile is left."""
     while len(centres) < zones:
-        weight = F.array_min(_squared_distances(centres)) if centres else F.lit(1.0)
-        uniform = (F.shiftrightunsigned(F.xxhash64("country_name", F.lit(len(centres))), 11) + 1) / 2**53
-        wait = F.try_divide(-F.log(uniform), weight)
-        drawn = profiles.where(weight > _SAME_POINT).orderBy(wait, "country_name").first()
-        if drawn is None:
+        distance = F.array_min(_squared_distances(centres))
+        farthest = profiles.where(distance > _SAME_POINT).orderBy(distance.desc(), "country_name").first()
+        if farthest is None:
             break
-        centres.append(tuple(drawn[name] for name in PROFILE))
+        centres = [*centres, tuple(farthest[name] for name in PROFILE)]
     return centres
 
 
 def _describe(profiles: DataFrame, assigned_by: list[Centre], means: list[Centre]) -> DataFrame:
     index = _nearest(assigned_by)
-    numbers = [sorted(means).index(mean) for mean in means]
+    numbers = np.argsort(np.argsort([temperature for temperature, *_ in means], stable=True)).tolist()
     return profiles.select(
         "country_name",
         F.get(F.lit(numbers), index).alias("zone"),

@@ -1,7 +1,8 @@
-"""The past that upserts overwrite, recovered from the batches.
+"""The past of each country that upserts overwrite, recovered from the batches.
 
-Some countries are fetched far more often than others, so no step orders all rows of one name. Rows
-are first reduced to one per instant, or folded slice by slice.
+Some countries are listed and fetched far more often than others, so no step orders all rows of one
+name. Rows are reduced to one per instant and ordered within their hour. What an hour inherits from the
+hours before it is worked out on one row per hour, and joined back.
 """
 
 from collections.abc import Sequence
@@ -13,113 +14,64 @@ from pyspark.sql import functions as F
 from skyledger.functions import bitsets
 from skyledger.functions.dates import clock_slot
 from skyledger.operators.constraints import has_day_key, is_complete_country
-from skyledger.operators.keyed import frequent_values, latest
-from skyledger.operators.weather import without_nan
-from skyledger.schemas import COUNTRY_VALUES, DAY_KEY, READINGS
+from skyledger.operators.keyed import latest
+from skyledger.schemas import COUNTRY_VALUES
 
 NOT_LISTED = "(not listed)"
 
-# A name is busy if it holds this share of all rows, so that there are at most 1,000, and this many rows.
-BUSY_SHARE = 0.001
-BUSY_ROWS = 100_000
-_SLICE_ID_BITS = 20
+_INSTANT = ["country_name", "staged_at"]
+_HOUR = ["country_name", "hour"]
 
 
-def _change_points(listings: DataFrame, values: Sequence[str]) -> DataFrame:
-    """The instants at which a name's ``values`` differ from those before. The last row of an instant counts.
-
-    Repeats are dropped within each hour first. What one task then orders for a name is one row per hour
-    and the real changes.
-    """
-    rows = listings.select("country_name", "staged_at", "row_id", *values)
-    points = latest(rows, ["country_name", "staged_at"], ["row_id"]).drop("row_id")
-    for scope in (["country_name", clock_slot("staged_at", timedelta(hours=1))], ["country_name"]):
-        before = F.lag(F.struct(*values)).over(Window.partitionBy(*scope).orderBy("staged_at"))
-        points = points.withColumn("changed", ~before.eqNullSafe(F.struct(*values))).where("changed")
-    return points.drop("changed")
+def _with_hour(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("hour", clock_slot("staged_at", timedelta(hours=1)))
 
 
-def country_history(country_batches: DataFrame) -> DataFrame:
-    """Every version of every country, valid from the row that opened it until the next version."""
-    in_order = Window.partitionBy("country_name").orderBy("staged_at")
-    return _change_points(country_batches.where(is_complete_country()), COUNTRY_VALUES).select(
-        "country_name",
-        F.row_number().over(in_order).alias("version"),
-        *COUNTRY_VALUES,
-        F.col("staged_at").alias("valid_from"),
-        F.lead("staged_at").over(in_order).alias("valid_to"),
-    )
+def _last_of_each_instant(listings: DataFrame, values: Sequence[str]) -> DataFrame:
+    return latest(listings.select(*_INSTANT, "row_id", *values), _INSTANT, ["row_id"]).drop("row_id")
 
 
-def weather_revisions(weather_batches: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFrame:
-    """The days whose readings changed from one delivery to the next, and when they last did.
+def country_history(country_batches: DataFrame) -> DataFrame:
+    """Every version of every country, valid from the row that opened it until the next version.
 
-    The deliveries of a busy name are first folded in slices of one instant and one range of row ids.
-    Slices are bounded in size and adjacent in delivery order, so folding them gives the same result.
+    A version opens with a name's first complete row and with each that differs from the row before.
     """
-    rows = without_nan(weather_batches.where(has_day_key())).drop("run_id")
-    frequent = frequent_values(weather_batches, "country_name", BUSY_SHARE).where(F.col("rows") > busy_rows)
-    is_busy = F.col("country_name").isin([row.country_name for row in frequent.collect()])
-    slices = (
-        _as_stretches(rows.where(is_busy).distinct())
-        .withColumns({"instant": F.col("staged_at"), "ids": F.shiftright("row_id", _SLICE_ID_BITS)})
-        .transform(_fold_stretches, [*DAY_KEY, "instant", "ids"])
-        .drop("instant", "ids")
-    )
-    days = _fold_stretches(_as_stretches(rows.where(~is_busy)).unionByName(slices), DAY_KEY)
-    return days.where(F.col("revisions") > 0).select(
-        *DAY_KEY,
-        "deliveries",
-        "revisions",
-        "settled_at",
-        F.col("opening.temperature_max_c").alias("first_max_c"),
-        F.col("closing.temperature_max_c").alias("final_max_c"),
+    listings = _last_of_each_instant(country_batches.where(is_complete_country()), COUNTRY_VALUES)
+    in_hour = Window.partitionBy(*_HOUR).orderBy("staged_at")
+    # All of these open a version, except that an hour's first may only continue that of the hour before.
+    openings = (
+        _with_hour(listings.select(*_INSTANT, F.struct(*COUNTRY_VALUES).alias("listed")))
+        .withColumn("differs", ~F.lag("listed").over(in_hour).eqNullSafe(F.col("listed")))
+        .where("differs")
+        .withColumns({"rank": F.row_number().over(in_hour), "next_at": F.lead("staged_at").over(in_hour)})
     )
-
-
-def _as_stretches(rows: DataFrame) -> DataFrame:
-    """Each delivery as a stretch of one. A null ``closing`` means the same readings as ``opening``."""
-    return rows.select(
-        *DAY_KEY,
-        "staged_at",
-        "row_id",
-        F.struct(*READINGS).alias("opening"),
-        F.lit(None).alias("closing"),
-        F.lit(1).cast("bigint").alias("deliveries"),
-        F.lit(0).cast("bigint").alias("revisions"),
-        F.lit(None).cast("timestamp_ntz").alias("settled_at"),
+    by_hour = Window.partitionBy("country_name").orderBy("hour")
+    continues, last_rank = F.col("continues"), F.col("last_rank")
+    hours = (
+        openings.groupBy(*_HOUR)
+        .agg(
+            F.min_by(F.struct("listed", "staged_at", "next_at"), "rank").alias("first"),
+            F.max_by("listed", "rank").alias("last_listed"),
+            F.max("rank").alias("last_rank"),
+        )
+        .withColumn("continues", F.lag("last_listed").over(by_hour).eqNullSafe(F.col("first.listed")))
+        .withColumn("opens_at", F.when(continues, F.col("first.next_at")).otherwise(F.col("first.staged_at")))
+        .select(
+            *_HOUR,
+            "continues",
+            (F.sum(last_rank - continues.cast("int")).over(by_hour) - last_rank).alias("offset"),
+            F.expr("lead(opens_at) IGNORE NULLS").over(by_hour).alias("next_hours_open_at"),
+        )
     )
-
-
-def _fold_stretches(stretches: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Join the stretches of deliveries in each ``scope`` into one, counting revisions at the seams."""
-    in_order = Window.partitionBy(*scope).orderBy("staged_at", "row_id")
-    closing = F.coalesce("closing", "opening")
-    id_before = F.lag("row_id").over(in_order)
-
-    def readings_of(end: str, row: str) -> Column:
-        # Field by field, because an aggregate over whole structs cannot use a hash table.
-        return F.struct(*(F.expr(f"max(if({row}, {end}.{name}, NULL)) AS {name}") for name in READINGS))
-
     return (
-        stretches.withColumns(
-            {
-                "closing": closing,
-                "is_first": id_before.isNull(),
-                "is_last": F.lead("row_id").over(in_order).isNull(),
-                "deliveries": F.when(id_before == F.col("row_id"), 0).otherwise(F.col("deliveries")),
-                "revised_at": F.when(F.lag(closing).over(in_order) != F.col("opening"), F.col("staged_at")),
-            }
-        )
-        .groupBy(*scope)
-        .agg(
-            F.min("staged_at").alias("staged_at"),
-            F.min("row_id").alias("row_id"),
-            readings_of("opening", "is_first").alias("opening"),
-            readings_of("closing", "is_last").alias("closing"),
-            F.sum("deliveries").alias("deliveries"),
-            (F.sum("revisions") + F.count("revised_at")).alias("revisions"),
-            F.max(F.coalesce("settled_at", "revised_at")).alias("settled_at"),
+        openings.join(hours, _HOUR)
+        .where((F.col("rank") > 1) | ~continues)
+        .select(
+            "country_name",
+            (F.col("offset") + F.col("rank")).cast("int").alias("version"),
+            "listed.*",
+            F.col("staged_at").alias("valid_from"),
+            F.coalesce("next_at", "next_hours_open_at").alias("valid_to"),
         )
     )
 
@@ -129,21 +81,20 @@ def capital_at_load_time(weather_batches: DataFrame, country_batches: DataFrame)
 
     A country with several rows here has a weather series that mixes sites.
     """
-    moment = ["country_name", "staged_at"]
     site = ["country_name", "capital_city"]
     rows = weather_batches.where(has_day_key())
-    listings = country_batches.where(F.isnotnull("country_name") & F.isnotnull("capital_city"))
-    capitals = _capital_as_of(rows.select(*moment).distinct(), _change_points(listings, ["capital_city"]))
+    listings = _last_of_each_instant(country_batches.dropna(subset=site), ["capital_city"])
+    capitals = _capital_as_of(rows.select(*_INSTANT).distinct(), listings)
 
     measures = {"weather_rows": F.col("row_id"), "days": F.unix_date("date").cast("bigint")}
     packed = (
         rows.withColumns(measures)
-        .unpivot(moment, list(measures), "measure", "number")
-        .groupBy(*moment, "measure", bitsets.word(F.col("number")))
+        .unpivot(_INSTANT, list(measures), "measure", "number")
+        .groupBy(*_INSTANT, "measure", bitsets.word(F.col("number")))
         .agg(bitsets.bits(F.col("number")))
     )
     return (
-        packed.join(capitals, moment)
+        packed.join(capitals, _INSTANT)
         .groupBy(*site, "measure", "word")
         .agg(F.bit_or("bits").alias("bits"), F.min("staged_at").alias("first"), F.max("staged_at").alias("last"))
         .groupBy(*site)
@@ -155,15 +106,25 @@ def capital_at_load_time(weather_batches: DataFrame, country_batches: DataFrame)
     )
 
 
-def _capital_as_of(moments: DataFrame, moves: DataFrame) -> DataFrame:
-    """An as-of join: each moment with the capital of the last move at or before it.
+def _capital_as_of(instants: DataFrame, listings: DataFrame) -> DataFrame:
+    """An as-of join: each of the distinct ``instants`` with the capital of the last listing at or before it."""
+    timeline = _with_hour(listings.unionByName(instants, allowMissingColumns=True))
 
-    Both sides have one row per name and instant, so a name's timeline is bounded by the clock and does
-    not grow with the number of its rows.
-    """
-    timeline = moves.withColumn("asks", F.lit(False)).unionByName(
-        moments.withColumn("asks", F.lit(True)), allowMissingColumns=True
+    def last_capital(scope: list[str], order: list) -> Column:
+        earlier = Window.partitionBy(*scope).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last("capital_city", ignorenulls=True).over(earlier)
+
+    listed_at = F.when(F.isnotnull("capital_city"), F.col("staged_at"))
+    inherited = (
+        timeline.groupBy(*_HOUR)
+        .agg(F.max_by("capital_city", listed_at).alias("capital_city"))
+        .select(*_HOUR, last_capital(["country_name"], ["hour"]).alias("capital_city"))
+        .fillna(NOT_LISTED)
+    )
+    # In its hour the inherited capital comes first, having no time, and a listing precedes its own instant.
+    return (
+        timeline.unionByName(inherited, allowMissingColumns=True)
+        .withColumn("as_of", last_capital(_HOUR, ["staged_at", F.isnull("capital_city")]))
+        .where(F.isnull("capital_city"))
+        .select(*_INSTANT, F.col("as_of").alias("capital_city"))
     )
-    so_far = Window.partitionBy("country_name").orderBy("staged_at", "asks")
-    listed = F.last("capital_city", ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
-    return timeline.withColumn("capital_city", F.coalesce(listed, F.lit(NOT_LISTED))).where("asks").drop("asks")

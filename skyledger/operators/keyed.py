@@ -33,9 +33,8 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
 
     Gives ``column``, ``rows`` and ``total_rows``.
     """
-    values = rows.select(column).where(F.isnotnull(column))
-    counted = values.groupBy(column).agg(F.count("*").alias("rows"))
-    with_total = counted.withColumn("total_rows", values.agg(F.count("*")).scalar())
+    counted = rows.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("rows"))
+    with_total = counted.withColumn("total_rows", counted.agg(F.sum("rows")).scalar())
     return with_total.where(F.col("rows") >= F.col("total_rows") * share)
 
 

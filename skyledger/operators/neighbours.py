@@ -136,7 +136,7 @@ def neighbour_outliers(
     """
     capitals = _located(countries)
     highs = _highs(capitals, weather).where(F.isnotnull("high"))
-    suspects = materialize(_suspects(capitals, weather, radius_km, tolerance_c, min_neighbours))
+    suspects = _suspects(capitals, weather, radius_km, tolerance_c, min_neighbours)
 
     spot_day = [*AXES, "date"]
     ascending = Window.partitionBy(*spot_day).orderBy("high")
@@ -200,7 +200,7 @@ def _suspects(
         .select(*in_band, dissenters.alias("dissenters"))
         .where(F.col("dissenters") * 2 >= min_neighbours)
     )
-    doubtful = (
+    doubtful = materialize(
         banded(at_home)
         .join(disputed, in_band)
         .withColumns(geo.cell(radius_km / 2))

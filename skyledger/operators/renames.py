@@ -1,11 +1,14 @@
 """Link the names that one country has had. The name is the key, so each renaming splits a history."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.countries import UNKNOWN_NAME
-from skyledger.operators.keyed import join_back
+from skyledger.operators.keyed import join_back, latest
 from skyledger.runtime.scratch import materialize
+from skyledger.schemas import DAY_KEY
 
 SITE = ("capital_city", "latitude", "longitude")
 
@@ -44,6 +47,22 @@ def renamed_country_groups(countries: DataFrame, country_batches: DataFrame) ->
     )
 
 
+def under_group_names(groups: DataFrame, countries: DataFrame, weather: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both clean tables with each name replaced by that of its group, which makes split histories whole.
+
+    Where the names of a group overlap, the row loaded last counts.
+    """
+    names = materialize(groups.select("country_name", "group_name"))
+
+    def regrouped(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        renamed = rows.join(names, "country_name").withColumns(
+            {"own_name": F.col("country_name"), "country_name": F.col("group_name")}
+        )
+        return latest(renamed.drop("group_name"), key, ["loaded_at", "own_name"]).drop("own_name")
+
+    return regrouped(countries, ["country_name"]), regrouped(weather, DAY_KEY)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Rewire ``links``, each from a ``later`` to an ``earlier`` name, until they point to their group's first.
 

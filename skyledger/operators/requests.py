@@ -10,7 +10,7 @@ from skyledger.schemas import SERIES
 def run_windows(runs: DataFrame, default_lookback: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """``run_id``, ``window_start`` and ``window_end``, both included. A refused run's window is empty."""
     days = F.coalesce("lookback_days", F.lit(check_lookback(default_lookback)))
-    first, last = lookback_window(F.to_date("started_at"), days)
+    first, last = lookback_window(F.to_date("started_at"), F.greatest(days, F.lit(0)))
     return runs.select("run_id", first.alias("window_start"), last.alias("window_end"))
 
 

@@ -99,7 +99,7 @@ def monthly_payloads(weather: DataFrame) -> DataFrame:
     keep their place in the arrays.
     """
     values = {SERIES_OF_READING[name]: F.col(name) for name in READINGS}
-    values["sunshine_duration"] = F.round(F.col("sunshine_hours") * SECONDS_PER_HOUR)
+    values["sunshine_duration"] = F.rint(F.col("sunshine_hours") * SECONDS_PER_HOUR)
     day = F.struct(F.col("date").alias("time"), *(finite(value).alias(name) for name, value in values.items()))
     months = weather.groupBy("country_name", month_of("date").alias("month")).agg(
         F.sort_array(F.collect_list(day)).alias("days")

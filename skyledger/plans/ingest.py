@@ -15,10 +15,12 @@ from skyledger.schemas import COUNTRY_COLUMNS, WEATHER_DAY
 from skyledger.sources import landing
 from skyledger.sources.inputs import read_payloads, read_table, read_tables
 from skyledger.sources.services import FetchPolicy, RecordedService, fetch, request_outcomes
-from skyledger.sources.store import Store
+from skyledger.sources.store import DAILY_WEATHER, Store
 
 log = logging.getLogger(__name__)
 
+ARCHIVE_FOLDER = "weather_archive"
+
 
 def weather_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's request for each capital. A run that asks for less than a day is logged and left out."""
@@ -83,6 +85,14 @@ def weather_files_ingest(spark: SparkSession, data_dir: str, location: str | Non
 
 def weather_payload_export(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Archive the clean history as documents that a load could read again, and return them as written."""
-    folder = f"{Store(spark, location).location}/weather_archive"
+    folder = f"{Store(spark, location).location}/{ARCHIVE_FOLDER}"
     landing.write_weather_archive(monthly_payloads(read_table(spark, data_dir, "daily_weather")), folder)
     return landing.read_weather_archive(spark, folder)
+
+
+def weather_archive_restore(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """A recovery drill: archive the clean history, restore an empty store from it, and return those facts."""
+    store = Store(spark, location).create()
+    weather_payload_export(spark, data_dir, store.location)
+    landed.restore_weather_archive(store, f"{store.location}/{ARCHIVE_FOLDER}")
+    return store.read(DAILY_WEATHER).select(*WEATHER_DAY.names)

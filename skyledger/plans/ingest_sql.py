@@ -4,6 +4,7 @@ from skyledger.plans.common_sql import (
     ACCEPTED_COUNTRIES,
     ATTEMPTS,
     COUNTRY_VALUES,
+    FINITE_WEATHER,
     READINGS,
     SERIES,
     USABLE_LISTS,
@@ -79,3 +80,8 @@ WEATHER_FILES_INGEST = f"""
         FROM {WEATHER_DAYS} GROUP BY 1
     ) USING (run_id)
 """
+
+WEATHER_ARCHIVE_RESTORE = f"""
+    SELECT * EXCLUDE loaded_at REPLACE (printf('%.2f', round(sunshine_hours * 3600) / 3600)::DOUBLE AS sunshine_hours)
+    FROM {FINITE_WEATHER}
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.models import faults, forecasts, seasons, sunshine, zones
+from skyledger.models import faults, forecasts, seasons, skill, sunshine, zones
 from skyledger.sources.inputs import read_table, read_tables
 
 
@@ -34,3 +34,8 @@ def sunshine_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 def faulty_reading_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How implausible each stored day's readings are together, for their place and season."""
     return faults.faulty_reading_scores(*read_tables(spark, data_dir, "countries", "daily_weather"))
+
+
+def model_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error of each predicting model on the test days, beside that of a naive guess."""
+    return skill.model_skill(*read_tables(spark, data_dir, "countries", "daily_weather"))

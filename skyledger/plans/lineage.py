@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.loads.batches import COUNTRY_HISTORY, write_country_history
-from skyledger.operators import history, renames
+from skyledger.operators import history, renames, revisions, views
 from skyledger.sources.inputs import read_table, read_tables
 from skyledger.sources.store import Store
 
@@ -17,7 +17,7 @@ def country_history(spark: SparkSession, data_dir: str, location: str | None = N
 
 def weather_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days whose readings were revised between fetches, and when they settled."""
-    return history.weather_revisions(read_table(spark, data_dir, "weather_batches"))
+    return revisions.weather_revisions(read_table(spark, data_dir, "weather_batches"))
 
 
 def capital_at_load_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,3 +28,10 @@ def capital_at_load_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def renamed_country_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names that one country has had, linked through the capitals they share."""
     return renames.renamed_country_groups(*read_tables(spark, data_dir, "countries", "country_batches"))
+
+
+def renamed_country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The period summary with the history of all of a country's names put together under the first of them."""
+    countries, batches, weather = read_tables(spark, data_dir, "countries", "country_batches", "daily_weather")
+    groups = renames.renamed_country_groups(countries, batches)
+    return views.period_summary(*renames.under_group_names(groups, countries, weather))

@@ -1,6 +1,7 @@
 """The results of :mod:`skyledger.plans.lineage` in DuckDB's SQL."""
 
 from skyledger.plans.common_sql import COMPLETE_COUNTRY_ROWS, COUNTRY_VALUES, KEYED_ROWS, READINGS, each
+from skyledger.plans.rankings_sql import summary_of
 
 _LAST_OF_INSTANT = "row_number() OVER (PARTITION BY country_name, staged_at ORDER BY row_id DESC) = 1"
 _CHANGED = "{0} IS DISTINCT FROM lag({0}) OVER w"
@@ -53,3 +54,16 @@ RENAMED_COUNTRY_GROUPS = """
     )
     SELECT country_name, min(other) AS group_name, count(DISTINCT other) AS group_size FROM reach GROUP BY 1
 """
+
+
+def _regrouped(table: str, key: str) -> str:
+    return f"""(
+        SELECT * REPLACE (group_name AS country_name)
+        FROM {table} AS own JOIN ({RENAMED_COUNTRY_GROUPS}) USING (country_name)
+        QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY loaded_at DESC, own.country_name DESC) = 1
+    )"""
+
+
+RENAMED_COUNTRY_SUMMARY = summary_of(
+    _regrouped("countries", "group_name"), _regrouped("daily_weather", "group_name, date")
+)

@@ -1,4 +1,7 @@
-"""The Spark session that the command line uses. The library itself works with any session."""
+"""Session settings. The library gives the same results in any session; these make it run better."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,8 +15,37 @@ DEFAULTS = {
     # Recording a Python call site for every column operation dominates the planning of small jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+STREAMING_DEFAULTS = {
+    # Without a watermark, state only grows. RocksDB keeps it on disk and uploads just the changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session; ``settings`` take precedence over :data:`DEFAULTS`."""
     return SparkSession.builder.appName("skyledger").config(map=DEFAULTS | (settings or {})).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+@contextmanager
+def streaming_defaults(spark: SparkSession) -> Iterator[None]:
+    """Give streams that start in this block those of :data:`STREAMING_DEFAULTS` that the session leaves open.
+
+    State partitions are never coalesced and each commits files for every batch, so on a single machine
+    there is also one per core instead of Spark's 200.
+    """
+    per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism} if is_local(spark) else {}
+    unset = {key: value for key, value in (STREAMING_DEFAULTS | per_core).items() if not spark.conf.get(key, None)}
+    for key, value in unset.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -72,15 +72,15 @@ def read_country_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def land_weather_responses(responses: DataFrame, folder: str) -> None:
-    """Write the responses as JSON lines, in a subfolder ``run=RUN_ID`` for each run not landed before."""
-    new = responses.where(~F.col("run_id").isin(landed_runs(responses.sparkSession, folder)))
-    (
-        new.withColumn(_RUN_FOLDER, F.col("run_id"))
-        .write.mode("append")
-        .options(**_JSON_LINES)
-        .partitionBy(_RUN_FOLDER)
-        .json(folder)
-    )
+    """Write the responses as JSON lines, in a subfolder ``run=RUN_ID`` for each run not landed before.
+
+    A subfolder gets its name only when it is complete, so an ingest never takes half a run for all of it.
+    """
+    spark, incoming = responses.sparkSession, f"{folder}/_incoming/{uuid4().hex}"
+    new = responses.where(~F.col("run_id").isin(landed_runs(spark, folder)))
+    new.withColumn(_RUN_FOLDER, F.col("run_id")).write.options(**_JSON_LINES).partitionBy(_RUN_FOLDER).json(incoming)
+    for run_id in landed_runs(spark, incoming):
+        files.rename(spark, f"{incoming}/{_RUN_FOLDER}={run_id}", f"{folder}/{_RUN_FOLDER}={run_id}")
 
 
 def landed_runs(spark: SparkSession, folder: str) -> list[int]:

@@ -1,6 +1,7 @@
 """The store: a raw layer of payloads as received and a clean layer of typed rows."""
 
 from collections.abc import Callable
+from contextlib import closing
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +12,15 @@ from skyledger.runtime.scratch import new_folder
 from skyledger.runtime.threads import concurrently
 from skyledger.schemas import BIGINT, DAY_KEY, INT, TIMESTAMP, struct
 from skyledger.sources.inputs import table_path
-from skyledger.sources.table import Table, TableSpec, Version
+from skyledger.sources.table import Partitioning, Table, TableSpec, Version
 
 # Every stored row says where it came from: the run, and the time, id and position of its response or
 # batch row. The newest source wins an upsert, so loads can be repeated, split and reordered freely.
 # Rows taken over from existing tables have no source and yield to any load.
 SOURCE = struct(run_id=BIGINT, source_at=TIMESTAMP, source_id=BIGINT, source_pos=INT)
 NEWEST_SOURCE = ("source_at", "source_id", "source_pos")
-BY_MONTH = "trunc(date, 'month')"
+BY_MONTH = Partitioning("date", "month")
+BY_RUN = Partitioning("run_id")
 
 RAW_COUNTRIES = TableSpec(
     "raw_countries", struct(schemas.RAW_COUNTRIES, SOURCE), ("region_name",), NEWEST_SOURCE
@@ -79,6 +81,7 @@ class Store:
     def _apply(self, changes: Changes, write: Callable[[Table, DataFrame], Version | None]) -> None:
         """Write all tables at once but publish them in order, so that none is ahead of an earlier one."""
         tables = [self.table(spec) for spec in changes]
-        written = concurrently(self.spark, *(partial(write, table, changes[table.spec]) for table in tables))
-        for version, table in zip(written, tables):
-            table.publish(version)
+        writes = [partial(write, table, changes[table.spec]) for table in tables]
+        with closing(concurrently(self.spark, *writes)) as versions:
+            for table, version in zip(tables, versions):
+                table.publish(version)

@@ -33,32 +33,55 @@ _WHOLE = "all"
 Layers = dict[str, list[str]]
 
 
+@dataclass(frozen=True)
+class Partitioning:
+    """A partition per value of ``column``, or per ``day``, ``month`` or ``year`` of it."""
+
+    column: str
+    period: str | None = None
+
+    def value(self) -> Column:
+        if self.period is None:
+            return F.col(self.column)
+        return F.to_date(self.column) if self.period == "day" else F.trunc(F.to_date(self.column), self.period)
+
+    def among(self, partitions: list[str]) -> Column:
+        """Whether a row is in one of ``partitions``, with bounds on the bare column that a scan can use."""
+        if self.period is None:
+            return self.value().isin(partitions)
+        end = f"DATE '{max(partitions)}' + INTERVAL 1 {self.period}"
+        bounds = F.expr(f"{self.column} >= DATE '{min(partitions)}' AND {self.column} < {end}")
+        return bounds & self.value().isin(partitions)
+
+
 @dataclass(frozen=True, eq=False)
 class TableSpec:
     """What a table holds.
 
-    Of several rows with one ``key``, the one with the greatest ``precedence`` columns counts.
-    ``partition_by`` is a SQL expression giving a date or an integer that is the same for all of them.
+    Of several rows with one ``key``, which must fall in one partition, the one with the greatest
+    ``precedence`` columns counts.
     """
 
     name: str
     schema: StructType
     key: tuple[str, ...]
     precedence: tuple[str, ...] = ()
-    partition_by: str | None = None
+    partitioning: Partitioning | None = None
 
 
 @dataclass(frozen=True)
 class Version:
-    """The layers of each written partition. All other partitions are read from ``origin``, if any."""
+    """The layers of each partition. The Parquet at ``origin``, if any, can be the lowest of them."""
 
     number: int = 0
     origin: str | None = None
     layers: Layers = field(default_factory=dict)
 
+    def is_fresh_copy(self) -> bool:
+        return self.origin is not None and not self.layers
+
     def layers_of(self, partitions: Collection[str]) -> Layers:
-        unwritten = [_ORIGIN] if self.origin else []
-        return {part: self.layers.get(part, unwritten) for part in partitions}
+        return {part: self.layers.get(part, []) for part in partitions}
 
     def followed_by(self, changed: Layers) -> "Version":
         return Version(self.number + 1, self.origin, self.layers | changed)
@@ -70,7 +93,7 @@ class Table:
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
-        self.path = f"{location.rstrip('/')}/{spec.name}"
+        self.path = f"{location}/{spec.name}"
         self._seen = Version()
 
     def version(self) -> Version:
@@ -93,54 +116,51 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or only of those named."""
-        version = self.version()
+        if partitions is None and self.version().is_fresh_copy():
+            return self._parquet(self.version().origin)
+        version = self._version_by_partition()
         wanted = version.layers if partitions is None else version.layers_of(partitions)
         stacked = {part: layers for part, layers in wanted.items() if len(layers) > 1}
-        pieces = self._scans(version, {part: wanted[part] for part in wanted if part not in stacked})
-        if stacked:
-            pieces.append(self._one_per_key(self._union(self._scans(version, stacked))))
-        if partitions is None and version.origin and _WHOLE not in wanted:
-            pieces.append(self._parquet(version.origin).where(~self._partition().isin(list(wanted))))
-        return self._union(pieces)
+        single = self._scan(version, {part: wanted[part] for part in wanted if part not in stacked})
+        return single.union(self._one_per_key(self._scan(version, stacked))) if stacked else single
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall in. These are months, days or runs, so there are few."""
-        if self.spec.partition_by is None:
+        if self.spec.partitioning is None:
             return [_WHOLE]
-        return sorted(str(part) for (part,) in rows.select(self._partition()).distinct().collect())
+        return sorted(str(part) for (part,) in rows.select(self.spec.partitioning.value()).distinct().collect())
 
     def partitions_from(self, first: date) -> list[str]:
-        """The written partitions from ``first`` on, of a table that is partitioned by a date."""
-        return [part for part in self.version().layers if date.fromisoformat(part) >= first]
+        """The partitions that begin on ``first`` or later, of a table that is partitioned by a period."""
+        return [part for part in self._version_by_partition().layers if date.fromisoformat(part) >= first]
 
     def write_merged(self, rows: DataFrame, force: bool = False) -> Version | None:
-        """Rewrite the partitions that ``rows`` touch, and return the version to :meth:`publish`.
+        """Rewrite the partitions that ``rows`` touch, if any, and return the version to :meth:`publish`.
 
         A new row replaces the whole stored row of its key unless that one takes precedence. With
-        ``force`` it always does. If no partition is touched, nothing is written.
+        ``force`` it always does.
         """
-        version, touched = self.version(), self.partitions_of(rows)
+        touched = self.partitions_of(rows)
         if not touched:
             return None
-        stored = self._union(self._scans(version, version.layers_of(touched)))
-        both = stored.withColumn("_new", F.lit(False)).union(
-            self._conform(rows).withColumn("_new", F.lit(True))
-        )
+        version = self._version_by_partition()
+        stored = self._scan(version, version.layers_of(touched)).withColumn("_new", F.lit(False))
+        both = stored.union(self._conform(rows).withColumn("_new", F.lit(True)))
         order = ("_new", *self.spec.precedence) if force else (*self.spec.precedence, "_new")
         return version.followed_by(self._write_layer(version, latest(both, self.spec.key, order)))
 
     def write_stacked(self, rows: DataFrame) -> Version | None:
-        """Like :meth:`write_merged`, but write only ``rows`` and leave the merge to readers.
+        """Like :meth:`write_merged`, but write only ``rows``, computed once, and leave the merge to readers.
 
         The cost follows the batch and not the table, which suits streams. A partition that reaches
         :data:`MAX_LAYERS` is merged back into one layer.
         """
-        version = self.version()
+        version = self._version_by_partition()
         added = self._write_layer(version, self._one_per_key(self._conform(rows)))
         stacked = {part: layers + added[part] for part, layers in version.layers_of(added).items()}
         tall = {part: layers for part, layers in stacked.items() if len(layers) >= MAX_LAYERS}
         if tall:
-            stacked |= self._write_layer(version, self._one_per_key(self._union(self._scans(version, tall))))
+            stacked |= self._write_layer(version, self._one_per_key(self._scan(version, tall)))
         return version.followed_by(stacked) if stacked else None
 
     def publish(self, version: Version | None) -> None:
@@ -158,12 +178,9 @@ class Table:
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Let ``rows``, whose keys are unique, stand for the named partitions or for the whole table."""
-        version = self.version()
-        written = self._write_layer(version, self._conform(rows))
-        if partitions is None:
-            self.publish(Version(version.number + 1, None, written))
-        else:
-            self.publish(version.followed_by({part: [] for part in partitions} | written))
+        version = Version(self.version().number) if partitions is None else self._version_by_partition()
+        emptied = {part: [] for part in partitions or ()}
+        self.publish(version.followed_by(emptied | self._write_layer(version, self._conform(rows))))
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes, which a retention job may remove between loads."""
@@ -175,23 +192,34 @@ class Table:
             if layer not in current.get(part, [])
         ]
 
+    def _version_by_partition(self) -> Version:
+        """The current version. That of a fresh copy does not know yet which partitions its origin has."""
+        version = self.version()
+        if not version.is_fresh_copy():
+            return version
+        partitions = self.partitions_of(self._parquet(version.origin))
+        return Version(version.number, version.origin, {part: [_ORIGIN] for part in partitions})
+
     def _write_layer(self, version: Version, rows: DataFrame) -> Layers:
         layer = f"{version.number + 1:08d}-{uuid4().hex[:8]}"
-        rows = rows.select(*self.spec.schema.names, self._partition().alias(_PART))
-        if self.spec.partition_by is not None:
+        partitioning = self.spec.partitioning
+        part = partitioning.value() if partitioning else F.lit(_WHOLE)
+        rows = rows.select(*self.spec.schema.names, part.alias(_PART))
+        if partitioning:
             # Rebalancing splits large partitions and joins small ones, so that files are evenly sized.
             # Sorting lets a lookup by key skip row groups.
             rows = rows.hint("rebalance", _PART).sortWithinPartitions(_PART, *self.spec.key)
         rows.write.partitionBy(_PART).parquet(f"{self.path}/{layer}")
-        return {part: [layer] for part in files.partition_values(self.spark, f"{self.path}/{layer}", _PART)}
+        return {value: [layer] for value in files.partition_values(self.spark, f"{self.path}/{layer}", _PART)}
 
-    def _scans(self, version: Version, wanted: Layers) -> list[DataFrame]:
+    def _scan(self, version: Version, wanted: Layers) -> DataFrame:
+        """All rows of the ``wanted`` layers, unmerged."""
         folders = [self._folder(layer, part) for part in wanted for layer in wanted[part] if layer != _ORIGIN]
-        unwritten = [part for part in wanted if _ORIGIN in wanted[part]]
         scans = [self._parquet(*folders)] if folders else []
-        if unwritten:
-            scans.append(self._parquet(version.origin).where(self._partition().isin(unwritten)))
-        return scans
+        if from_origin := [part for part in wanted if _ORIGIN in wanted[part]]:
+            origin, partitioning = self._parquet(version.origin), self.spec.partitioning
+            scans.append(origin.where(partitioning.among(from_origin)) if partitioning else origin)
+        return reduce(DataFrame.union, scans) if scans else self._empty()
 
     def _one_per_key(self, rows: DataFrame) -> DataFrame:
         return latest(rows, self.spec.key, self.spec.precedence)
@@ -200,19 +228,13 @@ class Table:
         """``rows`` in this table's session and with its columns, null where ``rows`` lack one."""
         return self._empty().unionByName(rows, allowMissingColumns=True).select(*self.spec.schema.names)
 
-    def _union(self, pieces: list[DataFrame]) -> DataFrame:
-        return reduce(DataFrame.unionByName, pieces) if pieces else self._empty()
-
     def _empty(self) -> DataFrame:
-        nulls = (f"CAST(NULL AS {col.dataType.simpleString()}) AS {col.name}" for col in self.spec.schema)
+        nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in self.spec.schema)
         return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
     def _parquet(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(self.spec.schema).parquet(*paths)
 
-    def _partition(self) -> Column:
-        return F.lit(_WHOLE) if self.spec.partition_by is None else F.expr(self.spec.partition_by)
-
     def _folder(self, layer: str, part: str) -> str:
         return f"{self.path}/{layer}/{_PART}={part}"
 

@@ -9,8 +9,8 @@ from skyledger.operators.countries import accepted_countries
 from skyledger.operators.fetch_health import BURST_GAP, attempt_counts, failure_bursts
 from skyledger.operators.responses import FIRST_HTTP_ERROR, HTTP_THROTTLED, answered, is_usable_weather, once
 from skyledger.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, TIMESTAMP, struct
-from skyledger.sources.store import Store
-from skyledger.sources.table import TableSpec
+from skyledger.sources.store import BY_RUN, Store
+from skyledger.sources.table import Partitioning, TableSpec
 from skyledger.streaming.sinks import each_batch, figures_table, keep_updated, read_figures
 
 FETCH_HEALTH = figures_table(
@@ -25,25 +25,25 @@ FETCH_HEALTH = figures_table(
         avg_elapsed_ms=DOUBLE,
     ),
     ("window_start",),
-    "trunc(to_date(window_start), 'month')",
+    Partitioning("window_start", "month"),
 )
 FAILURES = TableSpec(
     "failures",
     struct(response_id=BIGINT, request_id=BIGINT, country_name=STRING, received_at=TIMESTAMP),
     ("response_id",),
-    partition_by="to_date(received_at)",
+    partitioning=Partitioning("received_at", "day"),
 )
 FAILURE_BURSTS = TableSpec(
     "failure_bursts",
     struct(country_name=STRING, first_at=TIMESTAMP, last_at=TIMESTAMP, failures=BIGINT, requests=BIGINT),
     ("country_name", "last_at"),
-    partition_by="to_date(last_at)",
+    partitioning=Partitioning("last_at", "day"),
 )
 COUNTRY_SERVICE = figures_table(
     "country_service",
     struct(run_id=BIGINT, country_name=STRING, listed_at=TIMESTAMP, attempts=BIGINT, served=BOOLEAN),
     FETCH_KEY,
-    "run_id",
+    BY_RUN,
 )
 
 

@@ -4,12 +4,13 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger import schemas
 from skyledger.runtime import files
+from skyledger.runtime.session import streaming_defaults
 from skyledger.runtime.threads import run_all
 from skyledger.sources.inputs import read_table, spread
 from skyledger.sources.store import Store
@@ -28,9 +29,11 @@ def read_inbox(store: Store, table: str) -> DataFrame:
     return reader.parquet(inbox_of(store, table))
 
 
-def run_available(writer: DataStreamWriter) -> None:
+def run_available(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Start a job, let it process all that has arrived, and stop it."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    with streaming_defaults(spark):
+        query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 def replay(
@@ -42,19 +45,20 @@ def replay(
 ) -> None:
     """Backfill ``job``, which takes a stream per table and then the store, from whole ``tables``.
 
-    The rows come in several deliveries, in the order of their files. The job stops after each and
-    resumes from its checkpoint for the next.
+    The rows come unchanged in several deliveries, in the order of their files. The job stops after each
+    and resumes from its checkpoint for the next.
     """
     spark, token = store.spark, uuid4().hex
     outbox = f"{store.location}/outbox/{token}"
-    run_all(spark, *(partial(_cut, read_table(spark, data_dir, t), f"{outbox}/{t}", deliveries) for t in tables))
+    cuts = [partial(_cut, read_table(spark, data_dir, table), f"{outbox}/{table}", deliveries) for table in tables]
+    run_all(spark, *cuts)
     writer = job(*(read_inbox(store, table) for table in tables), store)
     for number in range(deliveries):
         for table in tables:
             delivery = f"{outbox}/{table}/delivery={number}"
             if files.exists(spark, delivery):
                 files.rename(spark, delivery, f"{inbox_of(store, table)}/{token}-{number}")
-        run_available(writer)
+        run_available(spark, writer)
 
 
 def _cut(scan: DataFrame, folder: str, deliveries: int) -> None:

@@ -15,7 +15,7 @@ from skyledger.operators.climate import monthly_tallies
 from skyledger.operators.constraints import has_day_key
 from skyledger.schemas import BIGINT, DATE, DAY_KEY, DOUBLE, STRING, WEATHER_BATCHES, struct
 from skyledger.sources.store import BY_MONTH, Store
-from skyledger.sources.table import TableSpec
+from skyledger.sources.table import Partitioning, TableSpec
 from skyledger.streaming.sinks import each_batch, figures_table, read_figures, write_figures
 
 RANKED_DAYS = TableSpec("ranked_days", WEATHER_BATCHES, DAY_KEY, ("staged_at", "row_id"), BY_MONTH)
@@ -23,7 +23,7 @@ RANKED_MONTHS = figures_table(
     "ranked_months",
     struct(country_name=STRING, month=DATE, temperature=exact.TALLY, rain=exact.TALLY),
     MONTH_KEY,
-    "year(month)",
+    Partitioning("month", "year"),
 )
 RANKING_FIGURES = figures_table(
     "ranking_figures",

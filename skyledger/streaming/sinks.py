@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.schemas import BIGINT, struct
 from skyledger.sources.store import Store
-from skyledger.sources.table import TableSpec
+from skyledger.sources.table import Partitioning, TableSpec
 
 
 def checkpointed(stream: DataFrame, store: Store, job: str) -> DataStreamWriter:
@@ -22,9 +22,11 @@ def each_batch(stream: DataFrame, store: Store, job: str, apply: Callable[[DataF
     return checkpointed(stream, store, job).foreachBatch(apply)
 
 
-def figures_table(name: str, schema: StructType, key: tuple[str, ...], partition_by: str | None = None) -> TableSpec:
+def figures_table(
+    name: str, schema: StructType, key: tuple[str, ...], partitioning: Partitioning | None = None
+) -> TableSpec:
     """A table of running figures, in which those from the latest batch count."""
-    return TableSpec(name, struct(schema, batch_id=BIGINT), key, ("batch_id",), partition_by)
+    return TableSpec(name, struct(schema, batch_id=BIGINT), key, ("batch_id",), partitioning)
 
 
 def write_figures(store: Store, spec: TableSpec, figures: DataFrame, batch_id: int) -> None:

@@ -1,7 +1,8 @@
 import random
 
-from skyledger.operators.history import country_history, weather_revisions
+from skyledger.operators.history import country_history
 from skyledger.operators.renames import renamed_country_groups
+from skyledger.operators.revisions import weather_revisions
 from skyledger.plans.lineage_sql import WEATHER_REVISIONS
 from skyledger.sources.inputs import read_table
 from tests.compare import assert_matches_sql, tuples

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.models.faults import faulty_reading_scores
 from skyledger.models.forecasts import next_day_temperature, rain_tomorrow
 from skyledger.models.seasons import seasonal_curve_fit
+from skyledger.models.skill import model_skill
 from skyledger.models.sunshine import sunshine_imputation
 from skyledger.models.zones import climate_zones
 from skyledger.schemas import DAY_KEY, READINGS
@@ -80,6 +81,14 @@ def test_sunshine_estimates_beat_the_mean(stored):
     assert not learnable or mean_square((estimated - actual)[tested]) < 0.25 * mean_square(mean - actual[tested])
 
 
+def test_the_skill_report_agrees_with_the_forecast_it_scores(sample):
+    temperature, *others = tuples(model_skill(*sample))
+    actual, previous, predicted = np.array(tuples(next_day_temperature(*sample).drop(*DAY_KEY))).T
+    errors = mean_square(predicted - actual), mean_square(previous - actual)
+    assert temperature[1:] == pytest.approx((len(actual), *errors, 1 - errors[0] / errors[1]))
+    assert [0.1 < row[-1] < 1 for row in others] == [True, True]
+
+
 def test_no_model_sees_what_it_predicts_or_the_layout_of_its_input(sample):
     countries, days = sample
     age = F.datediff(F.lit(days.agg(F.max("date")).first()[0]), "date")

@@ -21,7 +21,7 @@ def deliver(store, frame):
     def deliver_and_run(job, table, rows, **options):
         stream = read_inbox(store, table)
         pq.write_table(arrow_table(table, rows), Path(inbox_of(store, table)) / f"{uuid4().hex}.parquet")
-        run_available(job(stream, store, **options))
+        run_available(store.spark, job(stream, store, **options))
 
     return deliver_and_run
 
