@@ -39,10 +39,14 @@ def cell_ranges(radius_km: Column | float, size_km: Column | float) -> dict[str,
     }
 
 
-def chord_km(prefix: str) -> Column:
-    """The straight line from a row's position to the one whose columns start with ``prefix``."""
-    steps = [f"({axis} - {prefix}{axis})" for axis in AXES]
-    return F.sqrt(F.expr(" + ".join(f"{step} * {step}" for step in steps)))
+def length(steps: list[str]) -> Column:
+    """The length of a vector, given as one SQL expression per axis."""
+    return F.sqrt(F.expr(" + ".join(f"({step}) * ({step})" for step in steps)))
+
+
+def chord_to_other() -> Column:
+    """The straight line from a row's position to the one in ``other_x``, ``other_y`` and ``other_z``."""
+    return length([f"{axis} - other_{axis}" for axis in AXES])
 
 
 def arc_of_chord(chord: Column) -> Column:

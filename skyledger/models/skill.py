@@ -20,12 +20,12 @@ def model_skill(countries: DataFrame, weather: DataFrame) -> DataFrame:
     training = weather.where(F.col("date") < first_test_day(weather))
     wet_share = training.agg(F.avg((valid_rain() >= WET_DAY_MM).cast("double"))).scalar()
     mean_sunshine = training.agg(F.avg(valid_sunshine())).scalar()
+    highs, rain = next_day_temperature(countries, weather), rain_tomorrow(weather)
+    sunshine = sunshine_imputation(countries, weather).where(F.col("role") == "test")
     trials = {
-        "next_day_temperature": next_day_temperature(countries, weather).select("actual_c", "predicted_c", "previous_c"),
-        "rain_tomorrow": rain_tomorrow(weather).select(F.col("was_wet").cast("double"), "wet_probability", wet_share),
-        "sunshine_imputation": sunshine_imputation(countries, weather)
-        .where(F.col("role") == "test")
-        .select("actual_hours", "estimated_hours", mean_sunshine),
+        "next_day_temperature": highs.select("actual_c", "predicted_c", "previous_c"),
+        "rain_tomorrow": rain.select(F.col("was_wet").cast("double"), "wet_probability", wet_share),
+        "sunshine_imputation": sunshine.select("actual_hours", "estimated_hours", mean_sunshine),
     }
     errors = [
         trial.toDF("actual", "predicted", "guessed").agg(

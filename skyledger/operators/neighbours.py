@@ -1,9 +1,4 @@
-"""Capitals near one another: the nearest ones, highs that disagree with them, and highs filled from them.
-
-Capitals meet through equi-joins on the cubes of a grid (see :mod:`skyledger.functions.geo`). Capitals
-that share a spot, such as a placeholder coordinate, have the same surroundings and search them once.
-All results are exact; no candidate list is capped.
-"""
+"""Daily highs that disagree with those of nearby capitals, and missing highs filled from them."""
 
 import math
 from functools import reduce
@@ -13,113 +8,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import exact, geo
-from skyledger.functions.geo import AXES, CELL
+from skyledger.functions.geo import CELL
 from skyledger.functions.numbers import clamp, finite
 from skyledger.operators.keyed import join_back
+from skyledger.operators.proximity import in_reached_cells, located
+from skyledger.operators.vicinities import VICINITY_DAY, Vicinities
 from skyledger.runtime.scratch import materialize
+from skyledger.runtime.threads import run_all
 from skyledger.schemas import DAY_KEY
 
 NEIGHBOUR_RADIUS_KM = 50.0
 
-# Distances are reported in whole metres, so a search reaches this much further to catch every tie.
-_TIE_MARGIN_KM = 0.002
-# Each level of the nested grid has cubes a quarter as wide as the one before: from 200 km down to 3 m.
-_GRID_LEVELS = 9
 _OUTERMOST_BAND = 100
 
 
-def _located(countries: DataFrame) -> DataFrame:
-    return countries.where(geo.on_globe()).withColumns(geo.position()).select("country_name", *AXES)
-
-
-def _in_reached_cells(rows: DataFrame, radius_km: Column | float, size_km: Column | float) -> DataFrame:
-    """Each row once per cube that its ball reaches into: at most 8 if cubes are as wide as the ball."""
-    for index, reached in geo.cell_ranges(radius_km, size_km).items():
-        rows = rows.withColumn(index, F.explode(reached))
-    return rows
-
-
-def _as_other(rows: DataFrame) -> DataFrame:
-    return rows.withColumnsRenamed({axis: f"other_{axis}" for axis in AXES})
-
-
-def _first(rows: DataFrame, order: list[str], n: int) -> DataFrame:
-    """The first ``n`` rows of each spot. Spark applies the limit inside each task, before the shuffle."""
-    rank = F.row_number().over(Window.partitionBy(*AXES).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= n).drop("rank")
-
-
-def nearest_capitals(countries: DataFrame, k: int = 3, radius_km: float = 100.0) -> DataFrame:
-    """Each capital's ``k`` nearest others within ``radius_km``, ties broken by name.
-
-    Where capitals are dense, the whole radius would hold far more than are wanted. If a spot's own cube
-    holds ``k`` + 1 capitals, then its nearest ones are within that cube's diagonal. So each spot searches
-    as far as its smallest such cube allows, and the work grows linearly with the number of capitals.
-    """
-    capitals = _located(countries)
-    wanted = k + 1  # One more, since each capital also finds itself.
-    contenders = _first(capitals, ["country_name"], wanted)
-
-    def cube_km(level: Column) -> Column:
-        return 2 * (radius_km + _TIE_MARGIN_KM) / F.pow(4, level)
-
-    cube = ["level", *CELL]
-    grid = contenders.withColumn("level", F.explode(F.lit(list(range(_GRID_LEVELS))))).withColumns(
-        geo.cell(cube_km(F.col("level")))
-    )
-    crowded = grid.groupBy(*cube).count().where(F.col("count") >= wanted)
-    diagonal = cube_km(F.col("finest")) * math.sqrt(3)
-    searches = (
-        join_back(grid, crowded, cube, "left")
-        .groupBy(*AXES)
-        .agg(F.max(F.when(F.isnotnull("count"), F.col("level")).otherwise(0)).alias("finest"))
-        .select(
-            *AXES,
-            F.greatest(F.col("finest") - 1, F.lit(0)).alias("level"),
-            (F.least(diagonal, F.lit(radius_km)) + _TIE_MARGIN_KM).alias("reach_km"),
-        )
-    )
-    chord = geo.chord_km("other_")
-    found = (
-        _in_reached_cells(searches, F.col("reach_km"), cube_km(F.col("level")))
-        .join(_as_other(grid), cube)
-        .where(chord <= F.col("reach_km"))
-        .select(
-            *AXES,
-            F.round(geo.arc_of_chord(chord), 3).alias("distance_km"),
-            F.col("country_name").alias("neighbour_name"),
-        )
-    )
-    closeness = ["distance_km", "neighbour_name"]
-    nearest = (
-        _first(found, closeness, wanted)
-        .where(F.col("distance_km") <= radius_km)
-        .groupBy(*AXES)
-        .agg(F.sort_array(F.collect_list(F.struct(*closeness))).alias("nearest"))
-    )
-    others = F.filter("nearest", lambda other: other["neighbour_name"] != F.col("country_name"))
-    return (
-        join_back(capitals, nearest, AXES)
-        .select("country_name", F.posexplode(F.slice(others, 1, k)).alias("index", "other"))
-        .select("country_name", (F.col("index") + 1).alias("place"), "other.neighbour_name", "other.distance_km")
-    )
-
-
-def _highs(capitals: DataFrame, weather: DataFrame) -> DataFrame:
+def _days(capitals: DataFrame, weather: DataFrame) -> DataFrame:
     """The stored days of ``capitals`` with their ``high``, null unless it is finite."""
     return weather.select(*DAY_KEY, finite("temperature_max_c").alias("high")).join(capitals, "country_name")
 
 
-def _highs_around(spots: DataFrame, highs: DataFrame, radius_km: float) -> DataFrame:
-    """For each distinct spot and date, every ``high`` of that date within the radius, its own included."""
-    size_km = 2 * radius_km
-    sources = _as_other(highs.select(*AXES, "date", "high").withColumns(geo.cell(size_km)))
-    return (
-        _in_reached_cells(spots.select(*AXES, "date").distinct(), radius_km, size_km)
-        .join(sources, ["date", *CELL])
-        .where(geo.chord_km("other_") <= geo.chord_of_arc(radius_km))
-        .select(*AXES, "date", "high")
-    )
+def _known(days: DataFrame) -> DataFrame:
+    return days.where(F.isnotnull("high"))
 
 
 def neighbour_outliers(
@@ -131,43 +40,50 @@ def neighbour_outliers(
 ) -> DataFrame:
     """Highs that differ by more than ``tolerance_c`` from the median of the same day's highs nearby.
 
-    Counts per cube clear nearly all rows. Only the remaining suspects meet their neighbours, and those
-    are reduced to a histogram of values before they are put in order.
+    Counts per cube clear nearly all rows. For the suspects that remain, the median comes from a
+    histogram of the values in their vicinity.
     """
-    capitals = _located(countries)
-    highs = _highs(capitals, weather).where(F.isnotnull("high"))
-    suspects = _suspects(capitals, weather, radius_km, tolerance_c, min_neighbours)
-
-    spot_day = [*AXES, "date"]
-    ascending = Window.partitionBy(*spot_day).orderBy("high")
-    everyone = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # A histogram includes the suspect itself. Whichever value is taken out of it, the median of the rest
-    # is made of the three values from this rank on.
-    middle = F.floor((F.col("neighbours") + 1) / 2)
-    middles = (
-        _highs_around(suspects, highs, radius_km)
-        .groupBy(*spot_day, "high")
-        .count()
-        .withColumns({"rank": F.sum("count").over(ascending), "neighbours": F.sum("count").over(everyone) - 1})
-        .where(F.col("neighbours") >= min_neighbours)
-        .groupBy(*spot_day, "neighbours")
-        .agg(*(F.min(F.when(F.col("rank") >= middle + i, F.col("high"))).alias(f"middle_{i}") for i in range(3)))
+    vicinities, suspects = run_all(
+        weather.sparkSession,
+        lambda: Vicinities.within(countries, radius_km),
+        lambda: _suspects(located(countries), weather, radius_km, tolerance_c, min_neighbours),
+    )
+    suspects = materialize(suspects.join(vicinities.capitals, "country_name"))
+    histograms = (
+        vicinities.summarise(suspects, _known(_days(vicinities.capitals, weather)), F.count("*").alias("n"), "high")
+        .groupBy(*VICINITY_DAY, "high")
+        .agg(F.sum("n").alias("n"))
     )
 
-    def without_own(i: int) -> Column:
-        return F.when(F.col(f"middle_{i}") < F.col("high"), F.col(f"middle_{i}")).otherwise(F.col(f"middle_{i + 1}"))
+    def middle_of_others(rank: int) -> Column:
+        with_own, next_up = F.get("middles", rank), F.get("middles", rank + 1)
+        return F.when(with_own < F.col("high"), with_own).otherwise(next_up)
 
     is_odd = F.col("neighbours").bitwiseAND(1) == 1
-    median = F.when(is_odd, without_own(0)).otherwise((without_own(0) + without_own(1)) / 2)
+    median = F.when(is_odd, middle_of_others(0)).otherwise((middle_of_others(0) + middle_of_others(1)) / 2)
     return (
-        join_back(suspects, middles, spot_day)
-        .select(
-            *DAY_KEY, F.col("high").alias("temperature_max_c"), "neighbours", median.alias("neighbour_median_c")
-        )
+        join_back(suspects, _middles(histograms).where(F.col("neighbours") >= min_neighbours), VICINITY_DAY)
+        .select(*DAY_KEY, F.col("high").alias("temperature_max_c"), "neighbours", median.alias("neighbour_median_c"))
         .where(F.round(F.abs(F.col("temperature_max_c") - F.col("neighbour_median_c")), 6) > tolerance_c)
     )
 
 
+def _middles(histograms: DataFrame) -> DataFrame:
+    """Each member's number of ``neighbours``, and the three values in the middle of the vicinity.
+
+    Whichever member's own value is taken out, the median of the rest is made of those three.
+    """
+    ascending = Window.partitionBy(*VICINITY_DAY).orderBy("high")
+    everyone = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    lower_middle = F.floor((F.col("neighbours") + 1) / 2)
+    middles = [F.min(F.when(F.col("rank") >= lower_middle + step, F.col("high"))) for step in range(3)]
+    return (
+        histograms.withColumns({"rank": F.sum("n").over(ascending), "neighbours": F.sum("n").over(everyone) - 1})
+        .groupBy(*VICINITY_DAY, "neighbours")
+        .agg(F.array(*middles).alias("middles"))
+    )
+
+
 def _suspects(
     capitals: DataFrame, weather: DataFrame, radius_km: float, tolerance_c: float, min_neighbours: int
 ) -> DataFrame:
@@ -182,12 +98,10 @@ def _suspects(
     in_band = [*CELL, "date", "band"]
 
     def banded(placed: DataFrame) -> DataFrame:
-        return _highs(placed, weather).where(F.isnotnull("high")).withColumn("band", band)
+        return _known(_days(placed, weather)).withColumn("band", band)
 
     at_home = capitals.withColumns(geo.cell(size_km))
-    in_reach = _in_reached_cells(capitals, radius_km, size_km).join(
-        at_home.select(*CELL).distinct(), list(CELL)
-    )
+    in_reach = join_back(in_reached_cells(capitals, radius_km, size_km), at_home.select(*CELL).distinct(), CELL)
     bands = Window.partitionBy(*CELL, "date").orderBy("band")
     colder = F.sum("count").over(bands.rangeBetween(Window.unboundedPreceding, -2))
     warmer = F.sum("count").over(bands.rangeBetween(2, Window.unboundedFollowing))
@@ -204,14 +118,10 @@ def _suspects(
         banded(at_home)
         .join(disputed, in_band)
         .withColumns(geo.cell(radius_km / 2))
-        .select(*in_band, "dissenters", "country_name", "high", *AXES)
+        .select(*in_band, "dissenters", "country_name", "high")
     )
     alike = doubtful.groupBy(*in_band).count()
-    return (
-        join_back(doubtful, alike, in_band)
-        .where(F.col("dissenters") >= F.col("count") - 1)
-        .select(*DAY_KEY, "high", *AXES)
-    )
+    return join_back(doubtful, alike, in_band).where(F.col("dissenters") >= F.col("count") - 1).select(*DAY_KEY, "high")
 
 
 def neighbour_fill(countries: DataFrame, weather: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM) -> DataFrame:
@@ -220,24 +130,20 @@ def neighbour_fill(countries: DataFrame, weather: DataFrame, radius_km: float =
     A hole that is still open had no neighbour with a value a step ago. So only the first step reads the
     facts, and each later one needs just the estimates of the step before.
     """
-    spot_day = [*AXES, "date"]
-    days = _highs(_located(countries), weather)
-    holes = materialize(days.where(F.isnull("high")).drop("high"))
-    sources = days.where(F.isnotnull("high"))
+    vicinities = Vicinities.within(countries, radius_km)
+    days = _days(vicinities.capitals, weather)
     filled = []
     for step in count(1):
+        holes = days.where(F.isnull("high")).drop("high", "sources")
         estimates = (
-            _highs_around(holes, sources, radius_km)
-            .groupBy(*spot_day)
-            .agg(exact.tally("high").alias("nearby"))
-            .select(*spot_day, exact.mean("nearby").alias("high"), F.col("nearby.days").alias("sources"))
-        )
-        outcome = materialize(join_back(holes, estimates, spot_day, "left"))
-        sources = outcome.where(F.isnotnull("high"))
-        holes = outcome.where(F.isnull("high")).drop("high", "sources")
-        filled.append(
-            sources.select(*DAY_KEY, F.col("high").alias("estimate_c"), F.lit(step).alias("fill_round"), "sources")
+            vicinities.summarise(holes, _known(days), exact.tally("high").alias("nearby"))
+            .groupBy(*VICINITY_DAY)
+            .agg(exact.merge("nearby"))
+            .select(*VICINITY_DAY, exact.mean("nearby").alias("high"), F.col("nearby.days").alias("sources"))
         )
-        newly_filled, tried = outcome.agg(F.count("high"), F.count("*")).first()
+        days = materialize(join_back(holes, estimates, VICINITY_DAY, "left"))
+        reached = _known(days).withColumnRenamed("high", "estimate_c")
+        filled.append(reached.select(*DAY_KEY, "estimate_c", F.lit(step).alias("fill_round"), "sources"))
+        newly_filled, tried = days.agg(F.count("high"), F.count("*")).first()
         if newly_filled in (0, tried):
             return reduce(DataFrame.union, filled)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import climate, neighbours, series
+from skyledger.operators import climate, neighbours, proximity, series
 from skyledger.sources.inputs import read_table, read_tables
 
 
@@ -48,7 +48,7 @@ def gap_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_capitals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each capital's three nearest others within 100 km, as stand-ins for its own weather."""
-    return neighbours.nearest_capitals(read_table(spark, data_dir, "countries"))
+    return proximity.nearest_capitals(read_table(spark, data_dir, "countries"))
 
 
 def neighbour_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from tests.rows import INF, NAN, at, country, country_response, day, record, run
 
 NAMES = ["Arden", "arden", "Arden ", "Bel\u00e9m", "Bele\u0301m", 'O\'Hara, "Upper"', "Жар", "\U0001f30d", "\uff21", ""]
 STRANGERS = ["Unknown", " ARDEN", "Nowhere"]
-BROKEN_BODIES = [None, "", " ", "null", "7", '"text"', "<html>busy</html>", "{} {}", "[] x", "{},{}", "[],[]", "{'a': 1}"]
+BROKEN_BODIES = [None, "", " ", "null", "7", '"text"', "<html>busy</html>"]
+BROKEN_BODIES += ["{} {}", "[] x", "{},{}", "[],[]", "{'a': 1}"]
 ODD_ELEMENTS = [None, NAN, INF, -INF, "4.25", " -3 ", "1e1", "inf", "-Infinity", "NaN", "", "1,5", "1d", True, [1], {}]
 ODD_DATES = [None, "", "2026-02-30", "2026-1-05", "2026-01-05 ", "2026-01", "2026-01-05T00:00", 20260105]
 ODD_FIELDS = [
@@ -95,7 +96,8 @@ def _country_list(rng):
         record(_name(rng), **{"population": rng.randrange(3)} | _sometimes(rng, 0.4, ODD_FIELDS, {}))
         for _ in range(rng.randrange(9))
     ]
-    text = json.dumps([_sometimes(rng, 0.05, [None, 5, "text", []], item) for item in records], indent=rng.choice([None, 1]))
+    items = [_sometimes(rng, 0.05, [None, 5, "text", []], item) for item in records]
+    text = json.dumps(items, indent=rng.choice([None, 1]))
     return _sometimes(rng, 0.2, [*BROKEN_BODIES, "{}", text[:-1], text + "]"], text)
 
 
@@ -128,8 +130,8 @@ def _country_response(rng, response_id):
 
 def _weather_response(rng, response_id):
     asked = {"request_id": rng.randrange(90), "end_date": day(rng.choice([0, 5, 30]))}
-    elapsed = _sometimes(rng, 0.2, [None], rng.randrange(20))
-    return weather_response(response_id, _name(rng), _weather_payload(rng), elapsed_ms=elapsed, **asked, **_attempt(rng))
+    asked["elapsed_ms"] = _sometimes(rng, 0.2, [None], rng.randrange(20))
+    return weather_response(response_id, _name(rng), _weather_payload(rng), **asked, **_attempt(rng))
 
 
 def _country_row(rng, row_id):

@@ -101,7 +101,8 @@ def test_tallies_equal_rational_arithmetic(spark, partitions):
 
 
 def test_merged_tallies_stay_exact_over_trillions_of_readings(spark):
-    parts = spark.range(3).selectExpr("struct(2e12 AS whole, 5000L AS millionths, 1000000000000 AS terms, 1L AS days) AS t")
+    tally = "struct(2e12 AS whole, 5000L AS millionths, 1000000000000 AS terms, 1L AS days) AS t"
+    parts = spark.range(3).selectExpr(tally)
     assert tuples(parts.agg(exact.merge("t")).select(exact.total("t"), exact.mean("t"))) == [(6000000000000.02, 2.0)]
 
 

@@ -12,7 +12,8 @@ from tests.rows import NAN, at, country, staged
 def test_a_return_to_earlier_values_is_a_new_version(frame):
     populations = [(0, 1), (10, 1), (7200, 9), (7200, 1), (7300, 2), (20000, 2), (30000, 1)]
     rows = [staged(country("Arden", population=size), i, second) for i, (second, size) in enumerate(populations)]
-    assert tuples(country_history(frame("country_batches", rows)), "version", "population", "valid_from", "valid_to") == [
+    history = country_history(frame("country_batches", rows))
+    assert tuples(history, "version", "population", "valid_from", "valid_to") == [
         (1, 1, at(0), at(7300)),
         (2, 2, at(7300), at(30000)),
         (3, 1, at(30000), None),

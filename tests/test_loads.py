@@ -28,8 +28,8 @@ def inputs(frame):
         weather_response(3, "Corvo", highs({1: 4.0})),
         weather_response(4, "Arden", LAST_PAYLOAD, second=86400, run_id=2),
     ]
-    runs = [run(2, 86400), run(1), run(3, 3600)]
-    return LoadInputs(frame("load_runs", runs), frame("country_responses", lists), frame("weather_responses", fetched * 2))
+    runs = frame("load_runs", [run(2, 86400), run(1), run(3, 3600)])
+    return LoadInputs(runs, frame("country_responses", lists), frame("weather_responses", fetched * 2))
 
 
 @pytest.fixture(scope="module")
@@ -110,7 +110,8 @@ def test_invalid_batch_rows_are_quarantined_once_and_replace_nothing(store, fram
     assert tuples(store.read(COUNTRIES), "latitude", "loaded_at") == [(1.5, at())]
     assert tuples(store.read(DAILY_WEATHER), "temperature_max_c") == [(5.0,)]
     assert tuples(store.read(batches.INVALID_COUNTRY_ROWS), "row_id", "reason") == [(2, "null:latitude")]
-    assert tuples(store.read(batches.INVALID_WEATHER_ROWS), "row_id", "reason") == [(2, "unknown_country"), (3, "null_key")]
+    invalid_days = store.read(batches.INVALID_WEATHER_ROWS)
+    assert tuples(invalid_days, "row_id", "reason") == [(2, "unknown_country"), (3, "null_key")]
 
 
 def test_the_monthly_summary_rewrites_only_touched_months(store, frame):

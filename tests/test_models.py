@@ -61,7 +61,8 @@ def test_the_rain_forecast_beats_the_overall_wet_share(stored):
     forecast = rain_tomorrow(days)
     labelled = "isfinite(precipitation_mm) AND precipitation_mm >= 0"
     assert_same_rows(forecast.drop("wet_probability"), query(after_known_day("today.precipitation_mm >= 1", labelled)))
-    ((share,),) = query(f"SELECT avg((precipitation_mm >= 1)::INT) FROM daily_weather WHERE {labelled} AND NOT {HELD_OUT} date")
+    training = f"daily_weather WHERE {labelled} AND NOT {HELD_OUT} date"
+    ((share,),) = query(f"SELECT avg((precipitation_mm >= 1)::INT) FROM {training}")
     wet, probability = np.array(tuples(forecast, "was_wet", "wet_probability"), float).T
     assert ((0 <= probability) & (probability <= 1)).all()
     assert not learnable or mean_square(probability - wet) < 0.85 * mean_square(share - wet)

@@ -8,6 +8,7 @@ from itertools import count
 
 import pytest
 
+from skyledger.operators.vicinities import CROWD
 from skyledger.plans import analysis
 from tests.compare import assert_matches_sql, assert_same_rows, duckdb_over, half_away, sql_of
 from tests.rows import INF, NAN, country, weather, write_folder
@@ -21,7 +22,8 @@ def globe_dir(tmp_path_factory):
     places += [(rng.uniform(89, 90), rng.uniform(-180, 180)) for _ in range(30)]
     places += [(rng.uniform(20, 21), rng.choice([-1, 1]) * rng.uniform(179.3, 180)) for _ in range(40)]
     for width in (1e-5, 1e-3, 0.1, 1.5):
-        places += [(rng.gauss(45, width), rng.gauss(9, width)) for _ in range(40)]
+        places += [(rng.gauss(45, width), rng.gauss(9, width)) for _ in range(CROWD + 10)]
+    places.append((45 + math.degrees(50 / 6371), 9.0))  # Its circle of 50 km cuts through the tightest crowd.
     chain = {f"Link {i}": (-30 + 0.4 * i, 100.0) for i in range(5)}
     capitals = {f"Place {rng.random():.8f}": place for place in places} | chain
 

@@ -48,7 +48,15 @@ def test_a_top_list_reads_only_its_columns_and_sorts_nothing_whole(plan):
 
 
 @pytest.mark.parametrize(
-    "name", ["rolling_30day_summary", "temperature_anomalies", "dry_spells", "heat_waves", "gap_interpolation", "weather_flatten"]
+    "name",
+    [
+        "rolling_30day_summary",
+        "temperature_anomalies",
+        "dry_spells",
+        "heat_waves",
+        "gap_interpolation",
+        "weather_flatten",
+    ],
 )
 def test_one_shuffle_is_enough(plan, name):
     assert plan(name).count("Exchange") == 1
@@ -70,7 +78,8 @@ def test_the_latest_row_is_chosen_before_the_shuffle(skewed):
 
 def test_joins_on_a_hot_name_are_split_when_nothing_can_be_broadcast(spark, skewed):
     names = spark.range(1000).select(F.col("id").cast("string").alias("country_name"))
+    sizes = skewed.groupBy("country_name").count()
     with settings(spark, AS_IF_LARGE):
-        for joined in (flag_known(skewed, names), join_back(skewed, skewed.groupBy("country_name").count(), ["country_name"])):
+        for joined in (flag_known(skewed, names), join_back(skewed, sizes, ["country_name"])):
             assert len(joined.toArrow()) == 100_000
             assert "skew=true" in plan_of(joined)

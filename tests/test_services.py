@@ -31,7 +31,8 @@ def test_every_failure_is_retried_up_to_the_last_attempt(spark, frame):
     service = RecordedService(frame("weather_responses", recorded))
 
     def outcomes(policy):
-        return tuples(services.request_outcomes(services.fetch(spark.range(4).toDF("request_id"), service, dict, policy)))
+        attempts = services.fetch(spark.range(4).toDF("request_id"), service, dict, policy)
+        return tuples(services.request_outcomes(attempts))
 
     assert outcomes(FetchPolicy()) == [
         (0, 1, True, 200, 0, "{}"),

@@ -60,7 +60,10 @@ def test_a_late_failure_joins_two_bursts_across_midnight(store, deliver):
     midnight = 22 * 3600
 
     def fail_at(*seconds):
-        failures = [weather_response(s, "Arden", None, midnight + s, http_status=500, request_id=int(s > 0)) for s in seconds]
+        failures = [
+            weather_response(second, "Arden", None, midnight + second, http_status=500, request_id=int(second > 0))
+            for second in seconds
+        ]
         deliver(fetching.watch_bursts, "weather_responses", failures)
         return tuples(fetching.read_bursts(store), "first_at", "failures", "requests")
 

@@ -52,8 +52,8 @@ def test_the_summary_covers_all_history_and_is_null_without_readings(countries,
 
 
 def test_a_lookup_matches_the_name_exactly(countries, days):
-    found = [views.country_summary(countries, days, name).count() for name in ("Brae", "brae", "B%", "' OR ''='", "Empty")]
-    assert found == [1, 0, 0, 0, 0]
+    names = ("Brae", "brae", "B%", "' OR ''='", "Empty")
+    assert [views.country_summary(countries, days, name).count() for name in names] == [1, 0, 0, 0, 0]
 
 
 def test_the_lookback_summary_includes_both_ends_of_its_window(countries, days):
