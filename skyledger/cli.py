@@ -2,12 +2,13 @@
 
 import argparse
 import logging
+import time
 from collections.abc import Sequence
-from datetime import UTC
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.functions.dates import DEFAULT_LOOKBACK_DAYS, check_lookback, utc_now
+from skyledger.functions.dates import DEFAULT_LOOKBACK_DAYS, check_lookback
 from skyledger.loads.full import LoadInputs, publish, run_load, run_sql, verify
 from skyledger.loads.live import fetch_and_load
 from skyledger.loads.rebuild import rebuild_clean_layer
@@ -36,10 +37,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fetch countries and weather from the web services and load them."""
-    now = utc_now()
-    run_id = int(now.replace(tzinfo=UTC).timestamp()) if args.run_id is None else args.run_id
+    # A run's id is its start in Unix time, so a resumed run asks for the same days.
+    run_id = int(time.time()) if args.run_id is None else args.run_id
+    started_at = datetime.fromtimestamp(run_id, UTC).replace(tzinfo=None)
     logging.getLogger(__name__).info("starting run %d", run_id)
-    run = spark.createDataFrame([(run_id, now, args.days)], LOAD_RUNS)
+    run = spark.createDataFrame([(run_id, started_at, args.days)], LOAD_RUNS)
     regions = spark.createDataFrame([(name,) for name in args.regions], "region_name string")
     fetch_and_load(Store(spark, args.store), run, regions)
 

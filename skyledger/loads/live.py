@@ -56,7 +56,10 @@ def fetch_and_load(
     repeats only the requests that have not succeeded. A country whose weather fails is skipped.
     """
     check_lookback(default_lookback)
-    ((run_id,),) = run.select("run_id").take(2)
+    given = run.select("run_id").take(2)
+    if len(given) != 1:
+        raise ValueError("a live load carries out exactly one run")
+    run_id = given[0].run_id
 
     list_requests = regions.select("region_name").distinct().withColumns(
         {

@@ -84,7 +84,7 @@ def rain_tomorrow(weather: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
     Days are classed by how much fell the day before, whether the day before that was wet, and how wet
     the capital has been so far. The probability is the wet share of a class, drawn toward that of all
     days with the same rain the day before when the class is small. The model is a table of integer
-    counts with at most 165 rows.
+    counts with at most 150 rows.
     """
     cutoff = first_test_day(weather, test_days)
     by_date = Window.partitionBy("country_name").orderBy("date")

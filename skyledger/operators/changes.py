@@ -74,9 +74,11 @@ def country_list_diff(country_responses: DataFrame, raw_countries: DataFrame) ->
     """The countries that each region's newest usable list adds, removes or changes against the stored one."""
     usable = country_responses.where(is_usable_country_list())
     newest = latest(usable, ["region_name"], ["received_at", "response_id"])
+    # Payloads compress so well that their size on disk must not tempt Spark into broadcasting them.
+    stored = raw_countries.select("region_name", F.col("payload").alias("old")).hint("merge")
     lists = (
         newest.select("region_name", F.col("payload").alias("new"))
-        .join(raw_countries.select("region_name", F.col("payload").alias("old")), "region_name", "left")
+        .join(stored, "region_name", "left")
         .unpivot("region_name", ["old", "new"], "side", "payload")
     )
     last_records = [

@@ -16,8 +16,8 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
     """
     if not order:
         return rows.dropDuplicates(list(key))
-    others = [name for name in rows.columns if name not in key]
-    winner = F.max_by(F.struct(*others), F.struct(*order)).alias("_winner")
+    others = [name for name in rows.columns if name not in (*key, *order)]
+    winner = F.max(F.struct(*order, *others)).alias("_winner")
     columns = [name if name in key else f"_winner.{name}" for name in rows.columns]
     return rows.groupBy(*key).agg(winner).select(*columns)
 

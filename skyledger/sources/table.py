@@ -26,6 +26,7 @@ from skyledger.operators.keyed import latest
 from skyledger.runtime import files
 
 MAX_LAYERS = 8
+_FILES_PER_TASK = 3
 _ORIGIN = "origin"
 _PART = "part"
 _WHOLE = "all"
@@ -147,7 +148,8 @@ class Table:
         stored = self._scan(version, version.layers_of(touched)).withColumn("_new", F.lit(False))
         both = stored.union(self._conform(rows).withColumn("_new", F.lit(True)))
         order = ("_new", *self.spec.precedence) if force else (*self.spec.precedence, "_new")
-        return version.followed_by(self._write_layer(version, latest(both, self.spec.key, order)))
+        merged = latest(both, self.spec.key, order)
+        return version.followed_by(self._write_layer(version, merged, rebalance=len(touched) > _FILES_PER_TASK))
 
     def write_stacked(self, rows: DataFrame) -> Version | None:
         """Like :meth:`write_merged`, but write only ``rows``, computed once, and leave the merge to readers.
@@ -200,16 +202,19 @@ class Table:
         partitions = self.partitions_of(self._parquet(version.origin))
         return Version(version.number, version.origin, {part: [_ORIGIN] for part in partitions})
 
-    def _write_layer(self, version: Version, rows: DataFrame) -> Layers:
+    def _write_layer(self, version: Version, rows: DataFrame, rebalance: bool = True) -> Layers:
+        """Write ``rows`` sorted by key, which lets a lookup skip row groups.
+
+        A task writes a file for each partition that it holds rows of. With many partitions, a shuffle
+        that splits the large ones and joins the small ones is worth its cost in evenly sized files.
+        """
         layer = f"{version.number + 1:08d}-{uuid4().hex[:8]}"
         partitioning = self.spec.partitioning
         part = partitioning.value() if partitioning else F.lit(_WHOLE)
         rows = rows.select(*self.spec.schema.names, part.alias(_PART))
-        if partitioning:
-            # Rebalancing splits large partitions and joins small ones, so that files are evenly sized.
-            # Sorting lets a lookup by key skip row groups.
-            rows = rows.hint("rebalance", _PART).sortWithinPartitions(_PART, *self.spec.key)
-        rows.write.partitionBy(_PART).parquet(f"{self.path}/{layer}")
+        if partitioning and rebalance:
+            rows = rows.hint("rebalance", _PART)
+        rows.sortWithinPartitions(_PART, *self.spec.key).write.partitionBy(_PART).parquet(f"{self.path}/{layer}")
         return {value: [layer] for value in files.partition_values(self.spark, f"{self.path}/{layer}", _PART)}
 
     def _scan(self, version: Version, wanted: Layers) -> DataFrame:

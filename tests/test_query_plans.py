@@ -73,7 +73,8 @@ def test_ranks_are_cut_before_their_shuffle(plan, name):
 
 
 def test_the_latest_row_is_chosen_before_the_shuffle(skewed):
-    assert "partial_max_by" in plan_of(latest(skewed, ["country_name"], ["value"]))
+    _, below_the_shuffle = plan_of(latest(skewed, ["country_name"], ["value"])).split("Exchange")
+    assert "partial_max(" in below_the_shuffle
 
 
 def test_joins_on_a_hot_name_are_split_when_nothing_can_be_broadcast(spark, skewed):
