@@ -35,7 +35,7 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     """
     counted = rows.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("rows"))
     with_total = counted.withColumn("total_rows", counted.agg(F.sum("rows")).scalar())
-    return with_total.where(F.col("rows") >= F.col("total_rows") * share)
+    return with_total.where(F.col("rows") / F.col("total_rows") >= share)
 
 
 def join_back(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

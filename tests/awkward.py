@@ -37,8 +37,8 @@ ODD_FIELDS = [
 ]
 
 
-def tables():
-    rng = random.Random(11)
+def tables(seed=11):
+    rng = random.Random(seed)
     runs = [run(1), run(2, 86400, 3), run(3, -86400, 60), run(4, 0, 0), run(5, 999999)]
     return {
         "load_runs": runs,

@@ -6,11 +6,11 @@ from collections import Counter
 
 import pytest
 
-from skyledger.operators.estimates import QUANTILES, audit_sample
+from skyledger.operators.estimates import QUANTILES, audit_sample, most_reloaded
 from skyledger.plans import audits
 from skyledger.schemas import READINGS
 from tests.compare import assert_same_rows, duckdb_over, tuples
-from tests.rows import weather_response
+from tests.rows import staged, weather, weather_response
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -52,6 +52,12 @@ def test_the_most_reloaded_are_those_with_a_hundredth_of_the_rows(spark, data_di
     assert_same_rows(audits.approx_most_reloaded(spark, data_dir), exact.fetchall())
 
 
+def test_exactly_a_hundredth_is_enough(frame):
+    names = ["Arden"] * 35 + ["Brae"] * 34 + ["Corvo"] * 3431 + [None]
+    batches = frame("weather_batches", [staged(weather(name, 1), 1) for name in names])
+    assert tuples(most_reloaded(batches)) == [("Arden", 35, 3500), ("Corvo", 3431, 3500)]
+
+
 def test_the_sample_takes_a_twentieth_of_each_stratum_unchanged(spark, data_dir):
     columns = "response_id, run_id, http_status, country_name, payload"
     responses = set(duckdb_over(data_dir).sql(f"SELECT {columns} FROM weather_responses").fetchall())
