@@ -13,6 +13,7 @@ from skyledger.operators.keyed import latest
 from skyledger.operators.requests import weather_requests
 from skyledger.schemas import BIGINT, BOOLEAN, struct
 from skyledger.sources import services
+from skyledger.sources.inputs import spread
 from skyledger.sources.services import FetchPolicy, HttpService, Service
 from skyledger.sources.store import BY_RUN, Store
 from skyledger.sources.table import Table, TableSpec
@@ -97,4 +98,4 @@ def _fetch_missing(
     attempts = services.fetch(requests.join(served, "request_id", "left_anti"), service, expects, policy)
     response_id = F.xxhash64("request_id", "attempt", F.lit(fetched.version().number))
     fetched.stack(attempts.withColumn("response_id", response_id))
-    return fetched.read([str(run_id)])
+    return spread(fetched.read([str(run_id)]))

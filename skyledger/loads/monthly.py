@@ -7,6 +7,7 @@ from skyledger.functions.dates import month_of
 from skyledger.loads.batches import upsert_weather_batches, valid_weather_rows
 from skyledger.operators.climate import monthly_summary
 from skyledger.runtime.scratch import staging
+from skyledger.runtime.threads import run_all
 from skyledger.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, STRING, struct
 from skyledger.sources.store import DAILY_WEATHER, Store
 from skyledger.sources.table import Partitioning, Table, TableSpec
@@ -35,14 +36,22 @@ def build_monthly_summary(store: Store) -> None:
 
 def upsert_and_refresh(store: Store, batches: DataFrame) -> None:
     """Upsert ``batches``, then recompute the summary rows of just the countries and months they touch."""
-    upsert_weather_batches(store, batches)
     with staging(store.spark) as stage:
-        facts = days_of_touched_months(store.table(DAILY_WEATHER), valid_weather_rows(store, batches))
-        store.table(MONTHLY_SUMMARY).upsert(stage(monthly_summary(facts).withColumn("refreshed", F.lit(True))))
+        _, touched = run_all(
+            store.spark,
+            lambda: upsert_weather_batches(store, batches),
+            lambda: stage(touched_months(valid_weather_rows(store, batches))),
+        )
+        summary = monthly_summary(days_within(store.table(DAILY_WEATHER), touched))
+        store.table(MONTHLY_SUMMARY).upsert(stage(summary.withColumn("refreshed", F.lit(True))))
 
 
-def days_of_touched_months(days: Table, rows: DataFrame) -> DataFrame:
-    """The stored days that share a country and month with any of ``rows``. Other months are not read."""
-    touched = rows.select("country_name", month_of("date").alias("month")).distinct()
-    stored = days.read(days.partitions_of(rows)).withColumn("month", month_of("date"))
-    return stored.join(touched, list(MONTH_KEY), "left_semi").drop("month")
+def touched_months(rows: DataFrame) -> DataFrame:
+    """The distinct ``country_name`` and ``month`` of weather rows."""
+    return rows.select("country_name", month_of("date").alias("month")).distinct()
+
+
+def days_within(days: Table, touched: DataFrame) -> DataFrame:
+    """The stored days of some :func:`touched_months`. Other months are not read."""
+    stored = days.read(days.partitions_of(touched.withColumnRenamed("month", "date")))
+    return stored.withColumn("month", month_of("date")).join(touched, list(MONTH_KEY), "left_semi").drop("month")

@@ -12,6 +12,7 @@ from skyledger.operators.weather import weather_entries
 from skyledger.runtime.scratch import staging
 from skyledger.runtime.threads import run_all
 from skyledger.schemas import INT, STRING, struct
+from skyledger.sources.inputs import spread
 from skyledger.sources.store import COUNTRIES, DAILY_WEATHER, RAW_COUNTRIES, RAW_WEATHER, Store
 from skyledger.sources.table import TableSpec
 
@@ -34,10 +35,10 @@ def rebuild_clean_layer(store: Store) -> None:
     replaced and describe the raw layer as it is now.
     """
     with staging(store.spark) as stage:
-        records = stage(country_records(as_answered(store.read(RAW_COUNTRIES))))
+        records = stage(country_records(as_answered(spread(store.read(RAW_COUNTRIES)))))
         countries = latest(records.where(F.isnull("reason")), ["country_name"], ["loaded_at", "region_name", "pos"])
         names = store.read(COUNTRIES).select("country_name").union(countries.select("country_name")).distinct()
-        payloads = flag_known(as_answered(store.read(RAW_WEATHER)), names)
+        payloads = flag_known(as_answered(spread(store.read(RAW_WEATHER))), names)
         entries = stage(weather_entries(payloads).withColumn("reason", refusal_reason()))
         rebuilt = {COUNTRIES: _renewed(countries), DAILY_WEATHER: _renewed(entries.where(F.isnull("reason")))}
         run_all(

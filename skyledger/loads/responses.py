@@ -7,7 +7,7 @@ from skyledger.functions.dates import timestamp_literal, utc_now
 from skyledger.operators.countries import country_records, flag_known
 from skyledger.operators.responses import is_usable_country_list, is_usable_weather
 from skyledger.operators.weather import weather_entries
-from skyledger.runtime.scratch import staging
+from skyledger.runtime.scratch import Stage, staging
 from skyledger.schemas import BIGINT, COUNTRY_COLUMNS, INT, STRING, WEATHER_DAY, struct
 from skyledger.sources.store import BY_RUN, COUNTRIES, DAILY_WEATHER, RAW_COUNTRIES, RAW_WEATHER, Changes, Store
 from skyledger.sources.table import TableSpec
@@ -30,8 +30,7 @@ def load_country_responses(store: Store, responses: DataFrame) -> None:
 def load_weather_responses(store: Store, responses: DataFrame) -> None:
     """Keep each name's newest usable payload, upsert the days of stored countries and quarantine the rest."""
     with staging(store.spark) as stage:
-        entries = stage(judge_weather(flag_known(responses, store.read(COUNTRIES))))
-        store.upsert(raw_weather_changes(responses) | clean_weather_changes(entries))
+        store.upsert(weather_changes(store, responses, stage))
 
 
 def countries_by_response(store: Store) -> DataFrame:
@@ -44,6 +43,12 @@ def weather_by_response(store: Store) -> DataFrame:
     return store.read(DAILY_WEATHER).select(*WEATHER_DAY.names, F.col("source_id").alias("response_id"))
 
 
+def weather_changes(store: Store, responses: DataFrame, stage: Stage) -> Changes:
+    """All that ``responses`` change for the stored countries. Each payload is flattened once, into ``stage``."""
+    entries = stage(judge_weather(flag_known(responses, store.read(COUNTRIES))))
+    return raw_weather_changes(responses) | clean_weather_changes(entries)
+
+
 def raw_country_changes(responses: DataFrame) -> Changes:
     return {RAW_COUNTRIES: _raw_rows(responses.where(is_usable_country_list()))}
 

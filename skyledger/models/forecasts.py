@@ -87,39 +87,43 @@ def rain_tomorrow(weather: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
     counts with at most 150 rows.
     """
     cutoff = first_test_day(weather, test_days)
+    days = _rain_situations(weather)
+    model = (
+        days.where(F.col("date") < cutoff)
+        .groupBy("last_rain", "context")
+        .agg(F.struct(F.count_if("was_wet").alias("wet"), F.count("*").alias("seen")).alias("counts"))
+        .groupBy("last_rain")
+        .agg(
+            ((F.sum("counts.wet") + 1) / (F.sum("counts.seen") + 2)).alias("prior"),
+            F.map_from_entries(F.collect_list(F.struct("context", "counts"))).alias("by_context"),
+        )
+    )
+    counts, prior = F.try_element_at("by_context", "context"), F.coalesce("prior", F.lit(0.5))
+    probability = (F.zeroifnull(counts["wet"]) + prior * _PRIOR_DAYS) / (F.zeroifnull(counts["seen"]) + _PRIOR_DAYS)
+    return (
+        days.where(F.col("date") >= cutoff)
+        .join(F.broadcast(model), "last_rain", "left")
+        .select(*DAY_KEY, "was_wet", probability.alias("wet_probability"))
+    )
+
+
+def _rain_situations(weather: DataFrame) -> DataFrame:
+    """Each labelled day that follows one, with the class of that day's rain and the rest of its ``context``."""
     by_date = Window.partitionBy("country_name").orderBy("date")
     so_far = by_date.rowsBetween(Window.unboundedPreceding, -1)
 
     def days_ago(column: str, days: int) -> Column:
-        return F.when(F.lag("date", days).over(by_date) == F.date_sub("date", days), F.lag(column, days).over(by_date))
+        is_that_day = F.lag("date", days).over(by_date) == F.date_sub("date", days)
+        return F.when(is_that_day, F.lag(column, days).over(by_date))
 
+    rain = F.col("rain")
     wet_share = (F.count_if("was_wet").over(so_far) + 1) / (F.count("*").over(so_far) + 3)
-    situation = ["last_rain", "wet_before", "wet_tenths"]
-    days = (
+    context = F.struct(days_ago("was_wet", 2).alias("wet_before"), F.floor(wet_share * 10).alias("wet_tenths"))
+    return (
         weather.select(*DAY_KEY, valid_rain().alias("rain"))
-        .where(F.isnotnull("rain"))
-        .withColumns(
-            {
-                "was_wet": F.col("rain") >= WET_DAY_MM,
-                "rain_class": sum((F.col("rain") >= bound).cast("int") for bound in _RAIN_CLASSES_MM),
-            }
-        )
-        .withColumns(dict(zip(situation, [days_ago("rain_class", 1), days_ago("was_wet", 2), F.floor(wet_share * 10)])))
+        .where(rain.isNotNull())
+        .withColumn("was_wet", rain >= WET_DAY_MM)
+        .withColumn("rain_class", sum((rain >= bound).cast("int") for bound in _RAIN_CLASSES_MM))
+        .select(*DAY_KEY, "was_wet", days_ago("rain_class", 1).alias("last_rain"), context.alias("context"))
         .where(F.isnotnull("last_rain"))
-        .select(*DAY_KEY, "was_wet", F.struct(*situation).alias("situation"))
-    )
-    counts = (
-        days.where(F.col("date") < cutoff)
-        .groupBy("situation")
-        .agg(F.count_if("was_wet").alias("wet"), F.count("*").alias("seen"))
-    )
-    priors = counts.groupBy("situation.last_rain").agg(((F.sum("wet") + 1) / (F.sum("seen") + 2)).alias("prior"))
-    prior = F.coalesce("prior", F.lit(0.5))
-    probability = (F.zeroifnull("wet") + prior * _PRIOR_DAYS) / (F.zeroifnull("seen") + _PRIOR_DAYS)
-    return (
-        days.where(F.col("date") >= cutoff)
-        .withColumn("last_rain", F.col("situation.last_rain"))
-        .join(F.broadcast(counts), "situation", "left")
-        .join(F.broadcast(priors), "last_rain", "left")
-        .select(*DAY_KEY, "was_wet", probability.alias("wet_probability"))
     )

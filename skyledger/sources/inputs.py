@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
 
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -23,10 +25,11 @@ def read_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, data_dir, name))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that would leave half the cores idle. A large one is left as it is.
+def spread(payloads: DataFrame) -> DataFrame:
+    """Deal out rows whose files are too small to occupy half the cores. Larger input is left as it is.
 
-    JSON compresses so well that a file too small to be split can still take long to parse.
+    JSON compresses so well that a file which Spark would not split can still take long to parse.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    cores = payloads.sparkSession.sparkContext.defaultParallelism
+    stored_bytes = payloads._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return payloads.repartition(cores) if stored_bytes < _SMALLEST_SPLIT_BYTES * cores / 2 else payloads

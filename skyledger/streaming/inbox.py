@@ -12,10 +12,11 @@ from skyledger import schemas
 from skyledger.runtime import files
 from skyledger.runtime.session import streaming_defaults
 from skyledger.runtime.threads import run_all
-from skyledger.sources.inputs import read_table, spread
+from skyledger.sources.inputs import read_table
 from skyledger.sources.store import Store
 
 DELIVERIES = 3
+_SMALL_FILE_ROWS = 500
 
 
 def inbox_of(store: Store, table: str) -> str:
@@ -62,7 +63,9 @@ def replay(
 
 
 def _cut(scan: DataFrame, folder: str, deliveries: int) -> None:
+    """Write each delivery as enough files to occupy all cores."""
     index = F.col("_metadata.row_index")
-    (rows_per_file,) = scan.agg(F.zeroifnull(F.max(index)) + 1).first()
-    numbered = scan.withColumn("delivery", F.floor(index * deliveries / rows_per_file))
-    spread(numbered).write.partitionBy("delivery").parquet(folder)
+    rows, longest_file = scan.agg(F.count("*"), F.zeroifnull(F.max(index)) + 1).first()
+    numbered = scan.withColumn("delivery", F.floor(index * deliveries / longest_file))
+    rows_per_core = rows // (deliveries * scan.sparkSession.sparkContext.defaultParallelism)
+    numbered.write.option("maxRecordsPerFile", rows_per_core + _SMALL_FILE_ROWS).partitionBy("delivery").parquet(folder)

@@ -1,11 +1,11 @@
-"""Continuous loads. They share the batch loads' rules, and the newest source wins however late it comes."""
+"""Continuous loads. They are the batch loads, batch by batch; the newest source wins however late it comes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from skyledger.loads import responses as loading
-from skyledger.operators.countries import flag_known
-from skyledger.sources.store import COUNTRIES, Store
+from skyledger.loads.responses import clean_country_changes, judge_countries, weather_changes
+from skyledger.runtime.scratch import staging
+from skyledger.sources.store import Store
 from skyledger.streaming.sinks import each_batch
 
 
@@ -13,7 +13,7 @@ def load_countries(responses: DataFrame, store: Store) -> DataStreamWriter:
     """Upsert the accepted records of arriving country lists and quarantine the others."""
 
     def apply(batch: DataFrame, _: int) -> None:
-        store.stack(loading.clean_country_changes(loading.judge_countries(batch)))
+        store.stack(clean_country_changes(judge_countries(batch)))
 
     return each_batch(responses, store, "load_countries", apply)
 
@@ -22,7 +22,7 @@ def load_weather(responses: DataFrame, store: Store) -> DataStreamWriter:
     """Keep the raw layer and the facts current, for the countries stored when a response arrives."""
 
     def apply(batch: DataFrame, _: int) -> None:
-        entries = loading.judge_weather(flag_known(batch, store.read(COUNTRIES)))
-        store.stack(loading.raw_weather_changes(batch) | loading.clean_weather_changes(entries))
+        with staging(store.spark) as stage:
+            store.stack(weather_changes(store, batch, stage))
 
     return each_batch(responses, store, "load_weather", apply)

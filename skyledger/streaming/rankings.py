@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.functions import exact
-from skyledger.loads.monthly import MONTH_KEY, days_of_touched_months
+from skyledger.loads.monthly import MONTH_KEY, days_within, touched_months
 from skyledger.operators.climate import monthly_tallies
 from skyledger.operators.constraints import has_day_key
+from skyledger.runtime.scratch import staging
+from skyledger.runtime.threads import run_all
 from skyledger.schemas import BIGINT, DATE, DAY_KEY, DOUBLE, STRING, WEATHER_BATCHES, struct
 from skyledger.sources.store import BY_MONTH, Store
 from skyledger.sources.table import Partitioning, TableSpec
@@ -43,10 +45,11 @@ def keep_rankings(weather_batches: DataFrame, store: Store) -> DataStreamWriter:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         days = store.table(RANKED_DAYS)
-        days.stack(batch)
-        write_figures(store, RANKED_MONTHS, monthly_tallies(days_of_touched_months(days, batch)), batch_id)
-        months = store.read(RANKED_MONTHS).join(batch.select("country_name").distinct(), "country_name", "left_semi")
-        write_figures(store, RANKING_FIGURES, _all_time_figures(months), batch_id)
+        with staging(store.spark) as stage:
+            _, touched = run_all(store.spark, lambda: days.stack(batch), lambda: stage(touched_months(batch)))
+            write_figures(store, RANKED_MONTHS, monthly_tallies(days_within(days, touched)), batch_id)
+            months = store.read(RANKED_MONTHS).join(touched, "country_name", "left_semi")
+            write_figures(store, RANKING_FIGURES, _all_time_figures(months), batch_id)
 
     return each_batch(weather_batches.where(has_day_key()), store, "rankings", apply)
 
