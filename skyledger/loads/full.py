@@ -14,7 +14,7 @@ from skyledger.operators.requests import run_windows
 from skyledger.operators.views import preview_boards, publish_views
 from skyledger.runtime.scratch import Stage, staging
 from skyledger.runtime.threads import run_all
-from skyledger.schemas import BIGINT, STRING, struct
+from skyledger.schemas import BIGINT, BOOLEAN, STRING, struct
 from skyledger.sources.inputs import read_payloads, read_table
 from skyledger.sources.store import BY_RUN, COUNTRIES, DAILY_WEATHER, MAIN_TABLES, Changes, Store
 from skyledger.sources.table import TableSpec
@@ -22,8 +22,9 @@ from skyledger.sources.table import TableSpec
 log = logging.getLogger(__name__)
 
 FETCH_KEY = ("run_id", "country_name")
-FAILED_FETCHES = TableSpec(
-    "failed_fetches", struct(run_id=BIGINT, country_name=STRING), FETCH_KEY, partitioning=BY_RUN
+# Whether a run got usable weather for a country that it asked for. Once it has, that stands.
+FETCH_OUTCOMES = TableSpec(
+    "fetch_outcomes", struct(run_id=BIGINT, country_name=STRING, served=BOOLEAN), FETCH_KEY, ("served",), BY_RUN
 )
 
 
@@ -105,10 +106,9 @@ def clean_changes(inputs: LoadInputs, stage: Stage, default_lookback: int) -> Ch
         .join(run_windows(inputs.runs, default_lookback), "run_id")
     )
     entries = stage(responses.judge_weather(admitted, window=("window_start", "window_end")))
-    never_served = entries.groupBy(*FETCH_KEY).agg(F.bool_or("usable").alias("served")).where("NOT served")
     return (
         responses.clean_country_changes(records)
-        | {FAILED_FETCHES: never_served}
+        | {FETCH_OUTCOMES: entries.groupBy(*FETCH_KEY).agg(F.bool_or("usable").alias("served"))}
         | responses.clean_weather_changes(entries)
     )
 
@@ -134,13 +134,13 @@ def publish(store: Store) -> list[str]:
 
 
 def _report(store: Store, runs: DataFrame) -> LoadReport:
-    reasons = (
-        store.read(FAILED_FETCHES)
-        .select("run_id", F.lit("failed_fetch").alias("reason"))
-        .union(store.read(responses.REJECTED_COUNTRIES).select("run_id", "reason"))
-        .union(store.read(responses.REJECTED_WEATHER).select("run_id", "reason"))
-        .join(runs, "run_id", "left_semi")
+    run_ids = store.table(FETCH_OUTCOMES).partitions_of(runs)
+    fetches, countries, days = (
+        store.table(spec).read(run_ids)
+        for spec in (FETCH_OUTCOMES, responses.REJECTED_COUNTRIES, responses.REJECTED_WEATHER)
     )
+    failed = fetches.where("NOT served").select(F.lit("failed_fetch").alias("reason"))
+    reasons = failed.union(countries.select("reason")).union(days.select("reason"))
     _, skipped, checks, preview = run_all(
         store.spark,
         lambda: publish(store),

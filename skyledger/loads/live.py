@@ -11,6 +11,7 @@ from skyledger.loads.full import LoadInputs, LoadReport, run_load
 from skyledger.operators.countries import accepted_countries
 from skyledger.operators.keyed import latest
 from skyledger.operators.requests import weather_requests
+from skyledger.runtime.scratch import staging
 from skyledger.schemas import BIGINT, BOOLEAN, struct
 from skyledger.sources import services
 from skyledger.sources.inputs import spread
@@ -97,5 +98,7 @@ def _fetch_missing(
     served = fetched.read([str(run_id)]).where("succeeded")
     attempts = services.fetch(requests.join(served, "request_id", "left_anti"), service, expects, policy)
     response_id = F.xxhash64("request_id", "attempt", F.lit(fetched.version().number))
-    fetched.stack(attempts.withColumn("response_id", response_id))
+    # Answers differ from one try to the next, so they are written before any shuffle could recompute them.
+    with staging(fetched.spark) as stage:
+        fetched.stack(stage(attempts).withColumn("response_id", response_id))
     return spread(fetched.read([str(run_id)]))

@@ -59,6 +59,8 @@ class Store:
         They start empty, or with the rows of the same tables in the data folder ``copy_of``. That
         folder is only ever read, and a partition is copied when it is first changed.
         """
+        if copy_of and not files.exists(self.spark, str(copy_of)):
+            raise FileNotFoundError(f"no data folder at {copy_of}")
         for spec in MAIN_TABLES:
             origin = files.qualify(self.spark, table_path(copy_of, spec.name)) if copy_of else None
             self.table(spec).create(origin)

@@ -1,8 +1,9 @@
 import pytest
 
 from skyledger.cli import main
+from skyledger.operators.requests import run_windows
 from tests.compare import tuples
-from tests.rows import country, country_response, highs, record, run, weather, weather_response, write_folder
+from tests.rows import country, country_response, day, highs, record, run, weather, weather_response, write_folder
 
 
 def test_a_store_from_adoption_to_questions(spark, tmp_path, capsys):
@@ -33,6 +34,16 @@ def test_a_store_from_adoption_to_questions(spark, tmp_path, capsys):
         assert shown in capsys.readouterr().out
 
 
+def test_a_resumed_fetch_asks_for_the_days_of_its_first_start(spark, tmp_path, monkeypatch):
+    calls = []
+    monkeypatch.setattr("skyledger.cli.fetch_and_load", lambda *arguments: calls.append(arguments))
+    fourth_of_february = 1_770_163_200
+    main(["fetch", str(tmp_path), "--days", "3", "--run-id", str(fourth_of_february)])
+    ((_, started, regions),) = calls
+    assert tuples(run_windows(started)) == [(fourth_of_february, day(28), day(30))]
+    assert tuples(regions) == [("europe",)]
+
+
 def test_a_lookback_below_one_day_is_refused():
     with pytest.raises(SystemExit):
         main(["fetch", "anywhere", "--days", "0"])

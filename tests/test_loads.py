@@ -4,7 +4,7 @@ import pytest
 
 from skyledger.functions.dates import utc_now
 from skyledger.loads import batches, monthly, rebuild
-from skyledger.loads.full import FAILED_FETCHES, LoadInputs, run_load, run_sql
+from skyledger.loads.full import FETCH_OUTCOMES, LoadInputs, run_load, run_sql
 from skyledger.loads.responses import REJECTED_COUNTRIES, REJECTED_WEATHER
 from skyledger.loads.schedule import RUN_LOG, load_pending_runs
 from skyledger.operators.changes import raw_clean_reconcile
@@ -39,7 +39,7 @@ def unbroken(spark, tmp_path_factory, inputs):
 
 
 def contents(store):
-    tables = (*MAIN_TABLES, REJECTED_COUNTRIES, REJECTED_WEATHER, FAILED_FETCHES)
+    tables = (*MAIN_TABLES, REJECTED_COUNTRIES, REJECTED_WEATHER, FETCH_OUTCOMES)
     return {spec.name: tuples(store.read(spec).drop("loaded_at")) for spec in tables}
 
 
@@ -57,7 +57,7 @@ def test_a_load_reports_what_it_skipped_and_goes_on(unbroken):
     store, report = unbroken
     reasons = ["bad_date", "failed_fetch", "http_error", "no_capital", "outside_window", "unknown_country"]
     assert report.skipped == dict.fromkeys(reasons, 1)
-    assert tuples(store.read(FAILED_FETCHES)) == [(1, "Brae")]
+    assert tuples(store.read(FETCH_OUTCOMES).where("NOT served")) == [(1, "Brae", False)]
     assert [check.check_name for check in report.checks if not check.passed] == ["All countries have weather data"]
     assert not report.passed
     assert tuples(run_sql(store, "SELECT days_observed FROM v_30day_summary")) == [(3,)]

@@ -106,7 +106,7 @@ def test_a_live_run_skips_failures_and_a_second_go_fetches_only_those(store, car
     assert report.skipped["failed_fetch"] == 1 and not report.passed
 
     report = carry_out([], [weather_response(1, name, highs({1: 2.0})) for name in ("Arden", "Brae")])
-    assert report.passed
+    assert report.passed and "failed_fetch" not in report.skipped
     assert tuples(store.read(DAILY_WEATHER), "country_name", "temperature_max_c") == [("Arden", 1.0), ("Brae", 2.0)]
     assert tuples(store.read(FETCHED_WEATHER).groupBy("country_name").count()) == [("Arden", 2), ("Brae", 4)]
 

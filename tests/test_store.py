@@ -100,7 +100,9 @@ def test_the_second_of_two_writers_is_refused(spark, store, facts, batch):
 
 def test_a_mistyped_location_is_not_taken_for_an_empty_store(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        Store.open(spark, tmp_path / "nothing")
+        Store(spark, tmp_path / "store").create(copy_of=tmp_path / "nothing")
+    with pytest.raises(FileNotFoundError):
+        Store.open(spark, tmp_path / "store")
 
 
 def test_staging_uses_the_shared_folder_and_removes_only_its_own(spark):
