@@ -17,7 +17,7 @@ from skyledger.operators.views import country_summary
 from skyledger.plans.catalog import JOBS
 from skyledger.runtime.session import build_session
 from skyledger.schemas import LOAD_RUNS
-from skyledger.sources.store import COUNTRIES, DAILY_WEATHER, Store
+from skyledger.sources.store import COUNTRIES, DAILY_WEATHER, MAIN_TABLES, Store
 
 DEFAULT_REGION = "europe"
 
@@ -70,6 +70,15 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return verify(store)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the layers that streams have left, and print the folders that are no longer read."""
+    store = Store.open(spark, args.store)
+    for table in map(store.table, MAIN_TABLES):
+        table.compact()
+        for folder in table.unused_folders():
+            print(folder)
+
+
 def _verify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run the seven sanity checks."""
     return verify(Store.open(spark, args.store))
@@ -120,6 +129,7 @@ _COMMANDS = {
     "schedule": (_schedule, "store", "data_dir", "--days", *_RESULT),
     "adopt": (_adopt, "store", "data_dir", *_RESULT),
     "rebuild": (_rebuild, "store", *_RESULT),
+    "compact": (_compact, "store"),
     "verify": (_verify, "store", *_RESULT),
     "summary": (_summary, "store", "country_name", *_RESULT),
     "sql": (_sql, "store", "text", *_RESULT),

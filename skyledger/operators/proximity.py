@@ -29,7 +29,8 @@ def in_reached_cells(rows: DataFrame, radius_km: Column | float, size_km: Column
     """Each row once per cube that its ball reaches into: at most 8 if cubes are as wide as the ball."""
     for index, reached in geo.cell_ranges(radius_km, size_km).items():
         rows = rows.withColumn(index, F.explode(reached))
-    return rows
+    # Spark's estimates of size ignore explode, so they must not decide on a broadcast for the next join.
+    return rows.hint("merge")
 
 
 def as_other(rows: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """Readings that the service revised between fetches. Its newest days are provisional."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.dates import clock_slot
 from skyledger.operators.constraints import has_day_key
 from skyledger.operators.keyed import frequent_values
 from skyledger.operators.weather import without_nan
@@ -14,23 +16,21 @@ from skyledger.schemas import DAY_KEY, READINGS
 BUSY_SHARE = 0.001
 BUSY_ROWS = 10_000
 _SLICE_ID_BITS = 20
+_SLICE_TIME = timedelta(hours=1)
 
 
 def weather_revisions(weather_batches: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFrame:
     """The days whose readings changed from one delivery to the next, and when they last did.
 
-    The deliveries of a busy name are first folded in slices of one instant and one range of row ids.
-    Slices are bounded in size and adjacent in delivery order, so folding them gives the same result.
+    The deliveries of a busy name are first folded in slices of one instant and one range of row ids, and
+    those by the hour. Slices are bounded in size and adjacent in delivery order, so the result is the same.
     """
     rows = without_nan(weather_batches.where(has_day_key())).drop("run_id")
     frequent = frequent_values(weather_batches, "country_name", BUSY_SHARE).where(F.col("rows") > busy_rows)
     is_busy = F.col("country_name").isin([row.country_name for row in frequent.collect()])
-    slices = (
-        _as_stretches(rows.where(is_busy).distinct())
-        .withColumns({"instant": F.col("staged_at"), "ids": F.shiftright("row_id", _SLICE_ID_BITS)})
-        .transform(_fold_stretches, [*DAY_KEY, "instant", "ids"])
-        .drop("instant", "ids")
-    )
+    slices = _as_stretches(rows.where(is_busy).distinct())
+    for cut in (F.struct("staged_at", F.shiftright("row_id", _SLICE_ID_BITS)), clock_slot("staged_at", _SLICE_TIME)):
+        slices = _fold_stretches(slices.withColumn("slice", cut), [*DAY_KEY, "slice"]).drop("slice")
     days = _fold_stretches(_as_stretches(rows.where(~is_busy)).unionByName(slices), DAY_KEY)
     return days.where(F.col("revisions") > 0).select(
         *DAY_KEY,
@@ -57,7 +57,10 @@ def _as_stretches(rows: DataFrame) -> DataFrame:
 
 
 def _fold_stretches(stretches: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Join the stretches of deliveries in each ``scope`` into one, counting revisions at the seams."""
+    """Join the stretches of deliveries in each ``scope`` into one, counting revisions at the seams.
+
+    The copies of a row follow it directly, and add neither a delivery nor a revision.
+    """
     in_order = Window.partitionBy(*scope).orderBy("staged_at", "row_id")
     closing = F.coalesce("closing", "opening")
     id_before = F.lag("row_id").over(in_order)

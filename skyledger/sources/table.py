@@ -154,15 +154,15 @@ class Table:
     def write_stacked(self, rows: DataFrame) -> Version | None:
         """Like :meth:`write_merged`, but write only ``rows``, computed once, and leave the merge to readers.
 
-        The cost follows the batch and not the table, which suits streams. A partition that reaches
-        :data:`MAX_LAYERS` is merged back into one layer.
+        The cost follows the batch and not the table, which suits streams. When a partition reaches
+        :data:`MAX_LAYERS`, all but the lowest, which may be far larger, are merged into one.
         """
         version = self._version_by_partition()
         added = self._write_layer(version, self._one_per_key(self._conform(rows)))
         stacked = {part: layers + added[part] for part, layers in version.layers_of(added).items()}
-        tall = {part: layers for part, layers in stacked.items() if len(layers) >= MAX_LAYERS}
-        if tall:
-            stacked |= self._write_layer(version, self._one_per_key(self._scan(version, tall)))
+        upper = {part: layers[1:] for part, layers in stacked.items() if len(layers) >= MAX_LAYERS}
+        for part, merged in self._merge_layers(version, upper).items():
+            stacked[part] = stacked[part][:1] + merged
         return version.followed_by(stacked) if stacked else None
 
     def publish(self, version: Version | None) -> None:
@@ -184,6 +184,13 @@ class Table:
         emptied = {part: [] for part in partitions or ()}
         self.publish(version.followed_by(emptied | self._write_layer(version, self._conform(rows))))
 
+    def compact(self) -> None:
+        """Merge each partition that has several layers, so that readers no longer have to."""
+        version = self.version()
+        stacked = {part: layers for part, layers in version.layers.items() if len(layers) > 1}
+        if stacked:
+            self.publish(version.followed_by(self._merge_layers(version, stacked)))
+
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes, which a retention job may remove between loads."""
         current = self.version().layers
@@ -202,6 +209,9 @@ class Table:
         partitions = self.partitions_of(self._parquet(version.origin))
         return Version(version.number, version.origin, {part: [_ORIGIN] for part in partitions})
 
+    def _merge_layers(self, version: Version, layers: Layers) -> Layers:
+        return self._write_layer(version, self._one_per_key(self._scan(version, layers))) if layers else {}
+
     def _write_layer(self, version: Version, rows: DataFrame, rebalance: bool = True) -> Layers:
         """Write ``rows`` sorted by key, which lets a lookup skip row groups.
 

@@ -65,8 +65,12 @@ def test_only_touched_months_are_rewritten(facts, batch):
 def test_stacked_layers_are_merged_before_they_pile_up(facts, batch):
     for number in range(1, MAX_LAYERS + 2):
         facts.stack(batch(number, {1: float(number), number + 1: 0.0}))
-    assert len(facts.version().layers[JANUARY]) == 2
-    assert highs_in(facts.read()) == {1: MAX_LAYERS + 1} | dict.fromkeys(range(2, MAX_LAYERS + 3), 0.0)
+    expected = {1: MAX_LAYERS + 1} | dict.fromkeys(range(2, MAX_LAYERS + 3), 0.0)
+    # Version 1 created the table, so batch n wrote the layers of version n + 1.
+    written_by = [int(layer.partition("-")[0]) - 1 for layer in facts.version().layers[JANUARY]]
+    assert written_by == [1, MAX_LAYERS, MAX_LAYERS + 1] and highs_in(facts.read()) == expected
+    facts.compact()
+    assert len(facts.version().layers[JANUARY]) == 1 and highs_in(facts.read()) == expected
 
 
 def test_a_copy_reads_through_to_its_origin_and_leaves_it_alone(spark, tmp_path, batch):
