@@ -144,6 +144,9 @@ def neighbour_fill(countries: DataFrame, weather: DataFrame, radius_km: float =
         days = materialize(join_back(holes, estimates, VICINITY_DAY, "left"))
         reached = _known(days).withColumnRenamed("high", "estimate_c")
         filled.append(reached.select(*DAY_KEY, "estimate_c", F.lit(step).alias("fill_round"), "sources"))
-        newly_filled, tried = days.agg(F.count("high"), F.count("*")).first()
-        if newly_filled in (0, tried):
+        # Dates do not affect one another, so one is finished unless it has both new estimates and holes.
+        progress = days.groupBy("date").agg(F.count("high").alias("new"), F.count("*").alias("tried"))
+        unfinished = [row.date for row in progress.where("0 < new AND new < tried").collect()]
+        if not unfinished:
             return reduce(DataFrame.union, filled)
+        days = days.where(F.col("date").isin(unfinished))
