@@ -112,7 +112,7 @@ def _topped_up(profiles: DataFrame, centres: list[Centre], zones: int) -> list[C
 
 def _describe(profiles: DataFrame, assigned_by: list[Centre], means: list[Centre]) -> DataFrame:
     index = _nearest(assigned_by)
-    numbers = np.argsort(np.argsort([temperature for temperature, *_ in means], stable=True)).tolist()
+    numbers = np.argsort(np.argsort([temperature for temperature, *_ in means], kind="stable")).tolist()
     return profiles.select(
         "country_name",
         F.get(F.lit(numbers), index).alias("zone"),

@@ -12,7 +12,7 @@ from skyledger.functions.geo import CELL
 from skyledger.functions.numbers import clamp, finite
 from skyledger.operators.keyed import join_back
 from skyledger.operators.proximity import in_reached_cells, located
-from skyledger.operators.vicinities import VICINITY_DAY, Vicinities
+from skyledger.operators.vicinities import VICINITY_DAY, grouped_by_vicinity, with_vicinities
 from skyledger.runtime.scratch import materialize
 from skyledger.runtime.threads import run_all
 from skyledger.schemas import DAY_KEY
@@ -43,17 +43,13 @@ def neighbour_outliers(
     Counts per cube clear nearly all rows. For the suspects that remain, the median comes from a
     histogram of the values in their vicinity.
     """
-    vicinities, suspects = run_all(
+    capitals, suspects = run_all(
         weather.sparkSession,
-        lambda: Vicinities.within(countries, radius_km),
+        lambda: with_vicinities(countries, radius_km),
         lambda: _suspects(located(countries), weather, radius_km, tolerance_c, min_neighbours),
     )
-    suspects = materialize(suspects.join(vicinities.capitals, "country_name"))
-    histograms = (
-        vicinities.summarise(suspects, _known(_days(vicinities.capitals, weather)), F.count("*").alias("n"), "high")
-        .groupBy(*VICINITY_DAY, "high")
-        .agg(F.sum("n").alias("n"))
-    )
+    suspects = materialize(suspects.join(capitals.select("country_name", "vicinity"), "country_name"))
+    histograms = grouped_by_vicinity(suspects, _known(_days(capitals, weather)), radius_km, "high").count()
 
     def middle_of_others(rank: int) -> Column:
         with_own, next_up = F.get("middles", rank), F.get("middles", rank + 1)
@@ -75,10 +71,11 @@ def _middles(histograms: DataFrame) -> DataFrame:
     """
     ascending = Window.partitionBy(*VICINITY_DAY).orderBy("high")
     everyone = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = F.sum("count")
     lower_middle = F.floor((F.col("neighbours") + 1) / 2)
     middles = [F.min(F.when(F.col("rank") >= lower_middle + step, F.col("high"))) for step in range(3)]
     return (
-        histograms.withColumns({"rank": F.sum("n").over(ascending), "neighbours": F.sum("n").over(everyone) - 1})
+        histograms.withColumns({"rank": counted.over(ascending), "neighbours": counted.over(everyone) - 1})
         .groupBy(*VICINITY_DAY, "neighbours")
         .agg(F.array(*middles).alias("middles"))
     )
@@ -130,15 +127,13 @@ def neighbour_fill(countries: DataFrame, weather: DataFrame, radius_km: float =
     A hole that is still open had no neighbour with a value a step ago. So only the first step reads the
     facts, and each later one needs just the estimates of the step before.
     """
-    vicinities = Vicinities.within(countries, radius_km)
-    days = _days(vicinities.capitals, weather)
+    days = _days(with_vicinities(countries, radius_km), weather)
     filled = []
     for step in count(1):
         holes = days.where(F.isnull("high")).drop("high", "sources")
         estimates = (
-            vicinities.summarise(holes, _known(days), exact.tally("high").alias("nearby"))
-            .groupBy(*VICINITY_DAY)
-            .agg(exact.merge("nearby"))
+            grouped_by_vicinity(holes, _known(days), radius_km)
+            .agg(exact.tally("high").alias("nearby"))
             .select(*VICINITY_DAY, exact.mean("nearby").alias("high"), F.col("nearby.days").alias("sources"))
         )
         days = materialize(join_back(holes, estimates, VICINITY_DAY, "left"))

@@ -1,11 +1,10 @@
-"""Summaries of one day's rows from all capitals within a radius, without pairing up the members of a crowd."""
+"""Summaries of one day's rows over a *vicinity*: all capitals within a radius of a spot."""
 
-from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from skyledger.functions import geo
@@ -14,112 +13,66 @@ from skyledger.operators.keyed import join_back
 from skyledger.operators.proximity import as_other, in_reached_cells, located
 from skyledger.runtime.scratch import materialize
 
-# A cube with this many capitals is crowded.
+# A cube with this many spots is crowded.
 CROWD = 64
 VICINITY_DAY = ["vicinity", "date"]
-_SPOT_LEVEL = -1
+# A set of spots is known by 128 bits of hash, which can be put together from those of its parts.
+_DIGEST = ["digest_high", "digest_low"]
 
 
-class Vicinities(ABC):
-    """A capital's *vicinity* is all capitals within a radius of it, itself included.
+def with_vicinities(countries: DataFrame, radius_km: float) -> DataFrame:
+    """Each located capital with its ``vicinity``: a spot that has exactly the same capitals in range.
 
-    ``capitals`` gives each ``country_name`` its ``vicinity``, which several may share.
+    That is normally its own spot. In a crowd, all capitals with the same surroundings are given one
+    spot between them, so that the crowd is gone through once and not once for each of its members.
     """
+    capitals = located(countries)
+    spots = capitals.select(*AXES).distinct()
+    per_cube = spots.groupBy(*geo.cell(_cube_km(radius_km)).values()).count()
+    if per_cube.where(F.col("count") >= CROWD).isEmpty():
+        return capitals.withColumn("vicinity", F.struct(*AXES))
+    parts = reduce(DataFrame.union, _digests_in_range(spots, radius_km))
+    surroundings = materialize(parts.groupBy(*AXES).agg(*(F.bit_xor(half).alias(half) for half in _DIGEST)))
+    shared = surroundings.groupBy(*_DIGEST).agg(F.min(F.struct(*AXES)).alias("vicinity"))
+    return materialize(join_back(capitals.join(surroundings, list(AXES)), shared, _DIGEST).drop(*_DIGEST))
 
-    capitals: DataFrame
 
-    @staticmethod
-    def within(countries: DataFrame, radius_km: float) -> "Vicinities":
-        capitals = located(countries)
-        per_cube = capitals.groupBy(*geo.cell(_cube_km(radius_km, 0)).values()).count()
-        kind = _Sparse if per_cube.where(F.col("count") >= CROWD).isEmpty() else _Crowded
-        return kind(capitals, radius_km)
+def grouped_by_vicinity(asking: DataFrame, days: DataFrame, radius_km: float, *keys: str) -> GroupedData:
+    """For each distinct vicinity and date of ``asking``, the ``days`` in it, further grouped by ``keys``.
 
-    @abstractmethod
-    def summarise(self, asking: DataFrame, days: DataFrame, summary: Column, *keys: str) -> DataFrame:
-        """For each vicinity and date in ``asking``, the ``summary`` per ``keys`` of the ``days`` in it.
-
-        Both inputs have the columns of :attr:`capitals`. A summary may come in parts, to be merged.
-        """
-
-
-class _Sparse(Vicinities):
-    """With no cube crowded, a spot can look at each of the few hundred capitals at most that it reaches."""
-
-    def __init__(self, capitals: DataFrame, radius_km: float):
-        self.capitals = capitals.select("country_name", F.struct(*AXES).alias("vicinity"))
-        self._radius_km = radius_km
-
-    def summarise(self, asking: DataFrame, days: DataFrame, summary: Column, *keys: str) -> DataFrame:
-        size_km = _cube_km(self._radius_km, 0)
-        spots = asking.select(*VICINITY_DAY).distinct().select("*", "vicinity.*")
-        others = as_other(days.select("*", "vicinity.*").drop("vicinity").withColumns(geo.cell(size_km)))
-        return (
-            in_reached_cells(spots, self._radius_km, size_km)
-            .join(others, ["date", *CELL])
-            .where(geo.chord_to_other() <= geo.chord_of_arc(self._radius_km))
-            .groupBy(*VICINITY_DAY, *keys)
-            .agg(summary)
-        )
-
-
-class _Crowded(Vicinities):
-    """Vicinities made of disjoint *areas*: single spots, and crowded cubes that lie wholly inside them.
-
-    An area is summarised once for all vicinities that it is part of, and capitals whose vicinities have
-    the same areas share one.
+    Rows are aggregated in the task in which they meet, before the next shuffle.
     """
+    size_km = _cube_km(radius_km)
+    centres = asking.select(*VICINITY_DAY).distinct().select("*", "vicinity.*")
+    return (
+        in_reached_cells(centres, radius_km, size_km)
+        .join(as_other(days.drop("vicinity").withColumns(geo.cell(size_km))), ["date", *CELL])
+        .where(geo.chord_to_other() <= geo.chord_of_arc(radius_km))
+        .groupBy(*VICINITY_DAY, *keys)
+    )
 
-    def __init__(self, capitals: DataFrame, radius_km: float):
-        by_level = list(_areas_in_reach(capitals.select(*AXES).distinct(), radius_km))
-        in_reach = materialize(reduce(DataFrame.union, by_level))
-        # Sets of areas are told apart by 128 bits of hash that do not depend on their order.
-        digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "area")).alias(half) for half in ("high", "low")))
-        vicinities = materialize(in_reach.groupBy(*AXES).agg(digest.alias("vicinity")))
-        self._parts = materialize(in_reach.join(vicinities, list(AXES)).select("vicinity", "area").distinct())
-
-        cubes = [_area(level, geo.cell(_cube_km(radius_km, level)).values()) for level in range(len(by_level))]
-        self.capitals = materialize(
-            capitals.withColumn("area", F.explode(F.array(_area(_SPOT_LEVEL, map(F.col, AXES)), *cubes)))
-            .transform(join_back, self._parts.select("area").distinct(), ["area"])
-            .groupBy("country_name", *AXES)
-            .agg(F.collect_list("area").alias("areas"))
-            .join(vicinities, list(AXES))
-            .drop(*AXES)
-        )
-
-    def summarise(self, asking: DataFrame, days: DataFrame, summary: Column, *keys: str) -> DataFrame:
-        # A sort compares its first key cheaply only if that is a number.
-        area_day = {"sort_key": F.xxhash64("area", "date"), "area": F.col("area"), "date": F.col("date")}
-        wanted = asking.select(*VICINITY_DAY).distinct().join(self._parts, "vicinity").withColumns(area_day)
-        placed = days.withColumn("area", F.explode("areas")).withColumns(area_day)
-        return wanted.join(placed.groupBy(*area_day, *keys).agg(summary), list(area_day))
 
-
-def _cube_km(radius_km: float, level: int) -> float:
+def _cube_km(radius_km: float, level: int = 0) -> float:
     return 2 * radius_km / 4**level
 
 
-def _area(level: int, place: Iterable[Column]) -> Column:
-    return F.struct(F.lit(level).alias("level"), *(part.cast("double").alias(axis) for part, axis in zip(place, AXES)))
-
-
-def _areas_in_reach(spots: DataFrame, radius_km: float) -> Iterator[DataFrame]:
-    """Level by level, each spot with each ``area`` within the radius.
+def _digests_in_range(spots: DataFrame, radius_km: float) -> Iterator[DataFrame]:
+    """Level by level, each spot with the digests of disjoint parts of its vicinity.
 
-    Only the spots of a cube that holds fewer than :data:`CROWD` are looked at one by one. A crowded cube
-    is taken or left whole if its bounding box allows it, and is otherwise opened at the next level.
+    Only the spots of a cube that is not crowded are looked at one by one. A crowded cube is taken or
+    left whole if its bounding box allows it, and is otherwise opened at the next level.
     """
     limit = geo.chord_of_arc(radius_km)
-    others = [F.col(f"other_{axis}") for axis in AXES]
+    hashed = spots.withColumns({half: F.xxhash64(F.lit(half), *AXES) for half in _DIGEST})
     crowded = F.col("spots") >= CROWD
     nearest = geo.length([f"greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0d)" for axis in AXES])
     farthest = geo.length([f"greatest({axis} - low_{axis}, high_{axis} - {axis})" for axis in AXES])
-    opened = in_reached_cells(spots, radius_km, _cube_km(radius_km, 0))
+    opened = in_reached_cells(spots, radius_km, _cube_km(radius_km))
     for level in count():
-        placed = spots.withColumns(geo.cell(_cube_km(radius_km, level)))
+        placed = hashed.withColumns(geo.cell(_cube_km(radius_km, level)))
         cubes = placed.groupBy(*CELL).agg(
             F.count("*").alias("spots"),
+            *(F.bit_xor(half).alias(half) for half in _DIGEST),
             *(F.min(axis).alias(f"low_{axis}") for axis in AXES),
             *(F.max(axis).alias(f"high_{axis}") for axis in AXES),
             F.array(*(F.shiftright(index, 2 if level else 0) for index in CELL)).alias("opened"),
@@ -127,9 +80,10 @@ def _areas_in_reach(spots: DataFrame, radius_km: float) -> Iterator[DataFrame]:
         met = materialize(
             opened.select(*AXES, F.array(*CELL).alias("opened")).join(cubes, "opened").where(nearest <= limit)
         )
-        whole = met.where(crowded & (farthest <= limit)).select(*AXES, _area(level, map(F.col, CELL)).alias("area"))
-        single = met.where(~crowded).join(as_other(placed), list(CELL)).where(geo.chord_to_other() <= limit)
-        yield whole.union(single.select(*AXES, _area(_SPOT_LEVEL, others)))
+        whole = met.where(crowded & (farthest <= limit))
+        single = met.where(~crowded).drop(*_DIGEST).join(as_other(placed), list(CELL))
+        yield whole.select(*AXES, *_DIGEST)
+        yield single.where(geo.chord_to_other() <= limit).select(*AXES, *_DIGEST)
         opened = met.where(crowded & (farthest > limit))
         if opened.isEmpty():
             return

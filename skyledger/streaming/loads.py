@@ -1,4 +1,4 @@
-"""Continuous loads. They are the batch loads, batch by batch; the newest source wins however late it comes."""
+"""Continuous loads. They follow the batch loads' rules, and the newest source wins however late it comes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter

@@ -8,7 +8,7 @@ from itertools import count
 
 import pytest
 
-from skyledger.operators.vicinities import CROWD
+from skyledger.operators.vicinities import CROWD, with_vicinities
 from skyledger.plans import analysis
 from tests.compare import assert_matches_sql, assert_same_rows, duckdb_over, half_away, sql_of
 from tests.rows import INF, NAN, country, weather, write_folder
@@ -45,6 +45,12 @@ def test_grid_search_equals_all_pairs(spark, globe_dir, job):
     assert_matches_sql(job(spark, globe_dir), globe_dir, sql_of(job))
 
 
+def test_a_tight_crowd_shares_one_vicinity(frame):
+    crowd = [country(f"Place {i}", 45 + i / 10_000, 9.0) for i in range(8 * CROWD)]
+    capitals = with_vicinities(frame("countries", [*crowd, country("Far", 46.0, 9.0)]), 50.0)
+    assert sorted(row["count"] for row in capitals.groupBy("vicinity").count().collect()) == [1, len(crowd)]
+
+
 def great_circle_km(first, second):
     north, east, other_north, other_east = map(math.radians, (*first, *second))
     across = math.cos(north) * math.cos(other_north) * math.sin((east - other_east) / 2) ** 2
