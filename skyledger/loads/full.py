@@ -16,7 +16,16 @@ from skyledger.runtime.scratch import Stage, staging
 from skyledger.runtime.threads import run_all
 from skyledger.schemas import BIGINT, BOOLEAN, STRING, struct
 from skyledger.sources.inputs import read_payloads, read_table
-from skyledger.sources.store import BY_RUN, COUNTRIES, DAILY_WEATHER, MAIN_TABLES, Changes, Store
+from skyledger.sources.store import (
+    BY_RUN,
+    COUNTRIES,
+    DAILY_WEATHER,
+    MAIN_TABLES,
+    RAW_COUNTRIES,
+    RAW_WEATHER,
+    Changes,
+    Store,
+)
 from skyledger.sources.table import TableSpec
 
 log = logging.getLogger(__name__)
@@ -26,6 +35,8 @@ FETCH_KEY = ("run_id", "country_name")
 FETCH_OUTCOMES = TableSpec(
     "fetch_outcomes", struct(run_id=BIGINT, country_name=STRING, served=BOOLEAN), FETCH_KEY, ("served",), BY_RUN
 )
+# The tables that say what a load left out, and why.
+LEFT_OUT = (FETCH_OUTCOMES, responses.REJECTED_COUNTRIES, responses.REJECTED_WEATHER)
 
 
 @dataclass(frozen=True)
@@ -119,31 +130,27 @@ def verify(store: Store) -> DataFrame:
 
 
 def run_sql(store: Store, text: str) -> DataFrame:
-    """Answer SQL over a store's four tables and three views."""
+    """Answer SQL over a store's tables and views."""
     publish(store)
     return store.spark.sql(text)
 
 
 def publish(store: Store) -> list[str]:
-    """Give the current version of the four tables and the three views their SQL names; return those."""
-    tables = {spec.name: store.read(spec) for spec in MAIN_TABLES}
-    clean = tables.pop(COUNTRIES.name), tables.pop(DAILY_WEATHER.name)
-    for name, raw in tables.items():
-        raw.createOrReplaceTempView(name)
-    return [*tables, *publish_views(*clean)]
+    """Give the current version of all that a load writes, and the views, their SQL names; return those."""
+    others = (RAW_COUNTRIES, RAW_WEATHER, *LEFT_OUT)
+    for spec in others:
+        store.read(spec).createOrReplaceTempView(spec.name)
+    return publish_views(store.read(COUNTRIES), store.read(DAILY_WEATHER)) + [spec.name for spec in others]
 
 
 def _report(store: Store, runs: DataFrame) -> LoadReport:
     run_ids = store.table(FETCH_OUTCOMES).partitions_of(runs)
-    fetches, countries, days = (
-        store.table(spec).read(run_ids)
-        for spec in (FETCH_OUTCOMES, responses.REJECTED_COUNTRIES, responses.REJECTED_WEATHER)
-    )
+    fetches, countries, days = (store.table(spec).read(run_ids) for spec in LEFT_OUT)
     failed = fetches.where("NOT served").select(F.lit("failed_fetch").alias("reason"))
     reasons = failed.union(countries.select("reason")).union(days.select("reason"))
     _, skipped, checks, preview = run_all(
         store.spark,
-        lambda: publish(store),
+        lambda: publish_views(store.read(COUNTRIES), store.read(DAILY_WEATHER)),
         lambda: dict(sorted(reasons.groupBy("reason").count().collect())),
         lambda: verify(store).collect(),
         lambda: sorted(preview_boards(store.read(DAILY_WEATHER)).collect()),

@@ -12,6 +12,7 @@ from skyledger.models.linear import fit_linear
 from skyledger.operators.climate import WET_DAY_MM
 from skyledger.schemas import DAY_KEY
 
+_TEMPERATURE_FEATURES = ("to_week", "ordinary_to_week", "to_weeks", "low_departure", "spring", "winter")
 _MEMORY_DAYS = 21
 _ORDINARY_SWING_C = 8
 _RAIN_CLASSES_MM = (0.05, WET_DAY_MM, 3, 8)
@@ -27,8 +28,7 @@ def next_day_temperature(countries: DataFrame, weather: DataFrame, test_days: in
     """
     cutoff = first_test_day(weather, test_days)
     past = _temperature_features(countries, weather.where(F.col("date") < cutoff))
-    features = past.drop(*DAY_KEY, "actual_c", "previous_c", "yesterday", "change").columns
-    change = fit_linear(past, "change", features)
+    change = fit_linear(past, "change", _TEMPERATURE_FEATURES)
     recent = _temperature_features(countries, weather.where(F.col("date") >= F.date_sub(cutoff, _MEMORY_DAYS)))
     return recent.where(F.col("date") >= cutoff).select(
         *DAY_KEY, "actual_c", "previous_c", (F.col("yesterday") + change).alias("predicted_c")

@@ -1,7 +1,7 @@
 """What the weather service really sends, including all that a load tolerates without a word.
 
 Each audit reduces a payload to a few figures where it is read, and only then drops repeated
-deliveries, so payloads never pass through a shuffle.
+deliveries, so a large table's payloads never pass through a shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -47,34 +47,35 @@ def response_window_check(responses: DataFrame) -> DataFrame:
 
 def payload_series_profile(responses: DataFrame) -> DataFrame:
     """Per run and series, how many arrays are absent, short or long, and what fills each day's slot."""
-    figures = (
+    figures = _array_figures(F.col("elements"), F.col("slots"))
+    return (
         parse_payloads(responses)
         .withColumn("slots", F.array_size("daily.time"))
         .where(F.col("slots") > 0)
         .select("response_id", "run_id", "slots", "daily.*")
         .unpivot(["response_id", "run_id", "slots"], list(SERIES), "series", "elements")
-        .select("response_id", "run_id", "series", *_array_figures(F.col("elements"), F.col("slots")))
+        .withColumns(figures)
+        .drop("slots", "elements")
         .distinct()
-    )
-    return figures.groupBy("run_id", "series").agg(
-        F.count("*").alias("payloads"), *(F.sum(name).alias(name) for name in figures.columns[3:])
+        .groupBy("run_id", "series")
+        .agg(F.count("*").alias("payloads"), *(F.sum(name).alias(name) for name in figures))
     )
 
 
-def _array_figures(elements: Column, slots: Column) -> list[Column]:
+def _array_figures(elements: Column, slots: Column) -> dict[str, Column]:
     length = F.array_size(elements)
     used = F.slice(F.coalesce(elements, F.array()), 1, slots)
     nulls = F.size(F.filter(used, lambda element: element.isNull()))
-    unreadable = F.size(F.filter(used, lambda element: F.isnan(element)))
-    return [
-        length.isNull().cast("int").alias("absent_arrays"),
-        F.when(length < slots, 1).otherwise(0).alias("short_arrays"),
-        F.when(length > slots, 1).otherwise(0).alias("long_arrays"),
-        (slots - F.size(used)).alias("padded"),
-        nulls.alias("nulls"),
-        (F.size(used) - nulls - unreadable).alias("numbers"),
-        unreadable.alias("unreadable"),
-    ]
+    unreadable = F.size(F.filter(used, F.isnan))
+    return {
+        "absent_arrays": length.isNull().cast("int"),
+        "short_arrays": F.when(length < slots, 1).otherwise(0),
+        "long_arrays": F.when(length > slots, 1).otherwise(0),
+        "padded": slots - F.size(used),
+        "nulls": nulls,
+        "numbers": F.size(used) - nulls - unreadable,
+        "unreadable": unreadable,
+    }
 
 
 def payload_key_drift(responses: DataFrame) -> DataFrame:

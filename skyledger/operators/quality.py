@@ -82,6 +82,7 @@ def quality_report(
             "raw_payloads": raw_weather.agg(F.count("*")).scalar(),
         }
     )
+    # The name of each check, the wording of its detail, and the counts that it looks at.
     checks = F.array(
         _expect_some("Countries loaded", "%s rows", "country_rows"),
         _expect_some("Weather records loaded", "%s rows", "weather_rows"),

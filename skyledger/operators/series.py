@@ -4,7 +4,7 @@ The fact table has one row per country and date, so the window over a country is
 calendar. Each operator shuffles the facts once.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions import exact
@@ -21,7 +21,7 @@ def _by_date() -> WindowSpec:
     return Window.partitionBy("country_name").orderBy("date")
 
 
-def _consecutive_runs(days: DataFrame, *aggregates) -> DataFrame:
+def _consecutive_runs(days: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per run of consecutive dates, with ``start_date``, ``end_date``, ``days`` and ``aggregates``."""
     # A date minus its rank stays the same for as long as no day is skipped.
     run = F.unix_date("date") - F.row_number().over(_by_date())
@@ -134,7 +134,7 @@ def gap_interpolation(weather: DataFrame, max_hole_days: int = 7) -> DataFrame:
     """Straight-line estimates of each temperature in short holes, whether rows or only readings are absent."""
     earlier = _by_date().rowsBetween(Window.unboundedPreceding, -1)
 
-    def hole_before(reading: str):
+    def hole_before(reading: str) -> Column:
         last_known_date = F.max(F.when(F.isnotnull(reading), F.col("date"))).over(earlier)
         return F.struct(
             F.lit(reading).alias("reading"),

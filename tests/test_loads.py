@@ -57,7 +57,7 @@ def test_a_load_reports_what_it_skipped_and_goes_on(unbroken):
     store, report = unbroken
     reasons = ["bad_date", "failed_fetch", "http_error", "no_capital", "outside_window", "unknown_country"]
     assert report.skipped == dict.fromkeys(reasons, 1)
-    assert tuples(store.read(FETCH_OUTCOMES).where("NOT served")) == [(1, "Brae", False)]
+    assert tuples(run_sql(store, "SELECT * FROM fetch_outcomes WHERE NOT served")) == [(1, "Brae", False)]
     assert [check.check_name for check in report.checks if not check.passed] == ["All countries have weather data"]
     assert not report.passed
     assert tuples(run_sql(store, "SELECT days_observed FROM v_30day_summary")) == [(3,)]
