@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from skyledger.operators.countries import flag_known
 from skyledger.operators.keyed import join_back, latest
 from skyledger.plans.catalog import JOBS
+from skyledger.sources.store import DAILY_WEATHER, Store
 from tests.compare import plan_of, settings
 
+WHOLE_PLANS = {"spark.sql.maxMetadataStringLength": "1000"}
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -19,7 +21,7 @@ AS_IF_LARGE = {
 
 @pytest.fixture
 def plan(spark, sample_dir):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with settings(spark, WHOLE_PLANS):
         yield lambda name: plan_of(JOBS[name](spark, sample_dir))
 
 
@@ -41,6 +43,12 @@ def test_filters_reach_the_scan_of_the_facts(plan, name, pushed):
     assert pushed in re.search(r"daily_weather.*PushedFilters: (.*)", plan(name))[1]
 
 
+def test_a_month_of_a_copied_table_is_asked_of_its_origin_by_date(spark, sample_dir):
+    december = Store(spark).create(copy_of=sample_dir).table(DAILY_WEATHER).read(["2025-12-01"])
+    with settings(spark, WHOLE_PLANS):
+        assert "GreaterThanOrEqual(date,2025-12-01), LessThan(date,2026-01-01)" in plan_of(december)
+
+
 def test_a_top_list_reads_only_its_columns_and_sorts_nothing_whole(plan):
     text = plan("sunniest_capitals")
     assert "struct<country_name:string,sunshine_hours:double>" in text

@@ -6,6 +6,7 @@ import pytest
 
 from skyledger.loads.responses import REJECTED_WEATHER
 from skyledger.plans import streams
+from skyledger.runtime.session import STREAMING_DEFAULTS, streaming_defaults
 from skyledger.sources.store import COUNTRIES, DAILY_WEATHER, RAW_WEATHER
 from skyledger.streaming import alerts, fetching, loads, rankings
 from skyledger.streaming.inbox import inbox_of, read_inbox, run_available
@@ -26,6 +27,13 @@ def deliver(store, frame):
     return deliver_and_run
 
 
+def test_streaming_defaults_yield_to_the_session_and_leave_it_as_it_was(spark):
+    before = spark.conf.getAll
+    with streaming_defaults(spark):
+        assert spark.conf.getAll == STREAMING_DEFAULTS | before
+    assert spark.conf.getAll == before
+
+
 def test_a_late_older_response_overwrites_nothing_and_a_stop_loses_nothing(store, deliver):
     newer = weather_response(2, "Arden", highs({1: None, 2: 2.0}), second=60)
     older = weather_response(1, "Arden", highs({1: 1.0, 3: 1.0}))
