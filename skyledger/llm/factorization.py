@@ -8,6 +8,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# The pairs of a text grow with the square of its length, so a stray vector does more harm than a stray weight.
+_PAIR_SURCHARGE = 3
+
 
 @dataclass(frozen=True)
 class Machine:
@@ -41,21 +44,23 @@ def fit_machine(
     """Minimise the log loss over examples whose features are packed as bits, by proximal AdaGrad.
 
     Each feature pays its entry of ``penalties`` for the size of its weight and for the length of its vector,
-    which leaves both at exactly zero unless they earn it. Without examples, every score is one half.
+    which leaves both at exactly zero unless they earn it. Vectors at zero have no gradient and could never come
+    back, so they pay nothing in the first fifth of the steps. Without examples, every score is one half.
     """
     generator = np.random.default_rng(seed)
     count = len(penalties)
     bias = _Parameter(np.log([[(labels.sum() + 1) / ((1 - labels).sum() + 1)]]), rate=1.0, penalties=np.zeros(1))
     weights = _Parameter(np.zeros((count, 1)), rate=2.0, penalties=penalties)
-    factors = _Parameter(generator.normal(0, 0.01, (count, rank)), rate=0.1, penalties=penalties)
-    for _ in range(steps if len(labels) else 0):
+    factors = _Parameter(generator.normal(0, 0.01, (count, rank)), rate=0.1, penalties=_PAIR_SURCHARGE * penalties)
+    for step in range(steps if len(labels) else 0):
+        paying = step >= steps // 5
         chosen = generator.integers(len(labels), size=batch)
         present = np.unpackbits(bitmaps[chosen], axis=1, count=count).astype(np.float32)
         sums = present @ factors.value
         own = weights.value - 0.5 * _squares(factors.value)
         errors = (sigmoid(bias.value + present @ own + 0.5 * _squares(sums)) - labels[chosen, None]) / batch
         per_feature = present.T @ errors
-        factors.descend(present.T @ (errors * sums) - per_feature * factors.value)
+        factors.descend(present.T @ (errors * sums) - per_feature * factors.value, paying)
         weights.descend(per_feature)
         bias.descend(errors.sum(keepdims=True))
     return Machine(bias.value.item(), weights.value[:, 0], factors.value)
@@ -69,11 +74,12 @@ class _Parameter:
         self._rate, self._penalties = rate, penalties.astype(np.float32)[:, None]
         self._seen = np.full((len(value), 1), 1e-6, np.float32)
 
-    def descend(self, gradient: np.ndarray) -> None:
+    def descend(self, gradient: np.ndarray, paying: bool = True) -> None:
         self._seen += _squares(gradient)
         step = self._rate / np.sqrt(self._seen)
-        moved = self.value - step * gradient
-        self.value = moved * np.maximum(0, 1 - step * self._penalties / np.sqrt(_squares(moved) + 1e-20))
+        self.value -= step * gradient
+        if paying:
+            self.value *= np.maximum(0, 1 - step * self._penalties / np.sqrt(_squares(self.value) + 1e-20))
 
 
 def _squares(matrix: np.ndarray) -> np.ndarray:

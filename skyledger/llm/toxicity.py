@@ -33,8 +33,8 @@ class Training:
     max_examples: int = 50_000
     max_terms: int = 2048
     rank: int = 8
-    steps: int = 2000
-    penalty: float = 1.0
+    steps: int = 1500
+    penalty: float = 0.3
     seed: int = 0
 
 
@@ -71,7 +71,7 @@ def fit_toxicity(
     once, as toxic if any of them is. With no examples at all, every score is one half.
     """
     splitter = WordSplitter()
-    labelled = labels.select(F.col(id_column).alias("id"), (F.col(label_column).cast("int") == 1).alias("toxic")).dropna()
+    labelled = labels.select(id_column, F.col(label_column).cast("int") == 1).toDF("id", "toxic").dropna()
     chosen = labelled.groupBy("id").agg(F.max("toxic").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("id", F.lit(training.seed)), "id").limit(training.max_examples)
     texts = docs.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text"))
