@@ -30,6 +30,10 @@ class RunLength:
         if self.lines < 1 or self.chars < 1:
             raise ValueError("a run needs at least one line and one character")
 
+    def window_sizes(self) -> range:
+        """Windows of these sizes overlap all along a run that counts, so they also span its blank lines."""
+        return range(1, max(self.lines, 2) + 1)
+
     def reached_by(self, run: Column) -> Column:
         chars = F.aggregate(run["chars"], F.lit(0), lambda total, more: total + more)
         return (F.size(run) >= self.lines) | (chars >= self.chars)
@@ -57,7 +61,8 @@ def delete_repeated_runs(
     with staging(docs.sparkSession) as stage:
         hashed = stage(docs.select(document.alias("document"), _hashed_lines(text_column).alias("lines")))
         matches = _shared_positions(stage(_winnow(hashed, least)))
-        deletions = materialize(_later_lines(stage(_extend(hashed.join(matches, "document"), least))).toDF(key, deleted))
+        windows = stage(_extend(hashed.join(matches, "document"), least))
+        deletions = materialize(_later_lines(windows).toDF(key, deleted))
 
     def remaining(lines: Column) -> Column:
         return F.array_join(F.transform(F.array_except(indexes(F.size(lines)), deleted), lambda at: lines[at]), "\n")
@@ -91,12 +96,12 @@ def _winnow(hashed: DataFrame, least: RunLength) -> DataFrame:
     lines = F.col("lines")
 
     def chosen(start: Column) -> Column:
-        runs = F.array(*(F.slice(lines, start + 1, size) for size in range(1, least.lines + 1)))
+        runs = F.array(*(F.slice(lines, start + 1, size) for size in least.window_sizes()))
         return F.transform(F.filter(runs, least.reached_by), lambda window: F.array_min(window)["position"])
 
     positions = F.array_distinct(F.flatten(F.transform(indexes(F.size(lines)), chosen)))
-    fingerprints = F.transform(positions, lambda at: F.struct(lines[at]["hash"].alias("fingerprint"), at.alias("position")))
-    return hashed.select("document", F.inline(fingerprints))
+    fingerprints = F.transform(positions, lambda at: F.struct(lines[at]["hash"], at))
+    return hashed.select("document", F.inline(fingerprints).alias("fingerprint", "position"))
 
 
 def _shared_positions(fingerprints: DataFrame) -> DataFrame:
@@ -112,9 +117,9 @@ def _extend(matches: DataFrame, least: RunLength) -> DataFrame:
 
     def windows_around(at: Column) -> Column:
         runs = [
-            F.when((at >= up) & (at + down < F.size(lines)), F.slice(lines, at - up + 1, up + 1 + down))
-            for up in range(least.lines)
-            for down in range(least.lines - up)
+            F.when((at >= up) & (at - up + size <= F.size(lines)), F.slice(lines, at - up + 1, size))
+            for size in least.window_sizes()
+            for up in range(size)
         ]
         return F.filter(F.array(*runs), lambda run: (F.array_min(run)["position"] == at) & least.reached_by(run))
 
@@ -126,7 +131,8 @@ def _extend(matches: DataFrame, least: RunLength) -> DataFrame:
             F.element_at(window, -1)["number"].alias("last"),
         )
 
-    return matches.select("document", F.inline(F.transform(F.flatten(F.transform("positions", windows_around)), described)))
+    windows = F.flatten(F.transform("positions", windows_around))
+    return matches.select("document", F.inline(F.transform(windows, described)))
 
 
 def _later_lines(windows: DataFrame) -> DataFrame:
