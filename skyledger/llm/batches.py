@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 
 
 def map_slices(
-    function: Callable[..., pa.Array], column: Column, result_type: str, size: int = 2**20, beside: Sequence[Column] = ()
+    function: Callable[..., pa.Array],
+    column: Column,
+    result_type: str,
+    size: int = 2**20,
+    beside: Sequence[Column] = (),
 ) -> Column:
     """Apply ``function``, which gives one value per row, to a column of texts or lists without nulls.
 

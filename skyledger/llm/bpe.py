@@ -55,7 +55,8 @@ class BpeTokenizer:
         for letter in letters:
             self._symbols[:, ord(letter)] = ids[letter], ids[letter + word_end]
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self.merges = MergeTable([(ids[left], ids[right], ids[left + right]) for left, right in pairs], len(self._tokens))
+        merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
+        self._merges = MergeTable(merges, len(self._tokens))
 
     def encode(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """Add ``token_ids`` for each whole text, with nothing added, cut or padded.
@@ -63,7 +64,8 @@ class BpeTokenizer:
         A special token that is spelled out in a text becomes its id. A null or empty text has no tokens. Each row
         is encoded alone, so repeated rows repeat their result.
         """
-        return docs.withColumn("token_ids", map_slices(self.ids, text_or_empty(text_column), "array<int>", _SLICE_BYTES))
+        ids = map_slices(self.ids, text_or_empty(text_column), "array<int>", _SLICE_BYTES)
+        return docs.withColumn("token_ids", ids)
 
     def decode(self, encoded: DataFrame, ids_column: str = "token_ids") -> DataFrame:
         """Add ``decoded``: the tokens as the vocabulary spells them, joined by spaces.
@@ -116,7 +118,7 @@ class BpeTokenizer:
         bounds = offsets(list(map(len, words)))
         last = np.zeros(len(letters), np.int8)
         last[bounds[1:] - 1] = 1
-        return self.merges.encode(self._symbols[last, letters], bounds)
+        return self._merges.encode(self._symbols[last, letters], bounds)
 
 
 def _joined(lists: pa.ListArray, edges: pa.Array) -> pa.ListArray:

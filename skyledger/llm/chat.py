@@ -72,7 +72,8 @@ def format_conversations(turns: DataFrame, template: Template = CHATML) -> DataF
     caller's choice. A conversation has to fit into one row here. :func:`turn_segments` has no such need.
     """
     ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "segments")))
-    formatted = turn_segments(turns, template).groupBy(_conversation()).agg(F.flatten(ordered["segments"]).alias("segments"))
+    segments = F.flatten(ordered["segments"]).alias("segments")
+    formatted = turn_segments(turns, template).groupBy(_conversation()).agg(segments)
     verdicts = validate_turn_order(turns, template).withColumn("conversation", _conversation())
     joined = verdicts.join(formatted, "conversation").drop("conversation")
     return joined.withColumn("text", F.array_join("segments.text", ""))
@@ -91,7 +92,8 @@ def turn_segments(turns: DataFrame, template: Template = CHATML) -> DataFrame:
         parts = [F.concat(F.lit(fixed), fields[name] if name else F.lit("")) for fixed, name, _, _ in parsed]
         return F.struct(F.concat(*parts).alias("text"), role.isin(*segment.loss_roles).alias("loss"))
 
-    return turns.select("conv_id", "turn", role.alias("role"), F.array(*map(written, template.segments)).alias("segments"))
+    segments = F.array(*map(written, template.segments))
+    return turns.select("conv_id", "turn", role.alias("role"), segments.alias("segments"))
 
 
 def validate_turn_order(turns: DataFrame, template: Template = CHATML) -> DataFrame:

@@ -50,7 +50,11 @@ class Search:
 
 
 def mark_leaks(
-    docs: DataFrame, benchmark: DataFrame, search: Search = Search(), id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    benchmark: DataFrame,
+    search: Search = Search(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """Add ``leaks``: for each ``benchmark`` item (item_id, text) in the text, its closest and then first occurrence.
 
@@ -65,7 +69,11 @@ def mark_leaks(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, search: Search = Search(), id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    benchmark: DataFrame,
+    search: Search = Search(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """The rows in which :func:`mark_leaks` finds nothing, unchanged."""
     key = unused_name(docs, "document")
@@ -73,7 +81,10 @@ def drop_contaminated(
     return docs.join(leaks, document_key(id_column, text_column) == F.col(key), "left_anti")
 
 
-def _leaks_by_document(docs: DataFrame, benchmark: DataFrame, search: Search, id_column: str, text_column: str) -> DataFrame:
+def _leaks_by_document(
+    docs: DataFrame, benchmark: DataFrame, search: Search, id_column: str, text_column: str
+) -> DataFrame:
+    """The ``leaks`` of each ``document`` that has any. They are written, so Spark knows their size before a join."""
     found = []
     for block in _blocks(benchmark, search.block_chars):
         leaks = map_slices(BenchmarkIndex(block, search).leaks, text_or_empty(text_column), _LEAKS_TYPE)
@@ -125,7 +136,8 @@ class BenchmarkIndex:
             if closest := self._verified(words, text, item, sorted(starts)):
                 edits, first, last = closest
                 origin = words.origins[text]
-                found[text].append((self._ids[item], words.starts[first] - origin, words.ends[last - 1] - origin, edits))
+                start, end = words.starts[first] - origin, words.ends[last - 1] - origin
+                found[text].append((self._ids[item], start, end, edits))
         return pa.array(found, _LEAKS)
 
     def _candidates(self, words: Words) -> dict[tuple[int, int], set[int]]:

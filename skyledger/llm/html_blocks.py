@@ -35,7 +35,8 @@ _IMPLIED_ENDS = {
 _SIDE_WORDS = frozenset(
     """ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe toolbar widget""".split()
+    pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe toolbar
+    widget""".split()
 )
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 # A name that starts like this tells what stands beside an element or what it is about, not what it is.
@@ -46,7 +47,9 @@ _INHERITED_SHARE = 0.5
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.9
 
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?""", re.DOTALL
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?"
+    r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?""",
+    re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
@@ -202,7 +205,7 @@ class Page:
 
 
 def _tags(html: str) -> Iterator[tuple[str, bool, str, str]]:
-    """The text before each tag, whether the tag closes, its name and its attributes. Scripts and the like are skipped."""
+    """The text before each tag, whether it closes, its name and attributes. Scripts and the like are skipped."""
     at = 0
     while markup := _MARKUP.search(html, at):
         closing, tag, attributes = markup.groups("")

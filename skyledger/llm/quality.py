@@ -138,10 +138,11 @@ class Cascade:
 
         sample = docs.sample(min(1.0, sample_rows / max(docs.count(), 1)), seed)
         trials = F.col("trials")
+        spent = [F.sum(trials[n]["after"] - trials[n]["before"]) for n in range(len(self.rules))]
         outcomes = (
             sample.select(_from_counts(self.text_column, self.measured, timed).alias("trials"))
             .groupBy(F.array_compact(trials["rule"]))
-            .agg(F.count("*"), F.array(*(F.sum(trials[n]["after"] - trials[n]["before"]) for n in range(len(self.rules)))))
+            .agg(F.count("*"), F.array(*spent))
             .collect()
         )
         return Profile(

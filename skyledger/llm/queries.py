@@ -53,8 +53,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the runs of lines that occurred before, and how many lines and code points it lost."""
     docs = _documents(spark, data_dir).withColumn("chars_before", F.length("text"))
-    deleted_chars = F.coalesce(F.col("chars_before") - F.length("text"), F.lit(0)).cast("long")
-    return delete_repeated_runs(docs).select("doc_id", "text", "n_deleted_lines", deleted_chars.alias("n_deleted_chars"))
+    deleted_chars = F.zeroifnull(F.col("chars_before") - F.length("text")).cast("long").alias("n_deleted_chars")
+    return delete_repeated_runs(docs).select("doc_id", "text", "n_deleted_lines", deleted_chars)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

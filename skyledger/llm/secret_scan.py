@@ -16,7 +16,7 @@ Span = tuple[str, int, int]
 
 # The kinds that are reported on sight: an assigned password or token, a cloud access key id and a run of hex digits.
 PLAIN_KINDS = ("assign", "access", "hex")
-_ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
+_ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 _ACCESS = re.compile("AKIA[A-Z0-9]{14,}")
 _HEX = re.compile("[0-9a-f]{16,}")
 _SHORTEST_ASSIGNED = 12
@@ -55,7 +55,7 @@ def _scan(texts: pa.Array) -> pa.Array:
 
 
 def _plain_spans(text: str) -> Iterator[Span]:
-    yield from (("assign", *match.span()) for match in _ASSIGN.finditer(text) if len(match[2]) >= _SHORTEST_ASSIGNED)
+    yield from (("assign", *match.span()) for match in _ASSIGN.finditer(text) if len(match[1]) >= _SHORTEST_ASSIGNED)
     yield from (("access", *match.span()) for match in _ACCESS.finditer(text))
     yield from (("hex", *match.span()) for match in _HEX.finditer(text))
 

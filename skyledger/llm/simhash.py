@@ -72,8 +72,8 @@ def drop_near_duplicates(
     firsts = materialize(grouped.where("document = first").select(F.col("document").alias(key)))
     others = F.xxhash64(F.struct("*").dropFields(text_column).cast("string"))
     ranked = docs.withColumns({key: document_key(id_column, text_column), rank: others})
-    distinct = ranked.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(rank))).where(F.col(rank) == 1)
-    return distinct.join(firsts, key, "left_semi").drop(key, rank)
+    ranked = ranked.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(rank)))
+    return ranked.where(F.col(rank) == 1).join(firsts, key, "left_semi").drop(key, rank)
 
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
@@ -93,7 +93,7 @@ def _with_first_of_group(docs: DataFrame, likeness: Likeness, id_column: str, te
     text = text_or_empty(text_column).cast("binary")
     fingerprint = map_slices(partial(fingerprints, shingle_words=likeness.shingle_words), text, "long")
     with staging(docs.sparkSession) as stage:
-        prints = stage(docs.select(document_key(id_column, text_column).alias("document"), fingerprint.alias("fingerprint")))
+        prints = stage(docs.select(document_key(id_column, text_column), fingerprint).toDF("document", "fingerprint"))
         roots = connected_components(spanning_links(prints.select("fingerprint").distinct(), likeness, stage))
         copies = Salted(prints, ["fingerprint"], ["document"])
         rooted = copies.join(copies.groups().join(roots.toDF("fingerprint", "root"), "fingerprint"), "left")
@@ -111,7 +111,8 @@ def spanning_links(distinct: DataFrame, likeness: Likeness, stage: Stage = mater
     members = F.collect_list(F.struct("fingerprint", "rest", "width")).alias("members")
     shared = buckets.groupBy("bucket").agg(members).where(F.size("members") > 1)
     search = partial(_search_buckets, max_distance=likeness.max_distance)
-    return shared.select(F.inline(map_slices(search, F.col("members"), "array<struct<later: long, earlier: long>>", 2**14)))
+    links = map_slices(search, F.col("members"), "array<struct<later: long, earlier: long>>", size=2**14)
+    return shared.select(F.inline(links))
 
 
 def _small_buckets(distinct: DataFrame, likeness: Likeness, stage: Stage) -> Iterator[DataFrame]:
@@ -122,7 +123,7 @@ def _small_buckets(distinct: DataFrame, likeness: Likeness, stage: Stage) -> Ite
     segments, free_bits = likeness.max_distance + 1, BITS
     rows = distinct.withColumns({"bucket": F.lit(0).cast("long"), "rest": F.col("fingerprint")})
     while True:
-        rows = _deal_round_the_ring(rows, free_bits, segments)
+        rows = _bucket_by_each_segment(rows, free_bits, segments)
         free_bits -= free_bits // segments
         salted = Salted(rows, ["bucket"], ["fingerprint"])
         crowded = stage(salted.groups(F.count("*").alias("size")).where(F.col("size") > likeness.bucket_size))
@@ -133,7 +134,7 @@ def _small_buckets(distinct: DataFrame, likeness: Likeness, stage: Stage) -> Ite
         rows = stage(salted.join(crowded, "left_semi"))
 
 
-def _deal_round_the_ring(rows: DataFrame, free_bits: int, segments: int) -> DataFrame:
+def _bucket_by_each_segment(rows: DataFrame, free_bits: int, segments: int) -> DataFrame:
     """One row for each segment of ``rest``. That segment joins the ``bucket``; the others follow it in the new rest."""
     width = free_bits // segments
 
@@ -148,7 +149,8 @@ def _deal_round_the_ring(rows: DataFrame, free_bits: int, segments: int) -> Data
         rest = reduce(Column.bitwiseOR, (F.shiftleft(part, place * width) for place, part in enumerate(following)))
         return F.struct(F.xxhash64("bucket", F.lit(start), ring[start]).alias("bucket"), rest.alias("rest"))
 
-    return rows.select("fingerprint", F.inline(F.array(*map(starting_at, range(segments)))), F.lit(width).alias("width"))
+    dealt = F.inline(F.array(*map(starting_at, range(segments))))
+    return rows.select("fingerprint", dealt, F.lit(width).alias("width"))
 
 
 def _search_buckets(buckets: pa.Array, max_distance: int) -> pa.Array:
