@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 _MARKER = "skyledger_end_of_body"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def parse_json(text: Column, schema: StructType | str, **options: str) -> Column:
@@ -33,6 +34,33 @@ def json_array_elements(text: Column) -> Column:
     return F.get(F.get(whole, 0), 0)
 
 
+def json_array_records(text: Column) -> Column:
+    """:func:`json_array_elements`, with null for a string that could be taken for an object with fields.
+
+    The parser gives an object and a string that holds the object's text alike. Such a string has escaped quotation
+    marks, so only a text with those is read a second time, with all its strings emptied, to tell the two apart.
+    """
+    escapes_quotes = text.contains('\\"') | text.contains("\\u0022")
+    shapes = F.when(escapes_quotes, parse_json(F.regexp_replace(text, _STRING, '""'), "array<string>"))
+    return F.zip_with(
+        json_array_elements(text),
+        F.coalesce(shapes, F.array()),
+        lambda element, shape: F.when(~shape.eqNullSafe(""), element),
+    )
+
+
+def with_infinities_quoted(text: Column) -> Column:
+    """``text`` with each bare ``Infinity`` as a string. Read as text, the bare word would gain quotation marks."""
+    return F.when(text.contains("Infinity"), _replace_bare(text, "-?Infinity", '"$2"')).otherwise(text)
+
+
 def _frame(text: Column, marker: str) -> Column:
-    # Spark's parser also takes a bare -INF as a number; in lower case it is the syntax error it should be.
-    return F.concat(F.lit("["), F.replace(text, F.lit("INF"), F.lit("inf")), F.lit(f",{marker}]"))
+    # Spark's parser also takes -INF, +INF and +Infinity for numbers. They are made the syntax errors they should be.
+    suspect = text.contains("INF") | text.contains("+Inf")
+    strict = F.when(suspect, _replace_bare(text, r"INF|\+Inf", "?")).otherwise(text)
+    return F.concat(F.lit("["), strict, F.lit(f",{marker}]"))
+
+
+def _replace_bare(text: Column, token: str, replacement: str) -> Column:
+    """Replace the pattern ``token``, known as ``$2``, outside strings only."""
+    return F.regexp_replace(text, rf'\G((?:{_STRING}|(?!{token})[^"])*+)({token})', f"$1{replacement}")

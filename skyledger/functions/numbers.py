@@ -25,9 +25,9 @@ def finite(value: Column | str) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
-def present(*columns: str) -> Column:
-    """Whether none of the numeric ``columns`` is null or NaN. The null test reaches the scan."""
-    return reduce(operator.and_, (F.isnotnull(name) & ~F.isnan(name) for name in columns))
+def present(*columns: str) -> str:
+    """The SQL condition that none of the numeric ``columns`` is null or NaN. The null test reaches the scan."""
+    return " AND ".join(f"{name} IS NOT NULL AND NOT isnan({name})" for name in columns)
 
 
 def all_finite(*columns: str) -> Column:
@@ -59,9 +59,7 @@ def whole_from_text(text: Column) -> Column:
 
 def reading_from_text(text: Column) -> Column:
     """A series element as a double: null stays null, infinities stay, and junk becomes NaN."""
-    # Read as text, a bare Infinity comes out of the JSON parser with quotation marks around it.
-    bare = F.when(text.isin('"Infinity"', '"-Infinity"'), F.btrim(text, F.lit('"'))).otherwise(text)
-    return F.when(bare.rlike(_READING_TEXT), bare.try_cast("double")).when(text.isNotNull(), math.nan)
+    return F.when(text.rlike(_READING_TEXT), text.try_cast("double")).when(text.isNotNull(), math.nan)
 
 
 def seconds_to_hours(seconds: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import bitsets
-from skyledger.functions.numbers import present
+from skyledger.functions.numbers import not_nan
 from skyledger.operators.countries import flag_known
 from skyledger.operators.keyed import count_distinct
 from skyledger.operators.quality import broken
@@ -19,7 +19,7 @@ from skyledger.schemas import COUNTRY, DAY_KEY, DOUBLE
 def country_null_rules() -> dict[str, Column]:
     """For each country column, whether a row lacks it. NaN is lacking; empty text is not."""
     return {
-        f"null:{column.name}": ~present(column.name) if column.dataType == DOUBLE else F.isnull(column.name)
+        f"null:{column.name}": F.isnull(not_nan(column.name) if column.dataType == DOUBLE else column.name)
         for column in COUNTRY
     }
 

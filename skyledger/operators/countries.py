@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.json_text import json_array_elements, parse_json
+from skyledger.functions.json_text import json_array_records, parse_json
 from skyledger.functions.numbers import finite_from_text, whole_from_text
 from skyledger.operators.responses import answered
 from skyledger.schemas import COUNTRY_RECORD
@@ -19,7 +19,7 @@ def country_records(responses: DataFrame) -> DataFrame:
     ``bad_number``. A missing name becomes ``Unknown``, and a missing population or area 0.
     """
     kept = [name for name in responses.columns if name != "payload"]
-    elements = F.posexplode(json_array_elements(F.col("payload"))).alias("pos", "text")
+    elements = F.posexplode(json_array_records(F.col("payload"))).alias("pos", "text")
     coordinates = "record.capitalInfo.latlng"
     flat = F.struct(
         F.coalesce("record.name.common", F.lit(UNKNOWN_NAME)).alias("country_name"),

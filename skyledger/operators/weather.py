@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import date_from_text, month_of
-from skyledger.functions.json_text import parse_json
+from skyledger.functions.json_text import parse_json, with_infinities_quoted
 from skyledger.functions.numbers import SECONDS_PER_HOUR, finite, not_nan, reading_from_text, seconds_to_hours
 from skyledger.operators.responses import answered, is_usable_weather
 from skyledger.schemas import DOUBLE, READINGS, SERIES, SERIES_OF_READING, STRING, struct, weather_payload
@@ -37,7 +37,7 @@ def parse_payloads(responses: DataFrame, series: tuple[str, ...] = SERIES) -> Da
     as_numbers = parse_json(
         payload, struct(weather_payload(series, DOUBLE), misfit=STRING), columnNameOfCorruptRecord="misfit"
     )
-    as_text = parse_json(payload, weather_payload(series, STRING))["daily"]
+    as_text = parse_json(with_infinities_quoted(payload), weather_payload(series, STRING))["daily"]
     # The fast read would also take the text "-INF" for a number.
     needs_cleaning = F.col("usable") & (F.isnotnull("numbers.misfit") | payload.contains("INF"))
     cleaned = F.struct(

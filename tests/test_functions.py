@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import exact
 from skyledger.functions.dates import check_lookback, date_from_text, lookback_window
-from skyledger.functions.json_text import is_json_object, json_array_elements
+from skyledger.functions.json_text import is_json_object, json_array_elements, json_array_records
 from skyledger.functions.numbers import finite_from_text, seconds_to_hours, whole_from_text
 from skyledger.operators.keyed import count_distinct
 from tests.compare import half_away, tuples
@@ -63,7 +63,9 @@ def test_whole_json_is_recognised_as_by_a_strict_parser(spark):
     # Bodies damaged at random, made up for this test.
     rng = random.Random(3)
     texts = ['{"a": -INF}', "[+INF]", "﻿{}", '{"INF": 1}', "[1,]", '{"a": "x\ty"}', "[01]", "{} // note"]
-    for seed in ('{"a": [1.5, NaN, -Infinity, null], "b": {"c": "d\\n"}}', '[{"a": [true]}, "x", 2e3, []]', "{}", "[]"):
+    texts += ["[+Infinity]", '["\\\\", -INF]', "[-INF5]"]
+    seeds = ['{"a": [1.5, NaN, -Infinity, null], "b": {"c": "d\\n"}}', '[{"a": [true]}, "x", 2e3, []]', "{}", "[]"]
+    for seed in [*seeds, '[{"INF": "-INF \\" +Inf"}, "{\\"a\\": 1}", {}]']:
         texts += [seed[:end] for end in range(len(seed) + 1)]
         for _ in range(1500):
             cut = rng.randrange(len(seed) + 1)
@@ -80,6 +82,11 @@ def test_whole_json_is_recognised_as_by_a_strict_parser(spark):
         found = apply(spark, test, texts)
         assert [text for text, whole in zip(texts, found) if whole != (kind(text) is expected)] == []
 
+    lists = [text for text in texts if kind(text) is list]
+    for text, records in zip(lists, apply(spark, json_array_records, lists)):
+        expected = [value for value in json.loads(text) if value and isinstance(value, dict)]
+        assert list(filter(None, (json.loads(found) for found in records if found and kind(found) is dict))) == expected
+
 
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_tallies_equal_rational_arithmetic(spark, partitions):
