@@ -12,7 +12,7 @@ from skyledger.functions.geo import CELL
 from skyledger.functions.numbers import clamp, finite
 from skyledger.operators.keyed import join_back
 from skyledger.operators.proximity import in_reached_cells, located
-from skyledger.operators.vicinities import VICINITY_DAY, grouped_by_vicinity, with_vicinities
+from skyledger.operators.vicinities import VICINITY_DAY, Vicinities
 from skyledger.runtime.scratch import materialize
 from skyledger.runtime.threads import run_all
 from skyledger.schemas import DAY_KEY
@@ -43,13 +43,15 @@ def neighbour_outliers(
     Counts per cube clear nearly all rows. For the suspects that remain, the median comes from a
     histogram of the values in their vicinity.
     """
-    capitals, suspects = run_all(
+    vicinities, suspects = run_all(
         weather.sparkSession,
-        lambda: with_vicinities(countries, radius_km),
+        lambda: Vicinities.of(countries, radius_km),
         lambda: _suspects(located(countries), weather, radius_km, tolerance_c, min_neighbours),
     )
-    suspects = materialize(suspects.join(capitals.select("country_name", "vicinity"), "country_name"))
-    histograms = grouped_by_vicinity(suspects, _known(_days(capitals, weather)), radius_km, "high").count()
+    suspects = materialize(suspects.join(vicinities.capitals.select("country_name", "vicinity"), "country_name"))
+    known = _known(_days(vicinities.capitals, weather))
+    by_part = vicinities.summaries(suspects, known, F.count("*").alias("count"), keys=["high"])
+    histograms = by_part.groupBy(*VICINITY_DAY, "high").agg(F.sum("count").alias("count"))
 
     def middle_of_others(rank: int) -> Column:
         with_own, next_up = F.get("middles", rank), F.get("middles", rank + 1)
@@ -127,13 +129,15 @@ def neighbour_fill(countries: DataFrame, weather: DataFrame, radius_km: float =
     A hole that is still open had no neighbour with a value a step ago. So only the first step reads the
     facts, and each later one needs just the estimates of the step before.
     """
-    days = _days(with_vicinities(countries, radius_km), weather)
+    vicinities = Vicinities.of(countries, radius_km)
+    days = _days(vicinities.capitals, weather)
     filled = []
     for step in count(1):
         holes = days.where(F.isnull("high")).drop("high", "sources")
         estimates = (
-            grouped_by_vicinity(holes, _known(days), radius_km)
-            .agg(exact.tally("high").alias("nearby"))
+            vicinities.summaries(holes, _known(days), exact.tally("high").alias("nearby"))
+            .groupBy(*VICINITY_DAY)
+            .agg(exact.merge("nearby"))
             .select(*VICINITY_DAY, exact.mean("nearby").alias("high"), F.col("nearby.days").alias("sources"))
         )
         days = materialize(join_back(holes, estimates, VICINITY_DAY, "left"))

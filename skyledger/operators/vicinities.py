@@ -1,89 +1,108 @@
-"""Summaries of one day's rows over a *vicinity*: all capitals within a radius of a spot."""
+"""Summaries of one day's rows over a *vicinity*: all capitals within a radius of a spot.
 
-from collections.abc import Iterator
+Pairing each capital with each neighbour, day after day, would be quadratic in the size of a cluster. Instead the spots
+are nested in ever smaller boxes, and a vicinity is cut once into disjoint *parts*: whole boxes inside the circle, and
+single spots only along its edge. Among n spots that makes about the square root of n parts. Each day is summarised per
+part, and a vicinity adds up its parts.
+"""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import geo
 from skyledger.functions.geo import AXES, CELL
 from skyledger.operators.keyed import join_back
 from skyledger.operators.proximity import as_other, in_reached_cells, located
-from skyledger.runtime.scratch import materialize
+from skyledger.runtime.scratch import Stage, materialize, staging
+from skyledger.runtime.threads import run_all
 
-# A cube with this many spots is crowded.
-CROWD = 64
+# A box with more spots than this is halved along each axis. The spots of a smaller one are looked at one by one.
+FEW_SPOTS = 8
 VICINITY_DAY = ["vicinity", "date"]
-# A set of spots is known by 128 bits of hash, which can be put together from those of its parts.
-_DIGEST = ["digest_high", "digest_low"]
-
+# A part is numbered after its first spot and its depth, which the precision of a double keeps below this.
+_DEPTHS = 128
 
-def with_vicinities(countries: DataFrame, radius_km: float) -> DataFrame:
-    """Each located capital with its ``vicinity``: a spot that has exactly the same capitals in range.
 
-    That is normally its own spot. In a crowd, all capitals with the same surroundings are given one
-    spot between them, so that the crowd is gone through once and not once for each of its members.
+@dataclass(frozen=True)
+class Vicinities:
+    """``capitals``: each ``country_name``, its ``vicinity``, and the parts that it is a ``member_of``.
+    ``covers``: the ``parts`` of each ``vicinity``. Spots with the very same parts share one vicinity.
     """
-    capitals = located(countries)
-    spots = capitals.select(*AXES).distinct()
-    per_cube = spots.groupBy(*geo.cell(_cube_km(radius_km)).values()).count()
-    if per_cube.where(F.col("count") >= CROWD).isEmpty():
-        return capitals.withColumn("vicinity", F.struct(*AXES))
-    parts = reduce(DataFrame.union, _digests_in_range(spots, radius_km))
-    surroundings = materialize(parts.groupBy(*AXES).agg(*(F.bit_xor(half).alias(half) for half in _DIGEST)))
-    shared = surroundings.groupBy(*_DIGEST).agg(F.min(F.struct(*AXES)).alias("vicinity"))
-    return materialize(join_back(capitals.join(surroundings, list(AXES)), shared, _DIGEST).drop(*_DIGEST))
-
 
-def grouped_by_vicinity(asking: DataFrame, days: DataFrame, radius_km: float, *keys: str) -> GroupedData:
-    """For each distinct vicinity and date of ``asking``, the ``days`` in it, further grouped by ``keys``.
+    capitals: DataFrame
+    covers: DataFrame
 
-    Rows are aggregated in the task in which they meet, before the next shuffle.
-    """
-    size_km = _cube_km(radius_km)
-    centres = asking.select(*VICINITY_DAY).distinct().select("*", "vicinity.*")
-    return (
-        in_reached_cells(centres, radius_km, size_km)
-        .join(as_other(days.drop("vicinity").withColumns(geo.cell(size_km))), ["date", *CELL])
-        .where(geo.chord_to_other() <= geo.chord_of_arc(radius_km))
-        .groupBy(*VICINITY_DAY, *keys)
-    )
+    @classmethod
+    def of(cls, countries: DataFrame, radius_km: float) -> "Vicinities":
+        """The vicinities of all capitals whose coordinates are in range."""
+        spark, capitals = countries.sparkSession, located(countries)
+        with staging(spark) as stage:
+            # Spots are numbered in the order of written files, which a repeated task finds unchanged.
+            spots = stage(capitals.select(*AXES).distinct())
+            spots = stage(spots.withColumn("spot", F.monotonically_increasing_id() * _DEPTHS))
+            inside, members = (reduce(DataFrame.union, depths) for depths in zip(*_descend(spots, radius_km, stage)))
+            used = join_back(members, inside.select("part").distinct(), ["part"], "left_semi")
+            parts, member_of = run_all(
+                spark,
+                lambda: stage(inside.groupBy("spot").agg(F.sort_array(F.collect_list("part")).alias("parts"))),
+                lambda: stage(used.groupBy("spot").agg(F.collect_set("part").alias("member_of"))),
+            )
+            covers = materialize(parts.groupBy("parts").agg(F.min("spot").alias("vicinity")))
+            placed = capitals.join(spots, list(AXES)).join(parts.join(covers, "parts"), "spot").join(member_of, "spot")
+            return cls(materialize(placed.select("country_name", "vicinity", "member_of")), covers)
 
+    def summaries(self, asking: DataFrame, days: DataFrame, summary: Column, keys: Sequence[str] = ()) -> DataFrame:
+        """For each distinct vicinity and date of ``asking``, the ``summary`` of each part's ``days`` per ``keys``.
 
-def _cube_km(radius_km: float, level: int = 0) -> float:
-    return 2 * radius_km / 4**level
+        The rows meet on part and date, which is as fine as the work itself, and adaptive execution splits the askers
+        of a large part.
+        """
+        by_part = days.withColumn("part", F.explode("member_of")).groupBy("part", "date", *keys).agg(summary)
+        asked = asking.select(*VICINITY_DAY).distinct().join(self.covers, "vicinity")
+        # Spark's estimates of size ignore explode, so they must not decide on a broadcast.
+        wanted = asked.select(*VICINITY_DAY, F.explode("parts").alias("part")).hint("merge")
+        return join_back(wanted, by_part, ["part", "date"])
 
 
-def _digests_in_range(spots: DataFrame, radius_km: float) -> Iterator[DataFrame]:
-    """Level by level, each spot with the digests of disjoint parts of its vicinity.
+def _descend(spots: DataFrame, radius_km: float, stage: Stage) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Depth by depth, two tables of (spot, part): parts that lie in the spot's circle, and parts that hold the spot.
 
-    Only the spots of a cube that is not crowded are looked at one by one. A crowded cube is taken or
-    left whole if its bounding box allows it, and is otherwise opened at the next level.
+    The outermost boxes are cubes of a grid. A box that the circle only cuts is opened at the next depth.
     """
     limit = geo.chord_of_arc(radius_km)
-    hashed = spots.withColumns({half: F.xxhash64(F.lit(half), *AXES) for half in _DIGEST})
-    crowded = F.col("spots") >= CROWD
     nearest = geo.length([f"greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0d)" for axis in AXES])
     farthest = geo.length([f"greatest({axis} - low_{axis}, high_{axis} - {axis})" for axis in AXES])
-    opened = in_reached_cells(spots, radius_km, _cube_km(radius_km))
-    for level in count():
-        placed = hashed.withColumns(geo.cell(_cube_km(radius_km, level)))
-        cubes = placed.groupBy(*CELL).agg(
+    corner = [(F.col(axis) - F.col(f"low_{axis}") > F.col(f"high_{axis}") - F.col(axis)).cast("long") for axis in AXES]
+    few = F.col("spots") <= FEW_SPOTS
+
+    cube = F.array(*CELL).alias("outer")
+    asking = in_reached_cells(spots, radius_km, 2 * radius_km).select("spot", *AXES, cube)
+    held = spots.withColumns(geo.cell(2 * radius_km)).select("spot", *AXES, cube, cube.alias("box"))
+    for depth in count(1):
+        boxes = held.groupBy("outer", "box").agg(
+            (F.min("spot") + depth).alias("part"),
             F.count("*").alias("spots"),
-            *(F.bit_xor(half).alias(half) for half in _DIGEST),
             *(F.min(axis).alias(f"low_{axis}") for axis in AXES),
             *(F.max(axis).alias(f"high_{axis}") for axis in AXES),
-            F.array(*(F.shiftright(index, 2 if level else 0) for index in CELL)).alias("opened"),
         )
-        met = materialize(
-            opened.select(*AXES, F.array(*CELL).alias("opened")).join(cubes, "opened").where(nearest <= limit)
+        touching = join_back(asking, boxes, ["outer"]).where(nearest <= limit)
+        met, boxed = run_all(
+            spots.sparkSession,
+            lambda: stage(touching.select("spot", *AXES, "part", "spots", (farthest <= limit).alias("whole"))),
+            lambda: stage(join_back(held, boxes, ["outer", "box"])),
+        )
+        singles = as_other(boxed.where(few).select("part", F.col("spot").alias("single"), *AXES))
+        on_the_edge = met.where(few & ~F.col("whole")).join(singles, "part").where(geo.chord_to_other() <= limit)
+        yield (
+            met.where("whole").select("spot", "part").union(on_the_edge.select("spot", "single")),
+            boxed.select("spot", F.explode(F.array("part", "spot")).alias("part")),
         )
-        whole = met.where(crowded & (farthest <= limit))
-        single = met.where(~crowded).drop(*_DIGEST).join(as_other(placed), list(CELL))
-        yield whole.select(*AXES, *_DIGEST)
-        yield single.where(geo.chord_to_other() <= limit).select(*AXES, *_DIGEST)
-        opened = met.where(crowded & (farthest > limit))
-        if opened.isEmpty():
+        asking = met.where(~few & ~F.col("whole")).select("spot", *AXES, F.array("part").alias("outer"))
+        if asking.isEmpty():
             return
+        held = boxed.where(~few).select("spot", *AXES, F.array("part").alias("outer"), F.array(*corner).alias("box"))

@@ -7,8 +7,9 @@ from fractions import Fraction
 from itertools import count
 
 import pytest
+from pyspark.sql import functions as F
 
-from skyledger.operators.vicinities import CROWD, with_vicinities
+from skyledger.operators.vicinities import Vicinities
 from skyledger.plans import analysis
 from tests.compare import assert_matches_sql, assert_same_rows, duckdb_over, half_away, sql_of
 from tests.rows import INF, NAN, country, weather, write_folder
@@ -22,7 +23,7 @@ def globe_dir(tmp_path_factory):
     places += [(rng.uniform(89, 90), rng.uniform(-180, 180)) for _ in range(30)]
     places += [(rng.uniform(20, 21), rng.choice([-1, 1]) * rng.uniform(179.3, 180)) for _ in range(40)]
     for width in (1e-5, 1e-3, 0.1, 1.5):
-        places += [(rng.gauss(45, width), rng.gauss(9, width)) for _ in range(CROWD + 10)]
+        places += [(rng.gauss(45, width), rng.gauss(9, width)) for _ in range(74)]
     places.append((45 + math.degrees(50 / 6371), 9.0))  # Its circle of 50 km cuts through the tightest crowd.
     chain = {f"Link {i}": (-30 + 0.4 * i, 100.0) for i in range(5)}
     capitals = {f"Place {rng.random():.8f}": place for place in places} | chain
@@ -46,11 +47,22 @@ def test_grid_search_equals_all_pairs(spark, globe_dir, job):
 
 
 def test_a_tight_crowd_shares_one_vicinity(frame):
-    crowd = [country(f"Place {i}", 45 + i / 10_000, 9.0) for i in range(8 * CROWD)]
-    capitals = with_vicinities(frame("countries", [*crowd, country("Far", 46.0, 9.0)]), 50.0)
+    crowd = [country(f"Place {i}", 45 + i / 10_000, 9.0) for i in range(500)]
+    capitals = Vicinities.of(frame("countries", [*crowd, country("Far", 46.0, 9.0)]), 50.0).capitals
     assert sorted(row["count"] for row in capitals.groupBy("vicinity").count().collect()) == [1, len(crowd)]
 
 
+def test_doubling_a_wide_crowd_less_than_triples_the_joined_rows(frame):
+    def joined_rows(size):
+        rng = random.Random(size)
+        crowd = [country(f"Place {i}", rng.uniform(10, 10.9), rng.uniform(20, 20.9)) for i in range(size)]
+        vicinities = Vicinities.of(frame("countries", crowd), 50.0)
+        days = vicinities.capitals.withColumn("date", F.current_date())
+        return vicinities.summaries(days, days, F.count("*")).count()
+
+    assert joined_rows(4000) < 3 * joined_rows(2000) < 2000 * 2000 / 4
+
+
 def great_circle_km(first, second):
     north, east, other_north, other_east = map(math.radians, (*first, *second))
     across = math.cos(north) * math.cos(other_north) * math.sin((east - other_east) / 2) ** 2
