@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.countries import UNKNOWN_NAME
+from skyledger.operators.graph import connected_components
 from skyledger.operators.keyed import join_back, latest
 from skyledger.runtime.scratch import materialize
 from skyledger.schemas import DAY_KEY
@@ -61,43 +62,3 @@ def under_group_names(groups: DataFrame, countries: DataFrame, weather: DataFram
         return latest(renamed.drop("group_name"), key, ["loaded_at", "own_name"]).drop("own_name")
 
     return regrouped(countries, ["country_name"]), regrouped(weather, DAY_KEY)
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Rewire ``links``, each from a ``later`` to an ``earlier`` name, until they point to their group's first.
-
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). The links never multiply, and a chain of n names takes about log n passes.
-    """
-    links = materialize(_proper(links))
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links
-
-
-def _proper(links: DataFrame) -> DataFrame:
-    return links.select("later", "earlier").where(F.col("later") != F.col("earlier")).distinct()
-
-
-def _least_neighbours(links: DataFrame, name: str) -> DataFrame:
-    return links.groupBy(F.col("later").alias(name)).agg(F.min("earlier").alias("least"))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Hand the later neighbours of each name over to its least neighbour."""
-    handed = join_back(links, _least_neighbours(links, "earlier"), ["earlier"], "left")
-    return handed.select("later", F.coalesce("least", "earlier").alias("earlier"))
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link each name and all its earlier neighbours to the least of them."""
-    least = _least_neighbours(links, "later")
-    handed = join_back(links, least, ["later"]).select("earlier", "least")
-    return _proper(least.union(handed).toDF("later", "earlier"))
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether no name points to two others, or points to one and is pointed to."""
-    ends = links.unpivot([], ["later", "earlier"], "end", "name")
-    degrees = ends.groupBy("name").agg(F.count("*").alias("links"), F.bool_or(F.col("end") == "later").alias("points"))
-    return degrees.where(F.col("points") & (F.col("links") > 1)).isEmpty()
