@@ -218,15 +218,22 @@ def _tags(html: str) -> Iterator[tuple[str, bool, str, str]]:
 
 
 def _naming_words(attributes: dict[str, str]) -> set[str]:
-    names = (name for key in ("class", "id", "role") if key in attributes for name in attributes[key].split())
-    return {word.lower() for name in names if not name.startswith(_QUALIFIERS) for word in _NAME_WORD.findall(name)}
+    """The words of an element's classes, id and role.
+
+    Beside a name that plainly means content, a longer one such as ``sidebar-right`` only describes its setting.
+    """
+    given = (name for key in ("class", "id", "role") if key in attributes for name in attributes[key].split())
+    names = [set(map(str.lower, _NAME_WORD.findall(name))) for name in given if not name.startswith(_QUALIFIERS)]
+    if any(words and words <= _CONTENT_WORDS for words in names):
+        names = [words for words in names if len(words) == 1 or words <= _CONTENT_WORDS]
+    return set().union(*names)
 
 
 def _muted(tag: str, attributes: dict[str, str], words: set[str], parent: _Open) -> str:
     """Why the text of an element is left out, if it is.
 
     The title in an article's own header belongs to the article, and so does all that a page calls its main part,
-    whatever is wrapped around it.
+    whatever is wrapped around it. An article within an article is a reader's comment.
     """
     if "hidden" in attributes or "style" in attributes and _INVISIBLE.search(attributes["style"]):
         return "hidden"
@@ -237,4 +244,4 @@ def _muted(tag: str, attributes: dict[str, str], words: set[str], parent: _Open)
     side_words = words & _SIDE_WORDS
     if tag == "header" or side_words == {"header"}:
         return "article header" if parent.in_article or parent.container.bonus > 1 else "header"
-    return tag if tag in _SIDE_TAGS or side_words else ""
+    return tag if tag in _SIDE_TAGS or side_words or tag == "article" and parent.in_article else ""

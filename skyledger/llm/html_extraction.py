@@ -20,7 +20,11 @@ _EXTRACTED = pa.struct([("text", pa.string()), ("path", pa.string())])
 
 
 def extract_main_text(
-    pages: DataFrame, min_share: float = 0.2, url_column: str = "url", html_column: str = "html"
+    pages: DataFrame,
+    min_share: float = 0.2,
+    id_column: str = "page_id",
+    url_column: str = "url",
+    html_column: str = "html",
 ) -> DataFrame:
     """Add ``text``, the article of each whole page, and ``content_path``, the path that it was read from.
 
@@ -34,7 +38,7 @@ def extract_main_text(
     """
     host, winners, extracted = (unused_name(pages, hint) for hint in ("host", "winners", "extracted"))
     hosted = pages.withColumn(host, host_of(url_column))
-    salted = Salted(hosted, [host], [url_column])
+    salted = Salted(hosted, [host], [id_column, url_column])
     with staging(pages.sparkSession) as stage:
         path = map_slices(_best_paths, text_or_empty(html_column), "string")
         ballots = hosted.where(F.isnotnull(host)).select(F.col(host).alias("host"), path.alias("path"))
