@@ -9,8 +9,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.dates import DEFAULT_LOOKBACK_DAYS, check_lookback
-from skyledger.loads.full import LoadInputs, publish, run_load, run_sql, verify
+from skyledger.loads.curated import curate_weather
+from skyledger.loads.full import LoadInputs, run_load, verify
 from skyledger.loads.live import fetch_and_load
+from skyledger.loads.publishing import publish, run_sql
+from skyledger.loads.quarantine import REPLAY_OUTCOMES, replay_quarantine
 from skyledger.loads.rebuild import rebuild_clean_layer
 from skyledger.loads.schedule import RUN_LOG, load_pending_runs
 from skyledger.operators.views import country_summary
@@ -48,7 +51,7 @@ def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load all runs of a data folder at once."""
-    run_load(spark, args.store, LoadInputs.read(spark, args.data_dir), args.days)
+    run_load(Store(spark, args.store), LoadInputs.read(spark, args.data_dir), args.days)
 
 
 def _schedule(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -59,8 +62,11 @@ def _schedule(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _adopt(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Start a store from the four stored tables of a data folder."""
-    return verify(Store(spark, args.store).create(copy_of=args.data_dir))
+    """Start a store from a copy of the four stored tables of a data folder."""
+    store = Store(spark, args.store).create(copy_of=args.data_dir)
+    for spec in MAIN_TABLES:
+        store.table(spec).settle()
+    return verify(store)
 
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -70,13 +76,21 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return verify(store)
 
 
-def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge the layers that streams have left, and print the folders that are no longer read."""
+def _replay(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load the quarantined weather rows whose countries have arrived since."""
     store = Store.open(spark, args.store)
-    for table in map(store.table, MAIN_TABLES):
-        table.compact()
-        for folder in table.unused_folders():
-            print(folder)
+    replay_quarantine(store)
+    return store.read(REPLAY_OUTCOMES).groupBy("outcome").count()
+
+
+def _curate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the mended daily series beside the facts."""
+    curate_weather(Store.open(spark, args.store))
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Name the tables and views in the catalog, for all sessions that share it."""
+    print(*publish(Store.open(spark, args.store)), sep="\n")
 
 
 def _verify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -97,7 +111,7 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _schema(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the columns of the tables and views."""
-    for name in publish(Store.open(spark, args.store)):
+    for name in publish(Store.open(spark, args.store), temporary=True):
         print(f"{name} ({', '.join(map(' '.join, spark.table(name).dtypes))})")
 
 
@@ -129,7 +143,9 @@ _COMMANDS = {
     "schedule": (_schedule, "store", "data_dir", "--days", *_RESULT),
     "adopt": (_adopt, "store", "data_dir", *_RESULT),
     "rebuild": (_rebuild, "store", *_RESULT),
-    "compact": (_compact, "store"),
+    "replay": (_replay, "store", *_RESULT),
+    "curate": (_curate, "store"),
+    "publish": (_publish, "store"),
     "verify": (_verify, "store", *_RESULT),
     "summary": (_summary, "store", "country_name", *_RESULT),
     "sql": (_sql, "store", "text", *_RESULT),

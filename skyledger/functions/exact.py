@@ -7,7 +7,7 @@ part is held in a double, through which infinities carry. Unlike decimals, such
 primitive fields and keeps hash aggregation at full speed.
 
 Figures are rounded to two decimals, halves away from zero. Opposite infinities give null. Turn NaN
-into null before tallying.
+into null before tallying. The functions that end in ``_sql`` give the same expressions as text, for views.
 """
 
 from pyspark.sql import Column
@@ -23,12 +23,7 @@ def tally(*columns: str) -> Column:
 
     The mean of a tally of both temperatures is thus the mean of the daily midpoints.
     """
-    whole = " + ".join(f"rint({name})" for name in columns)
-    fraction = " + ".join(f"rint(nanvl({name} - rint({name}), 0d) * 1e6)" for name in columns)
-    return F.expr(
-        f"struct(sum({whole}) AS whole, sum(floor({fraction})) AS millionths,"
-        f" count({whole}) * {len(columns)} AS terms, count({whole}) AS days)"
-    )
+    return F.expr(tally_sql(*columns))
 
 
 def merge(tallies: str) -> Column:
@@ -38,17 +33,12 @@ def merge(tallies: str) -> Column:
 
 def total(tallied: str) -> Column:
     """The rounded sum of a tally column; null if it holds no values."""
-    whole, millionths = f"{tallied}.whole", f"{tallied}.millionths"
-    return _from_hundredths(f"{whole} * 100 + {_hundredths(millionths, '1', f'{whole} * 1e6 + {millionths}')}")
+    return F.expr(total_sql(tallied))
 
 
 def mean(tallied: str) -> Column:
     """The rounded mean of a tally column; null if it holds no values."""
-    whole, millionths, terms = f"{tallied}.whole", f"{tallied}.millionths", f"{tallied}.terms"
-    # Long division: the whole part first, then what is left of it together with the millionths.
-    units = f"rint(try_divide({whole}, {terms}))"
-    left = f"nanvl({whole} - {units} * {terms}, 0d) * 1e6 + {millionths}"
-    return _from_hundredths(f"{units} * 100 + {_hundredths(left, terms, f'{whole} * 1e6 + {millionths}')}")
+    return F.expr(mean_sql(tallied))
 
 
 def in_millionths(value: Column | str) -> Column:
@@ -58,7 +48,35 @@ def in_millionths(value: Column | str) -> Column:
 
 def from_millionths(column: str, divisor: str = "1") -> Column:
     """A column of :func:`in_millionths` values or their sums, divided by the SQL ``divisor`` and rounded."""
-    return _from_hundredths(_hundredths(column, divisor, column))
+    return F.expr(_from_hundredths(_hundredths(column, divisor, column)))
+
+
+def tally_sql(*columns: str) -> str:
+    whole = " + ".join(f"rint({name})" for name in columns)
+    fraction = " + ".join(f"rint(nanvl({name} - rint({name}), 0d) * 1e6)" for name in columns)
+    return (
+        f"struct(sum({whole}) AS whole, sum(floor({fraction})) AS millionths,"
+        f" count({whole}) * {len(columns)} AS terms, count({whole}) AS days)"
+    )
+
+
+def total_sql(tallied: str) -> str:
+    whole, millionths = f"{tallied}.whole", f"{tallied}.millionths"
+    return _from_hundredths(f"{whole} * 100 + {_hundredths(millionths, '1', f'{whole} * 1e6 + {millionths}')}")
+
+
+def mean_sql(tallied: str) -> str:
+    whole, millionths, terms = f"{tallied}.whole", f"{tallied}.millionths", f"{tallied}.terms"
+    # Long division: the whole part first, then what is left of it together with the millionths.
+    units = f"rint(try_divide({whole}, {terms}))"
+    left = f"nanvl({whole} - {units} * {terms}, 0d) * 1e6 + {millionths}"
+    return _from_hundredths(f"{units} * 100 + {_hundredths(left, terms, f'{whole} * 1e6 + {millionths}')}")
+
+
+def rounded_sql(reading: str) -> str:
+    """A single reading, rounded like a figure."""
+    millionths = f"rint({reading} * 1e6)"
+    return _from_hundredths(_hundredths(millionths, "1", millionths))
 
 
 def _hundredths(millionths: str, divisor: str, signed_like: str) -> str:
@@ -66,5 +84,5 @@ def _hundredths(millionths: str, divisor: str, signed_like: str) -> str:
     return f"rint(try_divide({millionths} + signum({signed_like}) * 0.25d, {divisor} * 1e4))"
 
 
-def _from_hundredths(hundredths: str) -> Column:
-    return F.expr(f"nanvl(({hundredths}) / 100 + 0d, NULL)")
+def _from_hundredths(hundredths: str) -> str:
+    return f"nanvl(({hundredths}) / 100 + 0d, NULL)"

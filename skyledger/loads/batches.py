@@ -1,4 +1,8 @@
-"""Upsert batches of rows that are already typed. A row's ``staged_at`` becomes its ``loaded_at``."""
+"""Upsert batches of rows that are already typed.
+
+A batch is a deliberate correction, so its rows replace the stored ones whatever their age. A row's ``staged_at``
+becomes its ``loaded_at``.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,10 +11,11 @@ from skyledger import schemas
 from skyledger.operators import constraints
 from skyledger.operators.countries import flag_known
 from skyledger.operators.history import country_history
+from skyledger.operators.keyed import latest
 from skyledger.operators.quality import first_broken
 from skyledger.operators.weather import without_nan
 from skyledger.runtime.scratch import staging
-from skyledger.schemas import BIGINT, BOOLEAN, INT, STRING, TIMESTAMP, struct
+from skyledger.schemas import BIGINT, BOOLEAN, DAY_KEY, INT, STRING, TIMESTAMP, struct
 from skyledger.sources.store import BY_RUN, COUNTRIES, DAILY_WEATHER, Store
 from skyledger.sources.table import TableSpec
 
@@ -37,12 +42,8 @@ COUNTRY_HISTORY = TableSpec(
 def upsert_country_batches(store: Store, batches: DataFrame) -> None:
     """The last complete row per name wins; rows that lack a column are quarantined and replace nothing."""
     judged = batches.withColumn("reason", first_broken(constraints.country_null_rules()))
-    store.upsert(
-        {
-            INVALID_COUNTRY_ROWS: judged.where(F.isnotnull("reason")),
-            COUNTRIES: _as_stored(judged.where(F.isnull("reason"))),
-        }
-    )
+    invalid, valid = judged.where(F.isnotnull("reason")), judged.where(F.isnull("reason"))
+    store.upsert({INVALID_COUNTRY_ROWS: invalid, COUNTRIES: as_stored(valid)}, force=True)
 
 
 def valid_weather_rows(store: Store, batches: DataFrame) -> DataFrame:
@@ -50,17 +51,24 @@ def valid_weather_rows(store: Store, batches: DataFrame) -> DataFrame:
     return batches.where(constraints.has_day_key()).join(store.read(COUNTRIES), "country_name", "left_semi")
 
 
+def judge_weather_rows(store: Store, batches: DataFrame) -> DataFrame:
+    """Each row with the ``reason`` that it is not among the :func:`valid_weather_rows`, if any."""
+    flagged = flag_known(batches, store.read(COUNTRIES))
+    return flagged.withColumn("reason", first_broken(constraints.weather_key_rules())).drop("known")
+
+
+def sift_weather_batches(store: Store, batches: DataFrame) -> DataFrame:
+    """From one scan: the last valid row per country and date, and each invalid row once, with its ``reason``."""
+    judged = judge_weather_rows(store, batches).withColumn("apart", F.when(F.isnotnull("reason"), F.col("row_id")))
+    return latest(judged, [*DAY_KEY, "apart"], ["staged_at", "row_id"]).drop("apart")
+
+
 def upsert_weather_batches(store: Store, batches: DataFrame) -> None:
     """The last valid row per country and date replaces the whole stored row; invalid rows are quarantined."""
-    judged = flag_known(batches, store.read(COUNTRIES)).withColumn(
-        "reason", first_broken(constraints.weather_key_rules())
-    )
-    store.upsert(
-        {
-            INVALID_WEATHER_ROWS: judged.where(F.isnotnull("reason")),
-            DAILY_WEATHER: _as_stored(without_nan(valid_weather_rows(store, batches))),
-        }
-    )
+    with staging(store.spark) as stage:
+        sifted = stage(sift_weather_batches(store, batches))
+        invalid, winners = sifted.where(F.isnotnull("reason")), without_nan(sifted.where(F.isnull("reason")))
+        store.upsert({INVALID_WEATHER_ROWS: invalid, DAILY_WEATHER: as_stored(winners)}, force=True, distinct=True)
 
 
 def load_whole_batches(store: Store, batches: DataFrame) -> None:
@@ -68,7 +76,7 @@ def load_whole_batches(store: Store, batches: DataFrame) -> None:
     with staging(store.spark) as stage:
         verdicts = stage(constraints.batch_verdicts(batches, store.read(COUNTRIES)))
         accepted = batches.join(verdicts.where("accepted"), "run_id", "left_semi")
-        store.upsert({DAILY_WEATHER: _as_stored(without_nan(accepted)), BATCH_VERDICTS: verdicts})
+        store.upsert({DAILY_WEATHER: as_stored(without_nan(accepted)), BATCH_VERDICTS: verdicts}, force=True)
 
 
 def write_country_history(store: Store, batches: DataFrame) -> None:
@@ -76,6 +84,7 @@ def write_country_history(store: Store, batches: DataFrame) -> None:
     store.table(COUNTRY_HISTORY).replace(country_history(batches))
 
 
-def _as_stored(rows: DataFrame) -> DataFrame:
+def as_stored(rows: DataFrame) -> DataFrame:
+    """Batch rows with the columns that say when and from where a stored row was loaded."""
     staged_at = F.col("staged_at")
     return rows.withColumns({"loaded_at": staged_at, "source_at": staged_at, "source_id": F.col("row_id")})

@@ -8,36 +8,19 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import DEFAULT_LOOKBACK_DAYS, check_lookback
 from skyledger.loads import responses
+from skyledger.loads.publishing import publish
+from skyledger.loads.responses import FETCH_KEY, FETCH_OUTCOMES, LEFT_OUT
 from skyledger.operators.keyed import join_back
 from skyledger.operators.quality import quality_report
 from skyledger.operators.requests import run_windows
-from skyledger.operators.views import preview_boards, publish_views
+from skyledger.operators.views import preview_boards
 from skyledger.runtime.scratch import Stage, staging
 from skyledger.runtime.threads import run_all
-from skyledger.schemas import BIGINT, BOOLEAN, STRING, struct
-from skyledger.sources.inputs import read_payloads, read_table
-from skyledger.sources.store import (
-    BY_RUN,
-    COUNTRIES,
-    DAILY_WEATHER,
-    MAIN_TABLES,
-    RAW_COUNTRIES,
-    RAW_WEATHER,
-    Changes,
-    Store,
-)
-from skyledger.sources.table import TableSpec
+from skyledger.sources.inputs import read_tables
+from skyledger.sources.store import DAILY_WEATHER, MAIN_TABLES, Changes, Store
 
 log = logging.getLogger(__name__)
 
-FETCH_KEY = ("run_id", "country_name")
-# Whether a run got usable weather for a country that it asked for. Once it has, that stands.
-FETCH_OUTCOMES = TableSpec(
-    "fetch_outcomes", struct(run_id=BIGINT, country_name=STRING, served=BOOLEAN), FETCH_KEY, ("served",), BY_RUN
-)
-# The tables that say what a load left out, and why.
-LEFT_OUT = (FETCH_OUTCOMES, responses.REJECTED_COUNTRIES, responses.REJECTED_WEATHER)
-
 
 @dataclass(frozen=True)
 class LoadInputs:
@@ -49,11 +32,7 @@ class LoadInputs:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "LoadInputs":
-        return cls(
-            read_table(spark, data_dir, "load_runs"),
-            read_payloads(spark, data_dir, "country_responses"),
-            read_payloads(spark, data_dir, "weather_responses"),
-        )
+        return cls(*read_tables(spark, data_dir, "load_runs", "country_responses", "weather_responses"))
 
     def of_known_runs(self) -> tuple[DataFrame, DataFrame]:
         return (
@@ -76,25 +55,26 @@ class LoadReport:
 
 
 def run_load(
-    spark: SparkSession,
-    location: str,
-    inputs: LoadInputs,
-    default_lookback: int = DEFAULT_LOOKBACK_DAYS,
-    stop_after_raw: bool = False,
+    store: Store, inputs: LoadInputs, default_lookback: int = DEFAULT_LOOKBACK_DAYS, stop_after_raw: bool = False
 ) -> LoadReport | None:
-    """Load ``inputs`` into the store at ``location``, creating it if need be, and report on it.
+    """Load ``inputs`` into ``store``, creating it if need be, publish its SQL names and report on it.
 
     A load that stops anywhere is finished by starting it again. ``stop_after_raw`` stops on purpose
     once the payloads are safe. Skipped countries, failed fetches and failed checks are logged and stop
-    nothing.
+    nothing. A trial store gets temporary names, which leave the catalog alone.
     """
     check_lookback(default_lookback)
-    store = Store(spark, location).create()
+    store.create()
     if stop_after_raw:
         store.upsert(raw_changes(inputs))
         return None
-    with staging(spark) as stage:
-        store.upsert(raw_changes(inputs) | clean_changes(inputs, stage, default_lookback))
+    with staging(store.spark) as stage:
+        _, clean = run_all(
+            store.spark,
+            lambda: store.upsert(raw_changes(inputs)),
+            lambda: clean_changes(inputs, stage, default_lookback),
+        )
+        store.upsert(clean)
     return _report(store, inputs.runs)
 
 
@@ -129,20 +109,6 @@ def verify(store: Store) -> DataFrame:
     return quality_report(*map(store.read, MAIN_TABLES))
 
 
-def run_sql(store: Store, text: str) -> DataFrame:
-    """Answer SQL over a store's tables and views."""
-    publish(store)
-    return store.spark.sql(text)
-
-
-def publish(store: Store) -> list[str]:
-    """Give the current version of all that a load writes, and the views, their SQL names; return those."""
-    others = (RAW_COUNTRIES, RAW_WEATHER, *LEFT_OUT)
-    for spec in others:
-        store.read(spec).createOrReplaceTempView(spec.name)
-    return publish_views(store.read(COUNTRIES), store.read(DAILY_WEATHER)) + [spec.name for spec in others]
-
-
 def _report(store: Store, runs: DataFrame) -> LoadReport:
     run_ids = store.table(FETCH_OUTCOMES).partitions_of(runs)
     fetches, countries, days = (store.table(spec).read(run_ids) for spec in LEFT_OUT)
@@ -150,7 +116,7 @@ def _report(store: Store, runs: DataFrame) -> LoadReport:
     reasons = failed.union(countries.select("reason")).union(days.select("reason"))
     _, skipped, checks, preview = run_all(
         store.spark,
-        lambda: publish_views(store.read(COUNTRIES), store.read(DAILY_WEATHER)),
+        lambda: publish(store, temporary=store.is_trial),
         lambda: dict(sorted(reasons.groupBy("reason").count().collect())),
         lambda: verify(store).collect(),
         lambda: sorted(preview_boards(store.read(DAILY_WEATHER)).collect()),

@@ -43,10 +43,18 @@ WEATHER_MANIFEST = TableSpec(
 
 
 def ingest_country_files(store: Store, folder: str) -> None:
-    """Write the accepted records of every file in ``folder``. An unreadable file is only listed as such."""
+    """Write the accepted records of every file in ``folder``. An unreadable file is only listed as such.
+
+    Landed files never change, so a run's folder is read only if it has more of them than the manifest lists.
+    """
+    listed = dict(store.read(COUNTRY_MANIFEST).groupBy("run_id").count().collect())
+    landed = landing.landed_file_counts(store.spark, folder)
+    grown = [run_id for run_id, count in landed.items() if count > listed.get(run_id, 0)]
+    if not grown:
+        return
     with staging(store.spark) as stage:
         # Small files are slow to open, so they are opened once and packed into large ones.
-        documents = stage(landing.read_country_lists(store.spark, folder).hint("rebalance"))
+        documents = stage(landing.read_country_lists(store.spark, folder, grown).hint("rebalance"))
         records = stage(accepted_countries(documents))
         accepted = records.groupBy("response_id").agg(F.count("*").alias("accepted"))
         manifest = (

@@ -1,6 +1,7 @@
-"""One run against the web services: fetch the country lists, fetch each capital's weather, load both."""
+"""Runs against the web services: fetch the country lists, fetch each capital's weather, load both."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,13 +9,13 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.functions.dates import DEFAULT_LOOKBACK_DAYS, check_lookback
 from skyledger.loads.full import LoadInputs, LoadReport, run_load
+from skyledger.loads.responses import FETCH_KEY
 from skyledger.operators.countries import accepted_countries
 from skyledger.operators.keyed import latest
-from skyledger.operators.requests import weather_requests
+from skyledger.operators.requests import refused_runs, requests_for_listed
 from skyledger.runtime.scratch import staging
 from skyledger.schemas import BIGINT, BOOLEAN, struct
 from skyledger.sources import services
-from skyledger.sources.inputs import spread
 from skyledger.sources.services import FetchPolicy, HttpService, Service
 from skyledger.sources.store import BY_RUN, Store
 from skyledger.sources.table import Table, TableSpec
@@ -47,58 +48,63 @@ class Endpoints:
 
 def fetch_and_load(
     store: Store,
-    run: DataFrame,
+    runs: DataFrame,
     regions: DataFrame,
     endpoints: Endpoints = Endpoints(),
     default_lookback: int = DEFAULT_LOOKBACK_DAYS,
 ) -> LoadReport:
-    """Carry out ``run``, one row in the shape of ``load_runs``, for each ``region_name`` of ``regions``.
+    """Carry out ``runs``, rows in the shape of ``load_runs``, for each ``region_name`` of ``regions``.
 
-    Every attempt is kept in the store before anything is loaded. Carrying out the same run again
-    repeats only the requests that have not succeeded. A country whose weather fails is skipped.
+    The requests of all runs are fetched as one table and loaded at once. Where runs share a day or a country, the one
+    with the later ``started_at`` and then the greater id wins, whichever answer happened to come last.
+
+    Every attempt is kept in the store before anything is loaded. Carrying out the same runs again repeats only the
+    requests that have not succeeded. A run that asks for less than a day asks for nothing, and a country whose weather
+    fails is skipped.
     """
     check_lookback(default_lookback)
-    given = run.select("run_id").take(2)
-    if len(given) != 1:
-        raise ValueError("a live load carries out exactly one run")
-    run_id = given[0].run_id
-
-    list_requests = regions.select("region_name").distinct().withColumns(
-        {
-            "run_id": F.lit(run_id).cast("bigint"),
-            "request_id": F.xxhash64(F.lit(run_id), "region_name"),
-            "url": services.country_list_url(endpoints.country_url),
-        }
+    in_order = runs.exceptAll(refused_runs(runs)).orderBy("started_at", "run_id")
+    run_ids = [run_id for (run_id,) in in_order.select("run_id").collect()]
+    every_run = F.lit(run_ids).cast("array<bigint>")
+    runs = runs.where(F.col("run_id").isin(run_ids))
+
+    def ranked_by_run(attempts: DataFrame) -> DataFrame:
+        as_of = F.timestamp_add("MICROSECOND", F.array_position(every_run, F.col("run_id")) - 1, "started_at")
+        return attempts.drop("received_at").join(runs.select("run_id", as_of.alias("received_at")), "run_id")
+
+    list_requests = regions.select("region_name").distinct().withColumn("run_id", F.explode(every_run))
+    list_requests = list_requests.withColumns(
+        {"request_id": F.xxhash64("run_id", "region_name"), "url": services.country_list_url(endpoints.country_url)}
     )
     lists = _fetch_missing(
-        store.table(FETCHED_COUNTRIES), run_id, list_requests, endpoints.countries, list, endpoints.policy
+        store.table(FETCHED_COUNTRIES), run_ids, list_requests, endpoints.countries, list, endpoints.policy
     )
-    if lists.where("succeeded").isEmpty():
-        raise NoCountriesError(f"run {run_id} could not fetch any country list")
+    if lists.where("succeeded").isEmpty() and not lists.isEmpty():
+        raise NoCountriesError(f"no country list could be fetched for the runs {run_ids}")
 
-    capitals = latest(accepted_countries(lists), ["country_name"], ["received_at", "response_id", "pos"])
-    requests = weather_requests(run, capitals.select(*schemas.COUNTRY_COLUMNS), default_lookback).withColumns(
+    capitals = latest(accepted_countries(lists), FETCH_KEY, ["response_id", "pos"])
+    requests = requests_for_listed(runs, capitals, default_lookback).withColumns(
         {
-            "request_id": F.xxhash64("run_id", "country_name"),
+            "request_id": F.xxhash64(*FETCH_KEY),
             "url": services.weather_url(endpoints.weather_url),
             "start_date": F.to_date("start_date"),
             "end_date": F.to_date("end_date"),
         }
     )
-    weather = _fetch_missing(
-        store.table(FETCHED_WEATHER), run_id, requests, endpoints.weather, dict, endpoints.policy
-    )
-    return run_load(store.spark, store.location, LoadInputs(run, lists, weather), default_lookback)
+    weather = _fetch_missing(store.table(FETCHED_WEATHER), run_ids, requests, endpoints.weather, dict, endpoints.policy)
+    return run_load(store, LoadInputs(runs, ranked_by_run(lists), ranked_by_run(weather)), default_lookback)
 
 
 def _fetch_missing(
-    fetched: Table, run_id: int, requests: DataFrame, service: Service, expects: type, policy: FetchPolicy
+    fetched: Table, run_ids: list[int], requests: DataFrame, service: Service, expects: type, policy: FetchPolicy
 ) -> DataFrame:
-    """Add attempts at the ``requests`` that have no success in ``fetched`` yet; give all the run's attempts."""
-    served = fetched.read([str(run_id)]).where("succeeded")
-    attempts = services.fetch(requests.join(served, "request_id", "left_anti"), service, expects, policy)
-    response_id = F.xxhash64("request_id", "attempt", F.lit(fetched.version().number))
-    # Answers differ from one try to the next, so they are written before any shuffle could recompute them.
+    """Add attempts at the ``requests`` that have no success in ``fetched`` yet; give all the runs' attempts."""
+    partitions = list(map(str, run_ids))
+    earlier = fetched.read(partitions)
+    response_id = F.xxhash64("request_id", "attempt", F.lit(earlier.count()))
     with staging(fetched.spark) as stage:
-        fetched.stack(stage(attempts).withColumn("response_id", response_id))
-    return spread(fetched.read([str(run_id)]))
+        missing = stage(requests.join(earlier.where("succeeded"), "request_id", "left_anti"))
+        # Answers differ from one try to the next, so each wave is written before any shuffle could recompute it.
+        waves = [stage(services.fetch(wave, service, expects, policy)) for wave in service.waves(missing, policy)]
+        fetched.upsert(reduce(DataFrame.union, waves).withColumn("response_id", response_id), distinct=True)
+    return fetched.read(partitions)

@@ -9,10 +9,9 @@ from skyledger.operators.countries import country_records, flag_known
 from skyledger.operators.keyed import latest
 from skyledger.operators.responses import as_answered
 from skyledger.operators.weather import weather_entries
-from skyledger.runtime.scratch import staging
+from skyledger.runtime.scratch import materialize, staging
 from skyledger.runtime.threads import run_all
-from skyledger.schemas import INT, STRING, struct
-from skyledger.sources.inputs import spread
+from skyledger.schemas import DAY_KEY, INT, STRING, struct
 from skyledger.sources.store import COUNTRIES, DAILY_WEATHER, RAW_COUNTRIES, RAW_WEATHER, Store
 from skyledger.sources.table import TableSpec
 
@@ -28,25 +27,27 @@ REJECTED_RAW_WEATHER = TableSpec(
 )
 
 
-def rebuild_clean_layer(store: Store) -> None:
+def rebuild_clean_layer(store: Store) -> DataFrame:
     """Let what the raw payloads hold replace the clean rows of the same keys, whatever their source.
 
     The raw layer keeps only the latest window, so all other clean rows stay. The two quarantines are
-    replaced and describe the raw layer as it is now.
+    replaced and describe the raw layer as it is now. Returns the keys of the days that it wrote.
     """
     with staging(store.spark) as stage:
-        records = stage(country_records(as_answered(spread(store.read(RAW_COUNTRIES)))))
+        records = stage(country_records(as_answered(store.read(RAW_COUNTRIES))))
         countries = latest(records.where(F.isnull("reason")), ["country_name"], ["loaded_at", "region_name", "pos"])
         names = store.read(COUNTRIES).select("country_name").union(countries.select("country_name")).distinct()
-        payloads = flag_known(as_answered(spread(store.read(RAW_WEATHER))), names)
-        entries = stage(weather_entries(payloads).withColumn("reason", refusal_reason()))
-        rebuilt = {COUNTRIES: _renewed(countries), DAILY_WEATHER: _renewed(entries.where(F.isnull("reason")))}
+        payloads = flag_known(as_answered(store.read(RAW_WEATHER)), names)
+        entries = materialize(weather_entries(payloads).withColumn("reason", refusal_reason()))
+        days = entries.where(F.isnull("reason"))
+        rebuilt = {COUNTRIES: _renewed(countries), DAILY_WEATHER: _renewed(days)}
         run_all(
             store.spark,
             lambda: store.table(REJECTED_RAW_COUNTRIES).replace(records.where(F.isnotnull("reason"))),
             lambda: store.table(REJECTED_RAW_WEATHER).replace(entries.where(F.isnotnull("reason"))),
             lambda: store.upsert(rebuilt, force=True),
         )
+    return days.select(*DAY_KEY).distinct()
 
 
 def _renewed(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from skyledger.operators.countries import country_records, flag_known
 from skyledger.operators.responses import is_usable_country_list, is_usable_weather
 from skyledger.operators.weather import weather_entries
 from skyledger.runtime.scratch import Stage, staging
-from skyledger.schemas import BIGINT, COUNTRY_COLUMNS, INT, STRING, WEATHER_DAY, struct
+from skyledger.schemas import BIGINT, BOOLEAN, COUNTRY_COLUMNS, INT, STRING, WEATHER_DAY, struct
 from skyledger.sources.store import BY_RUN, COUNTRIES, DAILY_WEATHER, RAW_COUNTRIES, RAW_WEATHER, Changes, Store
 from skyledger.sources.table import TableSpec
 
@@ -18,6 +18,13 @@ REJECTED_COUNTRIES = TableSpec("rejected_countries", _REJECTED, ENTRY_KEY, parti
 REJECTED_WEATHER = TableSpec(
     "rejected_weather", struct(_REJECTED, date_text=STRING), ENTRY_KEY, partitioning=BY_RUN
 )
+FETCH_KEY = ("run_id", "country_name")
+# Whether a run got usable weather for a country that it asked for. Once it has, that stands.
+FETCH_OUTCOMES = TableSpec(
+    "fetch_outcomes", struct(run_id=BIGINT, country_name=STRING, served=BOOLEAN), FETCH_KEY, ("served",), BY_RUN
+)
+# The tables that say what a load left out, and why.
+LEFT_OUT = (FETCH_OUTCOMES, REJECTED_COUNTRIES, REJECTED_WEATHER)
 
 
 def load_country_responses(store: Store, responses: DataFrame) -> None:

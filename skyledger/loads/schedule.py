@@ -1,14 +1,18 @@
 """Load run after run, logging the state of the store after each."""
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import DEFAULT_LOOKBACK_DAYS
+from skyledger.functions.dates import DEFAULT_LOOKBACK_DAYS, month_of
 from skyledger.loads.full import LoadInputs, clean_changes, raw_changes
-from skyledger.operators.quality import clean_layer_counts
+from skyledger.operators.quality import fact_counts, total_counts
 from skyledger.runtime.scratch import staging
+from skyledger.runtime.threads import run_all
 from skyledger.schemas import BIGINT, struct
-from skyledger.sources.store import COUNTRIES, DAILY_WEATHER, MAIN_TABLES, Store
+from skyledger.sources.store import COUNTRIES, DAILY_WEATHER, Store
 from skyledger.sources.table import TableSpec
 
 RUN_LOG = TableSpec(
@@ -29,27 +33,50 @@ RUN_LOG = TableSpec(
 def load_pending_runs(store: Store, inputs: LoadInputs, default_lookback: int = DEFAULT_LOOKBACK_DAYS) -> list[int]:
     """Load the runs that :data:`RUN_LOG` lacks, in the order they started, and return their ids.
 
-    A run is logged after its tables are published and before those of the next run. A restart thus
-    repeats at most one run, which does no harm.
+    The payloads of all those runs are made safe first, in one write of each raw table. The clean tables then take run
+    after run, and only the months that a run touches are written and counted again. A run is logged after its tables
+    are published and before those of the next run. A restart thus repeats at most one run, which does no harm.
     """
-    unlogged = inputs.runs.join(store.read(RUN_LOG), "run_id", "left_anti")
-    pending = LoadInputs(unlogged, inputs.country_responses, inputs.weather_responses)
-    turns = _turns(pending)
-    if not turns:
-        return []
-    store.create()
     with staging(store.spark) as stage:
-        changes = raw_changes(pending) | clean_changes(pending, stage, default_lookback)
+        pending = replace(inputs, runs=stage(inputs.runs.join(store.read(RUN_LOG), "run_id", "left_anti")))
+        turns = _turns(pending)
+        if not turns:
+            return []
+        facts = store.create().table(DAILY_WEATHER)
+        _, changes, counted = run_all(
+            store.spark,
+            lambda: store.upsert(raw_changes(pending)),
+            lambda: clean_changes(pending, stage, default_lookback),
+            lambda: stage(count_facts(facts.read())),
+        )
+        by_run = {spec: stage(changes.pop(spec), "run_id") for spec in (COUNTRIES, DAILY_WEATHER)}
         # The quarantines keep runs apart anyway, so they take all of them with the first turn.
-        due = {spec: rows for spec, rows in changes.items() if spec not in MAIN_TABLES}
+        due = changes
         for run_ids in turns:
-            store.upsert(due | {spec: changes[spec].where(F.col("run_id") == run_ids[0]) for spec in MAIN_TABLES})
-            # A run is counted, on the versions that it left, while the next one is being written.
-            due = {RUN_LOG: _log_rows(store, run_ids)}
+            own = {spec: rows.where(F.col("run_id") == run_ids[0]) for spec, rows in by_run.items()}
+            _, months = run_all(
+                store.spark, partial(store.upsert, due | own), partial(facts.partitions_of, own[DAILY_WEATHER])
+            )
+            still_true = counted.where(F.isnull("month") | ~F.col("month").isin(months))
+            counted = stage(still_true.union(count_facts(facts.read(months))).distinct())
+            # A run's log rows are computed while the next run is being written.
+            totals = total_counts(store.read(COUNTRIES), counted)
+            due = {RUN_LOG: totals.withColumn("run_id", F.explode(F.lit(run_ids)))}
         store.upsert(due)
     return [run_id for run_ids in turns for run_id in run_ids]
 
 
+def count_facts(facts: DataFrame) -> DataFrame:
+    """A row of counts per ``month``, and a row of zeros per ``country_name``, which says that it has weather."""
+    counts = fact_counts()
+    per_month = facts.groupBy(month_of("date").alias("month"), "country_name").agg(
+        *(count.alias(name) for name, count in counts.items())
+    )
+    return per_month.groupingSets([["month"], ["country_name"]], "month", "country_name").agg(
+        *(F.when(F.isnull("month"), 0).otherwise(F.sum(name)).alias(name) for name in counts)
+    )
+
+
 def _turns(inputs: LoadInputs) -> list[list[int]]:
     """The run ids in order. Runs without responses change nothing and share the turn of the run before."""
     answered = inputs.country_responses.select("run_id").union(inputs.weather_responses.select("run_id"))
@@ -60,8 +87,3 @@ def _turns(inputs: LoadInputs) -> list[list[int]]:
             turns.append([])
         turns[-1].append(run.run_id)
     return turns
-
-
-def _log_rows(store: Store, run_ids: list[int]) -> DataFrame:
-    counts = clean_layer_counts(store.read(COUNTRIES), store.read(DAILY_WEATHER))
-    return counts.withColumn("run_id", F.explode(F.lit(run_ids)))

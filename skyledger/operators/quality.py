@@ -4,9 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import not_nan
-from skyledger.schemas import DAY_KEY
+from skyledger.schemas import DAY_KEY, TEMPERATURES
 
 HOURS_PER_DAY = 24.0
+READINGS_OF_RULE = {
+    "max_below_min": TEMPERATURES,
+    "negative_precipitation": ("precipitation_mm",),
+    "sunshine_out_of_range": ("sunshine_hours",),
+}
 
 
 def range_rules() -> dict[str, Column]:
@@ -51,21 +56,27 @@ def range_violations(weather: DataFrame) -> DataFrame:
     return violations.select(*DAY_KEY, rule, value.alias("value"), bound.alias("bound"))
 
 
+def fact_counts() -> dict[str, Column]:
+    """Aggregates over facts: ``weather_rows``, and the rows that break each range rule."""
+    return {"weather_rows": F.count("*")} | {name: F.count_if(breaks) for name, breaks in range_rules().items()}
+
+
 def clean_layer_counts(countries: DataFrame, weather: DataFrame) -> DataFrame:
     """One row of everything that the checks count in the clean layer, from one scan of each table.
 
-    Gives ``country_rows``, ``weather_rows``, ``countries_missing`` and a count for each range rule.
+    Gives ``country_rows``, ``countries_missing`` and the :func:`fact_counts`.
     """
-    rules = range_rules()
-    per_country = weather.groupBy("country_name").agg(
-        F.count("*").alias("weather_rows"), *(F.count_if(breaks).alias(name) for name, breaks in rules.items())
-    )
+    per_country = weather.groupBy("country_name").agg(*(count.alias(name) for name, count in fact_counts().items()))
+    return total_counts(countries, per_country)
+
+
+def total_counts(countries: DataFrame, counted: DataFrame) -> DataFrame:
+    """:func:`clean_layer_counts` from partial :func:`fact_counts` that name each country with weather once."""
     listed = countries.select("country_name", F.lit(True).alias("listed"))
-    return listed.join(per_country, "country_name", "full").agg(
+    return listed.join(counted, "country_name", "full").agg(
         F.count("listed").alias("country_rows"),
-        F.zeroifnull(F.sum("weather_rows")).alias("weather_rows"),
         F.count_if(F.isnull("weather_rows")).alias("countries_missing"),
-        *(F.zeroifnull(F.sum(name)).alias(name) for name in rules),
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in fact_counts()),
     )
 
 

@@ -24,28 +24,24 @@ def weather_requests(
 ) -> DataFrame:
     """One request per run and country, with the service's parameters as columns.
 
-    Countries are hashed into one lane per core and each run's window is sent down every lane. The work
-    is then evenly spread whether or not Spark finds the runs few enough to broadcast.
+    Every run asks for every country, so this is their whole product. The runs are few.
     """
-    lanes = countries.sparkSession.sparkContext.defaultParallelism
-    asked = run_windows(runs, default_lookback).where(F.col("window_start") <= F.col("window_end"))
-    windows = asked.select(
+    return _as_requests(countries.drop("run_id").crossJoin(run_windows(runs, default_lookback)))
+
+
+def requests_for_listed(runs: DataFrame, listed: DataFrame, default_lookback: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """Like :func:`weather_requests`, for countries that each carry the ``run_id`` of the run that listed them."""
+    return _as_requests(listed.join(run_windows(runs, default_lookback), "run_id"))
+
+
+def _as_requests(pairs: DataFrame) -> DataFrame:
+    return pairs.where(F.col("window_start") <= F.col("window_end")).select(
         "run_id",
+        "country_name",
+        "latitude",
+        "longitude",
         iso_text("window_start").alias("start_date"),
         iso_text("window_end").alias("end_date"),
-        F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"),
-    )
-    return (
-        countries.withColumn("lane", F.pmod(F.hash("country_name"), F.lit(lanes)))
-        .join(windows, "lane")
-        .select(
-            "run_id",
-            "country_name",
-            "latitude",
-            "longitude",
-            "start_date",
-            "end_date",
-            F.lit(",".join(SERIES)).alias("daily"),
-            F.lit("auto").alias("timezone"),
-        )
+        F.lit(",".join(SERIES)).alias("daily"),
+        F.lit("auto").alias("timezone"),
     )

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import exact
 from skyledger.functions.dates import DEFAULT_LOOKBACK_DAYS
-from skyledger.functions.numbers import all_finite, midpoint_temperature
+from skyledger.functions.numbers import all_finite, finite, midpoint_temperature
 from skyledger.operators.climate import WET_DAY_MM
-from skyledger.operators.weather import only_finite
+from skyledger.operators.quality import READINGS_OF_RULE, range_rules
+from skyledger.operators.weather import only_finite, without_nan
 from skyledger.schemas import DAY_KEY, READINGS, TEMPERATURES
 
+MAX_HOLE_DAYS = 7
+
 _FLAT_DEVIATION_C = 0.01
 
 
@@ -130,7 +133,7 @@ def heat_waves(weather: DataFrame, percentile: int = 90, min_days: int = 3) -> D
     return runs.where(F.col("days") >= min_days)
 
 
-def gap_interpolation(weather: DataFrame, max_hole_days: int = 7) -> DataFrame:
+def gap_interpolation(weather: DataFrame, max_hole_days: int = MAX_HOLE_DAYS) -> DataFrame:
     """Straight-line estimates of each temperature in short holes, whether rows or only readings are absent."""
     earlier = _by_date().rowsBetween(Window.unboundedPreceding, -1)
 
@@ -149,11 +152,58 @@ def gap_interpolation(weather: DataFrame, max_hole_days: int = 7) -> DataFrame:
         .select(*DAY_KEY, F.inline("holes"))
         .where(F.isnotnull("after") & F.col("hole_days").between(1, max_hole_days))
     )
-    slope = (F.col("after") - F.col("before")) / (F.col("hole_days") + 1)
     return holes.withColumn("days_back", F.explode(F.sequence(F.lit(1), "hole_days"))).select(
         "country_name",
         F.date_sub("date", "days_back").alias("date"),
         "reading",
-        F.round(F.col("after") - slope * F.col("days_back"), 6).alias("estimate_c"),
+        _on_the_line(*map(F.col, ("before", "after", "hole_days", "days_back"))).alias("estimate_c"),
         "hole_days",
     )
+
+
+def mended_series(weather: DataFrame, max_hole_days: int = MAX_HOLE_DAYS) -> DataFrame:
+    """Every calendar day from each country's first to its last, without impossible readings.
+
+    Readings that are infinite or break a range rule become null, and ``readings_removed`` counts them. Temperatures
+    are then estimated as in :func:`gap_interpolation` and marked in ``max_estimated`` and ``min_estimated``, unless
+    that would put a day's maximum below its minimum. ``stored`` is false for the days that were added.
+    """
+    rules = range_rules()
+    breaks = {name: rules[rule] for rule, names in READINGS_OF_RULE.items() for name in names}
+    kept = {name: F.when(breaks.get(name, F.lit(False)), None).otherwise(finite(name)) for name in READINGS}
+    removed = sum((F.isnotnull(name) & value.isNull()).cast("int") for name, value in kept.items())
+    until = F.coalesce(F.date_sub(F.lead("date").over(_by_date()), 1), "date")
+    stored = F.col("day") == F.col("date")
+    calendar = (
+        without_nan(weather)
+        .withColumns(kept | {"readings_removed": removed, "until": until})
+        .withColumn("day", F.explode(F.sequence("date", "until")))
+        .select(
+            "country_name",
+            F.col("day").alias("date"),
+            *(F.when(stored, F.col(name)).alias(name) for name in READINGS),
+            stored.alias("stored"),
+            F.when(stored, F.col("readings_removed")).otherwise(0).alias("readings_removed"),
+        )
+    )
+
+    def filled(reading: str) -> Column:
+        known = F.when(F.isnotnull(reading), F.struct("date", reading))
+        backwards = Window.partitionBy("country_name").orderBy(F.desc("date"))
+        before, after = (F.last(known, ignorenulls=True).over(window) for window in (_by_date(), backwards))
+        hole_days, days_back = F.datediff(after["date"], before["date"]) - 1, F.datediff(after["date"], "date")
+        estimate = _on_the_line(before[reading], after[reading], hole_days, days_back)
+        return F.coalesce(reading, F.when(hole_days.between(1, max_hole_days), finite(estimate)))
+
+    ends = {"max": "temperature_max_c", "min": "temperature_min_c"}
+    consistent = F.coalesce(F.col("max") >= F.col("min"), F.lit(True))
+    mended = {}
+    for end, reading in ends.items():
+        estimated = F.isnull(reading) & F.isnotnull(end) & consistent
+        mended |= {reading: F.when(estimated, F.col(end)).otherwise(F.col(reading)), f"{end}_estimated": estimated}
+    return calendar.withColumns({end: filled(name) for end, name in ends.items()}).withColumns(mended).drop(*ends)
+
+
+def _on_the_line(before: Column, after: Column, hole_days: Column, days_back: Column) -> Column:
+    """The value so many days back from the known one ``after`` a hole, to six decimals."""
+    return F.round(after - F.try_divide(after - before, hole_days + 1) * days_back, 6)

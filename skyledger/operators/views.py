@@ -7,58 +7,76 @@ broken by name, so every order is total.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import exact
 from skyledger.functions.dates import DEFAULT_LOOKBACK_DAYS, check_lookback, lookback_window
+from skyledger.functions.exact import mean_sql, rounded_sql, tally_sql, total_sql
 from skyledger.functions.numbers import present
 from skyledger.operators.weather import without_nan
-from skyledger.schemas import TEMPERATURES
+from skyledger.schemas import READINGS, TEMPERATURES
 
 TOP_LIST_SIZE = 10
 PREVIEW_SIZE = 5
 
-
-def _best_first(rows: DataFrame, figure: str) -> DataFrame:
-    return rows.orderBy(F.desc_nulls_last(figure), "country_name")
+# The views are SQL over ``{countries}`` and ``{daily_weather}``, so that a catalog can hold them.
+_TEMPERATURE_RANKING = f"""
+    SELECT country_name, {mean_sql("temperature")} AS avg_temperature_c,
+           {mean_sql("high")} AS avg_max_c, {mean_sql("low")} AS avg_min_c, temperature.days AS days_observed
+    FROM (
+        SELECT country_name, {tally_sql(*TEMPERATURES)} AS temperature,
+               {tally_sql("temperature_max_c")} AS high, {tally_sql("temperature_min_c")} AS low
+        FROM {{daily_weather}} WHERE {present(*TEMPERATURES)} GROUP BY country_name
+    )
+    ORDER BY avg_temperature_c DESC NULLS LAST, country_name
+"""
+_RAINFALL_RANKING = f"""
+    SELECT country_name, {total_sql("rain")} AS total_precipitation_mm,
+           {mean_sql("rain")} AS avg_daily_precipitation_mm, rain.days AS days_observed
+    FROM (
+        SELECT country_name, {tally_sql("precipitation_mm")} AS rain
+        FROM {{daily_weather}} WHERE {present("precipitation_mm")} GROUP BY country_name
+    )
+    ORDER BY total_precipitation_mm DESC NULLS LAST, country_name
+"""
+_PERIOD_SUMMARY = f"""
+    SELECT country_name, capital_city, population, area_km2, days_observed, period_start, period_end,
+           {mean_sql("temperature")} AS avg_temperature_c,
+           {rounded_sql("lowest")} AS min_temperature_c, {rounded_sql("highest")} AS max_temperature_c,
+           {total_sql("rain")} AS total_precipitation_mm, {mean_sql("rain")} AS avg_daily_precipitation_mm,
+           {rounded_sql("peak_wind")} AS peak_wind_speed_kmh, {mean_sql("wind")} AS avg_wind_speed_kmh,
+           {total_sql("sunshine")} AS total_sunshine_hours, {mean_sql("sunshine")} AS avg_daily_sunshine_hours
+    FROM (
+        SELECT country_name, count(*) AS days_observed, min(date) AS period_start, max(date) AS period_end,
+               min(temperature_min_c) AS lowest, max(temperature_max_c) AS highest,
+               max(wind_speed_max_kmh) AS peak_wind,
+               {tally_sql(*TEMPERATURES)} AS temperature, {tally_sql("precipitation_mm")} AS rain,
+               {tally_sql("wind_speed_max_kmh")} AS wind, {tally_sql("sunshine_hours")} AS sunshine
+        FROM (
+            SELECT country_name, date, {", ".join(f"nanvl({name}, NULL) AS {name}" for name in READINGS)}
+            FROM {{daily_weather}}
+        )
+        GROUP BY country_name
+    )
+    JOIN {{countries}} USING (country_name)
+    ORDER BY country_name
+"""
+VIEWS = {
+    "v_avg_temperature_ranking": _TEMPERATURE_RANKING,
+    "v_most_rainfall": _RAINFALL_RANKING,
+    "v_30day_summary": _PERIOD_SUMMARY,
+}
 
 
 def temperature_ranking(weather: DataFrame) -> DataFrame:
     """Countries from warmest to coldest, over the days that have both temperatures."""
-    tallies = (
-        weather.where(present(*TEMPERATURES))
-        .groupBy("country_name")
-        .agg(
-            exact.tally(*TEMPERATURES).alias("temperature"),
-            exact.tally("temperature_max_c").alias("high"),
-            exact.tally("temperature_min_c").alias("low"),
-        )
-    )
-    figures = tallies.select(
-        "country_name",
-        exact.mean("temperature").alias("avg_temperature_c"),
-        exact.mean("high").alias("avg_max_c"),
-        exact.mean("low").alias("avg_min_c"),
-        F.col("temperature.days").alias("days_observed"),
-    )
-    return _best_first(figures, "avg_temperature_c")
+    return weather.sparkSession.sql(_TEMPERATURE_RANKING, daily_weather=weather)
 
 
 def rainfall_ranking(weather: DataFrame) -> DataFrame:
     """Countries from wettest to driest, over the days that report precipitation, dry ones included."""
-    tallies = (
-        weather.where(present("precipitation_mm"))
-        .groupBy("country_name")
-        .agg(exact.tally("precipitation_mm").alias("rain"))
-    )
-    figures = tallies.select(
-        "country_name",
-        exact.total("rain").alias("total_precipitation_mm"),
-        exact.mean("rain").alias("avg_daily_precipitation_mm"),
-        F.col("rain.days").alias("days_observed"),
-    )
-    return _best_first(figures, "total_precipitation_mm")
+    return weather.sparkSession.sql(_RAINFALL_RANKING, daily_weather=weather)
 
 
 def period_summary(countries: DataFrame, weather: DataFrame) -> DataFrame:
@@ -67,58 +85,27 @@ def period_summary(countries: DataFrame, weather: DataFrame) -> DataFrame:
     ``days_observed`` counts rows, even those without readings. The facts are aggregated before the
     join, which therefore sees one row per country on both sides.
     """
-    tallies = (
-        without_nan(weather)
-        .groupBy("country_name")
-        .agg(
-            F.count("*").alias("days_observed"),
-            F.min("date").alias("period_start"),
-            F.max("date").alias("period_end"),
-            exact.in_millionths(F.min("temperature_min_c")).alias("lowest"),
-            exact.in_millionths(F.max("temperature_max_c")).alias("highest"),
-            exact.in_millionths(F.max("wind_speed_max_kmh")).alias("peak_wind"),
-            exact.tally(*TEMPERATURES).alias("temperature"),
-            exact.tally("precipitation_mm").alias("rain"),
-            exact.tally("wind_speed_max_kmh").alias("wind"),
-            exact.tally("sunshine_hours").alias("sunshine"),
-        )
-    )
-    summary = tallies.join(countries, "country_name").select(
-        "country_name",
-        "capital_city",
-        "population",
-        "area_km2",
-        "days_observed",
-        "period_start",
-        "period_end",
-        exact.mean("temperature").alias("avg_temperature_c"),
-        exact.from_millionths("lowest").alias("min_temperature_c"),
-        exact.from_millionths("highest").alias("max_temperature_c"),
-        exact.total("rain").alias("total_precipitation_mm"),
-        exact.mean("rain").alias("avg_daily_precipitation_mm"),
-        exact.from_millionths("peak_wind").alias("peak_wind_speed_kmh"),
-        exact.mean("wind").alias("avg_wind_speed_kmh"),
-        exact.total("sunshine").alias("total_sunshine_hours"),
-        exact.mean("sunshine").alias("avg_daily_sunshine_hours"),
-    )
-    return summary.orderBy("country_name")
+    return weather.sparkSession.sql(_PERIOD_SUMMARY, countries=countries, daily_weather=weather)
 
 
-def publish_views(countries: DataFrame, weather: DataFrame) -> list[str]:
-    """Give the two clean tables and the three views their SQL names in the session, and return those.
+def publish_views(countries: DataFrame, weather: DataFrame) -> None:
+    """Give two DataFrames the names of the clean tables in their session, and define the three views over them."""
+    countries.createOrReplaceTempView("countries")
+    weather.createOrReplaceTempView("daily_weather")
+    define_views(weather.sparkSession, temporary=True)
 
-    The views are definitions and hold no rows. Older definitions are replaced.
-    """
-    definitions = {
-        "countries": countries,
-        "daily_weather": weather,
-        "v_avg_temperature_ranking": temperature_ranking(weather),
-        "v_most_rainfall": rainfall_ranking(weather),
-        "v_30day_summary": period_summary(countries, weather),
-    }
-    for name, definition in definitions.items():
-        definition.createOrReplaceTempView(name)
-    return list(definitions)
+
+def define_views(spark: SparkSession, temporary: bool) -> None:
+    """Define the :data:`VIEWS` over whatever ``countries`` and ``daily_weather`` name when a question is asked."""
+    for name, query in VIEWS.items():
+        define_view(spark, name, query.format(countries="countries", daily_weather="daily_weather"), temporary)
+
+
+def define_view(spark: SparkSession, name: str, query: str, temporary: bool) -> None:
+    """A view holds no rows. It replaces an older one, and also a temporary one that would hide it."""
+    if not temporary:
+        spark.catalog.dropTempView(name)
+    spark.sql(f"CREATE OR REPLACE {'TEMPORARY ' * temporary}VIEW {name} AS {query}")
 
 
 def country_summary(countries: DataFrame, weather: DataFrame, country_name: str) -> DataFrame:
@@ -165,7 +152,7 @@ def sunniest_capitals(countries: DataFrame, weather: DataFrame, k: int = TOP_LIS
     sunshine = period_summary(countries, weather).select(
         "country_name", "total_sunshine_hours", "avg_daily_sunshine_hours"
     )
-    return _best_first(sunshine, "total_sunshine_hours").limit(k)
+    return sunshine.orderBy(F.desc_nulls_last("total_sunshine_hours"), "country_name").limit(k)
 
 
 def coldest_days(weather: DataFrame, k: int = PREVIEW_SIZE) -> DataFrame:

@@ -78,17 +78,22 @@ HEAT_WAVES = f"""
     GROUP BY country_name, threshold_c, stretch HAVING count(*) >= 3
 """
 
-GAP_INTERPOLATION = f"""
+
+def estimates_for(weather: str) -> str:
+    return f"""
     WITH holes AS (
         SELECT country_name, date, reading, value, lead(value) OVER w AS next_value,
             (lead(date) OVER w - date - 1)::INT AS hole_days
-        FROM {FINITE_WEATHER} UNPIVOT (value FOR reading IN ({BOTH}))
+        FROM {weather} UNPIVOT (value FOR reading IN ({BOTH}))
         WINDOW w AS (PARTITION BY country_name, reading ORDER BY date)
     )
     SELECT country_name, date + step::INT AS date, reading,
         round(value + (next_value - value) * step / (hole_days + 1), 6) + 0 AS estimate_c, hole_days
     FROM (SELECT *, unnest(generate_series(1, hole_days)) AS step FROM holes WHERE hole_days <= 7)
-"""
+    """
+
+
+GAP_INTERPOLATION = estimates_for(FINITE_WEATHER)
 
 _DISTANCES = """
     capitals AS (FROM countries WHERE abs(latitude) <= 90 AND abs(longitude) <= 180),

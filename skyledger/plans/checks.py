@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import changes, constraints, coverage, quality
-from skyledger.sources.inputs import read_payloads, read_table, read_tables
+from skyledger.sources.inputs import read_table, read_tables
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def upsert_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_clean_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the clean readings are not what the raw payloads say."""
-    raw_weather = read_payloads(spark, data_dir, "raw_weather")
+    raw_weather = read_table(spark, data_dir, "raw_weather")
     return changes.raw_clean_reconcile(raw_weather, read_table(spark, data_dir, "daily_weather"))
 
 

@@ -116,7 +116,6 @@ RAW_DAYS = f"""(
 
 KEYED_ROWS = f"(SELECT DISTINCT {NO_NAN} FROM weather_batches WHERE country_name IS NOT NULL AND date IS NOT NULL)"
 LAST_DELIVERY = "row_number() OVER (PARTITION BY country_name, date ORDER BY staged_at DESC, row_id DESC) = 1"
-BATCH_WINNERS = f"(FROM {KEYED_ROWS} SEMI JOIN countries USING (country_name) QUALIFY {LAST_DELIVERY})"
 COMPLETE_COUNTRY_ROWS = f"""(
     FROM country_batches
     WHERE country_name || capital_city || population IS NOT NULL
@@ -130,3 +129,10 @@ def upserted(table: str, winners: str, key: str) -> str:
         WITH winners AS (FROM {winners})
         FROM winners UNION ALL BY NAME FROM {table} ANTI JOIN winners USING ({key})
     )"""
+
+
+def batch_winners(countries: str) -> str:
+    return f"(FROM {KEYED_ROWS} SEMI JOIN {countries} USING (country_name) QUALIFY {LAST_DELIVERY})"
+
+
+BATCH_WINNERS = batch_winners("countries")

@@ -10,10 +10,10 @@ from skyledger.operators import requests
 from skyledger.operators.countries import accepted_countries, rejected_countries
 from skyledger.operators.responses import once
 from skyledger.operators.weather import monthly_payloads, rejected_weather, weather_days
-from skyledger.runtime.scratch import materialize
+from skyledger.runtime.scratch import materialize, staging
 from skyledger.schemas import COUNTRY_COLUMNS, WEATHER_DAY
 from skyledger.sources import landing
-from skyledger.sources.inputs import read_payloads, read_table, read_tables
+from skyledger.sources.inputs import read_table, read_tables
 from skyledger.sources.services import FetchPolicy, RecordedService, fetch, request_outcomes
 from skyledger.sources.store import DAILY_WEATHER, Store
 
@@ -48,7 +48,7 @@ def countries_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def countries_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every other record, with the first rule it breaks."""
-    rejected = rejected_countries(read_payloads(spark, data_dir, "country_responses"))
+    rejected = rejected_countries(read_table(spark, data_dir, "country_responses"))
     return rejected.select(*ENTRY_KEY, "country_name", "reason").distinct()
 
 
@@ -61,7 +61,8 @@ def weather_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_rejected(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Quarantine the weather responses and days that cannot be loaded, and return the quarantine."""
     quarantine = Store(spark, location).table(REJECTED_WEATHER)
-    quarantine.stack(rejected_weather(read_payloads(spark, data_dir, "weather_responses")))
+    with staging(spark) as stage:
+        quarantine.upsert(stage(rejected_weather(read_table(spark, data_dir, "weather_responses"))))
     return quarantine.read()
 
 

@@ -14,8 +14,8 @@ from skyledger.loads.responses import (
 )
 from skyledger.loads.schedule import RUN_LOG, load_pending_runs
 from skyledger.operators.views import period_summary
-from skyledger.schemas import WEATHER_DAY
-from skyledger.sources.inputs import read_payloads
+from skyledger.schemas import DAY_KEY, WEATHER_DAY
+from skyledger.sources.inputs import read_table
 from skyledger.sources.store import COUNTRIES, DAILY_WEATHER, Store
 
 
@@ -24,23 +24,23 @@ def full_load(
 ) -> DataFrame:
     """Run the whole load for all runs; return the facts, each with the run that wrote it, if any did."""
     store = Store(spark, location).create(copy_of=data_dir)
-    run_load(spark, store.location, LoadInputs.read(spark, data_dir), default_lookback)
+    run_load(store, LoadInputs.read(spark, data_dir), default_lookback)
     return store.read(DAILY_WEATHER).select(*WEATHER_DAY.names, "run_id")
 
 
 def full_load_restart(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """A recovery drill: stop the load after its raw writes, start it anew, and summarise the finished store."""
-    location = Store(spark, location).create(copy_of=data_dir).location
-    run_load(spark, location, LoadInputs.read(spark, data_dir), stop_after_raw=True)
-    run_load(spark, location, LoadInputs.read(spark, data_dir))
-    finished = Store.open(spark, location)
+    store = Store(spark, location).create(copy_of=data_dir)
+    run_load(store, LoadInputs.read(spark, data_dir), stop_after_raw=True)
+    run_load(store, LoadInputs.read(spark, data_dir))
+    finished = Store.open(spark, store.location)
     return period_summary(finished.read(COUNTRIES), finished.read(DAILY_WEATHER))
 
 
 def first_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load an empty store from the responses alone, and return the seven checks over it."""
     store = Store(spark, location)
-    run_load(spark, store.location, LoadInputs.read(spark, data_dir))
+    run_load(store, LoadInputs.read(spark, data_dir))
     return verify(store)
 
 
@@ -54,21 +54,21 @@ def scheduled_loads(spark: SparkSession, data_dir: str, location: str | None = N
 def country_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load the country lists; return the dimension, each row with the response that wrote it, if any did."""
     store = Store(spark, location).create(copy_of=data_dir)
-    load_country_responses(store, read_payloads(spark, data_dir, "country_responses"))
+    load_country_responses(store, read_table(spark, data_dir, "country_responses"))
     return countries_by_response(store)
 
 
 def weather_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load the weather of stored countries; return the facts, each with the response that wrote it, if any did."""
     store = Store(spark, location).create(copy_of=data_dir)
-    load_weather_responses(store, read_payloads(spark, data_dir, "weather_responses"))
+    load_weather_responses(store, read_table(spark, data_dir, "weather_responses"))
     return weather_by_response(store)
 
 
 def rebuild_from_raw(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Rebuild the clean layer from the raw one; return the facts, marking those that came from a payload."""
     store = Store(spark, location).create(copy_of=data_dir)
-    rebuild_clean_layer(store)
-    facts = store.read(DAILY_WEATHER).select(*WEATHER_DAY.names, F.isnotnull("source_pos").alias("rebuilt"))
+    rebuilt = rebuild_clean_layer(store).withColumn("rebuilt", F.lit(True))
+    facts = store.read(DAILY_WEATHER).select(*WEATHER_DAY.names).join(rebuilt, list(DAY_KEY), "left")
     capitals = store.read(COUNTRIES).select("country_name", "capital_city", "population")
-    return facts.join(capitals, "country_name", "left")
+    return facts.fillna({"rebuilt": False}).join(capitals, "country_name", "left")

@@ -33,9 +33,8 @@ _NEW_DAYS = _newest(_RUN_DAYS, _DAY)
 
 FULL_LOAD = f"SELECT {_DAY}, {READINGS}, run_id FROM {upserted('daily_weather', _NEW_DAYS, _DAY)}"
 
-FULL_LOAD_RESTART = summary_of(
-    upserted("countries", _NEW_COUNTRIES, "country_name"), upserted("daily_weather", _NEW_DAYS, _DAY)
-)
+LOADED_COUNTRIES = upserted("countries", _NEW_COUNTRIES, "country_name")
+FULL_LOAD_RESTART = summary_of(LOADED_COUNTRIES, upserted("daily_weather", _NEW_DAYS, _DAY))
 
 FIRST_LOAD = report_on(
     f"(SELECT DISTINCT region_name FROM {USABLE_LISTS} SEMI JOIN load_runs USING (run_id))",
@@ -81,10 +80,9 @@ _RAW_COUNTRIES = f"""(
     FROM {country_records("raw_countries")} WHERE reason IS NULL
     QUALIFY row_number() OVER (PARTITION BY country_name ORDER BY loaded_at DESC, region_name DESC, pos DESC) = 1
 )"""
+REBUILT_COUNTRIES = upserted("countries", _RAW_COUNTRIES, "country_name")
 REBUILD_FROM_RAW = f"""
-    WITH dimension AS (
-        SELECT country_name, capital_city, population FROM {upserted("countries", _RAW_COUNTRIES, "country_name")}
-    )
+    WITH dimension AS (SELECT country_name, capital_city, population FROM {REBUILT_COUNTRIES})
     SELECT {_DAY}, {READINGS}, pos IS NOT NULL AS rebuilt, capital_city, population
     FROM {upserted("daily_weather", f"(FROM {RAW_DAYS} SEMI JOIN dimension USING (country_name))", _DAY)}
     LEFT JOIN dimension USING (country_name)

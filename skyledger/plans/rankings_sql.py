@@ -1,6 +1,6 @@
 """The results of :mod:`skyledger.plans.rankings` in DuckDB's SQL."""
 
-from skyledger.plans.common_sql import BOTH, NO_NAN, WEATHER, mean, rounded, total
+from skyledger.plans.common_sql import BOTH, NO_NAN, mean, rounded, total
 
 
 def summary_of(countries: str, weather: str) -> str:
@@ -21,18 +21,37 @@ def summary_of(countries: str, weather: str) -> str:
     """
 
 
-TEMPERATURE_RANKING = f"""
+def _warmth_of(weather: str) -> str:
+    return f"""
     SELECT country_name, {mean(BOTH)} AS avg_temperature_c, {mean("temperature_max_c")} AS avg_max_c,
         {mean("temperature_min_c")} AS avg_min_c, count(*) AS days_observed
-    FROM {WEATHER} WHERE temperature_max_c + temperature_min_c IS NOT NULL
+    FROM (SELECT {NO_NAN} FROM {weather}) WHERE temperature_max_c + temperature_min_c IS NOT NULL
     GROUP BY 1 ORDER BY 2 DESC NULLS LAST, 1
-"""
+    """
 
-RAINFALL_RANKING = f"""
+
+def _rain_of(weather: str) -> str:
+    return f"""
     SELECT country_name, {total("precipitation_mm")} AS total_precipitation_mm,
         {mean("precipitation_mm")} AS avg_daily_precipitation_mm, count(precipitation_mm) AS days_observed
-    FROM {WEATHER} GROUP BY 1 HAVING days_observed > 0 ORDER BY 2 DESC NULLS LAST, 1
-"""
+    FROM (SELECT {NO_NAN} FROM {weather}) GROUP BY 1 HAVING days_observed > 0 ORDER BY 2 DESC NULLS LAST, 1
+    """
+
+
+def views_side_by_side(countries: str, weather: str) -> str:
+    return f"""(
+    SELECT country_name, s.capital_city, s.population, s.days_observed, s.period_end, s.total_sunshine_hours,
+        t.avg_temperature_c, t.days_observed AS temperature_days,
+        r.total_precipitation_mm, r.days_observed AS rainfall_days
+    FROM ({summary_of(countries, weather)}) AS s
+    LEFT JOIN ({_warmth_of(weather)}) AS t USING (country_name)
+    LEFT JOIN ({_rain_of(weather)}) AS r USING (country_name)
+    )"""
+
+
+TEMPERATURE_RANKING = _warmth_of("daily_weather")
+
+RAINFALL_RANKING = _rain_of("daily_weather")
 
 PERIOD_SUMMARY = summary_of("countries", "daily_weather")
 
@@ -69,11 +88,4 @@ PREVIEW_BOARDS = f"""
     )
 """
 
-PUBLISH_VIEWS = f"""
-    SELECT country_name, s.capital_city, s.days_observed, s.total_sunshine_hours,
-        t.avg_temperature_c, t.days_observed AS temperature_days,
-        r.total_precipitation_mm, r.days_observed AS rainfall_days
-    FROM ({PERIOD_SUMMARY}) AS s
-    LEFT JOIN ({TEMPERATURE_RANKING}) AS t USING (country_name)
-    LEFT JOIN ({RAINFALL_RANKING}) AS r USING (country_name)
-"""
+PUBLISH_VIEWS = f"SELECT * EXCLUDE (population, period_end) FROM {views_side_by_side('countries', 'daily_weather')}"

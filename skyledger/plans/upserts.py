@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.loads import batches, monthly
+from skyledger.loads import batches, curated, monthly, quarantine
 from skyledger.loads.responses import raw_country_changes, raw_weather_changes
 from skyledger.sources.inputs import read_table
 from skyledger.sources.store import COUNTRIES, DAILY_WEATHER, RAW_COUNTRIES, RAW_WEATHER, SOURCE, Store
@@ -52,3 +52,19 @@ def incremental_monthly_refresh(spark: SparkSession, data_dir: str, location: st
         monthly.build_monthly_summary(store)
     monthly.upsert_and_refresh(store, read_table(spark, data_dir, "weather_batches"))
     return store.read(monthly.MONTHLY_SUMMARY)
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Upsert weather before its countries, replay the quarantine, and return what became of each row set aside."""
+    store = Store(spark, location).create(copy_of=data_dir)
+    batches.upsert_weather_batches(store, read_table(spark, data_dir, "weather_batches"))
+    batches.upsert_country_batches(store, read_table(spark, data_dir, "country_batches"))
+    quarantine.replay_quarantine(store)
+    return store.read(quarantine.REPLAY_OUTCOMES)
+
+
+def curated_weather(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Write a gapless daily series without impossible readings, with short temperature holes estimated and marked."""
+    store = Store(spark, location).create(copy_of=data_dir)
+    curated.curate_weather(store)
+    return store.read(curated.CURATED_WEATHER)

@@ -1,5 +1,6 @@
 """The results of :mod:`skyledger.plans.upserts` in DuckDB's SQL."""
 
+from skyledger.plans.analysis_sql import estimates_for
 from skyledger.plans.common_sql import (
     BATCH_WINNERS,
     BOTH,
@@ -10,6 +11,8 @@ from skyledger.plans.common_sql import (
     READINGS,
     USABLE_LISTS,
     USABLE_WEATHER,
+    WEATHER,
+    each,
     mean,
     total,
     upserted,
@@ -28,13 +31,13 @@ RAW_COUNTRIES_REPLACE = _raw_layer("raw_countries", USABLE_LISTS, "region_name")
 
 RAW_WEATHER_UPSERT = _raw_layer("raw_weather", USABLE_WEATHER, "country_name")
 
-_LAST_COUNTRY_ROWS = f"""(
+LAST_COUNTRY_ROWS = f"""(
     FROM {COMPLETE_COUNTRY_ROWS}
     QUALIFY row_number() OVER (PARTITION BY country_name ORDER BY staged_at DESC, row_id DESC) = 1
 )"""
 COUNTRIES_UPSERT = f"""
     SELECT country_name, {COUNTRY_VALUES}, coalesce(staged_at, loaded_at) AS loaded_at
-    FROM {upserted("countries", _LAST_COUNTRY_ROWS, "country_name")}
+    FROM {upserted("countries", LAST_COUNTRY_ROWS, "country_name")}
 """
 
 _FACTS = upserted("daily_weather", BATCH_WINNERS, "country_name, date")
@@ -57,3 +60,48 @@ INCREMENTAL_MONTHLY_REFRESH = f"""
         count(row_id) > 0 AS refreshed
     FROM (SELECT {ONLY_FINITE} FROM {_FACTS}) GROUP BY 1, 2
 """
+
+QUARANTINE_REPLAY = f"""
+    WITH quarantined AS (
+        SELECT DISTINCT * FROM weather_batches
+        WHERE country_name || date IS NULL OR country_name NOT IN (SELECT country_name FROM countries)
+    )
+    SELECT row_id, run_id, country_name, date,
+        CASE WHEN country_name || date IS NULL THEN 'null_key'
+            WHEN country_name NOT IN (SELECT country_name FROM {COMPLETE_COUNTRY_ROWS}) THEN 'unknown_country'
+            WHEN {LAST_DELIVERY} THEN 'loaded' ELSE 'superseded' END AS outcome,
+        CASE WHEN date IS NOT NULL AND country_name IN (SELECT country_name FROM {COMPLETE_COUNTRY_ROWS})
+            THEN max(staged_at) OVER (PARTITION BY country_name, date) END AS loaded_at
+    FROM quarantined
+"""
+
+CURATED_WEATHER = f"""
+    WITH plausible AS (
+        SELECT country_name, date,
+            {each(BOTH, "if(w.temperature_max_c < w.temperature_min_c, NULL, w.{0}) AS {0}")},
+            if(precipitation_mm < 0, NULL, precipitation_mm) AS precipitation_mm, wind_speed_max_kmh,
+            if(sunshine_hours BETWEEN 0 AND 24, sunshine_hours, NULL) AS sunshine_hours,
+            list_count([{each(READINGS, "w.{0}")}]) AS given
+        FROM {WEATHER} AS w
+    ),
+    kept AS (SELECT {ONLY_FINITE} FROM plausible),
+    estimates AS (
+        SELECT country_name, date, max(estimate_c) FILTER (reading = 'temperature_max_c') AS high,
+            max(estimate_c) FILTER (reading = 'temperature_min_c') AS low
+        FROM ({estimates_for("kept")}) GROUP BY ALL
+    ),
+    calendar AS (
+        SELECT country_name, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
+        FROM daily_weather GROUP BY 1
+    ),
+    days AS (
+        SELECT *, (coalesce(temperature_max_c, high) < coalesce(temperature_min_c, low)) IS NOT true AS sound
+        FROM calendar LEFT JOIN kept USING (country_name, date) LEFT JOIN estimates USING (country_name, date)
+    )
+    SELECT country_name, date, coalesce(d.temperature_max_c, if(sound, high, NULL)) AS temperature_max_c,
+        coalesce(d.temperature_min_c, if(sound, low, NULL)) AS temperature_min_c,
+        precipitation_mm, wind_speed_max_kmh, sunshine_hours, given IS NOT NULL AS stored,
+        coalesce(given - list_count([{each(READINGS, "d.{0}")}]), 0)::INT AS readings_removed,
+        sound AND high IS NOT NULL AS max_estimated, sound AND low IS NOT NULL AS min_estimated
+    FROM days AS d
+"""

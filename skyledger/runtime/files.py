@@ -1,5 +1,6 @@
 """Small metadata operations on whichever file system Spark reads a path from."""
 
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -69,3 +70,22 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     finally:
         stream.close()
     rename(spark, draft, path)
+
+
+def replaced_folder(spark: SparkSession, parent: str) -> str:
+    """A new hidden folder, named by the time, that keeps what a write replaces in ``parent``."""
+    folder = f"{parent}/_replaced/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+    make_folder(spark, folder)
+    return folder
+
+
+def move_in(spark: SparkSession, source: str, target: str, replaced: str) -> None:
+    """Give ``source`` the name ``target``. Whatever had that name is kept in the folder ``replaced``."""
+    if exists(spark, target):
+        rename(spark, target, f"{replaced}/{target.rpartition('/')[2]}")
+    rename(spark, source, target)
+
+
+def file_count(spark: SparkSession, folder: str) -> int:
+    system, resolved = resolve(spark, folder)
+    return system.getContentSummary(resolved).getFileCount()

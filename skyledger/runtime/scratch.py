@@ -1,9 +1,10 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from typing import Protocol
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,10 @@ from skyledger.runtime.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-Stage = Callable[[DataFrame], DataFrame]
+
+class Stage(Protocol):
+    def __call__(self, rows: DataFrame, *by: str) -> DataFrame:
+        """Write ``rows`` and read them back. A filter on the columns ``by`` then reads only the rows that it keeps."""
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,13 +39,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *by: str) -> DataFrame:
     """Compute ``rows`` once and read them back from Parquet.
 
     This cuts the lineage, and it gives the planner the true size of the result, so that a join
     broadcasts it only if it really is small.
     """
-    return _write_and_read(rows, new_folder(rows.sparkSession, "result"))
+    return _write_and_read(rows, new_folder(rows.sparkSession, "result"), by)
 
 
 @contextmanager
@@ -49,14 +53,15 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
     """Yield a :func:`materialize` whose results are removed when the block ends."""
     folder = new_folder(spark, "staging")
     try:
-        yield lambda rows: _write_and_read(rows, folder)
+        yield lambda rows, *by: _write_and_read(rows, folder, by)
     finally:
         system, resolved = files.resolve(spark, folder)
         system.cancelDeleteOnExit(resolved)
         system.delete(resolved, True)
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+def _write_and_read(rows: DataFrame, folder: str, by: tuple[str, ...]) -> DataFrame:
     path = f"{folder}/{uuid4().hex}"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, partitionBy=list(by) or None)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return written.select(rows.columns) if by else written

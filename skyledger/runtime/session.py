@@ -10,6 +10,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the partitions of a hot join key even when that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # JSON compresses so well that a file of a few megabytes is worth splitting among the cores.
+    "spark.sql.files.openCostInBytes": "256k",
     # A load generates more than the hundred classes that Spark keeps compiled by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column operation dominates the planning of small jobs.

@@ -4,8 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
 
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -18,18 +16,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
-
-
-def read_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table whose payloads are about to be parsed."""
-    return spread(read_table(spark, data_dir, name))
-
-
-def spread(payloads: DataFrame) -> DataFrame:
-    """Deal out rows whose files are too small to occupy half the cores. Larger input is left as it is.
-
-    JSON compresses so well that a file which Spark would not split can still take long to parse.
-    """
-    cores = payloads.sparkSession.sparkContext.defaultParallelism
-    stored_bytes = payloads._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return payloads.repartition(cores) if stored_bytes < _SMALLEST_SPLIT_BYTES * cores / 2 else payloads

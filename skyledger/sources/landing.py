@@ -57,12 +57,17 @@ def _write_documents(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield pa.record_batch({"files": [batch.num_rows]})
 
 
-def read_country_lists(spark: SparkSession, folder: str) -> DataFrame:
-    """One answered response per landed file: ``response_id``, ``run_id``, ``size_bytes`` and ``payload``."""
+def landed_file_counts(spark: SparkSession, folder: str) -> dict[int, int]:
+    """How many files each run has landed."""
+    return {run: files.file_count(spark, f"{folder}/{_RUN_FOLDER}={run}") for run in landed_runs(spark, folder)}
+
+
+def read_country_lists(spark: SparkSession, folder: str, run_ids: Iterable[int]) -> DataFrame:
+    """An answered response per file of some runs: ``response_id``, ``run_id``, ``size_bytes`` and ``payload``."""
     ids = rf"{_RUN_FOLDER}=(-?\d+)/(-?\d+)\.json$"
     landed = spark.read.format("binaryFile").options(pathGlobFilter="*.json", recursiveFileLookup=True)
     return as_answered(
-        landed.load(folder).select(
+        landed.load([f"{folder}/{_RUN_FOLDER}={run_id}" for run_id in run_ids]).select(
             F.regexp_extract("path", ids, 2).cast("bigint").alias("response_id"),
             F.regexp_extract("path", ids, 1).cast("bigint").alias("run_id"),
             F.col("length").alias("size_bytes"),
@@ -94,8 +99,14 @@ def read_weather_responses(spark: SparkSession, folder: str, run_ids: Iterable[i
 
 
 def write_weather_archive(documents: DataFrame, folder: str) -> None:
-    """Write the result of ``monthly_payloads`` to a new folder, as JSON lines in a subfolder per month."""
-    documents.select("month", "payload").hint("rebalance", "month").write.partitionBy("month").text(folder)
+    """Write the result of ``monthly_payloads`` as JSON lines, in a subfolder of ``folder`` per month.
+
+    The folder gets its name only when it is complete. An earlier archive of that name is kept under ``_replaced``.
+    """
+    spark, parent = documents.sparkSession, posixpath.dirname(files.qualify(documents.sparkSession, folder))
+    draft = f"{parent}/_drafts/{uuid4().hex}"
+    documents.select("month", "payload").hint("rebalance", "month").write.partitionBy("month").text(draft)
+    files.move_in(spark, draft, folder, files.replaced_folder(spark, parent))
 
 
 def read_weather_archive(spark: SparkSession, folder: str) -> DataFrame:

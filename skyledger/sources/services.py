@@ -2,6 +2,7 @@
 
 import http.client
 import json
+import math
 import sys
 import time
 import urllib.error
@@ -50,7 +51,8 @@ class FetchPolicy:
     """How patient and how polite a fetch is.
 
     The back-off doubles after each failed attempt. ``pause_seconds`` is the pause between requests as
-    the service sees it: each of the ``connections`` waits that many times as long.
+    the service sees it: each of the ``connections`` waits that many times as long. A connection is a task, and is
+    given about ``requests_per_task`` at a time, which is all that the loss of an executor makes it repeat.
     """
 
     timeout_seconds: float = 30.0
@@ -58,15 +60,21 @@ class FetchPolicy:
     backoff_seconds: float = 1.0
     pause_seconds: float = 0.5
     connections: int = 8
+    requests_per_task: int = 250
 
     def __post_init__(self):
-        if self.attempts < 1 or self.connections < 1:
-            raise ValueError("a fetch needs at least one attempt and one connection")
+        if min(self.attempts, self.connections, self.requests_per_task) < 1:
+            raise ValueError("a fetch needs at least one attempt, one connection and one request per task")
 
 
 class Service(ABC):
     """Whatever answers requests. :meth:`get` and :meth:`wait` are static because they run in tasks."""
 
+    def waves(self, requests: DataFrame, policy: FetchPolicy) -> list[DataFrame]:
+        """``requests`` in portions, to be fetched and written one after another."""
+        count = max(1, math.ceil(requests.count() / (policy.connections * policy.requests_per_task)))
+        return [requests.where(F.pmod(F.hash("request_id"), F.lit(count)) == wave) for wave in range(count)]
+
     @abstractmethod
     def route(self, requests: DataFrame, policy: FetchPolicy) -> DataFrame:
         """Spread ``requests`` over tasks, adding the column ``target`` that :meth:`get` is called with."""
@@ -111,6 +119,10 @@ class RecordedService(Service):
         self.responses = responses
         self.key = key
 
+    def waves(self, requests: DataFrame, policy: FetchPolicy) -> list[DataFrame]:
+        """A replay is cheap to repeat, so it is one wave."""
+        return [requests]
+
     def route(self, requests: DataFrame, policy: FetchPolicy) -> DataFrame:
         answer = F.struct("http_status", "payload")
         answers = [

@@ -1,7 +1,5 @@
 """The store: a raw layer of payloads as received and a clean layer of typed rows."""
 
-from collections.abc import Callable
-from contextlib import closing
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +10,10 @@ from skyledger.runtime.scratch import new_folder
 from skyledger.runtime.threads import concurrently
 from skyledger.schemas import BIGINT, DAY_KEY, INT, TIMESTAMP, struct
 from skyledger.sources.inputs import table_path
-from skyledger.sources.table import Partitioning, Table, TableSpec, Version
+from skyledger.sources.table import Partitioning, Table, TableSpec
 
 # Every stored row says where it came from: the run, and the time, id and position of its response or
-# batch row. The newest source wins an upsert, so loads can be repeated, split and reordered freely.
+# batch row. A response replaces only an older source, so its loads can be repeated, split and reordered freely.
 # Rows taken over from existing tables have no source and yield to any load.
 SOURCE = struct(run_id=BIGINT, source_at=TIMESTAMP, source_id=BIGINT, source_pos=INT)
 NEWEST_SOURCE = ("source_at", "source_id", "source_pos")
@@ -42,8 +40,8 @@ class Store:
     def __init__(self, spark: SparkSession, location: str | None = None):
         """Without a ``location``, the store is a trial one that lasts as long as the application."""
         self.spark = spark
+        self.is_trial = not location
         self.location = str(location).rstrip("/") if location else new_folder(spark, "store")
-        self._tables: dict[TableSpec, Table] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> "Store":
@@ -57,7 +55,7 @@ class Store:
         """Create those of the main tables that are absent.
 
         They start empty, or with the rows of the same tables in the data folder ``copy_of``. That
-        folder is only ever read, and a partition is copied when it is first changed.
+        folder is only ever read, and a table is copied when it is first written or published.
         """
         if copy_of and not files.exists(self.spark, str(copy_of)):
             raise FileNotFoundError(f"no data folder at {copy_of}")
@@ -67,23 +65,23 @@ class Store:
         return self
 
     def table(self, spec: TableSpec) -> Table:
-        return self._tables.setdefault(spec, Table(self.spark, self.location, spec))
+        return Table(self.spark, self.location, spec)
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
-    def upsert(self, changes: Changes, force: bool = False) -> None:
-        """Upsert into several tables, rewriting the partitions that change."""
-        self._apply(changes, partial(Table.write_merged, force=force))
+    def upsert(self, changes: Changes, force: bool = False, distinct: bool = False) -> None:
+        """Upsert into several tables, as :meth:`Table.write_merged` describes it.
 
-    def stack(self, changes: Changes) -> None:
-        """Upsert into several tables by adding a layer to each; for small and frequent batches."""
-        self._apply(changes, Table.write_stacked)
-
-    def _apply(self, changes: Changes, write: Callable[[Table, DataFrame], Version | None]) -> None:
-        """Write all tables at once but publish them in order, so that none is ahead of an earlier one."""
+        All are written at once, from the store as it was. They are then published in order, up to the first that
+        failed, so that none is ever ahead of an earlier one.
+        """
         tables = [self.table(spec) for spec in changes]
-        writes = [partial(write, table, changes[table.spec]) for table in tables]
-        with closing(concurrently(self.spark, *writes)) as versions:
-            for table, version in zip(tables, versions):
-                table.publish(version)
+        writes = [partial(table.write_merged, changes[table.spec], force, distinct) for table in tables]
+        drafts = []
+        try:
+            for draft in concurrently(self.spark, *writes):
+                drafts.append(draft)
+        finally:
+            for table, draft in zip(tables, drafts):
+                table.publish(draft)

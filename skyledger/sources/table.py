@@ -1,58 +1,56 @@
-"""Keyed upserts on plain Parquet.
+"""Keyed upserts on folders of plain Parquet, such as ``daily_weather/part=2026-01-01/*.parquet``.
 
-Spark cannot overwrite Parquet that it is reading, and an overwrite that stops half way loses rows. So
-every write puts the partitions it changes into a new folder, a *layer*, and then publishes a small
-version file that says which layers make up each partition::
+Spark cannot overwrite Parquet that it is reading, and an overwrite that stops half way loses rows. So the partitions
+that change are written to a hidden draft first, which is then *published*: one rename marks it as complete, and its
+partitions change places with the old ones. If that stops, the next write finishes it.
 
-    daily_weather/_versions/00000002.json
-    daily_weather/00000002-5f3a9c1e/part=2026-01-01/*.parquet
-
-Until that file exists readers see the previous version, and a DataFrame keeps the version it was
-opened on. Nothing is ever deleted or overwritten. A table has one writer at a time.
+Nothing is deleted. What a write replaces is kept under ``_replaced``, which readers ignore and a retention job may
+clear. A table has one writer at a time, and a DataFrame over it lasts until its partitions are next written.
 """
 
-import json
+import math
 from collections.abc import Collection
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.operators.keyed import latest
 from skyledger.runtime import files
 
-MAX_LAYERS = 8
 _FILES_PER_TASK = 3
-_ORIGIN = "origin"
-_PART = "part"
+_PART, _LANE = "part", "_lane"
 _WHOLE = "all"
-
-Layers = dict[str, list[str]]
+# The name that Spark gives to the partition of nulls. Here it only ever holds the schema of an empty table.
+_NO_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_ORIGIN, _COMPLETE, _LAST_WRITE = "_origin", "_complete", "_write-"
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A partition per value of ``column``, or per ``day``, ``month`` or ``year`` of it."""
+    """A partition per value of ``column``, per ``day``, ``month`` or ``year`` of it, or per bucket of its hash."""
 
     column: str
     period: str | None = None
+    buckets: int | None = None
 
     def value(self) -> Column:
+        if self.buckets:
+            return F.pmod(F.xxhash64(self.column), F.lit(self.buckets))
         if self.period is None:
             return F.col(self.column)
         return F.to_date(self.column) if self.period == "day" else F.trunc(F.to_date(self.column), self.period)
 
-    def among(self, partitions: list[str]) -> Column:
+    def among(self, partitions: Collection[str]) -> Column:
         """Whether a row is in one of ``partitions``, with bounds on the bare column that a scan can use."""
-        if self.period is None:
-            return self.value().isin(partitions)
+        listed = self.value().isin(*partitions)
+        if self.period is None or not partitions:
+            return listed
         end = f"DATE '{max(partitions)}' + INTERVAL 1 {self.period}"
-        bounds = F.expr(f"{self.column} >= DATE '{min(partitions)}' AND {self.column} < {end}")
-        return bounds & self.value().isin(partitions)
+        return F.expr(f"{self.column} >= DATE '{min(partitions)}' AND {self.column} < {end}") & listed
 
 
 @dataclass(frozen=True, eq=False)
@@ -71,21 +69,11 @@ class TableSpec:
 
 
 @dataclass(frozen=True)
-class Version:
-    """The layers of each partition. The Parquet at ``origin``, if any, can be the lowest of them."""
-
-    number: int = 0
-    origin: str | None = None
-    layers: Layers = field(default_factory=dict)
-
-    def is_fresh_copy(self) -> bool:
-        return self.origin is not None and not self.layers
-
-    def layers_of(self, partitions: Collection[str]) -> Layers:
-        return {part: self.layers.get(part, []) for part in partitions}
+class Draft:
+    """Partitions that are written but not published, and the write that was the last when they were begun."""
 
-    def followed_by(self, changed: Layers) -> "Version":
-        return Version(self.number + 1, self.origin, self.layers | changed)
+    folder: str
+    follows: list[str]
 
 
 class Table:
@@ -95,149 +83,147 @@ class Table:
         self.spark = spark
         self.spec = spec
         self.path = f"{location}/{spec.name}"
-        self._seen = Version()
-
-    def version(self) -> Version:
-        """The newest published version; number 0 if there is none."""
-        if self._seen.number == 0 or files.exists(self.spark, self._version_file(self._seen.number + 1)):
-            names = files.child_names(self.spark, f"{self.path}/_versions")
-            numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-            if numbers:
-                published = json.loads(files.read_text(self.spark, self._version_file(max(numbers))))
-                self._seen = Version(**published["version"])
-        return self._seen
 
     def exists(self) -> bool:
-        return self.version().number > 0
+        return any(name in (_ORIGIN, _COMPLETE) or name.startswith(_LAST_WRITE) for name in self._children())
 
     def create(self, origin: str | None = None) -> None:
-        """Create the table if absent: empty, or as a copy-on-write copy of the Parquet at ``origin``."""
-        if not self.exists():
-            self.publish(Version(1, origin))
+        """Create the table if absent: empty, or with the rows at ``origin``, which its first write copies."""
+        if self.exists():
+            return
+        if origin:
+            files.publish_text(self.spark, f"{self.path}/{_ORIGIN}", origin)
+        else:
+            files.make_folder(self.spark, f"{self.path}/{_LAST_WRITE}0")
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or only of those named."""
-        if partitions is None and self.version().is_fresh_copy():
-            return self._parquet(self.version().origin)
-        version = self._version_by_partition()
-        wanted = version.layers if partitions is None else version.layers_of(partitions)
-        stacked = {part: layers for part, layers in wanted.items() if len(layers) > 1}
-        single = self._scan(version, {part: wanted[part] for part in wanted if part not in stacked})
-        return single.union(self._one_per_key(self._scan(version, stacked))) if stacked else single
+        reader, children = self.spark.read.schema(self.spec.schema), self._children()
+        if _ORIGIN in children and _COMPLETE not in children:
+            origin = reader.parquet(files.read_text(self.spark, f"{self.path}/{_ORIGIN}"))
+            whole = partitions is None or self.spec.partitioning is None
+            return origin if whole else origin.where(self.spec.partitioning.among(partitions))
+        folders = {
+            part: f"{parent}/{_PART}={part}"
+            for parent in (self.path, f"{self.path}/{_COMPLETE}")
+            for part in files.partition_values(self.spark, parent, _PART)
+            if partitions is None or part in partitions
+        }
+        return reader.parquet(*folders.values()) if folders else self._empty()
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` fall in. These are months, days or runs, so there are few."""
+        """The partitions that ``rows`` fall in. These are months, days, runs or buckets, so there are few."""
         if self.spec.partitioning is None:
             return [_WHOLE]
         return sorted(str(part) for (part,) in rows.select(self.spec.partitioning.value()).distinct().collect())
 
     def partitions_from(self, first: date) -> list[str]:
-        """The partitions that begin on ``first`` or later, of a table that is partitioned by a period."""
-        return [part for part in self._version_by_partition().layers if date.fromisoformat(part) >= first]
+        """The written partitions that begin on ``first`` or later, of a table that is partitioned by a period."""
+        return [part for part in self._written() if part != _NO_PARTITION and date.fromisoformat(part) >= first]
 
-    def write_merged(self, rows: DataFrame, force: bool = False) -> Version | None:
-        """Rewrite the partitions that ``rows`` touch, if any, and return the version to :meth:`publish`.
+    def upsert(self, rows: DataFrame, distinct: bool = False) -> None:
+        self.publish(self.write_merged(rows, distinct=distinct))
 
-        A new row replaces the whole stored row of its key unless that one takes precedence. With
-        ``force`` it always does.
+    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
+        """Let ``rows``, whose keys are unique, stand for the named partitions or for the whole table."""
+        if partitions is not None and _ORIGIN in self._children():
+            self.settle()
+        self._finish_publishing()
+        draft = self._write(self._in_lanes(self._conform(rows)).sortWithinPartitions(_PART, *self.spec.key))
+        filled = files.partition_values(self.spark, draft.folder, _PART)
+        emptied = sorted(set(self._written() if partitions is None else partitions).difference(filled))
+        if not filled and not emptied:
+            emptied = [_NO_PARTITION if self.spec.partitioning else _WHOLE]
+        for part in emptied:
+            files.make_folder(self.spark, f"{draft.folder}/{_PART}={part}")
+        if not filled:
+            self._empty().write.mode("append").parquet(f"{draft.folder}/{_PART}={emptied[0]}")
+        self.publish(draft)
+
+    def settle(self) -> None:
+        """Give a table that was never written files of its own, so that any Parquet reader can open its folder."""
+        self._finish_publishing()
+        if not self._written():
+            self.replace(self.read())
+
+    def write_merged(self, rows: DataFrame, force: bool = False, distinct: bool = False) -> Draft | None:
+        """Write the partitions that ``rows`` touch, if any, and return the draft to :meth:`publish`.
+
+        A new row replaces the whole stored row of its key unless that one takes precedence. With ``force`` it
+        always does. ``distinct`` promises that ``rows`` repeat no key. They are read twice, so stage costly ones.
         """
+        self._finish_publishing()
         touched = self.partitions_of(rows)
         if not touched:
             return None
-        version = self._version_by_partition()
-        stored = self._scan(version, version.layers_of(touched)).withColumn("_new", F.lit(False))
-        both = stored.union(self._conform(rows).withColumn("_new", F.lit(True)))
-        order = ("_new", *self.spec.precedence) if force else (*self.spec.precedence, "_new")
-        merged = latest(both, self.spec.key, order)
-        return version.followed_by(self._write_layer(version, merged, rebalance=len(touched) > _FILES_PER_TASK))
-
-    def write_stacked(self, rows: DataFrame) -> Version | None:
-        """Like :meth:`write_merged`, but write only ``rows``, computed once, and leave the merge to readers.
-
-        The cost follows the batch and not the table, which suits streams. When a partition reaches
-        :data:`MAX_LAYERS`, all but the lowest, which may be far larger, are merged into one.
-        """
-        version = self._version_by_partition()
-        added = self._write_layer(version, self._one_per_key(self._conform(rows)))
-        stacked = {part: layers + added[part] for part, layers in version.layers_of(added).items()}
-        upper = {part: layers[1:] for part, layers in stacked.items() if len(layers) >= MAX_LAYERS}
-        for part, merged in self._merge_layers(version, upper).items():
-            stacked[part] = stacked[part][:1] + merged
-        return version.followed_by(stacked) if stacked else None
-
-    def publish(self, version: Version | None) -> None:
-        """Make a written version the current one; fails if another writer came first."""
-        if version is not None:
-            text = json.dumps({"schema": self.spec.schema.simpleString(), "version": asdict(version)})
-            files.publish_text(self.spark, self._version_file(version.number), text)
-            self._seen = version
-
-    def upsert(self, rows: DataFrame) -> None:
-        self.publish(self.write_merged(rows))
-
-    def stack(self, rows: DataFrame) -> None:
-        self.publish(self.write_stacked(rows))
+        stored = self.read(None if _ORIGIN in self._children() else touched)
+        return self._write(self.merged(stored, rows, len(touched), force, distinct))
 
-    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
-        """Let ``rows``, whose keys are unique, stand for the named partitions or for the whole table."""
-        version = Version(self.version().number) if partitions is None else self._version_by_partition()
-        emptied = {part: [] for part in partitions or ()}
-        self.publish(version.followed_by(emptied | self._write_layer(version, self._conform(rows))))
-
-    def compact(self) -> None:
-        """Merge each partition that has several layers, so that readers no longer have to."""
-        version = self.version()
-        stacked = {part: layers for part, layers in version.layers.items() if len(layers) > 1}
-        if stacked:
-            self.publish(version.followed_by(self._merge_layers(version, stacked)))
-
-    def unused_folders(self) -> list[str]:
-        """Folders of superseded or unfinished writes, which a retention job may remove between loads."""
-        current = self.version().layers
-        return [
-            self._folder(layer, part)
-            for layer in files.child_names(self.spark, self.path)
-            for part in files.partition_values(self.spark, f"{self.path}/{layer}", _PART)
-            if layer not in current.get(part, [])
-        ]
-
-    def _version_by_partition(self) -> Version:
-        """The current version. That of a fresh copy does not know yet which partitions its origin has."""
-        version = self.version()
-        if not version.is_fresh_copy():
-            return version
-        partitions = self.partitions_of(self._parquet(version.origin))
-        return Version(version.number, version.origin, {part: [_ORIGIN] for part in partitions})
-
-    def _merge_layers(self, version: Version, layers: Layers) -> Layers:
-        return self._write_layer(version, self._one_per_key(self._scan(version, layers))) if layers else {}
-
-    def _write_layer(self, version: Version, rows: DataFrame, rebalance: bool = True) -> Layers:
-        """Write ``rows`` sorted by key, which lets a lookup skip row groups.
-
-        A task writes a file for each partition that it holds rows of. With many partitions, a shuffle
-        that splits the large ones and joins the small ones is worth its cost in evenly sized files.
+    def merged(self, stored: DataFrame, rows: DataFrame, parts: int, force: bool, distinct: bool) -> DataFrame:
+        """What an upsert into so many ``parts`` writes. The one shuffle and sort that merge also lay out the files.
+
+        A hot key is reduced to one row per task before any shuffle.
+        """
+        key, precedence = self.spec.key, self.spec.precedence
+        rows = self._conform(rows)
+        if self.spec.partitioning and not distinct:
+            rows = latest(rows, key, precedence)
+        both = stored.withColumn("_new", F.lit(False)).union(rows.withColumn("_new", F.lit(True)))
+        order = ("_new", *precedence) if force else (*precedence, "_new")
+        together = (_PART, _LANE, *key) if self.spec.partitioning else key
+        standing = F.row_number().over(Window.partitionBy(*together).orderBy(*map(F.desc, order)))
+        return self._in_lanes(both, parts).withColumn("_standing", standing).where("_standing = 1")
+
+    def publish(self, draft: Draft | None) -> None:
+        """Make a draft part of the table; fails if another writer came first."""
+        if draft is None:
+            return
+        if draft.follows != self._last_write():
+            raise FileExistsError(f"{self.path} was written by someone else in the meantime")
+        files.rename(self.spark, draft.folder, f"{self.path}/{_COMPLETE}")
+        self._finish_publishing()
+
+    def _finish_publishing(self) -> None:
+        """Move the partitions of a complete draft in. Every step can be the last, and can be repeated."""
+        children, complete = self._children(), f"{self.path}/{_COMPLETE}"
+        if _COMPLETE not in children:
+            return
+        replaced = files.replaced_folder(self.spark, self.path)
+        for part in files.partition_values(self.spark, complete, _PART):
+            files.move_in(self.spark, f"{complete}/{_PART}={part}", f"{self.path}/{_PART}={part}", replaced)
+        for name in children:
+            if name == _ORIGIN or name.startswith(_LAST_WRITE):
+                files.rename(self.spark, f"{self.path}/{name}", f"{replaced}/{name}")
+        files.rename(self.spark, complete, f"{self.path}/{_LAST_WRITE}{uuid4().hex}")
+
+    def _in_lanes(self, rows: DataFrame, parts: int | None = None) -> DataFrame:
+        """Add each row's partition, and shuffle so that a task gets a few lanes of a few partitions.
+
+        A task writes one file for each partition that it has rows of. If their number is not known, adaptive
+        execution splits and joins them by size instead.
         """
-        layer = f"{version.number + 1:08d}-{uuid4().hex[:8]}"
-        partitioning = self.spec.partitioning
-        part = partitioning.value() if partitioning else F.lit(_WHOLE)
-        rows = rows.select(*self.spec.schema.names, part.alias(_PART))
-        if partitioning and rebalance:
-            rows = rows.hint("rebalance", _PART)
-        rows.sortWithinPartitions(_PART, *self.spec.key).write.partitionBy(_PART).parquet(f"{self.path}/{layer}")
-        return {value: [layer] for value in files.partition_values(self.spark, f"{self.path}/{layer}", _PART)}
-
-    def _scan(self, version: Version, wanted: Layers) -> DataFrame:
-        """All rows of the ``wanted`` layers, unmerged."""
-        folders = [self._folder(layer, part) for part in wanted for layer in wanted[part] if layer != _ORIGIN]
-        scans = [self._parquet(*folders)] if folders else []
-        if from_origin := [part for part in wanted if _ORIGIN in wanted[part]]:
-            origin, partitioning = self._parquet(version.origin), self.spec.partitioning
-            scans.append(origin.where(partitioning.among(from_origin)) if partitioning else origin)
-        return reduce(DataFrame.union, scans) if scans else self._empty()
-
-    def _one_per_key(self, rows: DataFrame) -> DataFrame:
-        return latest(rows, self.spec.key, self.spec.precedence)
+        if self.spec.partitioning is None:
+            return rows.withColumn(_PART, F.lit(_WHOLE))
+        rows = rows.withColumn(_PART, self.spec.partitioning.value())
+        if parts is None:
+            return rows.hint("rebalance", _PART)
+        lanes = math.ceil(_FILES_PER_TASK * int(self.spark.conf.get("spark.sql.shuffle.partitions")) / parts)
+        lane = F.pmod(F.hash(self.spec.key[0]), F.lit(lanes))
+        return rows.withColumn(_LANE, lane).repartition(_PART, _LANE)
+
+    def _write(self, rows: DataFrame) -> Draft:
+        draft = Draft(f"{self.path}/_drafts/{uuid4().hex}", self._last_write())
+        rows.select(*self.spec.schema.names, _PART).write.partitionBy(_PART).parquet(draft.folder)
+        return draft
+
+    def _children(self) -> list[str]:
+        return files.child_names(self.spark, self.path)
+
+    def _written(self) -> list[str]:
+        return files.partition_values(self.spark, self.path, _PART)
+
+    def _last_write(self) -> list[str]:
+        return [name for name in self._children() if name.startswith(_LAST_WRITE)]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` in this table's session and with its columns, null where ``rows`` lack one."""
@@ -246,12 +232,3 @@ class Table:
     def _empty(self) -> DataFrame:
         nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in self.spec.schema)
         return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-
-    def _parquet(self, *paths: str) -> DataFrame:
-        return self.spark.read.schema(self.spec.schema).parquet(*paths)
-
-    def _folder(self, layer: str, part: str) -> str:
-        return f"{self.path}/{layer}/{_PART}={part}"
-
-    def _version_file(self, number: int) -> str:
-        return f"{self.path}/_versions/{number:08d}.json"

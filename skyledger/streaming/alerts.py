@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from skyledger.operators.constraints import weather_key_rules
 from skyledger.operators.countries import flag_known
 from skyledger.operators.quality import range_rules, rows_per_broken_rule
+from skyledger.runtime.scratch import materialize
 from skyledger.schemas import BIGINT, DATE, STRING, TIMESTAMP, struct
 from skyledger.sources.store import COUNTRIES, Store
 from skyledger.streaming.sinks import checkpointed
@@ -23,7 +24,8 @@ def raise_alerts(
 ) -> DataStreamWriter:
     """Append alerts to the store's ``quality_alerts`` folder, exactly once per row and rule.
 
-    Only rows that break a rule are remembered, so the state grows with the alerts and not the stream.
+    Only rows that break a rule are remembered, so the state grows with the alerts and not the stream. Names are
+    checked against a copy of the countries as they were when the job started.
     """
     flagged = _flag_known(weather_batches, store.read(COUNTRIES), max_broadcast_bytes)
     alerts = rows_per_broken_rule(flagged, weather_key_rules() | range_rules()).select(*ALERT.names)
@@ -41,7 +43,7 @@ def _alerts_folder(store: Store) -> str:
 
 def _flag_known(rows: DataFrame, countries: DataFrame, max_broadcast_bytes: int) -> DataFrame:
     """Stateful streams run without adaptive execution, so names too many to broadcast are salted."""
-    names = countries.select("country_name")
+    names = materialize(countries.select("country_name"))
     (size,) = names.agg(F.zeroifnull(F.sum(F.octet_length("country_name") + _BYTES_PER_ROW))).first()
     if size <= max_broadcast_bytes:
         return flag_known(rows, F.broadcast(names))

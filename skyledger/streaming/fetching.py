@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from skyledger.loads.full import FETCH_KEY
+from skyledger.loads.responses import FETCH_KEY
 from skyledger.operators.countries import accepted_countries
 from skyledger.operators.fetch_health import BURST_GAP, attempt_counts, failure_bursts
 from skyledger.operators.responses import FIRST_HTTP_ERROR, HTTP_THROTTLED, answered, is_usable_weather, once
+from skyledger.runtime.scratch import staging
 from skyledger.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, TIMESTAMP, struct
 from skyledger.sources.store import BY_RUN, Store
-from skyledger.sources.table import Partitioning, TableSpec
-from skyledger.streaming.sinks import each_batch, figures_table, keep_updated, read_figures
+from skyledger.sources.table import Partitioning, Table, TableSpec
+from skyledger.streaming.sinks import each_batch, keep_updated
 
-FETCH_HEALTH = figures_table(
+FETCH_HEALTH = TableSpec(
     "fetch_health",
     struct(
         window_start=TIMESTAMP,
@@ -25,7 +26,7 @@ FETCH_HEALTH = figures_table(
         avg_elapsed_ms=DOUBLE,
     ),
     ("window_start",),
-    Partitioning("window_start", "month"),
+    partitioning=Partitioning("window_start", "month"),
 )
 FAILURES = TableSpec(
     "failures",
@@ -39,11 +40,11 @@ FAILURE_BURSTS = TableSpec(
     ("country_name", "last_at"),
     partitioning=Partitioning("last_at", "day"),
 )
-COUNTRY_SERVICE = figures_table(
+COUNTRY_SERVICE = TableSpec(
     "country_service",
     struct(run_id=BIGINT, country_name=STRING, listed_at=TIMESTAMP, attempts=BIGINT, served=BOOLEAN),
     FETCH_KEY,
-    BY_RUN,
+    partitioning=BY_RUN,
 )
 
 
@@ -64,28 +65,34 @@ def watch_health(responses: DataFrame, store: Store, width: str = "10 minutes")
 
 
 def read_health(store: Store) -> DataFrame:
-    return read_figures(store, FETCH_HEALTH)
+    return store.read(FETCH_HEALTH)
 
 
 def watch_bursts(responses: DataFrame, store: Store) -> DataStreamWriter:
     """Keep :data:`FAILURE_BURSTS` current.
 
     A late failure can join two bursts, and Spark's session windows can revise none without holding and
-    rewriting them all. Here a batch reopens only the bursts that end near or after its oldest failure,
-    and reads only the days that those cover.
+    rewriting them all. Here a batch reopens only bursts of its own countries: those that end near or after that
+    country's oldest failure in the batch. Only the days that these cover are read and written.
     """
     failures, bursts = store.table(FAILURES), store.table(FAILURE_BURSTS)
 
+    def from_first_day(table: Table, moments: DataFrame) -> DataFrame:
+        (first,) = moments.agg(F.to_date(F.min("since"))).first()
+        return table.read(table.partitions_from(first) if first else []).join(moments, "country_name")
+
     def apply(batch: DataFrame, _: int) -> None:
-        (oldest,) = batch.agg(F.min("received_at")).first()
-        if oldest is None:
-            return
-        failures.stack(batch)
-        first_open_day = (oldest - BURST_GAP).date()
-        reopened = bursts.partitions_from(first_open_day)
-        (earliest,) = bursts.read(reopened).agg(F.min(F.to_date("first_at"))).first()
-        recent = failures.read(failures.partitions_from(min(first_open_day, earliest or first_open_day)))
-        bursts.replace(failure_bursts(recent).where(F.to_date("last_at") >= first_open_day), reopened)
+        with staging(store.spark) as stage:
+            batch = stage(batch)
+            failures.upsert(batch)
+            near = batch.groupBy("country_name").agg((F.min("received_at") - F.lit(BURST_GAP)).alias("since"))
+            reopened = stage(from_first_day(bursts, near).where("last_at >= since").drop("since"))
+            starts = near.union(reopened.select("country_name", "first_at"))
+            starts = stage(starts.groupBy("country_name").agg(F.min("since").alias("since")))
+            renewed = stage(failure_bursts(from_first_day(failures, starts).where("received_at >= since")))
+            if days := bursts.partitions_of(reopened.unionByName(renewed)):
+                untouched = bursts.read(days).join(reopened, list(FAILURE_BURSTS.key), "left_anti")
+                bursts.replace(untouched.unionByName(renewed), days)
 
     return each_batch(responses.where(~answered()).select(*FAILURES.schema.names), store, "bursts", apply)
 
@@ -119,5 +126,5 @@ def watch_service(country_responses: DataFrame, weather_responses: DataFrame, st
 
 def read_skipped_countries(store: Store) -> DataFrame:
     """The countries that a run has listed and, so far, left without weather."""
-    unserved = read_figures(store, COUNTRY_SERVICE).where(F.isnotnull("listed_at") & ~F.col("served"))
+    unserved = store.read(COUNTRY_SERVICE).where(F.isnotnull("listed_at") & ~F.col("served"))
     return unserved.select(*FETCH_KEY, "listed_at", F.col("attempts").alias("failed_attempts"))

@@ -13,7 +13,8 @@ def load_countries(responses: DataFrame, store: Store) -> DataStreamWriter:
     """Upsert the accepted records of arriving country lists and quarantine the others."""
 
     def apply(batch: DataFrame, _: int) -> None:
-        store.stack(clean_country_changes(judge_countries(batch)))
+        with staging(store.spark) as stage:
+            store.upsert(clean_country_changes(stage(judge_countries(batch))))
 
     return each_batch(responses, store, "load_countries", apply)
 
@@ -23,6 +24,6 @@ def load_weather(responses: DataFrame, store: Store) -> DataStreamWriter:
 
     def apply(batch: DataFrame, _: int) -> None:
         with staging(store.spark) as stage:
-            store.stack(weather_changes(store, batch, stage))
+            store.upsert(weather_changes(store, batch, stage))
 
     return each_batch(responses, store, "load_weather", apply)

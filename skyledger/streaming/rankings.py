@@ -1,8 +1,8 @@
 """Temperature and rainfall figures that stay current while corrections replace earlier readings.
 
-A correction must withdraw the readings it replaces, which a streaming aggregate cannot do. So the
-winning row of each day is kept in a table, with a tally per country and month above it. A batch
-recomputes only the months and the countries that it touches.
+A correction must withdraw the readings it replaces, which a running sum cannot do. So the state of a country's month
+holds the winning row of each of its days, and a batch fetches and tallies only the months that it has rows of. The
+tallies are kept in buckets of countries, from which the figures of just the batch's countries are added up again.
 """
 
 from pyspark.sql import DataFrame
@@ -10,24 +10,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.functions import exact
-from skyledger.loads.monthly import MONTH_KEY, days_within, touched_months
+from skyledger.functions.dates import month_of
+from skyledger.loads.monthly import MONTH_KEY
 from skyledger.operators.climate import monthly_tallies
 from skyledger.operators.constraints import has_day_key
 from skyledger.runtime.scratch import staging
-from skyledger.runtime.threads import run_all
-from skyledger.schemas import BIGINT, DATE, DAY_KEY, DOUBLE, STRING, WEATHER_BATCHES, struct
-from skyledger.sources.store import BY_MONTH, Store
+from skyledger.schemas import BIGINT, DATE, DOUBLE, READINGS, STRING, struct
+from skyledger.sources.store import Store
 from skyledger.sources.table import Partitioning, TableSpec
-from skyledger.streaming.sinks import each_batch, figures_table, read_figures, write_figures
+from skyledger.streaming.sinks import each_batch
 
-RANKED_DAYS = TableSpec("ranked_days", WEATHER_BATCHES, DAY_KEY, ("staged_at", "row_id"), BY_MONTH)
-RANKED_MONTHS = figures_table(
+BY_NAME = Partitioning("country_name", buckets=16)
+RANKED_MONTHS = TableSpec(
     "ranked_months",
     struct(country_name=STRING, month=DATE, temperature=exact.TALLY, rain=exact.TALLY),
     MONTH_KEY,
-    Partitioning("month", "year"),
+    partitioning=BY_NAME,
 )
-RANKING_FIGURES = figures_table(
+RANKING_FIGURES = TableSpec(
     "ranking_figures",
     struct(
         country_name=STRING,
@@ -37,28 +37,38 @@ RANKING_FIGURES = figures_table(
         total_precipitation_mm=DOUBLE,
     ),
     ("country_name",),
+    partitioning=BY_NAME,
 )
 
 
 def keep_rankings(weather_batches: DataFrame, store: Store) -> DataStreamWriter:
     """Keep :data:`RANKING_FIGURES` current. Rows without a name or date are ignored."""
+    row = F.struct("staged_at", "row_id", "date", *READINGS)
+    winners = F.array(*(F.max(F.when(F.col("day") == day, row)) for day in range(1, 32)))
+    changed_months = (
+        weather_batches.where(has_day_key())
+        .withColumn("day", F.dayofmonth("date"))
+        .groupBy("country_name", month_of("date"))
+        .agg(F.array_compact(winners).alias("days"))
+    )
+    months = store.table(RANKED_MONTHS)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        days = store.table(RANKED_DAYS)
+    def apply(batch: DataFrame, _: int) -> None:
         with staging(store.spark) as stage:
-            _, touched = run_all(store.spark, lambda: days.stack(batch), lambda: stage(touched_months(batch)))
-            write_figures(store, RANKED_MONTHS, monthly_tallies(days_within(days, touched)), batch_id)
-            months = store.read(RANKED_MONTHS).join(touched, "country_name", "left_semi")
-            write_figures(store, RANKING_FIGURES, _all_time_figures(months), batch_id)
+            tallies = stage(monthly_tallies(batch.select("country_name", F.inline("days"))))
+            months.upsert(tallies, distinct=True)
+            touched = months.read(months.partitions_of(tallies)).join(tallies, "country_name", "left_semi")
+            store.table(RANKING_FIGURES).upsert(stage(all_time_figures(touched)), distinct=True)
 
-    return each_batch(weather_batches.where(has_day_key()), store, "rankings", apply)
+    return each_batch(changed_months, store, "rankings", apply).outputMode("update")
 
 
 def read_rankings(store: Store) -> DataFrame:
-    return read_figures(store, RANKING_FIGURES)
+    return store.read(RANKING_FIGURES)
 
 
-def _all_time_figures(months: DataFrame) -> DataFrame:
+def all_time_figures(months: DataFrame) -> DataFrame:
+    """Each country's figures from the tallies of all its months."""
     tallies = months.groupBy("country_name").agg(exact.merge("temperature"), exact.merge("rain"))
     return tallies.select(
         "country_name",

@@ -3,13 +3,11 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from skyledger.schemas import BIGINT, struct
+from skyledger.runtime.scratch import staging
 from skyledger.sources.store import Store
-from skyledger.sources.table import Partitioning, TableSpec
+from skyledger.sources.table import TableSpec
 
 
 def checkpointed(stream: DataFrame, store: Store, job: str) -> DataStreamWriter:
@@ -22,22 +20,11 @@ def each_batch(stream: DataFrame, store: Store, job: str, apply: Callable[[DataF
     return checkpointed(stream, store, job).foreachBatch(apply)
 
 
-def figures_table(
-    name: str, schema: StructType, key: tuple[str, ...], partitioning: Partitioning | None = None
-) -> TableSpec:
-    """A table of running figures, in which those from the latest batch count."""
-    return TableSpec(name, struct(schema, batch_id=BIGINT), key, ("batch_id",), partitioning)
-
-
-def write_figures(store: Store, spec: TableSpec, figures: DataFrame, batch_id: int) -> None:
-    store.table(spec).stack(figures.withColumn("batch_id", F.lit(batch_id)))
-
-
-def read_figures(store: Store, spec: TableSpec) -> DataFrame:
-    return store.read(spec).drop("batch_id")
+def keep_updated(aggregate: DataFrame, store: Store, spec: TableSpec) -> DataStreamWriter:
+    """Upsert the groups of a streaming aggregate into a table whenever they change."""
 
+    def apply(batch: DataFrame, _: int) -> None:
+        with staging(store.spark) as stage:
+            store.table(spec).upsert(stage(batch), distinct=True)
 
-def keep_updated(aggregate: DataFrame, store: Store, spec: TableSpec) -> DataStreamWriter:
-    """Write the groups of a streaming aggregate to a :func:`figures_table` whenever they change."""
-    writer = each_batch(aggregate, store, spec.name, lambda batch, number: write_figures(store, spec, batch, number))
-    return writer.outputMode("update")
+    return each_batch(aggregate, store, spec.name, apply).outputMode("update")

@@ -5,6 +5,8 @@ from contextlib import contextmanager
 from fractions import Fraction
 from importlib import import_module
 from importlib.util import find_spec
+from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pytest
@@ -88,11 +90,38 @@ def stop_before_publishing(spec):
     """Expect the block to die with the files of a table written but not yet published."""
     publish = Table.publish
 
-    def publish_or_stop(table, version):
-        if table.spec is spec and version is not None:
+    def publish_or_stop(table, draft):
+        if table.spec is spec and draft is not None:
             raise RuntimeError("stopped by the test")
-        publish(table, version)
+        publish(table, draft)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(Table, "publish", publish_or_stop)
         yield
+
+
+def files_of(table, partition="*"):
+    """The data files that readers of a table see. A write changes those of the partitions that it touches."""
+    return set(Path(table.path).glob(f"part={partition}/*.parquet"))
+
+
+def in_a_new_database(spark):
+    """A session whose catalog names collide with no other test's."""
+    session, name = spark.newSession(), f"test_{uuid4().hex}"
+    session.sql(f"CREATE DATABASE {name}")
+    session.catalog.setCurrentDatabase(name)
+    return session
+
+
+@contextmanager
+def rows_given_to(module, function, *columns):
+    """Yield a list of the distinct ``columns`` that each call of ``function`` found in its first argument."""
+    original, seen = getattr(module, function), []
+
+    def watched(rows):
+        seen.append(tuples(rows.select(*columns).distinct()))
+        return original(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(module, function, watched)
+        yield seen

@@ -26,7 +26,9 @@ def test_a_store_from_adoption_to_questions(spark, tmp_path, capsys):
         (["rebuild", store], "4 rows"),
         (["schedule", store, data_dir], "countries_missing"),
         (["summary", store, "Arden"], "Arden Town"),
-        (["compact", store], "/daily_weather/00000002-"),
+        (["replay", store], "outcome"),
+        (["curate", store], ""),
+        (["publish", store], "v_30day_summary"),
         (["schema", store], "v_most_rainfall (country_name string,"),
         (["job", "coldest_days", data_dir], "-7.0"),
     ]:

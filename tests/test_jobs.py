@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from skyledger.plans.catalog import JOBS
-from tests.compare import assert_matches_sql, plan_of, sql_of
+from tests.compare import assert_matches_sql, in_a_new_database, plan_of, sql_of
 
 NESTED_LOOP_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
 PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow")
@@ -14,7 +14,9 @@ PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow")
 def check(session, job, data_dir):
     result = job(session, data_dir)
     plan = plan_of(result)
-    assert not [operator for operator in NESTED_LOOP_JOINS + PYTHON_OPERATORS if operator in plan]
+    # The requests are the product of runs and countries by definition.
+    unwanted = PYTHON_OPERATORS if job is JOBS["weather_requests"] else NESTED_LOOP_JOINS + PYTHON_OPERATORS
+    assert not [operator for operator in unwanted if operator in plan]
     if sql := sql_of(job):
         assert_matches_sql(result, data_dir, sql)
     else:
@@ -28,7 +30,7 @@ def outcomes(spark, request):
     with ThreadPoolExecutor(max_workers=4) as pool:
         yield {
             (case["folder"], case["name"]): pool.submit(
-                check, spark.newSession(), JOBS[case["name"]], request.getfixturevalue(case["folder"])
+                check, in_a_new_database(spark), JOBS[case["name"]], request.getfixturevalue(case["folder"])
             )
             for case in selected
         }

@@ -7,7 +7,7 @@ from skyledger.plans.ingest import weather_payload_export
 from skyledger.schemas import WEATHER_DAY
 from skyledger.sources import landing
 from skyledger.sources.inputs import read_table
-from tests.compare import stop_before_publishing, tuples
+from tests.compare import rows_given_to, stop_before_publishing, tuples
 from tests.rows import country_response, highs, record, weather_response
 
 
@@ -55,10 +55,23 @@ def test_each_run_folder_is_ingested_once_even_after_a_stop(store, frame, tmp_pa
     assert tuples(store.read(landed.WEATHER_MANIFEST), "lines", "responses", "day_rows") == [(3, 1, 2)] * 2
 
 
-def test_the_archive_holds_the_whole_history(spark, sample_dir, tmp_path):
-    documents = weather_payload_export(spark, sample_dir, tmp_path)
+def test_the_archive_holds_the_whole_history_once_however_often_it_is_written(spark, sample_dir, tmp_path):
+    for _ in range(2):
+        documents = weather_payload_export(spark, sample_dir, tmp_path)
     stored = only_finite(read_table(spark, sample_dir, "daily_weather"))
     assert tuples(weather_days(as_answered(documents)), *WEATHER_DAY.names) == tuples(stored, *WEATHER_DAY.names)
     months = {f"month={month}" for (month,) in tuples(documents, "month")}
     assert {path.name for path in (tmp_path / "weather_archive").glob("month=*")} == months
     assert sum(days for (days,) in tuples(documents, "days")) == stored.count()
+
+
+def test_only_run_folders_with_new_files_are_read_again(store, frame, tmp_path):
+    def land_and_ingest(*runs):
+        lists = [country_response(number, [record()], run_id=run_id) for number, run_id in enumerate(runs)]
+        landing.land_country_lists(frame("country_responses", lists), str(tmp_path / "lists"))
+        landed.ingest_country_files(store, str(tmp_path / "lists"))
+
+    with rows_given_to(landed, "accepted_countries", "run_id") as read:
+        for runs in [(1, 2), (1, 2), (1, 2, 2)]:
+            land_and_ingest(*runs)
+    assert read == [[(1,), (2,)], [(2,)]] and store.read(landed.LANDED_COUNTRIES).count() == 3

@@ -1,16 +1,18 @@
+import json
 from dataclasses import replace
 
 import pytest
 
 from skyledger.functions.dates import utc_now
-from skyledger.loads import batches, monthly, rebuild
-from skyledger.loads.full import FETCH_OUTCOMES, LoadInputs, run_load, run_sql
-from skyledger.loads.responses import REJECTED_COUNTRIES, REJECTED_WEATHER
+from skyledger.loads import batches, monthly, quarantine, rebuild, schedule
+from skyledger.loads.full import LoadInputs, run_load
+from skyledger.loads.publishing import publish, run_sql
+from skyledger.loads.responses import FETCH_OUTCOMES, REJECTED_COUNTRIES, REJECTED_WEATHER
 from skyledger.loads.schedule import RUN_LOG, load_pending_runs
 from skyledger.operators.changes import raw_clean_reconcile
 from skyledger.sources.store import COUNTRIES, DAILY_WEATHER, MAIN_TABLES, RAW_COUNTRIES, RAW_WEATHER, Store
-from tests.compare import stop_before_publishing, tuples
-from tests.rows import at, country, country_response, day, highs, record, run, staged, weather, weather_response
+from tests.compare import files_of, in_a_new_database, rows_given_to, stop_before_publishing, tuples
+from tests.rows import INF, at, country, country_response, day, highs, record, run, staged, weather, weather_response
 
 LAST_PAYLOAD = ' {"daily": {"time": ["2026-01-30", "2026-01-31", "soon"],\n "temperature_2m_max": [null, 8.00]}} '
 
@@ -35,7 +37,7 @@ def inputs(frame):
 @pytest.fixture(scope="module")
 def unbroken(spark, tmp_path_factory, inputs):
     store = Store(spark, tmp_path_factory.mktemp("unbroken"))
-    return store, run_load(spark, store.location, inputs)
+    return store, run_load(store, inputs)
 
 
 def contents(store):
@@ -63,18 +65,18 @@ def test_a_load_reports_what_it_skipped_and_goes_on(unbroken):
     assert tuples(run_sql(store, "SELECT days_observed FROM v_30day_summary")) == [(3,)]
 
 
-def test_the_default_lookback_applies_to_runs_without_one(spark, store, inputs):
-    run_load(spark, store.location, inputs, default_lookback=31)
+def test_the_default_lookback_applies_to_runs_without_one(store, inputs):
+    run_load(store, inputs, default_lookback=31)
     assert tuples(store.read(DAILY_WEATHER), "date")[0] == (day(0),)
 
 
-def test_a_load_stopped_at_any_table_ends_like_an_unbroken_one(spark, store, inputs, unbroken):
+def test_a_load_stopped_at_any_table_ends_like_an_unbroken_one(store, inputs, unbroken):
     for spec in (RAW_WEATHER, COUNTRIES, DAILY_WEATHER):
         with stop_before_publishing(spec):
-            run_load(spark, store.location, inputs)
+            run_load(store, inputs)
         assert store.read(spec).isEmpty()
     for _ in range(2):
-        run_load(spark, store.location, inputs)
+        run_load(store, inputs)
         assert contents(store) == contents(unbroken[0])
 
 
@@ -88,14 +90,14 @@ def test_scheduled_loads_resume_after_the_last_logged_run(store, inputs, unbroke
     assert contents(store) == contents(unbroken[0])
 
 
-def test_a_rebuild_undoes_edits_and_keeps_older_history(spark, store, frame, inputs):
-    run_load(spark, store.location, inputs)
+def test_a_rebuild_undoes_edits_and_keeps_older_history(store, frame, inputs):
+    run_load(store, inputs)
     edits = [staged(weather("Arden", number, -50.0), number, second=10**6) for number in (1, 31)]
     batches.upsert_weather_batches(store, frame("weather_batches", edits))
-    raw_version = store.table(RAW_WEATHER).version()
+    raw_files = files_of(store.table(RAW_WEATHER))
     rebuild.rebuild_clean_layer(store)
     assert tuples(store.read(DAILY_WEATHER), "temperature_max_c") == [(-50.0,), (8.0,), (None,)]
-    assert store.table(RAW_WEATHER).version() == raw_version
+    assert files_of(store.table(RAW_WEATHER)) == raw_files
     assert tuples(store.read(rebuild.REJECTED_RAW_WEATHER), "reason") == [("bad_date",), ("unknown_country",)]
     left = raw_clean_reconcile(store.read(RAW_WEATHER), store.read(DAILY_WEATHER))
     assert tuples(left, "country_name", "field") == [("Corvo", "row")]
@@ -119,8 +121,81 @@ def test_the_monthly_summary_rewrites_only_touched_months(store, frame):
     store.upsert({COUNTRIES: frame("countries", [country("Arden")]), DAILY_WEATHER: frame("daily_weather", stored)})
     monthly.build_monthly_summary(store)
     summary = store.table(monthly.MONTHLY_SUMMARY)
-    january = summary.version().layers["2026-01-01"]
+    january = files_of(summary, "2026-01-01")
     for _ in range(2):
         monthly.upsert_and_refresh(store, frame("weather_batches", [staged(weather("Arden", 41, 9.0, 5.0), 1)]))
         assert tuples(summary.read(), "avg_temperature_c", "refreshed") == [(1.0, False), (3.0, False), (5.0, True)]
-    assert summary.version().layers["2026-01-01"] == january
+    assert files_of(summary, "2026-01-01") == january
+
+
+def test_a_loaded_row_that_no_payload_covers_is_not_marked_as_rebuilt(store, inputs):
+    run_load(store, inputs)
+    rebuilt = rebuild.rebuild_clean_layer(store)
+    assert tuples(store.read(DAILY_WEATHER), "date", rebuilt) == [(day(1), False), (day(30), True), (day(31), True)]
+
+
+def test_a_scheduled_run_writes_and_counts_only_its_own_months(store, frame, inputs):
+    store.upsert({DAILY_WEATHER: frame("daily_weather", [weather("Brae", -40, 1.0, 2.0)])})
+    november = files_of(store.table(DAILY_WEATHER))
+    with rows_given_to(schedule, "count_facts", "date") as counted:
+        load_pending_runs(store, inputs)
+    assert [len(dates) for dates in counted] == [1, 2, 3] and (day(-40),) not in counted[1] + counted[2]
+    assert november < files_of(store.table(DAILY_WEATHER))
+    assert tuples(store.read(RUN_LOG))[1] == (2, 2, 4, 0, 1, 0, 0)
+
+
+@pytest.mark.parametrize("temporary", [False, True])
+def test_published_names_show_every_later_write(spark, store, frame, inputs, temporary):
+    publisher = in_a_new_database(spark)
+    publish(Store.open(publisher, store.location), temporary)
+    reader = publisher if temporary else spark.newSession()
+    reader.catalog.setCurrentDatabase(publisher.catalog.currentDatabase())
+    question = "SELECT country_name, days_observed FROM v_30day_summary"
+    assert tuples(reader.sql(question)) == []
+    load_pending_runs(store, inputs)
+    assert tuples(reader.sql(question)) == [("Arden", 3)]
+    batches.upsert_weather_batches(store, frame("weather_batches", [staged(weather("Brae", 1), 1)]))
+    assert tuples(reader.sql(question)) == [("Arden", 3), ("Brae", 1)]
+    assert reader.table("raw_weather").count() == 2
+
+
+def test_a_batch_replaces_a_loaded_row_whatever_its_age(store, frame, inputs):
+    run_load(store, inputs)
+    batches.upsert_weather_batches(store, frame("weather_batches", [staged(weather("Arden", 1, 9.0), 1, -10**6)]))
+    assert tuples(store.read(DAILY_WEATHER), "date", "temperature_max_c")[0] == (day(1), 9.0)
+
+
+def test_a_replay_accounts_for_every_quarantined_row_even_after_a_stop(store, frame):
+    rows = [("Arden", 1.0, 5), ("Arden", 2.0, 0), ("Brae", 3.0, 0), (None, 4.0, 0)]
+    days = [staged(weather(name, 1, high), row_id, second) for row_id, (name, high, second) in enumerate(rows)]
+    batches.upsert_weather_batches(store, frame("weather_batches", days * 2))
+    batches.upsert_country_batches(store, frame("country_batches", [staged(country("Arden"), 1)]))
+    with stop_before_publishing(batches.INVALID_WEATHER_ROWS):
+        quarantine.replay_quarantine(store)
+    assert store.read(batches.INVALID_WEATHER_ROWS).count() == 4
+    for _ in range(2):
+        quarantine.replay_quarantine(store)
+        assert tuples(store.read(quarantine.REPLAY_OUTCOMES), "row_id", "outcome", "loaded_at") == [
+            (0, "loaded", at(5)),
+            (1, "superseded", at(5)),
+            (2, "unknown_country", None),
+            (3, "null_key", None),
+        ]
+        assert tuples(store.read(DAILY_WEATHER), "temperature_max_c") == [(1.0,)]
+        assert tuples(store.read(batches.INVALID_WEATHER_ROWS), "temperature_max_c") == [(3.0,), (4.0,)]
+
+
+def test_names_that_spell_like_numbers_keep_their_weather(store, frame):
+    name = "INFANTA ISLES +Infinity"
+    lists = [country_response(1, [record(name, capital=["PORT -INFERNO"]), json.dumps(record("In a string"))])]
+    fetched = [weather_response(1, name, highs({1: '"Infinity"', 2: -INF, 3: "Infinity", 4: "-INF"}))]
+    run_load(
+        store,
+        LoadInputs(frame("load_runs", [run()]), frame("country_responses", lists), frame("weather_responses", fetched)),
+    )
+    assert tuples(store.read(REJECTED_COUNTRIES), "country_name", "reason") == [("Unknown", "no_capital")]
+    for _ in range(2):
+        assert tuples(store.read(COUNTRIES), "country_name", "capital_city") == [(name, "PORT -INFERNO")]
+        days = tuples(store.read(DAILY_WEATHER), "date", "temperature_max_c")
+        assert [high for _, high in days] == [None, -INF, INF, None]
+        rebuild.rebuild_clean_layer(store)

@@ -5,9 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.loads.batches import sift_weather_batches
 from skyledger.operators.countries import flag_known
 from skyledger.operators.keyed import join_back, latest
+from skyledger.operators.series import mended_series
 from skyledger.plans.catalog import JOBS
+from skyledger.sources.inputs import read_table
 from skyledger.sources.store import DAILY_WEATHER, Store
 from tests.compare import plan_of, settings
 
@@ -70,7 +73,7 @@ def test_one_shuffle_is_enough(plan, name):
     assert plan(name).count("Exchange") == 1
 
 
-@pytest.mark.parametrize(("name", "parses"), [("weather_flatten", 3), ("countries_flatten", 2)])
+@pytest.mark.parametrize(("name", "parses"), [("weather_flatten", 3), ("countries_flatten", 3)])
 def test_the_optimizer_makes_no_copies_of_a_parse(plan, name, parses):
     assert plan(name).count("from_json") == parses
 
@@ -92,3 +95,20 @@ def test_joins_on_a_hot_name_are_split_when_nothing_can_be_broadcast(spark, skew
         for joined in (flag_known(skewed, names), join_back(skewed, sizes, ["country_name"])):
             assert len(joined.toArrow()) == 100_000
             assert "skew=true" in plan_of(joined)
+
+
+def test_weather_batches_are_scanned_and_shuffled_once(spark, sample_dir):
+    store = Store(spark).create(copy_of=sample_dir)
+    with settings(spark, WHOLE_PLANS):
+        text = plan_of(sift_weather_batches(store, read_table(spark, sample_dir, "weather_batches")))
+    assert text.count("weather_batches.parquet") == text.count("Exchange hashpartitioning") == 1
+
+
+def test_the_write_of_an_upsert_shuffles_and_sorts_stored_rows_once(spark, sample_dir):
+    facts = Store(spark).create(copy_of=sample_dir).table(DAILY_WEATHER)
+    text = plan_of(facts.merged(facts.read(), facts.read(), parts=24, force=True, distinct=True))
+    assert text.count("Exchange") == text.count("Sort [") == text.count("Sort [part#") == 1
+
+
+def test_mending_a_series_takes_one_shuffle(spark, sample_dir):
+    assert plan_of(mended_series(read_table(spark, sample_dir, "daily_weather"))).count("Exchange") == 1

@@ -14,7 +14,7 @@ from skyledger.sources import services
 from skyledger.sources.services import NO_ANSWER, FetchPolicy, HttpService, RecordedService
 from skyledger.sources.store import DAILY_WEATHER
 from tests.compare import tuples
-from tests.rows import country, country_response, highs, record, run, weather_response
+from tests.rows import country, country_response, day, highs, record, run, weather_response
 
 
 def test_every_failure_is_retried_up_to_the_last_attempt(spark, frame):
@@ -89,13 +89,13 @@ def test_addresses_carry_the_parameters(frame):
 
 @pytest.fixture
 def carry_out(store, frame):
-    def fetch(lists, weather):
+    def fetch(lists, weather, runs=(run(),)):
         endpoints = Endpoints(
             RecordedService(frame("country_responses", lists), "region_name"),
             RecordedService(frame("weather_responses", weather), "country_name"),
         )
         regions = frame("raw_countries", [{"region_name": "north"}])
-        return fetch_and_load(store, frame("load_runs", [run()]), regions, endpoints)
+        return fetch_and_load(store, frame("load_runs", runs), regions, endpoints)
 
     return fetch
 
@@ -114,3 +114,18 @@ def test_a_live_run_skips_failures_and_a_second_go_fetches_only_those(store, car
 def test_a_live_run_without_any_country_list_fails(carry_out):
     with pytest.raises(NoCountriesError):
         carry_out([country_response(1, {"error": True})], [])
+
+
+def test_all_runs_are_fetched_together_and_the_later_one_wins_a_shared_day(store, carry_out):
+    runs = [run(9, lookback_days=3), run(5, 86400, 2), run(4, 86400, 2), run(7, 86400, 0)]
+    answer = weather_response(1, "Arden", highs(dict.fromkeys(range(20, 40), 1.0)))
+    carry_out([country_response(1, [record("Arden")])], [answer], runs)
+    written_by = tuples(store.read(DAILY_WEATHER), "date", "run_id")
+    assert written_by == [(day(28), 9), (day(29), 9), (day(30), 5), (day(31), 5)]
+    assert tuples(store.read(FETCHED_WEATHER), "run_id", "start_date") == [(4, day(30)), (5, day(30)), (9, day(28))]
+
+
+def test_live_requests_go_out_in_waves_of_bounded_size(spark):
+    waves = HttpService().waves(spark.range(1000).toDF("request_id"), FetchPolicy(connections=2, requests_per_task=100))
+    sizes = [wave.count() for wave in waves]
+    assert len(sizes) == 5 and sum(sizes) == 1000 and max(sizes) < 250

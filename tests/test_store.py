@@ -1,14 +1,14 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from skyledger.runtime import scratch
+from skyledger.runtime import files, scratch
 from skyledger.sources.store import COUNTRIES, DAILY_WEATHER, RAW_WEATHER, Store
-from skyledger.sources.table import MAX_LAYERS
-from tests.compare import tuples
+from tests.compare import files_of, tuples
 from tests.rows import country, day, weather, write_folder
 
 JANUARY, FEBRUARY = "2026-01-01", "2026-02-01"
@@ -36,13 +36,13 @@ def failing(rows):
     return rows.withColumn("loaded_at", F.raise_error(F.lit("stopped")).cast("timestamp_ntz"))
 
 
-@pytest.mark.parametrize("write", ["upsert", "stack"])
-def test_the_newest_source_replaces_whole_rows_whenever_it_comes(facts, batch, write):
+def test_the_newest_source_replaces_whole_rows_whenever_it_comes(spark, facts, batch):
     for source_id, highs in [(2, {1: 2.0, 2: 2.0}), (3, {2: None, 40: 3.0}), (1, {1: 1.0, 2: 1.0, 3: 1.0})]:
-        getattr(facts, write)(batch(source_id, highs))
-    assert highs_in(facts.read()) == {1: 2.0, 2: None, 3: 1.0, 40: 3.0}
-    assert facts.read().count() == 4
+        facts.upsert(batch(source_id, highs))
+    for rows in (facts.read(), spark.read.parquet(facts.path)):
+        assert highs_in(rows) == {1: 2.0, 2: None, 3: 1.0, 40: 3.0} and rows.count() == 4
     assert highs_in(facts.read([FEBRUARY])) == {40: 3.0}
+    assert pq.read_table(facts.path).num_rows == 4
 
 
 def test_a_forced_upsert_replaces_newer_rows(store, batch):
@@ -51,37 +51,48 @@ def test_a_forced_upsert_replaces_newer_rows(store, batch):
     assert highs_in(store.read(DAILY_WEATHER)) == {1: 1.0, 2: 2.0}
 
 
-def test_only_touched_months_are_rewritten(facts, batch):
+def test_only_touched_months_are_rewritten_and_nothing_is_deleted(facts, batch):
     facts.upsert(batch(1, {1: 1.0, 40: 1.0}))
-    before, opened = facts.version(), facts.read()
+    january, february = files_of(facts, JANUARY), files_of(facts, FEBRUARY)
     facts.upsert(batch(2, {}))
-    assert facts.version() == before
+    assert files_of(facts) == january | february
     facts.upsert(batch(2, {40: 2.0}))
-    assert facts.version().layers[JANUARY] == before.layers[JANUARY]
-    assert facts.unused_folders() == [f"{facts.path}/{before.layers[FEBRUARY][0]}/part={FEBRUARY}"]
-    assert highs_in(opened) == {1: 1.0, 40: 1.0}
-
-
-def test_stacked_layers_are_merged_before_they_pile_up(facts, batch):
-    for number in range(1, MAX_LAYERS + 2):
-        facts.stack(batch(number, {1: float(number), number + 1: 0.0}))
-    expected = {1: MAX_LAYERS + 1} | dict.fromkeys(range(2, MAX_LAYERS + 3), 0.0)
-    # Version 1 created the table, so batch n wrote the layers of version n + 1.
-    written_by = [int(layer.partition("-")[0]) - 1 for layer in facts.version().layers[JANUARY]]
-    assert written_by == [1, MAX_LAYERS, MAX_LAYERS + 1] and highs_in(facts.read()) == expected
-    facts.compact()
-    assert len(facts.version().layers[JANUARY]) == 1 and highs_in(facts.read()) == expected
-
-
-def test_a_copy_reads_through_to_its_origin_and_leaves_it_alone(spark, tmp_path, batch):
+    assert files_of(facts, JANUARY) == january and not files_of(facts) & february
+    assert {file.name for file in Path(facts.path, "_replaced").rglob("*.parquet")} == {file.name for file in february}
+
+
+@pytest.mark.parametrize("renames", range(7))
+def test_publishing_that_stops_after_any_rename_shows_all_or_nothing(spark, facts, batch, monkeypatch, renames):
+    facts.upsert(batch(1, {1: 1.0, 2: 1.0, 40: 1.0}))
+    allowed = iter([files.rename] * renames)
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(files, "rename", lambda *arguments: next(allowed)(*arguments))
+        facts.upsert(batch(2, {1: 2.0, 40: 2.0}))
+    expected = {1: 2.0, 2: 1.0, 40: 2.0} if renames else {1: 1.0, 2: 1.0, 40: 1.0}
+    assert highs_in(facts.read()) == expected
+    facts.upsert(batch(3, {70: 3.0}))
+    assert highs_in(spark.read.parquet(facts.path)) == expected | {70: 3.0}
+
+
+def test_a_table_without_rows_is_still_a_parquet_folder(spark, facts, batch):
+    facts.settle()
+    assert spark.read.parquet(facts.path).isEmpty()
+    facts.replace(batch(1, {1: 1.0, 40: 1.0}))
+    facts.replace(batch(1, {}), [JANUARY])
+    assert highs_in(spark.read.parquet(facts.path)) == {40: 1.0}
+    facts.replace(batch(1, {}))
+    assert spark.read.parquet(facts.path).isEmpty()
+
+
+def test_the_first_write_copies_the_origin_and_leaves_it_alone(spark, tmp_path, batch):
     origin = write_folder(tmp_path / "origin", daily_weather=[weather("Arden", n, 0.0) for n in (1, 2, 40, 41, 70)])
     contents = {file: file.read_bytes() for file in Path(origin).iterdir()}
     copy = Store(spark, tmp_path / "copy").create(copy_of=origin)
     copy.upsert({DAILY_WEATHER: batch(1, {1: 1.0})})
-    copy.stack({DAILY_WEATHER: batch(1, {40: 1.0})})
+    copy.upsert({DAILY_WEATHER: batch(1, {40: 1.0})})
     reopened = Store(spark, copy.location).create()
     assert highs_in(reopened.read(DAILY_WEATHER)) == {1: 1.0, 2: 0.0, 40: 1.0, 41: 0.0, 70: 0.0}
-    assert reopened.read(DAILY_WEATHER).count() == 5
+    assert spark.read.parquet(reopened.table(DAILY_WEATHER).path).count() == 5
     assert {file: file.read_bytes() for file in Path(origin).iterdir()} == contents
 
 

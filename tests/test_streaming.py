@@ -10,8 +10,8 @@ from skyledger.runtime.session import STREAMING_DEFAULTS, streaming_defaults
 from skyledger.sources.store import COUNTRIES, DAILY_WEATHER, RAW_WEATHER
 from skyledger.streaming import alerts, fetching, loads, rankings
 from skyledger.streaming.inbox import inbox_of, read_inbox, run_available
-from tests.compare import assert_matches_sql, sql_of, stop_before_publishing, tuples
-from tests.rows import arrow_table, at, country, highs, staged, weather, weather_response
+from tests.compare import assert_matches_sql, rows_given_to, sql_of, stop_before_publishing, tuples
+from tests.rows import arrow_table, at, country, day, highs, staged, weather, weather_response
 
 
 @pytest.fixture
@@ -93,3 +93,28 @@ def test_state_survives_a_stop_and_a_second_delivery_of_everything(spark, awkwar
     with stop_before_publishing(table):
         job(spark, awkward_dir, tmp_path)
     assert_matches_sql(job(spark, awkward_dir, tmp_path), awkward_dir, sql_of(job))
+
+
+def test_a_ranking_batch_recomputes_only_its_own_country_and_month(store, deliver):
+    days = [weather(name, number, 4.0, 2.0) for name in ("Arden", "Brae") for number in (1, 2, 40)]
+    deliver(rankings.keep_rankings, "weather_batches", [staged(row, row_id) for row_id, row in enumerate(days)])
+    with (
+        rows_given_to(rankings, "monthly_tallies", "country_name", "date") as tallied,
+        rows_given_to(rankings, "all_time_figures", "country_name") as summed,
+    ):
+        deliver(rankings.keep_rankings, "weather_batches", [staged(weather("Brae", 2, 10.0, 2.0), 9)])
+    assert tallied == [[("Brae", day(1)), ("Brae", day(2))]] and summed == [[("Brae",)]]
+    assert tuples(rankings.read_rankings(store), "avg_temperature_c") == [(3.0,), (4.0,)]
+
+
+def test_a_late_failure_reopens_only_the_later_bursts_of_its_own_country(store, deliver):
+    def fail(*failures):
+        responses = [weather_response(second, name, None, second, http_status=500) for name, second in failures]
+        deliver(fetching.watch_bursts, "weather_responses", responses)
+
+    fail(("Arden", 10), ("Arden", 11), ("Brae", 20), ("Brae", 21), ("Brae", 22), ("Corvo", 30), ("Corvo", 5000))
+    with rows_given_to(fetching, "failure_bursts", "response_id") as regrouped:
+        fail(("Arden", 0), ("Corvo", 5001))
+    assert regrouped == [[(0,), (10,), (11,), (5000,), (5001,)]]
+    sizes = tuples(fetching.read_bursts(store, min_failures=1), "country_name", "failures")
+    assert sizes == [("Arden", 3), ("Brae", 3), ("Corvo", 1), ("Corvo", 2)]
