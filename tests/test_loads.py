@@ -10,6 +10,7 @@ from skyledger.loads.publishing import publish, run_sql
 from skyledger.loads.responses import FETCH_OUTCOMES, REJECTED_COUNTRIES, REJECTED_WEATHER
 from skyledger.loads.schedule import RUN_LOG, load_pending_runs
 from skyledger.operators.changes import raw_clean_reconcile
+from skyledger.plans.loading import rebuild_from_raw
 from skyledger.sources.store import COUNTRIES, DAILY_WEATHER, MAIN_TABLES, RAW_COUNTRIES, RAW_WEATHER, Store
 from tests.compare import files_of, in_a_new_database, rows_given_to, stop_before_publishing, tuples
 from tests.rows import INF, at, country, country_response, day, highs, record, run, staged, weather, weather_response
@@ -128,10 +129,10 @@ def test_the_monthly_summary_rewrites_only_touched_months(store, frame):
     assert files_of(summary, "2026-01-01") == january
 
 
-def test_a_loaded_row_that_no_payload_covers_is_not_marked_as_rebuilt(store, inputs):
+def test_a_loaded_row_that_no_payload_covers_is_not_marked_as_rebuilt(spark, store, inputs, empty_dir):
     run_load(store, inputs)
-    rebuilt = rebuild.rebuild_clean_layer(store)
-    assert tuples(store.read(DAILY_WEATHER), "date", rebuilt) == [(day(1), False), (day(30), True), (day(31), True)]
+    facts = rebuild_from_raw(spark, empty_dir, store.location)
+    assert tuples(facts, "date", "rebuilt") == [(day(1), False), (day(30), True), (day(31), True)]
 
 
 def test_a_scheduled_run_writes_and_counts_only_its_own_months(store, frame, inputs):
