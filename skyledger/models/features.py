@@ -37,7 +37,10 @@ def valid_sunshine() -> Column:
 
 
 def first_test_day(weather: DataFrame, test_days: int = TEST_DAYS) -> Column:
-    """The first of the latest ``test_days`` days, as a literal so that filters on it reach the scan."""
+    """The first of the latest ``test_days`` days, as a literal so that filters on it reach the scan.
+
+    This is the ``cutoff`` between training and test days of every model that is not given one.
+    """
     (day,) = weather.agg(F.date_sub(F.max("date"), test_days - 1)).first()
     return F.lit(day).cast("date")
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import all_finite, clamp
-from skyledger.models.features import TEST_DAYS, bounded, first_test_day, valid_rain, with_latitude, year_angle
+from skyledger.models.features import bounded, first_test_day, valid_rain, with_latitude, year_angle
 from skyledger.models.linear import fit_linear
 from skyledger.operators.climate import WET_DAY_MM
 from skyledger.schemas import DAY_KEY
@@ -19,14 +19,14 @@ _RAIN_CLASSES_MM = (0.05, WET_DAY_MM, 3, 8)
 _PRIOR_DAYS = 20
 
 
-def next_day_temperature(countries: DataFrame, weather: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
+def next_day_temperature(countries: DataFrame, weather: DataFrame, cutoff: Column | None = None) -> DataFrame:
     """``actual_c``, ``previous_c`` and ``predicted_c`` for each test day that follows a known high.
 
     The change from yesterday is linear in how far yesterday stood from the recent means, and in the
     season's trend at that latitude. A departure beyond the ordinary has a weight of its own, since a
     faulty spike is gone the next day while a warm spell lasts.
     """
-    cutoff = first_test_day(weather, test_days)
+    cutoff = first_test_day(weather) if cutoff is None else cutoff
     past = _temperature_features(countries, weather.where(F.col("date") < cutoff))
     change = fit_linear(past, "change", _TEMPERATURE_FEATURES)
     recent = _temperature_features(countries, weather.where(F.col("date") >= F.date_sub(cutoff, _MEMORY_DAYS)))
@@ -78,7 +78,7 @@ def _ordinary(departure: Column) -> Column:
     return clamp(departure, -_ORDINARY_SWING_C, _ORDINARY_SWING_C)
 
 
-def rain_tomorrow(weather: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
+def rain_tomorrow(weather: DataFrame, cutoff: Column | None = None) -> DataFrame:
     """``was_wet`` and ``wet_probability`` for each test day that follows a day of known precipitation.
 
     Days are classed by how much fell the day before, whether the day before that was wet, and how wet
@@ -86,7 +86,7 @@ def rain_tomorrow(weather: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
     days with the same rain the day before when the class is small. The model is a table of integer
     counts with at most 150 rows.
     """
-    cutoff = first_test_day(weather, test_days)
+    cutoff = first_test_day(weather) if cutoff is None else cutoff
     days = _rain_situations(weather)
     model = (
         days.where(F.col("date") < cutoff)

@@ -17,11 +17,12 @@ def model_skill(countries: DataFrame, weather: DataFrame) -> DataFrame:
     The guesses are yesterday's high, the wet share of the training days, and their mean sunshine.
     ``skill`` is the share of the guess's error that the model removes.
     """
-    training = weather.where(F.col("date") < first_test_day(weather))
+    cutoff = first_test_day(weather)
+    training = weather.where(F.col("date") < cutoff)
     wet_share = training.agg(F.avg((valid_rain() >= WET_DAY_MM).cast("double"))).scalar()
     mean_sunshine = training.agg(F.avg(valid_sunshine())).scalar()
-    highs, rain = next_day_temperature(countries, weather), rain_tomorrow(weather)
-    sunshine = sunshine_imputation(countries, weather).where(F.col("role") == "test")
+    highs, rain = next_day_temperature(countries, weather, cutoff), rain_tomorrow(weather, cutoff)
+    sunshine = sunshine_imputation(countries, weather, cutoff).where(F.col("role") == "test")
     trials = {
         "next_day_temperature": highs.select("actual_c", "predicted_c", "previous_c"),
         "rain_tomorrow": rain.select(F.col("was_wet").cast("double"), "wet_probability", wet_share),

@@ -1,11 +1,10 @@
 """Estimate sunshine that is missing or impossible from the rest of the day's weather."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import clamp
 from skyledger.models.features import (
-    TEST_DAYS,
     bounded,
     daylight_hours,
     first_test_day,
@@ -20,13 +19,13 @@ from skyledger.schemas import DAY_KEY
 _WIDEST_DAILY_RANGE_C = 25
 
 
-def sunshine_imputation(countries: DataFrame, weather: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
+def sunshine_imputation(countries: DataFrame, weather: DataFrame, cutoff: Column | None = None) -> DataFrame:
     """An estimate for each day without valid sunshine (``filled``) and each valid ``test`` day.
 
     Sunshine is the length of the day times a clear share, which is linear in two signs of cloud: rain,
     and a small range between the day's temperatures. It is learnt from the days before the test period.
     """
-    cutoff = first_test_day(weather, test_days)
+    cutoff = first_test_day(weather) if cutoff is None else cutoff
     daily_range = bounded("temperature_max_c") - bounded("temperature_min_c")
     signs = with_latitude(weather, countries).select(
         *DAY_KEY,

@@ -15,6 +15,7 @@ from skyledger.functions import bitsets
 from skyledger.functions.dates import clock_slot
 from skyledger.operators.constraints import has_day_key, is_complete_country
 from skyledger.operators.keyed import latest
+from skyledger.runtime.scratch import materialize
 from skyledger.schemas import COUNTRY_VALUES
 
 NOT_LISTED = "(not listed)"
@@ -84,15 +85,15 @@ def capital_at_load_time(weather_batches: DataFrame, country_batches: DataFrame)
     site = ["country_name", "capital_city"]
     rows = weather_batches.where(has_day_key())
     listings = _last_of_each_instant(country_batches.dropna(subset=site), ["capital_city"])
-    capitals = _capital_as_of(rows.select(*_INSTANT).distinct(), listings)
 
     measures = {"weather_rows": F.col("row_id"), "days": F.unix_date("date").cast("bigint")}
-    packed = (
+    packed = materialize(
         rows.withColumns(measures)
         .unpivot(_INSTANT, list(measures), "measure", "number")
         .groupBy(*_INSTANT, "measure", bitsets.word(F.col("number")))
         .agg(bitsets.bits(F.col("number")))
     )
+    capitals = _capital_as_of(packed.select(*_INSTANT).distinct(), listings)
     return (
         packed.join(capitals, _INSTANT)
         .groupBy(*site, "measure", "word")

@@ -14,7 +14,7 @@ from skyledger.runtime.scratch import materialize, staging
 from skyledger.schemas import COUNTRY_COLUMNS, WEATHER_DAY
 from skyledger.sources import landing
 from skyledger.sources.inputs import read_table, read_tables
-from skyledger.sources.services import FetchPolicy, RecordedService, fetch, request_outcomes
+from skyledger.sources.services import FetchPolicy, RecordedService, fetch_routed, request_outcomes
 from skyledger.sources.store import DAILY_WEATHER, Store
 
 log = logging.getLogger(__name__)
@@ -35,8 +35,8 @@ def fetch_with_retry(spark: SparkSession, data_dir: str, policy: FetchPolicy = F
 
     The outcomes are written, so reading them again repeats no request.
     """
-    recorded = read_table(spark, data_dir, "weather_responses")
-    attempts = fetch(recorded.select("request_id").distinct(), RecordedService(recorded), dict, policy)
+    service = RecordedService(read_table(spark, data_dir, "weather_responses"))
+    attempts = fetch_routed(service.recorded_requests(policy), service, dict, policy)
     return materialize(request_outcomes(attempts))
 
 

@@ -124,14 +124,17 @@ class RecordedService(Service):
         return [requests]
 
     def route(self, requests: DataFrame, policy: FetchPolicy) -> DataFrame:
+        # Payloads compress so well that their size on disk must not tempt Spark into broadcasting them.
+        return requests.join(self.recorded_requests(policy).hint("merge"), self.key, "left")
+
+    def recorded_requests(self, policy: FetchPolicy) -> DataFrame:
+        """Every ``key`` that has a recording, routed already."""
         answer = F.struct("http_status", "payload")
         answers = [
             F.min_by(answer, F.when(F.col("attempt") == number, F.col("response_id")))
             for number in range(1, policy.attempts + 1)
         ]
-        recorded = self.responses.groupBy(self.key).agg(F.array(*answers).alias("target"))
-        # Payloads compress so well that their size on disk must not tempt Spark into broadcasting them.
-        return requests.join(recorded.hint("merge"), self.key, "left")
+        return self.responses.groupBy(self.key).agg(F.array(*answers).alias("target"))
 
     @staticmethod
     def get(target: list | None, attempt: int, timeout_seconds: float) -> Answer:
@@ -165,6 +168,11 @@ def fetch(requests: DataFrame, service: Service, expects: type, policy: FetchPol
     ``expects``. One that runs out of attempts stops no other. ``backoff_seconds`` is the total wait
     before an attempt. Every action on the result fetches again, so write it once and read that.
     """
+    return fetch_routed(service.route(requests, policy).select(*requests.columns, "target"), service, expects, policy)
+
+
+def fetch_routed(routed: DataFrame, service: Service, expects: type, policy: FetchPolicy) -> DataFrame:
+    """:func:`fetch` for requests that have their ``target``."""
     task = partial(
         _fetch_partition,
         get=service.get,
@@ -173,8 +181,7 @@ def fetch(requests: DataFrame, service: Service, expects: type, policy: FetchPol
         policy=policy,
         schema=to_arrow_schema(ATTEMPT),
     )
-    routed = service.route(requests, policy).select(*requests.columns, "target")
-    return routed.mapInArrow(task, struct(requests.schema, ATTEMPT))
+    return routed.mapInArrow(task, struct(routed.drop("target").schema, ATTEMPT))
 
 
 def request_outcomes(attempts: DataFrame) -> DataFrame:
