@@ -44,6 +44,7 @@ _QUALIFIERS = ("has-", "with-", "no-", "tag-", "category-")
 
 _PATH_STEPS = 6
 _INHERITED_SHARE = 0.5
+_TAG_BONUS, _NAME_BONUS = 3, 1.5
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.9
 
 _MARKUP = re.compile(
@@ -63,8 +64,9 @@ class Container:
     """An element that could be the article. It holds the blocks from ``first`` up to ``last``.
 
     ``steps`` are the tag and first class of it and its nearest ancestors, without positions and numbers, so that they
-    are the same on all pages made from one template. ``text_score`` counts the characters outside links, those
-    of inner containers by half at each level, so the tightest container around much prose scores best.
+    are the same on all pages made from one template. The score counts the characters outside links, those of inner
+    containers by half at each level, so the tightest container around much prose scores best. A ``bonus`` for its tag
+    or name counts in full only for its own text.
     """
 
     steps: tuple[str, ...]
@@ -72,7 +74,8 @@ class Container:
     bonus: float
     first: int
     last: int = 0
-    text_score: float = 0
+    own_chars: int = 0
+    inherited_chars: float = 0
 
     @property
     def path(self) -> str:
@@ -80,7 +83,7 @@ class Container:
 
     @property
     def score(self) -> float:
-        return self.bonus * self.text_score
+        return self.bonus * self.own_chars + min(self.bonus, _NAME_BONUS) * self.inherited_chars
 
 
 @dataclass(slots=True)
@@ -99,11 +102,13 @@ class _Open:
 class Page:
     """The ``blocks`` of text and the ``containers`` of a page, both in page order. The first container is the body.
 
+    ``titles`` are the numbers of the blocks that are first-level headings and no links.
     Unclosed and stray tags are taken much as a browser takes them, and the time is linear in the size of the page.
     """
 
     def __init__(self, html: str):
         self.blocks: list[str] = []
+        self.titles: set[int] = set()
         self.containers = [Container(("body",), "", 1, 0)]
         self._stack = [_Open("body", "", False, False, 0, self.containers[0])]
         self._depths: dict[str, list[int]] = defaultdict(list)
@@ -131,9 +136,11 @@ class Page:
             if text := " ".join("".join(self._pieces).split()):
                 chars, link_chars = self._running_chars[-1]
                 linked = min(self._link_chars, len(text))
+                if not linked and self._stack[self._stack[-1].block_depth].tag == "h1":
+                    self.titles.add(len(self.blocks))
                 self.blocks.append(text)
                 self._running_chars.append((chars + len(text) - text.count(" "), link_chars + linked))
-                self._stack[-1].container.text_score += len(text) - linked
+                self._stack[-1].container.own_chars += len(text) - linked
             self._pieces, self._link_chars = [], 0
 
     def _open(self, tag: str, source: str) -> None:
@@ -167,7 +174,7 @@ class Page:
         name = f".{classes[0]}" if classes else f"#{attributes['id']}" if attributes.get("id") else ""
         steps = (*outer.steps, tag + _DIGITS.sub("*", name))[-_PATH_STEPS:]
         marked = tag in ("article", "main") or attributes.get("role") == "main"
-        bonus = 3 if marked else 1.5 if words & _CONTENT_WORDS else 1
+        bonus = _TAG_BONUS if marked else _NAME_BONUS if words & _CONTENT_WORDS else 1
         self.containers.append(Container(steps, " ".join(classes), bonus, len(self.blocks)))
         return self.containers[-1]
 
@@ -189,13 +196,13 @@ class Page:
                 self._end_block()
             element = self._stack.pop()
             self._depths[element.tag].pop()
-            outer = self._stack[-1].container
+            inner, outer = element.container, self._stack[-1].container
             if element.tag in _LISTS and self._is_menu(element):
                 blocks, containers, self._links = element.begun_at
                 del self.blocks[blocks:], self._running_chars[blocks + 1 :], self.containers[containers:]
-            elif element.container is not outer:
-                element.container.last = len(self.blocks)
-                outer.text_score += _INHERITED_SHARE * element.container.text_score
+            elif inner is not outer:
+                inner.last = len(self.blocks)
+                outer.inherited_chars += _INHERITED_SHARE * (inner.own_chars + inner.inherited_chars)
 
     def _is_menu(self, element: _Open) -> bool:
         """Whether an element is several links and next to nothing else."""

@@ -84,14 +84,16 @@ def _extract(pages: pa.Array, winners: pa.Array) -> pa.Array:
 def main_text(html: str, winners: list[str]) -> tuple[str, str]:
     """The text of the best container on the first of the ``winners`` that the page has, and that path.
 
-    Other containers with the same path and the very same classes are further parts of the article.
+    Other containers on that path are further parts of the article if they have the very same classes, or are all bare
+    sections. An inner container without a title takes one that stands right above it.
     """
     page = Page(html)
     on_paths = ([container for container in page.containers if container.path == path] for path in winners)
     best = _best(next(filter(None, on_paths), page.containers))
     alike = (other for other in page.containers if (other.steps, other.classes) == (best.steps, best.classes))
-    blocks, reached = [], 0
-    for part in alike if best.classes else [best]:
-        blocks += page.blocks[max(part.first, reached) : part.last]
-        reached = max(reached, part.last)
-    return " ".join(blocks), best.path
+    numbers: list[int] = []
+    for part in alike if best.classes or best.steps[-1] == "section" else [best]:
+        numbers += range(max(part.first, numbers[-1] + 1 if numbers else 0), part.last)
+    if numbers and numbers[0] - 1 in page.titles and page.titles.isdisjoint(numbers) and len(best.steps) > 2:
+        numbers.insert(0, numbers[0] - 1)
+    return " ".join(page.blocks[number] for number in numbers), best.path

@@ -52,6 +52,12 @@ def test_text_is_decoded_and_joined_without_loss(inner, expected):
     assert main_text(f"<article>{inner}</article><p>Outside", [])[0] == expected
 
 
+@pytest.mark.parametrize("part", ["<section>{}</section>", '<div class="q1">{}</div><div class="q2">Buy</div>'])
+def test_an_article_in_parts_under_its_title_is_put_together(part):
+    html = f'<div class="w"><h1>Title</h1>{part.format(CHATTER)}{part.format(BODY)}</div>'
+    assert main_text(html, [])[0] == f"Title {CHATTER} {BODY}"
+
+
 @given(st.lists(st.sampled_from(["<a href>x", *'<div> </div> <p> <ul> </ul> <td> <tr> </a> < ="'.split()])))
 def test_any_soup_of_tags_gives_a_trimmed_text(parts):
     text, _ = main_text("".join(parts), ["body>div"])
