@@ -69,7 +69,8 @@ def delete_repeated_runs(
 
     text = F.when(F.isnull(deleted), F.col(text_column)).otherwise(let(F.split(text_column, "\n"), remaining))
     count = F.when(F.isnull(deleted), 0).otherwise(F.size(deleted)).cast("long")
-    joined = docs.join(deletions, document == F.col(key), "left")
+    # The deletions grow with the corpus and compress very well, so their size on disk must not get them broadcast.
+    joined = docs.join(deletions.hint("merge"), document == F.col(key), "left")
     return joined.withColumns({text_column: text, count_column: count}).drop(key, deleted)
 
 
