@@ -102,13 +102,13 @@ class _Open:
 class Page:
     """The ``blocks`` of text and the ``containers`` of a page, both in page order. The first container is the body.
 
-    ``titles`` are the numbers of the blocks that are first-level headings and no links.
+    ``is_title`` says of each block whether it is a first-level heading and no link.
     Unclosed and stray tags are taken much as a browser takes them, and the time is linear in the size of the page.
     """
 
     def __init__(self, html: str):
         self.blocks: list[str] = []
-        self.titles: set[int] = set()
+        self.is_title: list[bool] = []
         self.containers = [Container(("body",), "", 1, 0)]
         self._stack = [_Open("body", "", False, False, 0, self.containers[0])]
         self._depths: dict[str, list[int]] = defaultdict(list)
@@ -136,9 +136,8 @@ class Page:
             if text := " ".join("".join(self._pieces).split()):
                 chars, link_chars = self._running_chars[-1]
                 linked = min(self._link_chars, len(text))
-                if not linked and self._stack[self._stack[-1].block_depth].tag == "h1":
-                    self.titles.add(len(self.blocks))
                 self.blocks.append(text)
+                self.is_title.append(not linked and self._stack[self._stack[-1].block_depth].tag == "h1")
                 self._running_chars.append((chars + len(text) - text.count(" "), link_chars + linked))
                 self._stack[-1].container.own_chars += len(text) - linked
             self._pieces, self._link_chars = [], 0
@@ -199,7 +198,8 @@ class Page:
             inner, outer = element.container, self._stack[-1].container
             if element.tag in _LISTS and self._is_menu(element):
                 blocks, containers, self._links = element.begun_at
-                del self.blocks[blocks:], self._running_chars[blocks + 1 :], self.containers[containers:]
+                del self.blocks[blocks:], self.is_title[blocks:], self._running_chars[blocks + 1 :]
+                del self.containers[containers:]
             elif inner is not outer:
                 inner.last = len(self.blocks)
                 outer.inherited_chars += _INHERITED_SHARE * (inner.own_chars + inner.inherited_chars)

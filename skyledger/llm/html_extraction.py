@@ -94,6 +94,7 @@ def main_text(html: str, winners: list[str]) -> tuple[str, str]:
     numbers: list[int] = []
     for part in alike if best.classes or best.steps[-1] == "section" else [best]:
         numbers += range(max(part.first, numbers[-1] + 1 if numbers else 0), part.last)
-    if numbers and numbers[0] - 1 in page.titles and page.titles.isdisjoint(numbers) and len(best.steps) > 2:
+    untitled = len(best.steps) > 2 and not any(page.is_title[number] for number in numbers)
+    if untitled and numbers and numbers[0] and page.is_title[numbers[0] - 1]:
         numbers.insert(0, numbers[0] - 1)
     return " ".join(page.blocks[number] for number in numbers), best.path
