@@ -3,6 +3,7 @@
 import json
 import os
 import re
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +22,10 @@ DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
 _SLICE_BYTES = 2**23
 _WORDS_AT_ONCE = 2**14
+# Most chunks are *plain*: letters of Latin-1 or basic Cyrillic, and then punctuation.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x100), *range(0x400, 0x460)])))
+_PLAIN_MARKS = '.,;:!?")'
+_PLAIN = f"^[{_PLAIN_LETTERS}]*[{_PLAIN_MARKS}]*$"
 
 
 class BpeTokenizer:
@@ -30,9 +35,9 @@ class BpeTokenizer:
     is read where the job is submitted, and tasks carry its tables. It must describe a tokenizer that drops white
     space and marks the end of each word.
 
-    The file's own normaliser and word pattern are applied by that library, since no other Unicode tables agree with
-    it on every character. Turning words into tokens is the work of :class:`MergeTable`. Both see each distinct word
-    of a slice of texts only once.
+    Ordinary words are cut out and lowered by Arrow. For all else, the file's normaliser and word pattern are applied
+    by that library, since no other Unicode tables agree with it on every character. Turning words into tokens is the
+    work of :class:`MergeTable`. All three see only the distinct chunks of a slice of texts.
     """
 
     def __init__(self, path: str | None = None):
@@ -43,6 +48,9 @@ class BpeTokenizer:
         if not word_end or not loaded.normalizer or described["decoder"] or model["continuing_subword_prefix"]:
             raise ValueError("the tokenizer must normalise, mark word ends and have neither a prefix nor a decoder")
         self._normalizer, self._word_pattern = loaded.normalizer, loaded.pre_tokenizer
+        probe = _PLAIN_LETTERS + _PLAIN_MARKS
+        if self._words_of(f" {probe}\n") != [words[0].as_py() for words in _plain_words(pa.array([probe]))]:
+            raise ValueError("the tokenizer must drop white space, lower the case and part letters from punctuation")
 
         self._specials = {token["content"]: token["id"] for token in described["added_tokens"]}
         alternatives = "|".join(map(re.escape, sorted(self._specials, key=len, reverse=True)))
@@ -50,10 +58,7 @@ class BpeTokenizer:
         by_id = {number: token for token, number in (ids | self._specials).items()}
         self._tokens = pa.array([by_id.get(number) for number in range(max(by_id) + 1)])
 
-        letters = ByteLevel.alphabet()
-        self._symbols = np.zeros((2, ord(max(letters)) + 1), np.int64)
-        for letter in letters:
-            self._symbols[:, ord(letter)] = ids[letter], ids[letter + word_end]
+        self._symbols = np.array([[ids[letter + end] for letter in _byte_spellings()] for end in ("", word_end)])
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
         self._merges = MergeTable(merges, len(self._tokens))
@@ -81,10 +86,13 @@ class BpeTokenizer:
         return map_slices(lambda texts: self.ids(texts).value_lengths().cast(pa.int64()), text, "long", _SLICE_BYTES)
 
     def ids(self, texts: pa.Array) -> pa.ListArray:
-        """Encode a slice of texts. No word reaches across white space, so what lies between is encoded apart."""
+        """Encode a slice of texts. No word reaches across white space, so each *chunk* between is encoded apart."""
         spaced = pc.ascii_split_whitespace(texts)
         chunks = spaced.flatten().dictionary_encode()
-        return _joined(self._chunk_ids(chunks.dictionary.to_pylist()).take(chunks.indices), spaced.offsets)
+        plain = pc.match_substring_regex(chunks.dictionary, _PLAIN).to_numpy(zero_copy_only=False)
+        encoded = [self._plain_ids(chunks.dictionary.filter(plain)), self._other_ids(chunks.dictionary.filter(~plain))]
+        places = np.where(plain, plain.cumsum(), plain.sum() + (~plain).cumsum()) - 1
+        return _joined(pa.concat_arrays(encoded).take(places[chunks.indices.to_numpy()]), spaced.offsets)
 
     def texts(self, ids: pa.ListArray) -> pa.Array:
         """Decode a slice of id lists."""
@@ -94,31 +102,54 @@ class BpeTokenizer:
         edges = known[offsets(ids.value_lengths().to_numpy())]
         return pc.binary_join(pa.ListArray.from_arrays(edges.astype(np.int32), tokens.drop_null()), " ")
 
-    def _chunk_ids(self, chunks: list[str]) -> pa.ListArray:
-        """The ids of texts without white space. Special tokens are numbered before the words, and apart from them."""
+    def _plain_ids(self, chunks: pa.Array) -> pa.ListArray:
+        """The ids of plain chunks, each of which is two words, either perhaps empty."""
+        words = pa.concat_arrays(_plain_words(chunks))
+        in_turn = np.arange(len(words)).reshape(2, -1).T.ravel()
+        return _joined(self._word_ids(words.take(in_turn)), pa.array(np.arange(0, len(words) + 1, 2)))
+
+    def _other_ids(self, chunks: pa.Array) -> pa.ListArray:
+        """The ids of any chunks. Special tokens are numbered before the words, and apart from them."""
         specials = {token: number for number, token in enumerate(self._specials)}
-        normalize, split = self._normalizer.normalize_str, self._word_pattern.pre_tokenize_str
-        words: dict[str, int] = {}
-        parts, edges = [], [0]
-        for chunk in chunks:
+        words, parts, edges = [], [], [0]
+        for chunk in chunks.to_pylist():
             for piece in self._special_pattern.split(chunk):
                 if piece in specials:
                     parts.append(specials[piece])
                     continue
-                for word, _ in split(normalize(piece)):
-                    parts.append(words.setdefault(word, len(specials) + len(words)))
+                for word in self._words_of(piece):
+                    parts.append(len(specials) + len(words))
+                    words.append(word)
             edges.append(len(parts))
-        spelled = list(words)
-        encoded = [pa.array([[number] for number in self._specials.values()], pa.list_(pa.int32()))]
-        encoded += [self._word_ids(spelled[at : at + _WORDS_AT_ONCE]) for at in range(0, len(spelled), _WORDS_AT_ONCE)]
-        return _joined(pa.concat_arrays(encoded).take(pa.array(parts, pa.int32())), pa.array(edges))
-
-    def _word_ids(self, words: list[str]) -> pa.ListArray:
-        letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
-        bounds = offsets(list(map(len, words)))
-        last = np.zeros(len(letters), np.int8)
-        last[bounds[1:] - 1] = 1
-        return self._merges.encode(self._symbols[last, letters], bounds)
+        special_ids = pa.array([[number] for number in self._specials.values()], pa.list_(pa.int32()))
+        encoded = pa.concat_arrays([special_ids, self._word_ids(pa.array(words, pa.string()))])
+        return _joined(encoded.take(pa.array(parts, pa.int32())), pa.array(edges))
+
+    def _words_of(self, text: str) -> list[str]:
+        normal = self._normalizer.normalize_str(text)
+        return [normal[start:end] for _, (start, end) in self._word_pattern.pre_tokenize_str(normal)]
+
+    def _word_ids(self, words: pa.Array) -> pa.ListArray:
+        distinct, encoded = words.dictionary_encode(), []
+        for first in range(0, len(distinct.dictionary) + 1, _WORDS_AT_ONCE):
+            some = distinct.dictionary[first : first + _WORDS_AT_ONCE].cast(pa.binary()).to_pylist()
+            letters, bounds = np.frombuffer(b"".join(some), np.uint8), offsets(list(map(len, some)))
+            ends_word = np.zeros(len(letters) + 1, np.int8)
+            ends_word[bounds] = 1
+            encoded.append(self._merges.encode(self._symbols[ends_word[1:], letters], bounds))
+        return pa.concat_arrays(encoded).take(distinct.indices)
+
+
+def _plain_words(chunks: pa.Array) -> list[pa.Array]:
+    """The letters of plain chunks in lower case, and their punctuation."""
+    return [pc.utf8_lower(pc.ascii_rtrim(chunks, _PLAIN_MARKS)), pc.utf8_ltrim(chunks, _PLAIN_LETTERS)]
+
+
+def _byte_spellings() -> list[str]:
+    """The character that stands for each byte: itself if printable, and else the next one from 256 on."""
+    alphabet = set(ByteLevel.alphabet())
+    stand_ins = map(chr, count(256))
+    return [chr(byte) if chr(byte) in alphabet else next(stand_ins) for byte in range(256)]
 
 
 def _joined(lists: pa.ListArray, edges: pa.Array) -> pa.ListArray:

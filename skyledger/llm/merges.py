@@ -12,19 +12,23 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
+from skyledger.llm.batches import offsets
+
+_SHORT_WORD = 31
+_LISTS = pa.list_(pa.int32())
+
 
 class MergeTable:
     """``merges`` lists (left, right, merged) token ids by rank. The tokens that no merge makes are the *symbols*."""
 
     def __init__(self, merges: Sequence[tuple[int, int, int]], size: int):
         self._size = size
-        self._lefts, self._rights, merged = np.array(merges, np.int64).reshape(-1, 3).T
-        self._merged = merged.tolist()
+        self._lefts, self._rights, self._merged = np.array(merges, np.int64).reshape(-1, 3).T
         self._pairs = pd.Index(self._lefts * size + self._rights)
         self._rank_of_pair = {pair: rank for rank, pair in enumerate(self._pairs.tolist())}
         self._rank = np.full(size, -1)
-        self._rank[merged] = ranks = np.arange(len(merges))
-        if len(set(self._merged)) < len(merges) or (self._rank[[self._lefts, self._rights]] >= ranks).any():
+        self._rank[self._merged] = ranks = np.arange(len(merges))
+        if (self._rank[self._merged] != ranks).any() or (self._rank[[self._lefts, self._rights]] >= ranks).any():
             raise ValueError("each token must come from one merge, of tokens that earlier merges made")
         self._build_trie(merges, self.compatible(self._lefts, self._rights, ranks))
 
@@ -49,12 +53,16 @@ class MergeTable:
         """The tokens of each word. Word ``w`` is ``symbols[bounds[w]:bounds[w + 1]]``."""
         tokens, edges = self.speculate(symbols, bounds)
         failed = self.refuted(tokens, edges)
-        guessed = pa.ListArray.from_arrays(edges.astype(np.int32), tokens.astype(np.int32))
-        spans = zip(bounds[failed].tolist(), bounds[failed + 1].tolist())
-        mended = pa.array([self.merge_exactly(symbols[start:end].tolist()) for start, end in spans], guessed.type)
-        sources = np.arange(len(guessed))
-        sources[failed] = len(guessed) + np.arange(len(failed))
-        return pa.concat_arrays([guessed, mended]).take(sources)
+        is_short = np.diff(bounds)[failed] <= _SHORT_WORD
+        short, long = failed[is_short], failed[~is_short]
+        versions = [
+            _as_lists(tokens, edges),
+            _as_lists(*self.merge_together(symbols, bounds[short], bounds[short + 1])),
+            pa.array([self.merge_alone(symbols[bounds[word] : bounds[word + 1]].tolist()) for word in long], _LISTS),
+        ]
+        sources = np.arange(len(bounds) - 1)
+        sources[np.concatenate([short, long])] = len(sources) + np.arange(len(failed))
+        return pa.concat_arrays(versions).take(sources)
 
     def speculate(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Cover each word from the left with the longest tokens that fit. Gives the tokens and their bounds."""
@@ -104,8 +112,33 @@ class MergeTable:
             right = np.where(undo_left, right, self._lefts[right_rank])
         return fine
 
-    def merge_exactly(self, symbols: list[int]) -> list[int]:
-        """Apply the merge of least rank, leftmost first, until none is left. A heap keeps long words cheap."""
+    def merge_together(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Merge short words exactly: at each step, every word applies its merge of least rank, leftmost first.
+
+        The words are the rows of a grid, where -1 marks the padding and the places that a merge has emptied.
+        Gives the tokens and their bounds.
+        """
+        width, never = _SHORT_WORD + 1, len(self._pairs)
+        places = starts[:, None] + np.arange(width)
+        tokens = np.where(places < ends[:, None], symbols.take(places, mode="clip"), -1).ravel()
+        before, after = np.arange(-1, len(tokens) - 1), np.arange(1, len(tokens) + 1)
+        ranks = np.full(len(tokens), never, np.int32)
+        words, changed = np.arange(len(starts)), np.flatnonzero(tokens >= 0)
+        while len(words):
+            left, right = tokens[changed], tokens[after[changed] % len(tokens)]
+            found = self._pairs.get_indexer(left * self._size + right)
+            ranks[changed] = np.where((found >= 0) & (left >= 0) & (right >= 0), found, never)
+            at = words * width + ranks.reshape(-1, width)[words].argmin(axis=1)
+            at = at[ranks[at] < never]
+            gone = after[at]
+            tokens[at], tokens[gone], ranks[gone] = self._merged[ranks[at]], -1, never
+            after[at], before[after[gone]] = after[gone], at
+            words, changed = at // width, np.concatenate([before[at], at])
+        left_over = tokens.reshape(-1, width) >= 0
+        return tokens[left_over.ravel()], offsets(left_over.sum(axis=1))
+
+    def merge_alone(self, symbols: list[int]) -> list[int]:
+        """Merge one word of any length exactly. A heap finds each next merge without a look at all the others."""
         tokens: list[int | None] = [*symbols, None]
         before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 2))
         rank_of, size = self._rank_of_pair.get, self._size
@@ -117,7 +150,7 @@ class MergeTable:
             if ranks[at] != rank:
                 continue
             gone = after[at]
-            tokens[at], tokens[gone], ranks[at], ranks[gone] = self._merged[rank], None, None, None
+            tokens[at], tokens[gone], ranks[at], ranks[gone] = self._merged.item(rank), None, None, None
             after[at], before[after[gone]] = after[gone], at
             for left, right in ((before[at], at), (at, after[at])):
                 if tokens[left] is not None and tokens[right] is not None:
@@ -125,3 +158,7 @@ class MergeTable:
                     if rank is not None:
                         heapq.heappush(waiting, (rank, left))
         return [token for token in tokens if token is not None]
+
+
+def _as_lists(tokens: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), tokens.astype(np.int32))
