@@ -15,12 +15,12 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from skyledger.llm.batches import map_slices, offsets
-from skyledger.llm.columns import text_or_empty
+from skyledger.llm.columns import text_or_empty, unused_name
 from skyledger.llm.merges import MergeTable
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
-_SLICE_BYTES = 2**23
+_SLICE_BYTES = 2**22
 _WORDS_AT_ONCE = 2**14
 # Most chunks are *plain*: letters of Latin-1 or basic Cyrillic, and then punctuation.
 _PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x100), *range(0x400, 0x460)])))
@@ -80,6 +80,18 @@ class BpeTokenizer:
         ids = F.coalesce(F.col(ids_column).cast("array<int>"), F.array().cast("array<int>"))
         return encoded.withColumn("decoded", map_slices(self.texts, ids, "string"))
 
+    def round_trip(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
+        """Add the columns of :meth:`encode` and :meth:`decode`, with one Python worker per task instead of two."""
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = self.ids(texts)
+            return pa.StructArray.from_arrays([ids, self.texts(ids)], names)
+
+        names, both = ["token_ids", "decoded"], unused_name(docs, "both")
+        result_type = "struct<token_ids: array<int>, decoded: string>"
+        coded = docs.withColumn(both, map_slices(there_and_back, text_or_empty(text_column), result_type, _SLICE_BYTES))
+        return coded.withColumns({name: F.col(both)[name] for name in names}).drop(both)
+
     def length(self, text_column: str) -> Column:
         """The number of ids that :meth:`encode` gives, without sending them back to the JVM."""
         text = text_or_empty(text_column)

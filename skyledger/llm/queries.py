@@ -106,7 +106,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_and_decode(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     """Per row ``doc_id``, ``token_ids``, ``n_tokens``, and ``decoded_sha256`` of the text that the ids decode to."""
-    return tokenizer.decode(tokenizer.encode(docs)).select(
+    return tokenizer.round_trip(docs).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),

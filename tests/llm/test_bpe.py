@@ -21,6 +21,7 @@ AWKWARD = [
     "é ́a ΟΔΟΣ İstanbul ẞ ﬁ Å",
     "a b c\x85d\x1ce​f\0g",
     "2027 ½ ٣٤ 👩‍👩‍👧 漢字かな Ᲊ ࢏",
+    "ÿŸµß? Ёж, ÀÞ.) ?! a.b ªº×",
     "a" * 5000 + " " + "!" * 3001 + " " + "ha" * 999,
 ]
 
@@ -71,7 +72,7 @@ def test_a_guess_is_refuted_exactly_if_it_is_wrong(seed):
         if spellings[left] + spellings[right] not in spellings:
             merges.append((left, right, len(spellings)))
             spellings.append(spellings[left] + spellings[right])
-    words = [chance.choices(range(3), k=chance.randrange(12)) for _ in range(400)]
+    words = [chance.choices(range(3), k=length) for length in range(50) for _ in range(8)]
     symbols, bounds = np.array(sum(words, [])), offsets(list(map(len, words)))
     expected = [merged_naively(list(word), merges) for word in words]
 
@@ -89,7 +90,8 @@ def test_odd_rows(spark, tokenizer, library):
         assert row.token_ids == library.encode(text or "", add_special_tokens=False).ids
         assert row.decoded == library.decode(row.token_ids, skip_special_tokens=False)
     assert_clashes_untouched(result)
-    assert tokenizer.decode(tokenizer.encode(documents(spark, []))).isEmpty()
+    assert tokenizer.round_trip(with_clashes(documents(spark, rows))).toArrow() == result.toArrow()
+    assert tokenizer.round_trip(documents(spark, [])).isEmpty()
 
 
 def test_ids_that_name_no_token_are_left_out(spark, tokenizer):
