@@ -136,7 +136,8 @@ class Cascade:
             )
             return F.array(*trials)
 
-        sample = docs.sample(min(1.0, sample_rows / max(docs.count(), 1)), seed)
+        # Unlike DataFrame.sample, a filter is moved below the columns that ``docs`` computes, and so spares them.
+        sample = docs.where(F.rand(seed) < sample_rows / max(docs.count(), 1))
         trials = F.col("trials")
         spent = [F.sum(trials[n]["after"] - trials[n]["before"]) for n in range(len(self.rules))]
         outcomes = (
