@@ -202,14 +202,15 @@ class Table:
         A task writes one file for each partition that it has rows of. If their number is not known, adaptive
         execution splits and joins them by size instead.
         """
-        if self.spec.partitioning is None:
+        partitioning = self.spec.partitioning
+        if partitioning is None:
             return rows.withColumn(_PART, F.lit(_WHOLE))
-        rows = rows.withColumn(_PART, self.spec.partitioning.value())
+        rows = rows.withColumn(_PART, partitioning.value())
         if parts is None:
             return rows.hint("rebalance", _PART)
         lanes = math.ceil(_FILES_PER_TASK * int(self.spark.conf.get("spark.sql.shuffle.partitions")) / parts)
-        lane = F.pmod(F.hash(self.spec.key[0]), F.lit(lanes))
-        return rows.withColumn(_LANE, lane).repartition(_PART, _LANE)
+        varying = next(name for name in self.spec.key if partitioning.buckets or name != partitioning.column)
+        return rows.withColumn(_LANE, F.pmod(F.hash(varying), F.lit(lanes))).repartition(_PART, _LANE)
 
     def _write(self, rows: DataFrame) -> Draft:
         draft = Draft(f"{self.path}/_drafts/{uuid4().hex}", self._last_write())

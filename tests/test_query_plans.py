@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.loads.batches import sift_weather_batches
+from skyledger.loads.responses import FETCH_OUTCOMES
 from skyledger.operators.countries import flag_known
 from skyledger.operators.keyed import join_back, latest
 from skyledger.operators.series import mended_series
 from skyledger.plans.catalog import JOBS
 from skyledger.sources.inputs import read_table
 from skyledger.sources.store import DAILY_WEATHER, Store
-from tests.compare import plan_of, settings
+from tests.compare import plan_of, settings, tuples
 
 WHOLE_PLANS = {"spark.sql.maxMetadataStringLength": "1000"}
 AS_IF_LARGE = {
@@ -112,3 +113,11 @@ def test_the_write_of_an_upsert_shuffles_and_sorts_stored_rows_once(spark, sampl
 
 def test_mending_a_series_takes_one_shuffle(spark, sample_dir):
     assert plan_of(mended_series(read_table(spark, sample_dir, "daily_weather"))).count("Exchange") == 1
+
+
+def test_one_partition_of_an_upsert_is_merged_by_many_tasks(spark, store):
+    outcomes = store.table(FETCH_OUTCOMES)
+    rows = spark.range(1000).select(F.lit(1).alias("run_id"), F.col("id").cast("string").alias("country_name"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        merged = outcomes.merged(outcomes.read(), rows, parts=1, force=False, distinct=False)
+        assert max(count for _, count in tuples(merged.groupBy(F.spark_partition_id()).count())) < 400
