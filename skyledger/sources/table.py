@@ -209,7 +209,7 @@ class Table:
         if parts is None:
             return rows.hint("rebalance", _PART)
         lanes = math.ceil(_FILES_PER_TASK * int(self.spark.conf.get("spark.sql.shuffle.partitions")) / parts)
-        varying = next(name for name in self.spec.key if partitioning.buckets or name != partitioning.column)
+        varying = next(name for name in self.spec.key if Partitioning(name) != partitioning)
         return rows.withColumn(_LANE, F.pmod(F.hash(varying), F.lit(lanes))).repartition(_PART, _LANE)
 
     def _write(self, rows: DataFrame) -> Draft:
