@@ -69,11 +69,13 @@ def drop_near_duplicates(
     """
     key, rank = unused_name(docs, "document"), unused_name(docs, "rank")
     grouped = _with_first_of_group(docs, likeness, id_column, text_column)
-    firsts = materialize(grouped.where("document = first").select(F.col("document").alias(key)))
+    firsts = materialize(grouped.where("document = first").select(F.col("document").alias(key)).distinct())
     others = F.xxhash64(F.struct("*").dropFields(text_column).cast("string"))
-    ranked = docs.withColumns({key: document_key(id_column, text_column), rank: others})
+    # With keys of the very same type, an inner join uses the window's shuffle, so the texts move only once.
+    document = document_key(id_column, text_column).cast(firsts.schema[key].dataType)
+    ranked = docs.withColumns({key: document, rank: others})
     ranked = ranked.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(rank)))
-    return ranked.where(F.col(rank) == 1).join(firsts, key, "left_semi").drop(key, rank)
+    return ranked.where(F.col(rank) == 1).join(firsts, key).drop(key, rank)
 
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

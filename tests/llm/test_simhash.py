@@ -15,7 +15,7 @@ from skyledger.llm.simhash import (
     spanning_links,
     within_chain_budgets,
 )
-from tests.compare import tuples
+from tests.compare import plan_of, settings, tuples
 from tests.llm.corpus import assert_clashes_untouched, documents, prose, table, with_clashes
 
 
@@ -115,6 +115,8 @@ def test_odd_rows(odd_docs):
 
 def test_exactly_one_row_of_each_group_stays(odd_docs):
     kept = drop_near_duplicates(odd_docs)
+    with settings(odd_docs.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert plan_of(kept).count("Exchange") == 2, "one shuffle of the texts and one of the keys"
     assert kept.columns == odd_docs.columns and tuples(kept, "doc_id") == [(2,), (5,), (5,), (None,)]
     assert_clashes_untouched(kept)
 
