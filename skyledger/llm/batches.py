@@ -35,9 +35,14 @@ def map_slices(
 
 def _slices(values: pa.Array, size: int) -> Iterator[slice]:
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
-    edges = offsets(measure(values).to_numpy())
+    return portions(measure(values).to_numpy(), size)
+
+
+def portions(lengths: np.ndarray, size: int) -> Iterator[slice]:
+    """Consecutive slices whose ``lengths`` add up to ``size`` at most, or that hold one longer element."""
+    edges = offsets(lengths)
     start = 0
-    while start < len(values):
+    while start < len(lengths):
         end = max(start + 1, int(np.searchsorted(edges, edges[start] + size, "right")) - 1)
         yield slice(start, end)
         start = end

@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.batches import map_slices, ranges
 from skyledger.llm.columns import document_key, text_or_empty, unused_name
-from skyledger.llm.edit_search import allowed_edits, closest_occurrence, hashes_for_recall
+from skyledger.llm.edit_search import (
+    Buckets,
+    allowed_edits,
+    alphabets,
+    closest_occurrence,
+    fewest_edits,
+    hashes_for_recall,
+)
 from skyledger.llm.words import Words, WordSplitter, chain
 from skyledger.runtime.scratch import materialize
 
@@ -125,8 +132,9 @@ class BenchmarkIndex:
         for bit, (narrower, width) in enumerate(pairwise((0, *WINDOW_WIDTHS))):
             own = (lengths > narrower) & (lengths <= width)
             if own.any():
-                window = self._windows[1 << bit] = _Window(symbols, starts[own], range(narrower + 1, width + 1), search)
-                grams = ranges(starts[own], starts[own] + lengths[own] - window.gram_size + 1)
+                first, last = starts[own], starts[own] + lengths[own]
+                window = self._windows[1 << bit] = _Window(symbols, first, last, range(narrower + 1, width + 1), search)
+                grams = ranges(first, last - window.gram_size + 1)
                 self._widths_by_gram[_gram_slots(symbols, window.gram_size)[grams]] |= 1 << bit
 
     def leaks(self, texts: pa.Array) -> pa.Array:
@@ -172,11 +180,12 @@ class BenchmarkIndex:
 class _Window:
     """The hash tables of the items, or pieces of items, whose lengths go with one window width."""
 
-    def __init__(self, symbols: np.ndarray, starts: np.ndarray, lengths: range, search: Search):
+    def __init__(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, lengths: range, search: Search):
         self._hashes = hashes_for_recall(lengths, search.edit_rate, search.recall, search.seed)
-        keys = np.concatenate([keys for _, keys in self._keyed(symbols, starts)], axis=1)
-        order = np.argsort(keys, axis=None)
-        self._keys, self._pieces = keys.ravel()[order], starts.astype(np.int32)[order % len(starts)]
+        self._buckets = Buckets(np.concatenate([keys for _, keys in self._keyed(symbols, starts)], axis=1))
+        self._starts, self._alphabets = starts, alphabets(symbols, starts, ends)
+        self._allowed = np.array([allowed_edits(length, search.edit_rate) for length in (ends - starts).tolist()])
+        self._width, self._margin = lengths[-1], 2 * allowed_edits(lengths[-1], search.edit_rate)
 
         def intact(size: int) -> int:
             return min(length - size + 1 - size * allowed_edits(length, search.edit_rate) for length in lengths)
@@ -197,13 +206,17 @@ class _Window:
         return np.unique(ranges(np.maximum(last[close] - self._reach, 0), first[close] + 1))
 
     def collisions(self, symbols: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The starts of windows and of the pieces that they share a key with, some at a time."""
+        """The starts of windows and of the pieces that they share a key with, some at a time.
+
+        A pair is left out if more of the piece's words are absent around the window than may be edited. That loses no
+        match, and spares a text that has only the template of thousands of items from being compared with each.
+        """
         for some, keys in self._keyed(symbols, starts):
-            first = np.searchsorted(self._keys, keys.ravel())
-            hits = np.flatnonzero(self._keys.take(first, mode="clip") == keys.ravel())
-            first, last = first[hits], np.searchsorted(self._keys, keys.ravel()[hits], "right")
-            windows = np.repeat(some[hits % len(some)], last - first)
-            yield np.divmod(np.unique(windows << 32 | self._pieces[ranges(first, last)]), 2**32)
+            ends = np.minimum(some + self._width + self._margin, len(symbols))
+            around = alphabets(symbols, np.maximum(some - self._margin, 0), ends)
+            for windows, pieces in self._buckets.matches(keys):
+                viable = fewest_edits(self._alphabets[pieces], around[windows]) <= self._allowed[pieces]
+                yield np.divmod(np.unique(some[windows[viable]] << 32 | self._starts[pieces[viable]]), 2**32)
 
     def _keyed(self, symbols: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         at_once = self._hashes.windows_at_once()

@@ -8,19 +8,22 @@ close in Hamming distance. Hashing sampled positions of repeated walks follows Z
 """
 
 import random
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 
-from skyledger.llm.words import chain
+from skyledger.llm.batches import offsets, portions, ranges
+from skyledger.llm.words import chain, mix
 
 KEYS_PER_WALK = 8
 STEPS_PER_KEY = 3
 _TRIALS = 1000
 _WALKS_PER_TRY = 8
 _MOST_WALKS = 1024
+_ALPHABET_BITS = 512
 
 
 @dataclass(frozen=True)
@@ -57,6 +60,48 @@ class WalkHashes:
         return max(1, 2**21 // self.coins.size)
 
 
+class Buckets:
+    """The sequences that have each key, given ``keys`` by hash function and sequence.
+
+    Sequences made from one template share all the keys that sample only the template. Keys with the same members
+    are therefore one *group*, and a window meets the members of a group once, however many of its keys it has.
+    """
+
+    def __init__(self, keys: np.ndarray):
+        order, count = np.argsort(keys, axis=None), keys.shape[1]
+        ordered, members = keys.ravel()[order], (order % count).astype(np.int32)
+        edges = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]]))
+        digests = np.add.reduceat(mix(np.arange(1, count + 1, dtype=np.uint64))[members], edges[:-1])
+        self._keys, self._groups = ordered[edges[:-1]], pd.factorize(digests)[0].astype(np.int32)
+        examples = np.empty(self._groups.max() + 1, np.int64)
+        examples[self._groups] = np.arange(len(self._groups))
+        self._members = members[ranges(edges[examples], edges[examples + 1])]
+        self._edges = offsets(edges[examples + 1] - edges[examples])
+
+    def matches(self, keys: np.ndarray, at_once: int = 2**16) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The numbers of all windows and sequences that share a key, about ``at_once`` pairs at a time."""
+        places = np.searchsorted(self._keys, keys.ravel())
+        hits = np.flatnonzero(self._keys.take(places, mode="clip") == keys.ravel())
+        windows, groups = np.divmod(np.unique(hits % keys.shape[1] << 32 | self._groups[places[hits]]), 2**32)
+        first, last = self._edges[groups], self._edges[groups + 1]
+        for some in portions(last - first, at_once):
+            yield np.repeat(windows[some], last[some] - first[some]), self._members[ranges(first[some], last[some])]
+
+
+def alphabets(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each stretch of hashed ``symbols``, a row of 64-bit words in which each of its symbols sets one bit."""
+    slots = (symbols[ranges(starts, ends)] % np.uint64(_ALPHABET_BITS)).view(np.int64)
+    words, bits = np.divmod(np.repeat(np.arange(len(starts)) * _ALPHABET_BITS, ends - starts) + slots, 64)
+    rows = np.zeros((len(starts), _ALPHABET_BITS // 64), np.uint64)
+    np.bitwise_or.at(rows.reshape(-1), words, np.uint64(1) << bits.view(np.uint64))
+    return rows
+
+
+def fewest_edits(patterns: np.ndarray, stretches: np.ndarray) -> np.ndarray:
+    """A lower bound from pairs of :func:`alphabets`: each symbol of a pattern that its stretch lacks costs an edit."""
+    return np.bitwise_count(patterns & ~stretches).sum(axis=1, dtype=np.int16)
+
+
 def allowed_edits(length: int, edit_rate: float) -> int:
     return int(length * edit_rate + 1e-9)
 

@@ -6,8 +6,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from skyledger.llm import decontamination
 from skyledger.llm.decontamination import BenchmarkIndex, Search, drop_contaminated, mark_leaks
-from skyledger.llm.edit_search import closest_occurrence, hashes_for_recall
+from skyledger.llm.edit_search import Buckets, alphabets, closest_occurrence, fewest_edits, hashes_for_recall
 from tests.compare import tuples
 from tests.llm.corpus import assert_clashes_untouched, documents, prose, table, with_clashes
 
@@ -83,6 +84,38 @@ def test_what_is_reported_equals_brute_force():
         assert {leak["item_id"]: leak["edits"] for leak in leaks} == expected
 
 
+def test_buckets_give_every_pair_with_a_common_key_in_bounded_portions():
+    generator = np.random.default_rng(4)
+    indexed, asked = (generator.integers(150, size=(6, count), dtype=np.uint64) for count in (40, 30))
+    indexed[:2, :15] = asked[:2, :5] = [[1000], [1001]]
+    portions = [list(zip(*pairs)) for pairs in Buckets(indexed).matches(asked, at_once=20)]
+    expected = {(w, s) for w in range(30) for s in range(40) if set(asked[:, w]) & set(indexed[:, s])}
+    assert set(sum(portions, [])) == expected and max(map(len, portions)) <= 20
+
+
+@given(st.lists(st.integers(0, 30), min_size=1, max_size=20), st.lists(st.integers(0, 30), max_size=30))
+def test_absent_symbols_never_overstate_the_distance(pattern, text):
+    symbols = np.array(pattern + text, np.uint64) * np.uint64(37)
+    both = alphabets(symbols, np.array([0, len(pattern)]), np.array([len(pattern), len(symbols)]))
+    assert fewest_edits(both[:1], both[1:]) == len(set(pattern) - set(text)) <= min(distances_by_table(pattern, text))
+
+
+def test_a_template_that_all_items_share_does_not_get_them_all_verified(monkeypatch):
+    verified = []
+
+    def counted(pattern, text, most):
+        verified.append(pattern)
+        return closest_occurrence(pattern, text, most)
+
+    monkeypatch.setattr(decontamination, "closest_occurrence", counted)
+    template = prose("template", 14)
+    items = [f"{template} {prose(seed, 11)}" for seed in range(2000)]
+    clean = [f"{prose(f'a{seed}', 20)} {template} {prose(f'b{seed}', 20)}" for seed in range(20)]
+    found = search(items, [*clean, edited(items[7].split(), 2, random.Random(5))])
+    assert [[leak["item_id"] for leak in leaks] for leaks in found] == [[]] * len(clean) + [[7]]
+    assert len(verified) < 0.01 * len(items) * len(clean)
+
+
 def test_exact_copies_of_every_length_are_found_even_at_a_low_recall():
     items = [prose(f"item {length}", length) + "q" for length in range(1, 140)]
     for number, leaks in enumerate(search(items, items, recall=0.01)):
