@@ -48,7 +48,7 @@ _TAG_BONUS, _NAME_BONUS = 3, 1.5
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.9
 
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?"
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*+>?"
     r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?""",
     re.DOTALL,
 )
@@ -57,6 +57,8 @@ _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for t
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _DIGITS = re.compile(r"\d+")
+# Python refuses to read thousands of digits as a number. Eight are enough to lie beyond Unicode.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(slots=True)
@@ -117,7 +119,7 @@ class Page:
         self._running_chars = [(0, 0)]
         for text, closing, tag, attributes in _tags(html):
             if text and not self._stack[-1].muted:
-                self._read(unescape(text))
+                self._read(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             if closing:
                 self._close(tag)
             elif tag and tag not in _FRAME:

@@ -52,6 +52,16 @@ def test_text_is_decoded_and_joined_without_loss(inner, expected):
     assert main_text(f"<article>{inner}</article><p>Outside", [])[0] == expected
 
 
+def test_a_character_reference_may_have_any_number_of_digits():
+    html = f"<p>&#{'0' * 5000}65; &#{'9' * 5000}; &#{'0' * 5000}; &#x{'f' * 5000}; &#0001114109;"
+    assert main_text(html, [])[0] == "A \ufffd \ufffd \ufffd \U0010fffd"
+
+
+@pytest.mark.parametrize("comment", ["<!-->", "<!--->", "<!---->", "<!-- a > b --!>"])
+def test_a_comment_ends_where_a_browser_ends_it(comment):
+    assert main_text(f"<article><p>before {comment}after<p>more</article>", [])[0] == "before after more"
+
+
 @pytest.mark.parametrize("part", ["<section>{}</section>", '<div class="q1">{}</div><div class="q2">Buy</div>'])
 def test_an_article_in_parts_under_its_title_is_put_together(part):
     html = f'<div class="w"><h1>Title</h1>{part.format(CHATTER)}{part.format(BODY)}</div>'
