@@ -8,6 +8,9 @@ _INTEGER, _OCTETS, _OBJECT_ID, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
 # The start of the object ids of password-based encryption in PKCS #5 and PKCS #12.
 _PASSWORD_SCHEMES = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c"))
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
+# OpenPGP (RFC 9580): the tag of a secret key packet, its versions, and the numbers of the public-key algorithms.
+_PGP_SECRET_KEY, _PGP_VERSIONS = 5, (4, 5, 6)
+_PGP_ALGORITHMS = (1, 2, 3, 16, 17, 18, 19, 22, 25, 26, 27, 28)
 # Signature bytes of the JSON Web Algorithms that fix them (RFC 7518 and RFC 8037). RSA takes 128 or more.
 _SIGNATURE_BYTES = {
     "HS256": (32,),
@@ -44,11 +47,21 @@ def private_key_kind(data: bytes) -> str | None:
     Public keys and certificates are no secrets, and a key that is cut short or overlong does not parse.
     """
     try:
-        return _openssh_kind(data) if data.startswith(_OPENSSH_MAGIC) else _der_kind(data)
+        if data.startswith(_OPENSSH_MAGIC):
+            return _openssh_kind(data)
+        return _pgp_kind(data) if data[:1] >= b"\x80" else _der_kind(data)
     except ValueError:
         return None
 
 
+def is_enciphered(cipher_header: str, data: bytes) -> bool:
+    """Whether ``data`` is whole blocks of the cipher that a header such as ``AES-128-CBC,<hex>`` names (RFC 1423)."""
+    cipher, _, start_vector = cipher_header.partition(",")
+    block = 8 if cipher.startswith("DES") else 16
+    fits = len(from_hex(start_vector)) == block and len(data) >= 3 * block and len(data) % block == 0
+    return fits and cipher.endswith("-CBC")
+
+
 def is_signed_token(header: str, claims: str, signature: str) -> bool:
     """Whether the parts are a JSON Web Token whose signature has the length that its header's algorithm makes."""
     fields = _json_object(header)
@@ -110,6 +123,30 @@ def _openssh_kind(data: bytes) -> str | None:
     return "openssh_key" if keys and reader.at_end() else None
 
 
+def _pgp_kind(data: bytes) -> str | None:
+    """Packets that fill ``data`` exactly. The first is a secret key: version, four bytes of time, and algorithm."""
+    reader = _Reader(data)
+    tag, body = _pgp_packet(reader)
+    if tag != _PGP_SECRET_KEY or len(body) < 38 or body[0] not in _PGP_VERSIONS or body[5] not in _PGP_ALGORITHMS:
+        return None
+    while not reader.at_end():
+        _pgp_packet(reader)
+    return "pgp_key"
+
+
+def _pgp_packet(reader: "_Reader") -> tuple[int, bytes]:
+    """The tag and body of the next packet, whose header is in the legacy or the current format."""
+    header = reader.number(1)
+    if header < 0x80:
+        raise ValueError("not a packet header")
+    if header < 0xC0:
+        return header >> 2 & 0x0F, reader.take(reader.number(1 << (header & 3)))
+    length = reader.number(1)
+    if length >= 192:
+        length = reader.number(4) if length == 255 else (length - 192) * 256 + reader.number(1) + 192
+    return header & 0x3F, reader.take(length)
+
+
 class _Reader:
     def __init__(self, data: bytes):
         self._data, self._at = data, 0

@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, chain, islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from skyledger.llm.batches import map_slices
 from skyledger.llm.columns import text_or_empty
-from skyledger.llm.key_formats import from_base64, from_hex, is_signed_token, private_key_kind
+from skyledger.llm.key_formats import from_base64, from_hex, is_enciphered, is_signed_token, private_key_kind
 
 Span = tuple[str, int, int]
 
@@ -21,14 +21,18 @@ _ACCESS = re.compile("AKIA[A-Z0-9]{14,}")
 _HEX = re.compile("[0-9a-f]{16,}")
 _SHORTEST_ASSIGNED = 12
 
-# Candidates, which are reported only if they parse: an armoured block, an unbroken run of base64 or hex, and dotted
-# base64 that starts like a JSON object.
-_ARMOURED = re.compile(r"-----BEGIN [A-Z0-9 ]+-----([A-Za-z0-9+/=\\ \t\r\n]+)-----END [A-Z0-9 ]+-----")
+# Candidates, which are reported only if they parse: an armoured block, an unbroken run of base64 or hex, such a run
+# wrapped into lines, and dotted base64 that starts like a JSON object.
+_ARMOUR_START = "-----BEGIN [A-Z0-9 ]+-----"
+_ARMOURED = re.compile(_ARMOUR_START + "((?:[^-]++|-(?!----))++)-----END [A-Z0-9 ]+-----")
 _ENCODED = re.compile("[A-Za-z0-9+/_-]{52,}={0,2}")
+_WRAPPED = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{60,76}+(?:(?:\s|\\[rn])++[A-Za-z0-9+/]{60,76}+={0,2})*+")
+_LAST_LINE = re.compile(r"(?:\s|\\[rn])++[A-Za-z0-9+/=]++")
 _DOTTED = re.compile("(?:eyJ|eyA|ewo)[A-Za-z0-9_.-]{40,}")
-_LINE_BREAKS = re.compile(r"\\+[rn]|[\s\\]")
+_LINE_END = re.compile(r"\\++[rn]?|[\r\n]")
+_CHECKSUM = re.compile("=[A-Za-z0-9+/]{4}$")
 
-_ANY = "|".join(pattern.pattern for pattern in (_ASSIGN, _ACCESS, _HEX, _ARMOURED, _ENCODED, _DOTTED))
+_ANY = "|".join([_ARMOUR_START, *(pattern.pattern for pattern in (_ASSIGN, _ACCESS, _HEX, _ENCODED, _DOTTED))])
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -37,8 +41,9 @@ def scan_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
     The :data:`PLAIN_KINDS` are leftmost matches that do not overlap within a kind; an ``assign`` spans the name
     and a value of at least 12 characters. The other kinds are confirmed first. ``rsa_key``, ``dsa_key``, ``ec_key``,
-    ``pkcs8_key``, ``encrypted_key`` and ``openssh_key`` decode from base64 or hex to nested lengths that add up,
-    and a ``signed_token`` has a header that fits its signature. They are also found inside further encodings.
+    ``pkcs8_key``, ``encrypted_key``, ``openssh_key`` and ``pgp_key`` decode from base64 or hex, in one line or many,
+    to nested lengths that add up. A key that is enciphered whole must fit the cipher in its armour, and a
+    ``signed_token`` has a header that fits its signature. They are also found inside further encodings.
 
     Spans are ordered by start; on a tie the plain kinds come first, as listed. A null or empty text has none.
     Each row is scanned alone, so repeated rows repeat their result.
@@ -63,7 +68,7 @@ def _plain_spans(text: str) -> Iterator[Span]:
 def _confirmed_spans(text: str) -> Iterator[Span]:
     scanned = 0
     for block in _ARMOURED.finditer(text):
-        if kind := private_key_kind(from_base64(_LINE_BREAKS.sub("", block[1]))):
+        if kind := _armoured_kind(block[1]):
             yield from _bare_encodings(text, scanned, block.start())
             yield kind, *block.span()
             scanned = block.end()
@@ -71,12 +76,39 @@ def _confirmed_spans(text: str) -> Iterator[Span]:
     yield from _signed_tokens(text)
 
 
+def _armoured_kind(body: str) -> str | None:
+    """What an armour holds. Lines with a colon are headers, and OpenPGP ends with a checksum."""
+    lines = [line.partition(":") for line in _LINE_END.split(body)]
+    headers = {name.strip(): value.strip() for name, colon, value in lines if colon}
+    data = from_base64(_CHECKSUM.sub("", _unwrapped(" ".join(line for line, colon, _ in lines if not colon))))
+    return "encrypted_key" if is_enciphered(headers.get("DEK-Info", ""), data) else private_key_kind(data)
+
+
 def _bare_encodings(text: str, start: int, end: int) -> Iterator[Span]:
     for run in _ENCODED.finditer(text, start, end):
-        data = from_hex(run[0]) or from_base64(run[0])
-        wrapped = (kind for kind, _, _ in _confirmed_spans(data.decode("latin-1")))
-        if kind := private_key_kind(data) or next(wrapped, None):
-            yield kind, *run.span()
+        yield from _confirmed_reading(text, run.start(), [run.end()])
+    for lines in _WRAPPED.finditer(text, start, end):
+        # What follows the full lines is either a short last line or the next word. Only parsing can tell.
+        ends = [] if _ENCODED.fullmatch(lines[0]) else [lines.end()]
+        if following := _LAST_LINE.match(text, lines.end(), end):
+            ends.insert(0, following.end())
+        yield from _confirmed_reading(text, lines.start(), ends)
+
+
+def _confirmed_reading(text: str, start: int, ends: list[int]) -> Iterator[Span]:
+    """The span up to the first of ``ends`` at which the text decodes to a key, or to text with a secret in it.
+
+    Only one reading is searched inside, or a text that was encoded many times over would take exponential time.
+    """
+    encodings = ((end, _unwrapped(text[start:end])) for end in ends)
+    readings = [(end, data) for end, encoded in encodings if (data := from_hex(encoded) or from_base64(encoded))]
+    keys = ((kind, start, end) for end, data in readings if (kind := private_key_kind(data)))
+    inner = ((span[0], start, end) for end, data in readings[:1] for span in _confirmed_spans(data.decode("latin-1")))
+    return islice(chain(keys, inner), 1)
+
+
+def _unwrapped(lines: str) -> str:
+    return "".join(_LINE_END.sub("", lines).split())
 
 
 def _signed_tokens(text: str) -> Iterator[Span]:

@@ -24,6 +24,8 @@ def ssh_strings(*values):
 NUMBER = der(0x02, bytes(range(1, 65)))
 ALGORITHM = der(0x30, der(0x06, bytes.fromhex("2b6570")))
 SSH_HEADER = b"openssh-key-v1\0" + ssh_strings(b"none", b"none", b"")
+# Version 4, a time, the algorithm's number and key material; then a user id, in the legacy packet format.
+PGP_BODY, PGP_USER = b"\4" + bytes(4) + b"\x16" + bytes(range(200)), b"\xb4\6nobody"
 KEYS = {
     "rsa_key": der(0x30, der(0x02, b"\0"), NUMBER * 8),
     "dsa_key": der(0x30, der(0x02, b"\0"), NUMBER * 5),
@@ -31,6 +33,7 @@ KEYS = {
     "pkcs8_key": der(0x30, der(0x02, b"\0"), ALGORITHM, der(0x04, der(0x04, bytes(range(32))))),
     "encrypted_key": der(0x30, der(0x30, der(0x06, bytes.fromhex("2a864886f70d01050d"))), der(0x04, bytes(64))),
     "openssh_key": SSH_HEADER + (1).to_bytes(4) + ssh_strings(b"p", bytes(64)),
+    "pgp_key": b"\xc5\xc0\x0e" + PGP_BODY,
 }
 PUBLIC_KEY = der(0x30, ALGORITHM, der(0x03, bytes(33)))
 
@@ -86,8 +89,11 @@ def test_plain_kinds_equal_matching_first_and_measuring_after(spark):
         lambda key: base64.b64encode(key).decode(),
         lambda key: key.hex().upper(),
         lambda key: base64.b64encode(armoured(key).encode()).decode(),
+        lambda key: "\r\n  ".join(re.findall(".{1,64}", base64.b64encode(key).decode())),
+        lambda key: key.hex("\n", -30),
+        lambda key: armoured(key).replace("\n", "\nComment: made-up\n\n", 1).replace("\n-----E", "\n=AAAA\n-----E"),
     ],
-    ids=["armoured", "in a JSON string", "base64", "hex", "encoded twice"],
+    ids=["armoured", "in a JSON string", "base64", "hex", "encoded twice", "wrapped", "wrapped hex", "with headers"],
 )
 def test_keys_are_confirmed_in_every_writing(spark, written):
     assert confirmed(spark, list(map(written, KEYS.values()))) == [[(kind, True)] for kind in KEYS]
@@ -100,6 +106,36 @@ def test_what_only_looks_like_a_key_is_not_reported(spark):
     assert confirmed(spark, lookalikes) == [[]] * len(lookalikes)
 
 
+def test_a_wrapped_key_ends_before_the_next_word(spark):
+    wrapped = der(0x30, der(0x02, b"\1"), der(0x04, bytes(53))).hex("\n", -30).upper()
+    (spans,) = scanned(spark, [f"{wrapped}\nadded later"])
+    assert [span for span in spans if span[0] not in PLAIN_KINDS] == [("ec_key", 0, 121)]
+
+
+def test_a_text_that_was_wrapped_and_encoded_many_times_is_read_to_the_bottom(spark):
+    def buried(data):
+        for _ in range(28):
+            data = base64.encodebytes(data).strip()
+        return data.decode()
+
+    assert confirmed(spark, [buried(KEYS["ec_key"]), buried(PUBLIC_KEY)]) == [[("ec_key", True)], []]
+
+
+def test_a_key_that_is_enciphered_whole_must_fit_its_cipher(spark):
+    def enciphered(cipher, vector_bytes, size):
+        headers = f"\nProc-Type: 4,ENCRYPTED\nDEK-Info: {cipher},{'AB' * vector_bytes}\n\n"
+        return armoured(random.Random(3).randbytes(size)).replace("\n", headers, 1)
+
+    sound = [enciphered("AES-128-CBC", 16, 608), enciphered("DES-EDE3-CBC", 8, 616)]
+    unsound = [enciphered("AES-128-CBC", 16, 616), enciphered("AES-128-CBC", 8, 608), enciphered("NONE", 16, 608)]
+    assert confirmed(spark, sound + unsound) == [[("encrypted_key", True)]] * 2 + [[]] * 3
+
+
+def test_of_pgp_packets_only_a_secret_key_counts():
+    secret, public = (header + len(PGP_BODY).to_bytes(2) + PGP_BODY + PGP_USER for header in (b"\x95", b"\x99"))
+    assert [private_key_kind(data) for data in (secret, secret[:-1], public)] == ["pgp_key", None, None]
+
+
 def test_no_cut_or_lengthened_key_parses():
     for key in KEYS.values():
         assert {private_key_kind(key[:end]) for end in range(len(key))} | {private_key_kind(key + b"\0")} == {None}
