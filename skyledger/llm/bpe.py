@@ -1,8 +1,13 @@
-"""Encode texts to token ids and decode them again, with a byte-level vocabulary that marks word ends."""
+"""Encode texts to token ids and decode them again, with byte-level vocabularies.
+
+:class:`BpeTokenizer` is for those that drop white space and mark word ends, and :class:`LosslessTokenizer` for those
+that keep every byte. Both give the ids and decoded texts that the ``tokenizers`` library gives for the same file.
+"""
 
 import json
 import os
 import re
+from abc import ABC, abstractmethod
 from itertools import count
 from pathlib import Path
 
@@ -26,37 +31,31 @@ _WORDS_AT_ONCE = 2**14
 _PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x100), *range(0x400, 0x460)])))
 _PLAIN_MARKS = '.,;:!?")'
 _PLAIN = f"^[{_PLAIN_LETTERS}]*[{_PLAIN_MARKS}]*$"
+# In UTF-8, all white space begins with one of these bytes.
+_MAYBE_WHITE = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
-class BpeTokenizer:
-    """Gives the ids and decoded texts that the ``tokenizers`` library gives for the same file.
-
-    ``path`` defaults to :data:`DEFAULT_VOCABULARY` in the folder that the variable ``TOKENIZER_DIR`` names. The file
-    is read where the job is submitted, and tasks carry its tables. It must describe a tokenizer that drops white
-    space and marks the end of each word.
+class Codec(ABC):
+    """What all tokenizers share. The file is read where the job is submitted, and tasks carry its tables.
 
-    Ordinary words are cut out and lowered by Arrow. For all else, the file's normaliser and word pattern are applied
-    by that library, since no other Unicode tables agree with it on every character. Turning words into tokens is the
-    work of :class:`MergeTable`. All three see only the distinct chunks of a slice of texts.
+    A slice of texts is cut into *chunks* that no word reaches out of, and only the distinct ones are encoded. The
+    file's normaliser and word pattern are applied by the ``tokenizers`` library, since no other Unicode tables agree
+    with it on every character. Turning words into tokens is the work of :class:`MergeTable`.
     """
 
-    def __init__(self, path: str | None = None):
-        source = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text("utf-8")
+    def __init__(self, path: str | Path):
+        source = Path(path).read_text("utf-8")
         described, loaded = json.loads(source), Tokenizer.from_str(source)
-        model = described["model"]
-        ids, word_end = model["vocab"], model.get("end_of_word_suffix")
-        if not word_end or not loaded.normalizer or described["decoder"] or model["continuing_subword_prefix"]:
-            raise ValueError("the tokenizer must normalise, mark word ends and have neither a prefix nor a decoder")
         self._normalizer, self._word_pattern = loaded.normalizer, loaded.pre_tokenizer
-        probe = _PLAIN_LETTERS + _PLAIN_MARKS
-        if self._words_of(f" {probe}\n") != [words[0].as_py() for words in _plain_words(pa.array([probe]))]:
-            raise ValueError("the tokenizer must drop white space, lower the case and part letters from punctuation")
-
         self._specials = {token["content"]: token["id"] for token in described["added_tokens"]}
+        self._check_kind(described)
+
+        model = described["model"]
+        ids, word_end = model["vocab"], model["end_of_word_suffix"] or ""
         alternatives = "|".join(map(re.escape, sorted(self._specials, key=len, reverse=True)))
         self._special_pattern = re.compile(f"({alternatives or '(?!)'})")
         by_id = {number: token for token, number in (ids | self._specials).items()}
-        self._tokens = pa.array([by_id.get(number) for number in range(max(by_id) + 1)])
+        self._tokens = self._spell([by_id.get(number) for number in range(max(by_id) + 1)])
 
         self._symbols = np.array([[ids[letter + end] for letter in _byte_spellings()] for end in ("", word_end)])
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
@@ -73,7 +72,7 @@ class BpeTokenizer:
         return docs.withColumn("token_ids", ids)
 
     def decode(self, encoded: DataFrame, ids_column: str = "token_ids") -> DataFrame:
-        """Add ``decoded``: the tokens as the vocabulary spells them, joined by spaces.
+        """Add ``decoded``: the text that :meth:`texts` makes of each list of ids.
 
         Null and unknown ids are left out, and a null list gives the empty text.
         """
@@ -97,30 +96,30 @@ class BpeTokenizer:
         text = text_or_empty(text_column)
         return map_slices(lambda texts: self.ids(texts).value_lengths().cast(pa.int64()), text, "long", _SLICE_BYTES)
 
+    @abstractmethod
     def ids(self, texts: pa.Array) -> pa.ListArray:
-        """Encode a slice of texts. No word reaches across white space, so each *chunk* between is encoded apart."""
-        spaced = pc.ascii_split_whitespace(texts)
-        chunks = spaced.flatten().dictionary_encode()
-        plain = pc.match_substring_regex(chunks.dictionary, _PLAIN).to_numpy(zero_copy_only=False)
-        encoded = [self._plain_ids(chunks.dictionary.filter(plain)), self._other_ids(chunks.dictionary.filter(~plain))]
-        places = np.where(plain, plain.cumsum(), plain.sum() + (~plain).cumsum()) - 1
-        return _joined(pa.concat_arrays(encoded).take(places[chunks.indices.to_numpy()]), spaced.offsets)
+        """Encode a slice of texts."""
 
+    @abstractmethod
     def texts(self, ids: pa.ListArray) -> pa.Array:
         """Decode a slice of id lists."""
+
+    @abstractmethod
+    def _check_kind(self, described: dict) -> None:
+        """Refuse a file that describes another kind of tokenizer."""
+
+    def _spell(self, tokens: list[str | None]) -> pa.Array:
+        """What each token decodes to."""
+        return pa.array(tokens)
+
+    def _known_tokens(self, ids: pa.ListArray) -> pa.ListArray:
         numbers = ids.flatten().fill_null(-1).to_numpy()
         tokens = self._tokens.take(pa.array(numbers, mask=(numbers < 0) | (numbers >= len(self._tokens))))
         known = offsets(tokens.is_valid().to_numpy(zero_copy_only=False))
         edges = known[offsets(ids.value_lengths().to_numpy())]
-        return pc.binary_join(pa.ListArray.from_arrays(edges.astype(np.int32), tokens.drop_null()), " ")
-
-    def _plain_ids(self, chunks: pa.Array) -> pa.ListArray:
-        """The ids of plain chunks, each of which is two words, either perhaps empty."""
-        words = pa.concat_arrays(_plain_words(chunks))
-        in_turn = np.arange(len(words)).reshape(2, -1).T.ravel()
-        return _joined(self._word_ids(words.take(in_turn)), pa.array(np.arange(0, len(words) + 1, 2)))
+        return pa.ListArray.from_arrays(edges.astype(np.int32), tokens.drop_null())
 
-    def _other_ids(self, chunks: pa.Array) -> pa.ListArray:
+    def _chunk_ids(self, chunks: pa.Array) -> pa.ListArray:
         """The ids of any chunks. Special tokens are numbered before the words, and apart from them."""
         specials = {token: number for number, token in enumerate(self._specials)}
         words, parts, edges = [], [], [0]
@@ -138,7 +137,7 @@ class BpeTokenizer:
         return _joined(encoded.take(pa.array(parts, pa.int32())), pa.array(edges))
 
     def _words_of(self, text: str) -> list[str]:
-        normal = self._normalizer.normalize_str(text)
+        normal = self._normalizer.normalize_str(text) if self._normalizer else text
         return [normal[start:end] for _, (start, end) in self._word_pattern.pre_tokenize_str(normal)]
 
     def _word_ids(self, words: pa.Array) -> pa.ListArray:
@@ -152,6 +151,84 @@ class BpeTokenizer:
         return pa.concat_arrays(encoded).take(distinct.indices)
 
 
+class BpeTokenizer(Codec):
+    """A tokenizer that lowers the case, drops white space and marks the end of each word.
+
+    ``path`` defaults to :data:`DEFAULT_VOCABULARY` in the folder that the variable ``TOKENIZER_DIR`` names.
+    """
+
+    def __init__(self, path: str | None = None):
+        super().__init__(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
+
+    def ids(self, texts: pa.Array) -> pa.ListArray:
+        """The chunks lie between white space. The words of plain ones are cut out and lowered by Arrow."""
+        spaced = pc.ascii_split_whitespace(texts)
+        chunks = spaced.flatten().dictionary_encode()
+        plain = pc.match_substring_regex(chunks.dictionary, _PLAIN).to_numpy(zero_copy_only=False)
+        encoded = [self._plain_ids(chunks.dictionary.filter(plain)), self._chunk_ids(chunks.dictionary.filter(~plain))]
+        places = np.where(plain, plain.cumsum(), plain.sum() + (~plain).cumsum()) - 1
+        return _joined(pa.concat_arrays(encoded).take(places[chunks.indices.to_numpy()]), spaced.offsets)
+
+    def texts(self, ids: pa.ListArray) -> pa.Array:
+        """The tokens as the vocabulary spells them, joined by spaces."""
+        return pc.binary_join(self._known_tokens(ids), " ")
+
+    def _check_kind(self, described: dict) -> None:
+        word_end, prefix = map(described["model"].get, ("end_of_word_suffix", "continuing_subword_prefix"))
+        if not word_end or not self._normalizer or described["decoder"] or prefix:
+            raise ValueError("the tokenizer must normalise, mark word ends and have neither a prefix nor a decoder")
+        probe = _PLAIN_LETTERS + _PLAIN_MARKS
+        if self._words_of(f" {probe}\n") != [words[0].as_py() for words in _plain_words(pa.array([probe]))]:
+            raise ValueError("the tokenizer must drop white space, lower the case and part letters from punctuation")
+
+    def _plain_ids(self, chunks: pa.Array) -> pa.ListArray:
+        """The ids of plain chunks, each of which is two words, either perhaps empty."""
+        words = pa.concat_arrays(_plain_words(chunks))
+        in_turn = np.arange(len(words)).reshape(2, -1).T.ravel()
+        return _joined(self._word_ids(words.take(in_turn)), pa.array(np.arange(0, len(words) + 1, 2)))
+
+
+class LosslessTokenizer(Codec):
+    """A tokenizer in which a word takes the space before it, so that decoding gives back the very text."""
+
+    def ids(self, texts: pa.Array) -> pa.ListArray:
+        """A chunk begins at each space that is followed by neither more white space nor a special token."""
+        joined = b"".join(texts.cast(pa.large_binary()).to_pylist())
+        data, bounds = np.frombuffer(joined, np.uint8), offsets(pc.binary_length(texts).to_numpy())
+        opens_word = np.ones(256, bool)
+        opens_word[[*_MAYBE_WHITE, *(token.encode()[0] for token in self._specials)]] = False
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[:-2] = (data[:-1] == ord(" ")) & opens_word[data[1:]]
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(joined))
+        chunks = pieces.dictionary_encode()
+        return _joined(self._chunk_ids(chunks.dictionary).take(chunks.indices), pa.array(np.searchsorted(cuts, bounds)))
+
+    def texts(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes of the tokens as UTF-8. Those of a character that is cut in two become U+FFFD."""
+        joined = pc.binary_join(self._known_tokens(ids), b"")
+        return pa.array([data.decode(errors="replace") for data in joined.to_pylist()], pa.string())
+
+    def _check_kind(self, described: dict) -> None:
+        model, steps = described["model"], (described[step] or {} for step in ("pre_tokenizer", "decoder"))
+        marked = any(map(model.get, ("end_of_word_suffix", "continuing_subword_prefix", "ignore_merges")))
+        if marked or self._normalizer or any(step.get("type") != "ByteLevel" for step in steps):
+            raise ValueError("the tokenizer must split and decode bytes, and neither normalise nor mark words")
+        splitter, added = described["pre_tokenizer"], described["added_tokens"]
+        spaced = any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
+        if splitter["add_prefix_space"] or not splitter.get("use_regex", True) or spaced:
+            raise ValueError("the tokenizer must split words, add no space and keep spaces out of special tokens")
+
+    def _spell(self, tokens: list[str | None]) -> pa.Array:
+        byte_of = {letter: byte for byte, letter in enumerate(_byte_spellings())}
+
+        def as_bytes(token: str) -> bytes:
+            return token.encode() if token in self._specials else bytes(map(byte_of.get, token))
+
+        return pa.array([token and as_bytes(token) for token in tokens], pa.binary())
+
+
 def _plain_words(chunks: pa.Array) -> list[pa.Array]:
     """The letters of plain chunks in lower case, and their punctuation."""
     return [pc.utf8_lower(pc.ascii_rtrim(chunks, _PLAIN_MARKS)), pc.utf8_ltrim(chunks, _PLAIN_LETTERS)]

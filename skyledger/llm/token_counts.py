@@ -10,13 +10,13 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.bpe import BpeTokenizer
+from skyledger.llm.bpe import Codec
 from skyledger.runtime.scratch import materialize
 
 _LENGTHS_PER_BLOCK = 2**16
 
 
-def length_histogram(docs: DataFrame, tokenizer: BpeTokenizer, text_column: str = "text") -> DataFrame:
+def length_histogram(docs: DataFrame, tokenizer: Codec, text_column: str = "text") -> DataFrame:
     """One row per encoded length, as :func:`with_suffix_sums` describes it.
 
     Every row counts, repeated ones too, with its whole text. A null or empty text has the length 0.

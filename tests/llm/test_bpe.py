@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from skyledger.llm.batches import offsets
-from skyledger.llm.bpe import DEFAULT_VOCABULARY, BpeTokenizer
+from skyledger.llm.bpe import DEFAULT_VOCABULARY, BpeTokenizer, LosslessTokenizer
 from skyledger.llm.merges import MergeTable
 from tests.llm.corpus import assert_clashes_untouched, documents, prose, with_clashes
 
@@ -36,6 +36,13 @@ def library():
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
 
 
+@pytest.fixture(scope="module")
+def lossless():
+    """Our tokenizer and the library's, for a vocabulary that keeps every byte."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return LosslessTokenizer(path), Tokenizer.from_file(path)
+
+
 def assert_like_the_library(tokenizer, library, texts):
     expected = [encoding.ids for encoding in library.encode_batch(texts, add_special_tokens=False)]
     ids = tokenizer.ids(pa.array(["skipped", *texts])[1:])
@@ -63,6 +70,38 @@ def test_any_text(tokenizer, library, texts):
     assert_like_the_library(tokenizer, library, texts)
 
 
+def test_lossless_chunks_end_only_where_words_do(lossless):
+    chance = random.Random(1)
+    white = [letter for letter in map(chr, range(0x3001)) if letter.isspace()] + ["\u180e", "\ufeff"]
+    parts = [*white, *" " * 30, *"a É 漢 7 's ' ! < <|endoftext|> 😀".split() * 3]
+    texts = ["".join(chance.choices(parts, k=12)) for _ in range(5000)]
+    assert_like_the_library(*lossless, [*AWKWARD, *texts, prose(1, 30_000)])
+
+
+@settings(deadline=None, max_examples=60)
+@given(st.lists(st.text(), min_size=1))
+def test_any_text_comes_back_from_a_lossless_tokenizer(lossless, texts):
+    ours, _ = lossless
+    assert_like_the_library(*lossless, texts)
+    assert ours.texts(ours.ids(pa.array(texts))).to_pylist() == texts
+
+
+def test_ids_that_cut_a_character_decode_as_in_the_library(lossless):
+    ours, library = lossless
+    chance = random.Random(2)
+    ids = [chance.choices(range(256), k=6) for _ in range(500)]
+    assert ours.texts(pa.array(ids, pa.list_(pa.int32()))).to_pylist() == library.decode_batch(ids)
+
+
+def test_odd_rows_come_back_from_a_lossless_tokenizer(spark, lossless):
+    ours, _ = lossless
+    rows = [(1, None), (2, ""), (3, " Two  words\n"), (3, " Two  words\n"), (None, prose(1, 100_000))]
+    result = ours.round_trip(with_clashes(documents(spark, rows)))
+    assert [row.decoded for row in result.collect()] == [text or "" for _, text in rows]
+    assert_clashes_untouched(result)
+    assert ours.round_trip(documents(spark, [])).isEmpty()
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_a_guess_is_refuted_exactly_if_it_is_wrong(seed):
     chance = random.Random(seed)
@@ -102,3 +141,5 @@ def test_ids_that_name_no_token_are_left_out(spark, tokenizer):
 def test_a_tokenizer_of_another_kind_is_refused():
     with pytest.raises(ValueError, match="word ends"):
         BpeTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    with pytest.raises(ValueError, match="decode bytes"):
+        LosslessTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
