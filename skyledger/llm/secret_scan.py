@@ -54,9 +54,12 @@ def scan_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
 def _scan(texts: pa.Array) -> pa.Array:
     """One pass of an automaton over all texts leaves Python only those in which some pattern occurs."""
-    suspects = pc.if_else(pc.match_substring_regex(texts, _ANY), texts, None)
-    found = ([*_plain_spans(text), *_confirmed_spans(text)] if text else [] for text in suspects.to_pylist())
-    return pa.array([sorted(spans, key=lambda span: span[1]) for spans in found], _SPANS)
+    found = [[] for _ in range(len(texts))]
+    # Suspects are picked by position: masking the others with ``if_else`` garbles the strings of a sliced array.
+    for row in pc.indices_nonzero(pc.match_substring_regex(texts, _ANY)).to_pylist():
+        text = texts[row].as_py()
+        found[row] = sorted([*_plain_spans(text), *_confirmed_spans(text)], key=lambda span: span[1])
+    return pa.array(found, _SPANS)
 
 
 def _plain_spans(text: str) -> Iterator[Span]:

@@ -161,3 +161,13 @@ def test_odd_rows(spark):
     assert [row.secrets for row in result.collect()] == [[], [], at_the_end, at_the_end, [("hex", 0, 16)]]
     assert_clashes_untouched(result)
     assert scan_secrets(documents(spark, [])).isEmpty()
+
+
+@pytest.mark.parametrize("word", ["été ", "summer "])
+def test_texts_beyond_the_first_slice_of_a_batch_keep_their_spans(spark, word):
+    fillers = [word * (400_000 + number) for number in range(9)]
+    texts = [filler + "0123456789abcdef" * (number % 2) for number, filler in enumerate(fillers)]
+    found = scan_secrets(documents(spark, enumerate(texts)).coalesce(1)).select("doc_id", "secrets").collect()
+    assert {number: list(map(tuple, spans)) for number, spans in found} == {
+        number: [("hex", len(filler), len(filler) + 16)] * (number % 2) for number, filler in enumerate(fillers)
+    }
