@@ -172,11 +172,19 @@ def mended_series(weather: DataFrame, max_hole_days: int = MAX_HOLE_DAYS) -> Dat
     breaks = {name: rules[rule] for rule, names in READINGS_OF_RULE.items() for name in names}
     kept = {name: F.when(breaks.get(name, F.lit(False)), None).otherwise(finite(name)) for name in READINGS}
     removed = sum((F.isnotnull(name) & value.isNull()).cast("int") for name, value in kept.items())
-    until = F.coalesce(F.date_sub(F.lead("date").over(_by_date()), 1), "date")
+    ends = {"max": "temperature_max_c", "min": "temperature_min_c"}
+    known_on = {f"{end}_known_on": F.when(F.isnotnull(reading), F.col("date")) for end, reading in ends.items()}
+    # A stored day looks up its known neighbours and hands them on to the days added after it, so one sort is enough.
+    around = {"until": F.coalesce(F.date_sub(F.lead("date").over(_by_date()), 1), "date")}
+    for name in (*known_on, *TEMPERATURES):
+        around[f"{name}_before"] = F.last(name, ignorenulls=True).over(_by_date())
+        around[f"{name}_after"] = F.expr(f"lead({name}) IGNORE NULLS").over(_by_date())
     stored = F.col("day") == F.col("date")
     calendar = (
         without_nan(weather)
-        .withColumns(kept | {"readings_removed": removed, "until": until})
+        .withColumns(kept | {"readings_removed": removed})
+        .withColumns(known_on)
+        .withColumns(around)
         .withColumn("day", F.explode(F.sequence("date", "until")))
         .select(
             "country_name",
@@ -184,24 +192,22 @@ def mended_series(weather: DataFrame, max_hole_days: int = MAX_HOLE_DAYS) -> Dat
             *(F.when(stored, F.col(name)).alias(name) for name in READINGS),
             stored.alias("stored"),
             F.when(stored, F.col("readings_removed")).otherwise(0).alias("readings_removed"),
+            *around,
         )
     )
 
-    def filled(reading: str) -> Column:
-        known = F.when(F.isnotnull(reading), F.struct("date", reading))
-        backwards = Window.partitionBy("country_name").orderBy(F.desc("date"))
-        before, after = (F.last(known, ignorenulls=True).over(window) for window in (_by_date(), backwards))
-        hole_days, days_back = F.datediff(after["date"], before["date"]) - 1, F.datediff(after["date"], "date")
-        estimate = _on_the_line(before[reading], after[reading], hole_days, days_back)
+    def filled(end: str) -> Column:
+        reading, next_known = ends[end], f"{end}_known_on_after"
+        hole_days, days_back = F.datediff(next_known, f"{end}_known_on_before") - 1, F.datediff(next_known, "date")
+        estimate = _on_the_line(F.col(f"{reading}_before"), F.col(f"{reading}_after"), hole_days, days_back)
         return F.coalesce(reading, F.when(hole_days.between(1, max_hole_days), finite(estimate)))
 
-    ends = {"max": "temperature_max_c", "min": "temperature_min_c"}
     consistent = F.coalesce(F.col("max") >= F.col("min"), F.lit(True))
     mended = {}
     for end, reading in ends.items():
         estimated = F.isnull(reading) & F.isnotnull(end) & consistent
         mended |= {reading: F.when(estimated, F.col(end)).otherwise(F.col(reading)), f"{end}_estimated": estimated}
-    return calendar.withColumns({end: filled(name) for end, name in ends.items()}).withColumns(mended).drop(*ends)
+    return calendar.withColumns({end: filled(end) for end in ends}).withColumns(mended).drop(*ends, *around)
 
 
 def _on_the_line(before: Column, after: Column, hole_days: Column, days_back: Column) -> Column:

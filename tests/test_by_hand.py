@@ -75,6 +75,16 @@ def test_the_curated_series_removes_first_and_estimates_only_what_stays_consiste
     ]
 
 
+def test_a_long_curated_series_is_estimated_in_holes_of_up_to_seven_days(job):
+    numbers = [number for number in range(5001) if number % 100 not in (*range(10, 16), *range(50, 57))]
+    days = [weather("Arden", number, None if number % 100 in (16, 57) else float(number)) for number in numbers]
+    series = job("curated_weather", daily_weather=[*days, weather("Brae", 1), weather("Brae", 3, 1.0)])
+    assert series.count() == 5001 + 3
+    assert tuples(series.where("max_estimated OR min_estimated"), "date", "temperature_max_c") == [
+        (day(number), float(number)) for number in range(5001) if 10 <= number % 100 <= 16
+    ]
+
+
 def test_the_rolling_window_holds_thirty_calendar_days(job):
     days = [
         weather("Arden", 1, 4.0, 0.0, 1.0, 50.0, 2.0),

@@ -115,6 +115,10 @@ def test_mending_a_series_takes_one_shuffle(spark, sample_dir):
     assert plan_of(mended_series(read_table(spark, sample_dir, "daily_weather"))).count("Exchange") == 1
 
 
+def test_mending_a_series_sorts_it_once(spark, sample_dir):
+    assert plan_of(mended_series(read_table(spark, sample_dir, "daily_weather"))).count("Sort [") == 1
+
+
 def test_one_partition_of_an_upsert_is_merged_by_many_tasks(spark, store):
     outcomes = store.table(FETCH_OUTCOMES)
     rows = spark.range(1000).select(F.lit(1).alias("run_id"), F.col("id").cast("string").alias("country_name"))
