@@ -1,7 +1,6 @@
 """Runs against the web services: fetch the country lists, fetch each capital's weather, load both."""
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,8 +62,8 @@ def fetch_and_load(
     fails is skipped.
     """
     check_lookback(default_lookback)
-    in_order = runs.exceptAll(refused_runs(runs)).orderBy("started_at", "run_id")
-    run_ids = [run_id for (run_id,) in in_order.select("run_id").collect()]
+    asking = runs.exceptAll(refused_runs(runs))
+    run_ids = [run_id for (run_id,) in asking.orderBy("started_at", "run_id").select("run_id").collect()]
     every_run = F.lit(run_ids).cast("array<bigint>")
     runs = runs.where(F.col("run_id").isin(run_ids))
 
@@ -72,7 +71,7 @@ def fetch_and_load(
         as_of = F.timestamp_add("MICROSECOND", F.array_position(every_run, F.col("run_id")) - 1, "started_at")
         return attempts.drop("received_at").join(runs.select("run_id", as_of.alias("received_at")), "run_id")
 
-    list_requests = regions.select("region_name").distinct().withColumn("run_id", F.explode(every_run))
+    list_requests = regions.select("region_name").distinct().withColumn("run_id", F.explode(F.array_distinct(every_run)))
     list_requests = list_requests.withColumns(
         {"request_id": F.xxhash64("run_id", "region_name"), "url": services.country_list_url(endpoints.country_url)}
     )
@@ -83,7 +82,7 @@ def fetch_and_load(
         raise NoCountriesError(f"no country list could be fetched for the runs {run_ids}")
 
     capitals = latest(accepted_countries(lists), FETCH_KEY, ["response_id", "pos"])
-    requests = requests_for_listed(runs, capitals, default_lookback).withColumns(
+    requests = requests_for_listed(latest(asking, ["run_id"], ["started_at"]), capitals, default_lookback).withColumns(
         {
             "request_id": F.xxhash64(*FETCH_KEY),
             "url": services.weather_url(endpoints.weather_url),
@@ -92,7 +91,8 @@ def fetch_and_load(
         }
     )
     weather = _fetch_missing(store.table(FETCHED_WEATHER), run_ids, requests, endpoints.weather, dict, endpoints.policy)
-    return run_load(store, LoadInputs(runs, ranked_by_run(lists), ranked_by_run(weather)), default_lookback)
+    inputs = LoadInputs(runs, ranked_by_run(lists), ranked_by_run(weather), distinct=runs.count() == len(set(run_ids)))
+    return run_load(store, inputs, default_lookback)
 
 
 def _fetch_missing(
@@ -104,7 +104,7 @@ def _fetch_missing(
     response_id = F.xxhash64("request_id", "attempt", F.lit(earlier.count()))
     with staging(fetched.spark) as stage:
         missing = stage(requests.join(earlier.where("succeeded"), "request_id", "left_anti"))
-        # Answers differ from one try to the next, so each wave is written before any shuffle could recompute it.
-        waves = [stage(services.fetch(wave, service, expects, policy)) for wave in service.waves(missing, policy)]
-        fetched.upsert(reduce(DataFrame.union, waves).withColumn("response_id", response_id), distinct=True)
+        # Answers differ from one try to the next, so each wave is written with no shuffle that could recompute it.
+        waves = (services.fetch(wave, service, expects, policy) for wave in service.waves(missing, policy))
+        fetched.publish(fetched.write_unshuffled(wave.withColumn("response_id", response_id) for wave in waves))
     return fetched.read(partitions)

@@ -45,7 +45,7 @@ def load_pending_runs(store: Store, inputs: LoadInputs, default_lookback: int =
         facts = store.create().table(DAILY_WEATHER)
         _, changes, counted = run_all(
             store.spark,
-            lambda: store.upsert(raw_changes(pending)),
+            lambda: store.upsert(raw_changes(pending, stage)),
             lambda: clean_changes(pending, stage, default_lookback),
             lambda: stage(count_facts(facts.read())),
         )

@@ -1,5 +1,6 @@
 """The store: a raw layer of payloads as received and a clean layer of typed rows."""
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,14 +71,21 @@ class Store:
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
-    def upsert(self, changes: Changes, force: bool = False, distinct: bool = False) -> None:
-        """Upsert into several tables, as :meth:`Table.write_merged` describes it.
+    def upsert(
+        self, changes: Changes, force: bool = False, distinct: bool = False, unshuffled: Collection[TableSpec] = ()
+    ) -> None:
+        """Upsert into several tables by :meth:`Table.write_merged`, or :meth:`Table.write_unshuffled` if so listed.
 
         All are written at once, from the store as it was. They are then published in order, up to the first that
         failed, so that none is ever ahead of an earlier one.
         """
         tables = [self.table(spec) for spec in changes]
-        writes = [partial(table.write_merged, changes[table.spec], force, distinct) for table in tables]
+        writes = [
+            partial(table.write_unshuffled, [changes[table.spec]])
+            if table.spec in unshuffled
+            else partial(table.write_merged, changes[table.spec], force, distinct)
+            for table in tables
+        ]
         drafts = []
         try:
             for draft in concurrently(self.spark, *writes):

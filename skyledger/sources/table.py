@@ -9,7 +9,7 @@ clear. A table has one writer at a time, and a DataFrame over it lasts until its
 """
 
 import math
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from uuid import uuid4
@@ -150,16 +150,45 @@ class Table:
         """Write the partitions that ``rows`` touch, if any, and return the draft to :meth:`publish`.
 
         A new row replaces the whole stored row of its key unless that one takes precedence. With ``force`` it
-        always does. ``distinct`` promises that ``rows`` repeat no key. They are read twice, so stage costly ones.
+        always does. ``distinct`` promises that ``rows`` repeat no key, or none more than a few times, which saves a
+        shuffle. They are read twice, so stage costly ones.
         """
         self._finish_publishing()
-        touched = self.partitions_of(rows)
+        touched = self._shares(rows)
         if not touched:
             return None
         stored = self.read(None if _ORIGIN in self._children() else touched)
-        return self._write(self.merged(stored, rows, len(touched), force, distinct))
+        return self._write(self.merged(stored, rows, len(touched), force, distinct, touched))
 
-    def merged(self, stored: DataFrame, rows: DataFrame, parts: int, force: bool, distinct: bool) -> DataFrame:
+    def write_unshuffled(self, batches: Iterable[DataFrame]) -> Draft:
+        """Write ``batches`` one after another, where their rows are, and return the draft to :meth:`publish`.
+
+        Each is computed once. No key may occur twice among them, and a row always replaces the stored one of its key.
+        A task writes a file for each partition that it has rows of, so it should have rows of only a few.
+        """
+        self._finish_publishing()
+        draft = self._new_draft()
+        files.make_folder(self.spark, draft.folder)
+        for rows in batches:
+            self._add(draft, self._with_part(self._conform(rows)))
+        touched = files.partition_values(self.spark, draft.folder, _PART)
+        stored = self.read(None if _ORIGIN in self._children() else touched)
+        if not stored.isEmpty():
+            # Keys compress so well that their size on disk must not tempt Spark into broadcasting them.
+            written = self.spark.read.schema(self.spec.schema).parquet(draft.folder).hint("merge")
+            same_key = [stored[name].eqNullSafe(written[name]) for name in self.spec.key]
+            self._add(draft, self._in_lanes(stored.join(written, same_key, "left_anti")))
+        return draft
+
+    def merged(
+        self,
+        stored: DataFrame,
+        rows: DataFrame,
+        parts: int,
+        force: bool,
+        distinct: bool,
+        shares: Mapping[str, float] | None = None,
+    ) -> DataFrame:
         """What an upsert into so many ``parts`` writes. The one shuffle and sort that merge also lay out the files.
 
         A hot key is reduced to one row per task before any shuffle.
@@ -172,7 +201,7 @@ class Table:
         order = ("_new", *precedence) if force else (*precedence, "_new")
         together = (_PART, _LANE, *key) if self.spec.partitioning else key
         standing = F.row_number().over(Window.partitionBy(*together).orderBy(*map(F.desc, order)))
-        return self._in_lanes(both, parts).withColumn("_standing", standing).where("_standing = 1")
+        return self._in_lanes(both, parts, shares).withColumn("_standing", standing).where("_standing = 1")
 
     def publish(self, draft: Draft | None) -> None:
         """Make a draft part of the table; fails if another writer came first."""
@@ -196,27 +225,52 @@ class Table:
                 files.rename(self.spark, f"{self.path}/{name}", f"{replaced}/{name}")
         files.rename(self.spark, complete, f"{self.path}/{_LAST_WRITE}{uuid4().hex}")
 
-    def _in_lanes(self, rows: DataFrame, parts: int | None = None) -> DataFrame:
+    def _shares(self, rows: DataFrame) -> dict[str, float]:
+        """The partitions that ``rows`` fall in, each with its share of them."""
+        if self.spec.partitioning is None:
+            return {_WHOLE: 1.0}
+        counts = dict(rows.groupBy(self.spec.partitioning.value()).count().collect())
+        total = sum(counts.values())
+        return {str(part): count / total for part, count in counts.items()}
+
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        partitioning = self.spec.partitioning
+        return rows.withColumn(_PART, partitioning.value() if partitioning else F.lit(_WHOLE))
+
+    def _in_lanes(
+        self, rows: DataFrame, parts: int | None = None, shares: Mapping[str, float] | None = None
+    ) -> DataFrame:
         """Add each row's partition, and shuffle so that a task gets a few lanes of a few partitions.
 
         A task writes one file for each partition that it has rows of. If their number is not known, adaptive
-        execution splits and joins them by size instead.
+        execution splits and joins them by size instead. A partition with more than an even part of the ``shares`` gets
+        as many more lanes.
         """
-        partitioning = self.spec.partitioning
+        partitioning, rows = self.spec.partitioning, self._with_part(rows)
         if partitioning is None:
-            return rows.withColumn(_PART, F.lit(_WHOLE))
-        rows = rows.withColumn(_PART, partitioning.value())
+            return rows
         if parts is None:
             return rows.hint("rebalance", _PART)
-        lanes = math.ceil(_FILES_PER_TASK * int(self.spark.conf.get("spark.sql.shuffle.partitions")) / parts)
+        all_lanes = _FILES_PER_TASK * int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        lanes = F.lit(math.ceil(all_lanes / parts))
+        crowded = {part: math.ceil(all_lanes * share) for part, share in (shares or {}).items() if share > 1 / parts}
+        if crowded:
+            lanes_of = F.create_map(*(F.lit(value) for entry in crowded.items() for value in entry))
+            lanes = F.coalesce(F.try_element_at(lanes_of, F.col(_PART).cast("string")), lanes)
         varying = next(name for name in self.spec.key if Partitioning(name) != partitioning)
-        return rows.withColumn(_LANE, F.pmod(F.hash(varying), F.lit(lanes))).repartition(_PART, _LANE)
+        return rows.withColumn(_LANE, F.pmod(F.hash(varying), lanes)).repartition(_PART, _LANE)
 
     def _write(self, rows: DataFrame) -> Draft:
-        draft = Draft(f"{self.path}/_drafts/{uuid4().hex}", self._last_write())
-        rows.select(*self.spec.schema.names, _PART).write.partitionBy(_PART).parquet(draft.folder)
+        draft = self._new_draft()
+        self._add(draft, rows)
         return draft
 
+    def _new_draft(self) -> Draft:
+        return Draft(f"{self.path}/_drafts/{uuid4().hex}", self._last_write())
+
+    def _add(self, draft: Draft, rows: DataFrame) -> None:
+        rows.select(*self.spec.schema.names, _PART).write.mode("append").partitionBy(_PART).parquet(draft.folder)
+
     def _children(self) -> list[str]:
         return files.child_names(self.spark, self.path)
 

@@ -10,6 +10,7 @@ from uuid import uuid4
 
 import duckdb
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from skyledger.schemas import TABLES
 from skyledger.sources.inputs import table_path
@@ -125,3 +126,17 @@ def rows_given_to(module, function, *columns):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(module, function, watched)
         yield seen
+
+
+@contextmanager
+def written_plans():
+    """Yield a list of the set of columns and the plan of everything that the block writes as Parquet."""
+    original, seen = DataFrameWriter.parquet, []
+
+    def watched(writer, *arguments, **options):
+        seen.append((set(writer._df.columns), plan_of(writer._df)))
+        original(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", watched)
+        yield seen

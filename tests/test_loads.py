@@ -5,12 +5,13 @@ import pytest
 
 from skyledger.functions.dates import utc_now
 from skyledger.loads import batches, monthly, quarantine, rebuild, schedule
-from skyledger.loads.full import LoadInputs, run_load
+from skyledger.loads.full import LoadInputs, raw_changes, run_load
 from skyledger.loads.publishing import publish, run_sql
 from skyledger.loads.responses import FETCH_OUTCOMES, REJECTED_COUNTRIES, REJECTED_WEATHER
 from skyledger.loads.schedule import RUN_LOG, load_pending_runs
 from skyledger.operators.changes import raw_clean_reconcile
 from skyledger.plans.loading import rebuild_from_raw
+from skyledger.runtime.scratch import staging
 from skyledger.sources.store import COUNTRIES, DAILY_WEATHER, MAIN_TABLES, RAW_COUNTRIES, RAW_WEATHER, Store
 from tests.compare import files_of, in_a_new_database, rows_given_to, stop_before_publishing, tuples
 from tests.rows import INF, at, country, country_response, day, highs, record, run, staged, weather, weather_response
@@ -56,6 +57,11 @@ def test_a_load_keeps_payloads_as_received_and_days_within_their_run(unbroken):
     assert all(0 <= (utc_now() - row[3]).total_seconds() < 600 for row in facts)
 
 
+def test_only_the_newest_payloads_go_into_the_merge_of_the_raw_layer(spark, inputs):
+    with staging(spark) as stage:
+        assert set(tuples(raw_changes(inputs, stage)[RAW_WEATHER], "source_id")) == {(3,), (4,)}
+
+
 def test_a_load_reports_what_it_skipped_and_goes_on(unbroken):
     store, report = unbroken
     reasons = ["bad_date", "failed_fetch", "http_error", "no_capital", "outside_window", "unknown_country"]

@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from skyledger.operators.series import mended_series
 from skyledger.plans.catalog import JOBS
 from skyledger.sources.inputs import read_table
 from skyledger.sources.store import DAILY_WEATHER, Store
-from tests.compare import plan_of, settings, tuples
+from tests.compare import files_of, plan_of, settings, tuples
 
 WHOLE_PLANS = {"spark.sql.maxMetadataStringLength": "1000"}
 AS_IF_LARGE = {
@@ -125,3 +126,12 @@ def test_one_partition_of_an_upsert_is_merged_by_many_tasks(spark, store):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         merged = outcomes.merged(outcomes.read(), rows, parts=1, force=False, distinct=False)
         assert max(count for _, count in tuples(merged.groupBy(F.spark_partition_id()).count())) < 400
+
+
+def test_a_crowded_month_among_many_is_merged_by_many_tasks(spark, store):
+    facts = store.table(DAILY_WEATHER)
+    days = spark.range(1000).selectExpr("string(id) country_name", "add_months('2024-01-01', int(least(id, 24))) date")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        facts.upsert(days, distinct=True)
+    sizes = [pq.read_metadata(file).num_rows for file in files_of(facts)]
+    assert sum(sizes) == 1000 and max(sizes) < 400

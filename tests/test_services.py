@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.loads.live import FETCHED_WEATHER, Endpoints, NoCountriesError, fetch_and_load
+from skyledger.loads.responses import REJECTED_WEATHER
 from skyledger.operators.requests import weather_requests
 from skyledger.schemas import SERIES
 from skyledger.sources import services
 from skyledger.sources.services import NO_ANSWER, FetchPolicy, HttpService, RecordedService
 from skyledger.sources.store import DAILY_WEATHER
-from tests.compare import tuples
+from tests.compare import tuples, written_plans
 from tests.rows import country, country_response, day, highs, record, run, weather_response
 
 
@@ -125,6 +126,23 @@ def test_all_runs_are_fetched_together_and_the_later_one_wins_a_shared_day(store
     assert tuples(store.read(FETCHED_WEATHER), "run_id", "start_date") == [(4, day(30)), (5, day(30)), (9, day(28))]
 
 
+def test_a_live_run_writes_answers_and_rejects_unshuffled_and_shuffles_days_once(store, carry_out):
+    with written_plans() as writes:
+        carry_out([country_response(1, [record("Arden")])], [weather_response(1, "Arden", highs({0: 1.0, 1: 2.0}))])
+    (answers,) = (plan for columns, plan in writes if {"country_name", "payload", "succeeded"} <= columns)
+    (rejects,) = (plan for columns, plan in writes if {"date_text", "part"} <= columns)
+    (days,) = (plan for columns, plan in writes if {"date", "part"} <= columns)
+    assert "Exchange" not in answers[: answers.index("MapInArrow")] + rejects and days.count("Exchange") == 1
+    assert tuples(store.read(REJECTED_WEATHER), "pos", "reason") == [(0, "outside_window")]
+
+
+def test_a_run_that_is_given_twice_is_fetched_and_quarantined_once(store, carry_out):
+    answer = weather_response(1, "Arden", highs({0: 1.0, 1: 2.0}))
+    report = carry_out([country_response(1, [record("Arden")])], [answer], [run(), run()])
+    assert report.skipped == {"outside_window": 1}
+    assert store.read(FETCHED_WEATHER).count() == store.read(DAILY_WEATHER).count() == 1
+
+
 def test_live_requests_go_out_in_waves_of_bounded_size(spark):
     waves = HttpService().waves(spark.range(1000).toDF("request_id"), FetchPolicy(connections=2, requests_per_task=100))
     sizes = [wave.count() for wave in waves]

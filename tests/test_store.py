@@ -51,6 +51,15 @@ def test_a_forced_upsert_replaces_newer_rows(store, batch):
     assert highs_in(store.read(DAILY_WEATHER)) == {1: 1.0, 2: 2.0}
 
 
+def test_unshuffled_batches_replace_the_rows_of_their_keys_and_no_others(facts, batch):
+    facts.upsert(batch(2, {1: 2.0, 2: 2.0, 40: 2.0}))
+    february = files_of(facts, FEBRUARY)
+    for batches in ([batch(1, {1: 1.0}), batch(1, {3: 1.0, 70: 1.0})], [batch(1, {})], []):
+        facts.publish(facts.write_unshuffled(batches))
+        assert highs_in(facts.read()) == {1: 1.0, 2: 2.0, 3: 1.0, 40: 2.0, 70: 1.0} and facts.read().count() == 5
+    assert files_of(facts, FEBRUARY) == february
+
+
 def test_only_touched_months_are_rewritten_and_nothing_is_deleted(facts, batch):
     facts.upsert(batch(1, {1: 1.0, 40: 1.0}))
     january, february = files_of(facts, JANUARY), files_of(facts, FEBRUARY)
