@@ -23,3 +23,13 @@ def bits(number: Column) -> Column:
 def members() -> Column:
     """How many integers a row's ``bits`` hold."""
     return F.bit_count("bits")
+
+
+def by_word() -> Column:
+    """Aggregate rows of ``word`` and ``bits`` into one set: a map from each word to its bits."""
+    return F.map_from_entries(F.collect_list(F.struct("word", "bits")))
+
+
+def contains(words: str, number: Column) -> Column:
+    """Whether ``number`` is in the column ``words`` made by :func:`by_word`; false if either is null."""
+    return F.getbit(F.try_element_at(words, word(number)), number.bitwiseAND(63).cast("int")).eqNullSafe(1)

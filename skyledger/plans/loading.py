@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions import bitsets
 from skyledger.functions.dates import DEFAULT_LOOKBACK_DAYS
 from skyledger.loads.full import LoadInputs, run_load, verify
 from skyledger.loads.rebuild import rebuild_clean_layer
@@ -14,7 +15,7 @@ from skyledger.loads.responses import (
 )
 from skyledger.loads.schedule import RUN_LOG, load_pending_runs
 from skyledger.operators.views import period_summary
-from skyledger.schemas import DAY_KEY, WEATHER_DAY
+from skyledger.schemas import WEATHER_DAY
 from skyledger.sources.inputs import read_table
 from skyledger.sources.store import COUNTRIES, DAILY_WEATHER, Store
 
@@ -68,7 +69,10 @@ def weather_load(spark: SparkSession, data_dir: str, location: str | None = None
 def rebuild_from_raw(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Rebuild the clean layer from the raw one; return the facts, marking those that came from a payload."""
     store = Store(spark, location).create(copy_of=data_dir)
-    rebuilt = rebuild_clean_layer(store).withColumn("rebuilt", F.lit(True))
-    facts = store.read(DAILY_WEATHER).select(*WEATHER_DAY.names).join(rebuilt, list(DAY_KEY), "left")
+    day = F.unix_date("date")
+    # Day keys look small on disk but are large once broadcast, so they are packed into one row per country.
+    words = rebuild_clean_layer(store).groupBy("country_name", bitsets.word(day)).agg(bitsets.bits(day))
+    rebuilt = words.groupBy("country_name").agg(bitsets.by_word().alias("rebuilt"))
+    facts = store.read(DAILY_WEATHER).select(*WEATHER_DAY.names).join(rebuilt, "country_name", "left")
     capitals = store.read(COUNTRIES).select("country_name", "capital_city", "population")
-    return facts.fillna({"rebuilt": False}).join(capitals, "country_name", "left")
+    return facts.withColumn("rebuilt", bitsets.contains("rebuilt", day)).join(capitals, "country_name", "left")

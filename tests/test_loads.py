@@ -14,7 +14,20 @@ from skyledger.plans.loading import rebuild_from_raw
 from skyledger.runtime.scratch import staging
 from skyledger.sources.store import COUNTRIES, DAILY_WEATHER, MAIN_TABLES, RAW_COUNTRIES, RAW_WEATHER, Store
 from tests.compare import files_of, in_a_new_database, rows_given_to, stop_before_publishing, tuples
-from tests.rows import INF, at, country, country_response, day, highs, record, run, staged, weather, weather_response
+from tests.rows import (
+    INF,
+    at,
+    country,
+    country_response,
+    day,
+    highs,
+    record,
+    run,
+    staged,
+    weather,
+    weather_response,
+    write_folder,
+)
 
 LAST_PAYLOAD = ' {"daily": {"time": ["2026-01-30", "2026-01-31", "soon"],\n "temperature_2m_max": [null, 8.00]}} '
 
@@ -110,6 +123,19 @@ def test_a_rebuild_undoes_edits_and_keeps_older_history(store, frame, inputs):
     assert tuples(left, "country_name", "field") == [("Corvo", "row")]
 
 
+def test_a_rebuild_marks_just_the_days_of_a_payload_however_far_apart(spark, tmp_path):
+    fetched, stored = [-21000, -20454, *range(1, 200, 3)], [-21001, -20453, *range(1, 200), 900]
+    folder = write_folder(
+        tmp_path,
+        countries=[country("Arden"), country("Brae")],
+        raw_weather=[{"country_name": "Arden", "payload": json.dumps(highs(dict.fromkeys(fetched, 1.0)))}],
+        daily_weather=[weather(name, number) for name in ("Arden", "Brae") for number in stored],
+    )
+    facts = rebuild_from_raw(spark, folder)
+    assert tuples(facts.where("rebuilt"), "country_name", "date") == [("Arden", day(number)) for number in fetched]
+    assert facts.where("NOT rebuilt").count() == len(stored) + len(set(stored) - set(fetched))
+
+
 def test_invalid_batch_rows_are_quarantined_once_and_replace_nothing(store, frame):
     names = [staged(country("Arden"), 1), staged(country("Arden", latitude=None), 2, second=9)]
     days = [staged(weather("Arden", 1, 5.0), 1), staged(weather("arden", 1), 2), staged(weather(None, 1), 3)]

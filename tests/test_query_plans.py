@@ -112,6 +112,11 @@ def test_the_write_of_an_upsert_shuffles_and_sorts_stored_rows_once(spark, sampl
     assert text.count("Exchange") == text.count("Sort [") == text.count("Sort [part#") == 1
 
 
+def test_rebuilt_days_are_marked_by_joins_on_the_country_alone(plan):
+    joins = re.findall(r"Join \[(.*?)\]", plan("rebuild_from_raw"))
+    assert joins and all(re.fullmatch(r"country_name#\d+", keys) for keys in joins)
+
+
 def test_mending_a_series_takes_one_shuffle(spark, sample_dir):
     assert plan_of(mended_series(read_table(spark, sample_dir, "daily_weather"))).count("Exchange") == 1
 
